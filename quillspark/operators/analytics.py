@@ -284,3 +284,38 @@ def value_shares(df: DataFrame, flag: str, by: Sequence[str | Column] = ()) -> D
     """Count, positives, share and imbalance ratio overall (NULL group) and per group."""
     aggs = [F.count(F.lit(1)).alias("txns"), F.sum(flag).alias("frauds")]
     return df.rollup(*by).agg(*aggs)
+
+
+# ---------------------------------------------------------------- rate decomposition
+
+def rate_mix_shift(df: DataFrame, segment: str, outcome: str, period: Column, a, b,
+                   total_label: str = "TOTAL") -> DataFrame:
+    """Split the change in an outcome rate between periods a and b into mix and rate effects.
+
+    mix = Δw·(r_a + r_b)/2 and rate = Δr·(w_a + w_b)/2 per segment; a segment
+    absent from a period has weight 0 and rate 0. A total row holds the sums,
+    whose total effect equals the change in the overall rate.
+    """
+    tagged = df.select(F.col(segment).alias("segment"), F.col(outcome).cast("double").alias("_y"),
+                       period.alias("_p")).filter(F.col("_p").isin(a, b))
+    per = tagged.groupBy("segment").agg(
+        F.count_if(F.col("_p") == a).alias("_na"), F.count_if(F.col("_p") == b).alias("_nb"),
+        F.sum(F.when(F.col("_p") == a, F.col("_y"))).alias("_ya"),
+        F.sum(F.when(F.col("_p") == b, F.col("_y"))).alias("_yb"))
+    totals = Window.partitionBy(F.lit(1))
+    seg = per.select(
+        "segment",
+        (F.col("_na") / F.sum("_na").over(totals)).alias("weight_a"),
+        (F.col("_nb") / F.sum("_nb").over(totals)).alias("weight_b"),
+        F.coalesce(F.try_divide("_ya", "_na"), F.lit(0.0)).alias("rate_a"),
+        F.coalesce(F.try_divide("_yb", "_nb"), F.lit(0.0)).alias("rate_b"))
+    seg = seg.withColumn("mix_effect", (F.col("weight_b") - F.col("weight_a")) * (F.col("rate_a") + F.col("rate_b")) / 2) \
+        .withColumn("rate_effect", (F.col("rate_b") - F.col("rate_a")) * (F.col("weight_a") + F.col("weight_b")) / 2) \
+        .withColumn("total_effect", F.col("mix_effect") + F.col("rate_effect"))
+    total = seg.agg(F.lit(total_label).alias("segment"),
+                    F.sum("weight_a").alias("weight_a"), F.sum("weight_b").alias("weight_b"),
+                    F.sum(F.col("weight_a") * F.col("rate_a")).alias("rate_a"),
+                    F.sum(F.col("weight_b") * F.col("rate_b")).alias("rate_b"),
+                    F.sum("mix_effect").alias("mix_effect"), F.sum("rate_effect").alias("rate_effect"),
+                    F.sum("total_effect").alias("total_effect"))
+    return seg.unionByName(total)

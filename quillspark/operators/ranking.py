@@ -43,25 +43,31 @@ def range_buckets(df: DataFrame, column: str, ascending: bool, n_rows: int | Non
 
 
 def with_global_order(df: DataFrame, order: Sequence[tuple[str, bool]], rank_col: str = "_rank",
-                      sums: Sequence[str] = (), n_rows: int | None = None) -> DataFrame:
-    """Add a 1-based global row number in ``order`` and running sums of ``sums``.
+                      sums: Sequence[str] = (), n_rows: int | None = None,
+                      partition_by: Sequence[str] = ()) -> DataFrame:
+    """Add a 1-based row number in ``order`` and running sums of ``sums``, optionally per group.
 
     ``order`` is a list of ``(column, ascending)``; it should end in a unique key
-    so the order is total. Running sums include the current row.
+    when a total order is needed. Running sums include the current row and are
+    named ``cum_<column>``. With ``partition_by`` numbering restarts per group,
+    but each group is still split into range buckets, so one large group never
+    lands in one task.
     """
     lead, lead_asc = order[0]
+    groups = list(partition_by)
     bucketed = df.withColumn("_bucket", range_buckets(df, lead, lead_asc, n_rows))
-    totals = bucketed.groupBy("_bucket").agg(F.count(F.lit(1)).alias("_bn"),
-                                             *[F.sum(c).alias(f"_bs_{c}") for c in sums])
-    prior = Window.orderBy("_bucket").rowsBetween(Window.unboundedPreceding, -1)
+    totals = bucketed.groupBy(*groups, "_bucket").agg(F.count(F.lit(1)).alias("_bn"),
+                                                      *[F.sum(c).alias(f"_bs_{c}") for c in sums])
+    prior = Window.partitionBy(*groups).orderBy("_bucket").rowsBetween(Window.unboundedPreceding, -1) \
+        if groups else Window.orderBy("_bucket").rowsBetween(Window.unboundedPreceding, -1)
     offsets = totals.select(
-        "_bucket",
+        *groups, "_bucket",
         F.coalesce(F.sum("_bn").over(prior), F.lit(0)).alias("_off_n"),
         *[F.coalesce(F.sum(f"_bs_{c}").over(prior), F.lit(0)).alias(f"_off_{c}") for c in sums],
     )
-    within = Window.partitionBy("_bucket").orderBy(*_order_exprs(order))
+    within = Window.partitionBy(*groups, "_bucket").orderBy(*_order_exprs(order))
     running = within.rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    ranked = bucketed.join(F.broadcast(offsets), "_bucket")
+    ranked = bucketed.join(offsets if groups else F.broadcast(offsets), [*groups, "_bucket"])
     ranked = ranked.withColumn(rank_col, F.row_number().over(within) + F.col("_off_n"))
     for c in sums:
         ranked = ranked.withColumn(f"cum_{c}", F.sum(c).over(running) + F.col(f"_off_{c}"))

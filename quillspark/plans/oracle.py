@@ -6,7 +6,7 @@ import glob
 import importlib
 import os
 
-DOMAINS = ["commerce"]
+DOMAINS = ["commerce", "credit", "lifetime"]
 
 
 def all_sql() -> dict[str, str]:
