@@ -6,7 +6,7 @@ import glob
 import importlib
 import os
 
-DOMAINS = ["commerce", "credit", "lifetime"]
+DOMAINS = ["commerce", "credit", "lifetime", "experiments"]
 
 
 def all_sql() -> dict[str, str]:
