@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import datetime
 import glob
 import math
 import os
@@ -30,7 +31,9 @@ def _norm(v):
     if isinstance(v, np.generic):
         return _norm(v.item())
     if isinstance(v, pd.Timestamp):
-        return v.to_pydatetime().replace(tzinfo=None)
+        v = v.to_pydatetime().replace(tzinfo=None)
+    if isinstance(v, datetime.datetime):
+        return v.date() if v.time() == datetime.time(0) else v
     if v is pd.NaT:
         return None
     if isinstance(v, dict):
