@@ -6,7 +6,7 @@ import glob
 import importlib
 import os
 
-DOMAINS = ["commerce", "credit", "lifetime", "experiments", "judging", "fraud", "fleet"]
+DOMAINS = ["commerce", "credit", "lifetime", "experiments", "judging", "fraud", "fleet", "governance"]
 
 
 def all_sql() -> dict[str, str]:
