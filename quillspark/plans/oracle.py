@@ -6,7 +6,7 @@ import glob
 import importlib
 import os
 
-DOMAINS = ["commerce", "credit", "lifetime", "experiments", "judging", "fraud", "fleet", "governance", "monitoring"]
+DOMAINS = ["commerce", "credit", "lifetime", "experiments", "judging", "fraud", "fleet", "governance", "monitoring", "churn"]
 
 
 def all_sql() -> dict[str, str]:
