@@ -90,7 +90,7 @@ def order_value_distribution(spark: SparkSession, root: str) -> DataFrame:
         "acquisition_channel", "bin", F.col("count").cast("long"), "mean", "median", "p25", "p75", "p90")
 
 
-def shopper_column_profile(spark: SparkSession, root: str) -> DataFrame:
+def column_profile(spark: SparkSession, root: str) -> DataFrame:
     """Type, null rate and distinct count of every shoppers column."""
     return A.column_profile(_shoppers(spark, root))
 
