@@ -82,3 +82,24 @@ def read_table(spark: SparkSession, root: str, name: str) -> DataFrame:
     if schema is not None:
         reader = reader.schema(schema)
     return reader.parquet(table_path(root, name))
+
+
+def table_stream_path(root: str, name: str) -> str:
+    """A path the streaming file source accepts for table ``name``.
+
+    The file source lists a directory or a glob; a single-file table is
+    addressed through a one-file glob so the same table can be replayed as a
+    stream.
+    """
+    path = table_path(root, name)
+    if os.path.isdir(path):
+        return path
+    return os.path.join(root, f"[{name[0]}]{name[1:]}.parquet")
+
+
+def read_table_stream(spark: SparkSession, root: str, name: str, max_files: int | None = None) -> DataFrame:
+    """Read table ``name`` as a stream with its declared schema."""
+    reader = spark.readStream.schema(TABLE_SCHEMAS[name])
+    if max_files:
+        reader = reader.option("maxFilesPerTrigger", max_files)
+    return reader.parquet(table_stream_path(root, name))
