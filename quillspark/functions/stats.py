@@ -92,19 +92,22 @@ def gammainc_upper_reg(s: float, x: float) -> float:
 
 def t_sf_two_sided(t: float, dof: float) -> float:
     """P(|T| > |t|) for Student's t with ``dof`` degrees of freedom."""
-    if t is None or dof is None or not np.isfinite(t) or not dof > 0:
-        return float("nan") if t is None or (isinstance(t, float) and math.isnan(t)) else 0.0
-    return betainc_reg(dof / 2.0, 0.5, dof / (dof + t * t))
+    t, dof = float(t), float(dof)
+    if math.isnan(t) or not dof > 0:
+        return float("nan")
+    if math.isinf(t):
+        return 0.0
+    return float(betainc_reg(dof / 2.0, 0.5, dof / (dof + t * t)))
 
 
 def normal_sf_two_sided(z: float) -> float:
     """P(|Z| > |z|) for a standard normal."""
-    return math.erfc(abs(z) / math.sqrt(2.0))
+    return float(math.erfc(abs(float(z)) / math.sqrt(2.0)))
 
 
 def chi2_upper(x: float, dof: float) -> float:
     """P(X > x) for a chi-square with ``dof`` degrees of freedom."""
-    return gammainc_upper_reg(dof / 2.0, x / 2.0)
+    return float(gammainc_upper_reg(float(dof) / 2.0, float(x) / 2.0))
 
 
 def normal_ppf(p: float) -> float:

@@ -130,3 +130,29 @@ def order_feed_quarantine(spark: SparkSession, root: str) -> DataFrame:
     """Distinct raw order rows that break a rule, with the sorted rule:column reasons."""
     _, rejected = C.split_valid(_checked_feed(spark, root), order_feed_rules())
     return rejected.drop("_known").distinct().select("order_id", "ingested_at", "reasons")
+
+
+def kpi_contribution_report(spark: SparkSession, root: str) -> DataFrame:
+    """GMV driver contributions after the order-feed contract has been checked.
+
+    A missing required column stops the job before anything is computed;
+    other broken rules are reported and the job goes on.
+    """
+    order_feed_contract(spark, root)
+    return kpi_contributions(spark, root)
+
+
+def write_kpi_report(spark: SparkSession, root: str, out_dir: str) -> dict[str, str]:
+    """Whole KPI job: feed contract report, monthly KPI table and contributions as CSV."""
+    import os
+
+    paths = {"contract": os.path.join(out_dir, "feed_contract"), "kpis": os.path.join(out_dir, "monthly_kpis"),
+             "contributions": os.path.join(out_dir, "kpi_contributions")}
+    contract = order_feed_contract(spark, root)
+    contract.write.mode("overwrite").option("header", True).csv(paths["contract"])
+    kpis = A.monthly_kpis(_orders(spark, root))
+    kpis.write.mode("overwrite").parquet(paths["kpis"])
+    contributions = A.monthly_gmv_contributions(
+        A.monthly_kpis(_orders(spark, root), rounded=False))
+    contributions.write.mode("overwrite").option("header", True).csv(paths["contributions"])
+    return paths
