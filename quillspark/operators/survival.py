@@ -145,3 +145,116 @@ def cox_regression(df: DataFrame, time: str, event: str, covariates: Sequence[st
                         "ci_low": float(np.exp(coef - 1.96 * se)), "ci_high": float(np.exp(coef + 1.96 * se)),
                         "p_value": normal_sf_two_sided(coef / se)})
     return results
+
+
+def _value_blocks(df: DataFrame, column: str, blocks: int) -> tuple[F.Column, int]:
+    """Block index by value range (ties share a block) at approximate quantiles."""
+    if blocks <= 1:
+        return F.lit(0), 1
+    probs = [i / blocks for i in range(1, blocks)]
+    edges = sorted(set(e for e in df.approxQuantile(column, probs, 1.0 / (4 * blocks)) if e is not None))
+    if not edges:
+        return F.lit(0), 1
+    arr = F.array(*[F.lit(float(e)) for e in edges])
+    return F.size(F.filter(arr, lambda x: x < F.col(column))), len(edges) + 1
+
+
+def _lower_counts_by_block(pdf, n_blocks):
+    """Per time block: for each event, rows of the block with a later time and a lower risk block."""
+    import pandas as pd
+
+    pdf = pdf.sort_values("t", ascending=False, kind="stable")
+    counts = np.zeros(n_blocks + 1)
+    total = 0.0
+    for _, g in pdf.groupby("t", sort=False):
+        prefix = np.concatenate([[0.0], np.cumsum(counts)])
+        ev = g[g["e"] == 1]
+        total += float(prefix[ev["rb"].to_numpy()].sum())
+        np.add.at(counts, g["rb"].to_numpy(), 1.0)
+    return pd.DataFrame({"conc": [total], "tied": [0.0]})
+
+
+def _within_risk_block(pdf):
+    """Per risk block: for each event, later rows with lower risk and with equal risk (Fenwick over risk ranks)."""
+    import pandas as pd
+
+    values, ranks = np.unique(pdf["r"].to_numpy(), return_inverse=True)
+    size = len(values)
+    tree = np.zeros(size + 1)
+
+    def add(i):
+        i += 1
+        while i <= size:
+            tree[i] += 1
+            i += i & -i
+
+    def below(i):
+        s = 0.0
+        while i > 0:
+            s += tree[i]
+            i -= i & -i
+        return s
+
+    order = np.argsort(-pdf["t"].to_numpy(), kind="stable")
+    t = pdf["t"].to_numpy()[order]
+    e = pdf["e"].to_numpy()[order]
+    rk = ranks[order]
+    conc = tied = 0.0
+    i = 0
+    n = len(order)
+    while i < n:
+        j = i
+        while j < n and t[j] == t[i]:
+            j += 1
+        for k in range(i, j):
+            if e[k] == 1:
+                lower = below(rk[k])
+                conc += lower
+                tied += below(rk[k] + 1) - lower
+        for k in range(i, j):
+            add(rk[k])
+        i = j
+    return pd.DataFrame({"conc": [conc], "tied": [tied]})
+
+
+def concordance_index(df: DataFrame, time: str, event: str, risk: str, blocks: int | None = None) -> dict:
+    """Harrell's concordance without a pairwise join.
+
+    A pair (i, j) is comparable when i has the event and t_i < t_j, and
+    concordant when risk_i > risk_j (ties count half). Rows are cut into time
+    blocks and risk blocks by value. Pairs in a later time block and a lower
+    risk block are counted from the block grid; pairs sharing a time block
+    (lower risk block) are counted per time block; pairs sharing a risk block
+    are counted exactly per risk block. Each task sees one block.
+    """
+    data = (df.select(F.col(time).cast("double").alias("t"), F.col(event).cast("long").alias("e"),
+                      F.col(risk).cast("double").alias("r")).dropna().persist())
+    n = data.count()
+    if blocks is None:
+        blocks = int(min(64, max(4, -(-n // 250_000))))
+    tb, n_tb = _value_blocks(data, "t", blocks)
+    rb, n_rb = _value_blocks(data, "r", blocks)
+    tagged = data.withColumn("tb", tb).withColumn("rb", rb).persist()
+    grid = tagged.groupBy("tb", "rb").agg(F.count(F.lit(1)).alias("n"), F.sum("e").alias("d")).collect()
+    N = np.zeros((n_tb, n_rb))
+    E = np.zeros((n_tb, n_rb))
+    for row in grid:
+        N[row["tb"], row["rb"]] = row["n"]
+        E[row["tb"], row["rb"]] = row["d"]
+    later = np.cumsum(N[::-1], axis=0)[::-1]
+    later = np.vstack([later[1:], np.zeros((1, n_rb))])
+    lower = np.hstack([np.zeros((n_tb, 1)), np.cumsum(later, axis=1)[:, :-1]])
+    cross = float((E * lower).sum())
+    schema = "conc double, tied double"
+    same_t = tagged.groupBy("tb").applyInPandas(lambda p: _lower_counts_by_block(p, n_rb), schema)
+    same_r = tagged.groupBy("rb").applyInPandas(_within_risk_block, schema)
+    parts = same_t.unionByName(same_r).agg(F.sum("conc").alias("c"), F.sum("tied").alias("k")).first()
+    per_t = tagged.groupBy("t").agg(F.count(F.lit(1)).alias("n_t"), F.sum("e").alias("d_t"))
+    ordered = with_global_order(per_t, [("t", False)], rank_col="_r", sums=["n_t"])
+    comparable = ordered.agg(F.sum(F.col("d_t") * (F.col("cum_n_t") - F.col("n_t")))).first()[0] or 0
+    tagged.unpersist()
+    data.unpersist()
+    concordant = cross + parts["c"]
+    tied = parts["k"]
+    return {"comparable_pairs": int(comparable),
+            "c_index": (concordant + 0.5 * tied) / comparable if comparable else None}

@@ -162,3 +162,11 @@ def loan_score_buckets(spark: SparkSession, root: str) -> DataFrame:
              .select(F.lit("quintile").alias("scheme"), F.concat(F.lit("q"), (F.col("_b") + 1).cast("string")).alias("bucket"),
                      "loans", "delinquency_rate"))
     return bands.unionByName(quint)
+
+
+def concordance_index(spark: SparkSession, root: str) -> DataFrame:
+    """Concordance of the negated credit score with time to thirty days past due."""
+    scored = _loans(spark, root).filter(F.col("credit_bureau_score").isNotNull()) \
+        .withColumn("risk", -F.col("credit_bureau_score"))
+    res = S.concordance_index(scored, "time_to_30dpd_days", "event_observed", "risk")
+    return spark.createDataFrame([(res["comparable_pairs"], res["c_index"])], "comparable_pairs bigint, c_index double")
