@@ -170,3 +170,118 @@ def concordance_index(spark: SparkSession, root: str) -> DataFrame:
         .withColumn("risk", -F.col("credit_bureau_score"))
     res = S.concordance_index(scored, "time_to_30dpd_days", "event_observed", "risk")
     return spark.createDataFrame([(res["comparable_pairs"], res["c_index"])], "comparable_pairs bigint, c_index double")
+
+
+# ---------------------------------------------------------------- delinquency model
+
+NUMERIC_MODEL_FEATURES = ["loan_amount_usd", "down_payment_ratio", "num_installments", "avg_prior_repayment_delay_days",
+                          "age", "tenure_months_platform", "num_previous_loans", "num_active_loans_elsewhere",
+                          "installment_usd", "installment_to_income", "loan_to_income", "loans_per_tenure_month",
+                          "low_score_flag", "new_to_platform_flag"]
+CATEGORICAL_MODEL_FEATURES = {"employment_type": "emp_", "merchant_category": "mcc_", "city_tier": "tier_",
+                              "device_type": "dev_", "acquisition_channel": "chan_"}
+TRAIN_END = "2024-01-01"
+VALIDATION_END = "2024-07-01"
+MISS_COST_SHARE, ALARM_COST_SHARE = 0.70, 0.06
+REASON_LABELS = {
+    "credit_bureau_score": "low credit bureau score",
+    "low_score_flag": "low credit bureau score",
+    "avg_prior_repayment_delay_days": "history of late repayments",
+    "installment_to_income": "high instalment relative to income",
+    "loan_to_income": "large loan relative to income",
+    "monthly_income_usd": "low or unverified income",
+    "num_active_loans_elsewhere": "many active loans elsewhere",
+    "tenure_months_platform": "short history on the platform",
+    "new_to_platform_flag": "short history on the platform",
+    "down_payment_ratio": "low down payment",
+    "loans_per_tenure_month": "frequent borrowing",
+}
+
+
+def loan_model_frame(spark: SparkSession, root: str) -> tuple[DataFrame, list[str]]:
+    """Loans with engineered features, preprocessing fitted on training loans, and the split column."""
+    from quillspark.operators.features import FrozenPreprocessor
+
+    loans = _loans(spark, root)
+    feats = engineer_loan_features(loans).drop("origination_month")
+    data = loans.join(feats, "loan_id").withColumn(
+        "split", F.when(F.col("originated_at") < F.lit(TRAIN_END), "train")
+        .when(F.col("originated_at") < F.lit(VALIDATION_END), "validation").otherwise("test"))
+    prep = FrozenPreprocessor(["credit_bureau_score", "monthly_income_usd"], CATEGORICAL_MODEL_FEATURES).fit(
+        data.filter(F.col("split") == "train"))
+    keep = ["loan_id", "split", "delinquent_30dpd", *NUMERIC_MODEL_FEATURES]
+    out = prep.transform(data, keep=keep)
+    income = F.greatest(F.col("monthly_income_usd"), F.lit(1.0))
+    out = out.withColumn("installment_to_income", F.col("installment_usd") / income) \
+        .withColumn("loan_to_income", F.col("loan_amount_usd") / income)
+    features = [c for c in out.columns if c not in ("loan_id", "split", "delinquent_30dpd")]
+    return out, features
+
+
+def delinquency_model_training(spark: SparkSession, root: str, bundle_path: str | None = None) -> DataFrame:
+    """Logistic and boosted delinquency models on a time split, isotonic calibration and a cost-optimal threshold."""
+    from quillspark.operators import models as ML
+    from quillspark.session import new_work_path
+
+    data, features = loan_model_frame(spark, root)
+    data = ML.balanced_weights(data, "delinquent_30dpd").persist()
+    train = data.filter(F.col("split") == "train")
+    val = data.filter(F.col("split") == "validation")
+    test = data.filter(F.col("split") == "test")
+    rows, fitted = [], {}
+    for name, kind, params in (("logistic", "logistic", {}), ("boosted", "gbt", {"depth": 5, "rate": 0.06, "rounds": 40})):
+        model = ML.classifier_pipeline(features, "delinquent_30dpd", kind, weight="_weight", **params).fit(train)
+        fitted[name] = model
+        m = ML.evaluate_scores(ML.positive_probability(model, test), "delinquent_30dpd", "score")
+        rows += [(name, "test_" + k, v) for k, v in m.items()]
+    best = max(fitted, key=lambda k: ML.evaluate_scores(ML.positive_probability(fitted[k], val),
+                                                        "delinquent_30dpd", "score")["roc_auc"] or 0)
+    iso = ML.fit_isotonic(ML.positive_probability(fitted[best], val), "score", "delinquent_30dpd")
+    cal_val = ML.apply_isotonic(iso, ML.positive_probability(fitted[best], val), "score")
+    cal_test = ML.apply_isotonic(iso, ML.positive_probability(fitted[best], test), "score")
+    amount = F.col("loan_amount_usd")
+    curve = ML.cost_curve(cal_val, "delinquent_30dpd", "calibrated", MISS_COST_SHARE * amount, ALARM_COST_SHARE * amount)
+    choice = ML.best_threshold(curve)
+    brier = cal_test.agg(F.avg(F.pow(F.col("calibrated") - F.col("delinquent_30dpd"), 2))).first()[0]
+    rows += [(best, "test_brier_calibrated", brier), (best, "threshold", choice["threshold"]),
+             (best, "validation_cost_saving_vs_half", choice["saving_vs_half"])]
+    path = bundle_path or new_work_path(spark, "delinquency-bundle")
+    ML.save_bundle(fitted[best], {"features": features, "threshold": choice["threshold"], "model": best}, path)
+    data.unpersist()
+    return ML.metrics_frame(spark, rows)
+
+
+def decline_reason_codes(spark: SparkSession, root: str, top_n: int = 3) -> DataFrame:
+    """Top reasons per declined loan from the standardised logistic model's per-feature contributions.
+
+    A loan is declined when its predicted probability reaches the cost-optimal
+    threshold. Contribution = coefficient × standardised value; only mapped,
+    positive contributions count, and each reason is ranked by its largest one.
+    """
+    from quillspark.operators import models as ML
+
+    data, features = loan_model_frame(spark, root)
+    data = ML.balanced_weights(data, "delinquent_30dpd").persist()
+    model = ML.classifier_pipeline(features, "delinquent_30dpd", "logistic", weight="_weight").fit(
+        data.filter(F.col("split") == "train"))
+    scaler, lr = model.stages[1], model.stages[-1]
+    mean, std, coef = scaler.mean.toArray(), scaler.std.toArray(), lr.coefficients.toArray()
+    val = ML.positive_probability(model, data.filter(F.col("split") == "validation"))
+    amount = F.col("loan_amount_usd")
+    threshold = ML.best_threshold(ML.cost_curve(val, "delinquent_30dpd", "score", MISS_COST_SHARE * amount,
+                                                ALARM_COST_SHARE * amount))["threshold"]
+    scored = ML.positive_probability(model, data).filter(F.col("score") >= threshold)
+    entries = []
+    for i, f in enumerate(features):
+        label = REASON_LABELS.get(f)
+        if label is None or std[i] == 0:
+            continue
+        contrib = F.lit(float(coef[i])) * (F.coalesce(F.col(f).cast("double"), F.lit(float(mean[i]))) - F.lit(float(mean[i]))) \
+            / F.lit(float(std[i]))
+        entries.append(F.struct(F.lit(label).alias("reason"), contrib.alias("contribution")))
+    long = scored.select("loan_id", F.inline(F.array(*entries))).filter(F.col("contribution") > 0)
+    per = long.groupBy("loan_id", "reason").agg(F.max("contribution").alias("contribution"))
+    from pyspark.sql import Window
+    w = Window.partitionBy("loan_id").orderBy(F.col("contribution").desc(), "reason")
+    out = per.withColumn("rank", F.row_number().over(w).cast("long")).filter(F.col("rank") <= top_n)
+    return out.select("loan_id", "rank", "reason", "contribution")

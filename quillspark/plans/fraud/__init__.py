@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -93,3 +95,115 @@ def stratified_split(spark: SparkSession, root: str) -> DataFrame:
     cut2 = F.round(n * (SPLIT_FRACTIONS[0][1] + SPLIT_FRACTIONS[1][1]))
     split = F.when(F.col("_rank") <= cut1, "train").when(F.col("_rank") <= cut2, "validation").otherwise("test")
     return ranked.select("txn_id", "is_fraud", split.alias("split"))
+
+
+# ---------------------------------------------------------------- fraud model and stream scoring
+
+FRAUD_NUMERIC = ["amount_usd", "checkout_seconds", "account_age_days", "is_new_device", "billing_shipping_mismatch",
+                 "ip_billing_country_mismatch", "txns_last_1h", "txns_last_24h", "amount_last_24h"]
+FRAUD_TRAIN_END = "2024-07-01"
+FRAUD_VALIDATION_END = "2024-10-01"
+MISS_FIXED, ALARM_FIXED = 25.0, 3.0
+
+
+def fraud_features(txns: DataFrame) -> DataFrame:
+    """Payments with velocity features, device and category indicators and the time split."""
+    vel = velocity_counts(txns, "customer_id", "txn_ts", "txn_id", {"txns_last_1h": HOUR_US, "txns_last_24h": DAY_US},
+                          amount="amount_usd", amount_window=DAY_US, amount_name="amount_last_24h")
+    base = txns.join(vel.select("txn_id", "txns_last_1h", "txns_last_24h", "amount_last_24h"), "txn_id")
+    return base.withColumn("split", F.when(F.col("txn_ts") < F.lit(FRAUD_TRAIN_END), "train")
+                           .when(F.col("txn_ts") < F.lit(FRAUD_VALIDATION_END), "validation").otherwise("test"))
+
+
+def _indicator_columns(train: DataFrame) -> dict[str, list[str]]:
+    return {c: [r[0] for r in train.select(c).filter(F.col(c).isNotNull()).distinct().orderBy(c).collect()]
+            for c in ("device_type", "merchant_category")}
+
+
+def _with_indicators(df: DataFrame, vocab: dict[str, list[str]], checkout_fill: float) -> DataFrame:
+    cols = [F.when(F.col(c) == v, 1.0).otherwise(0.0).alias(f"{c}={v}") for c, vals in vocab.items() for v in vals]
+    return df.select("*", *cols).withColumn("checkout_missing", F.col("checkout_seconds").isNull().cast("double")) \
+        .withColumn("checkout_seconds", F.coalesce(F.col("checkout_seconds"), F.lit(checkout_fill)))
+
+
+def fraud_model_training(spark: SparkSession, root: str, bundle_path: str | None = None) -> DataFrame:
+    """Rare-event fraud classifiers on velocity and account features with a time split and a cost threshold."""
+    from quillspark.operators import models as ML
+    from quillspark.session import shared_dir
+
+    data = fraud_features(_txns(spark, root))
+    from quillspark.operators.binning import exact_quantiles
+
+    vocab = _indicator_columns(data.filter(F.col("split") == "train"))
+    (fill,) = exact_quantiles(data.filter(F.col("split") == "train"), "checkout_seconds", [0.5])
+    data = ML.balanced_weights(_with_indicators(data, vocab, fill), "is_fraud").persist()
+    features = FRAUD_NUMERIC + ["checkout_missing"] + [f"{c}={v}" for c, vals in vocab.items() for v in vals]
+    train, val, test = (data.filter(F.col("split") == s) for s in ("train", "validation", "test"))
+    rows, fitted = [], {}
+    for name, kind, weight, params in (("logistic", "logistic", "_weight", {}),
+                                       ("boosted", "gbt", None, {"depth": 3, "rate": 0.1, "rounds": 40, "min_leaf": 40})):
+        fitted[name] = ML.classifier_pipeline(features, "is_fraud", kind, weight=weight, **params).fit(train)
+        m = ML.evaluate_scores(ML.positive_probability(fitted[name], test), "is_fraud", "score")
+        rows += [(name, "test_" + k, v) for k, v in m.items()]
+    best = max(fitted, key=lambda k: ML.evaluate_scores(ML.positive_probability(fitted[k], val), "is_fraud",
+                                                        "score")["average_precision"] or 0)
+    curve = ML.cost_curve(ML.positive_probability(fitted[best], val), "is_fraud", "score",
+                          F.col("amount_usd") + MISS_FIXED, F.lit(ALARM_FIXED))
+    choice = ML.best_threshold(curve)
+    rows += [(best, "threshold", choice["threshold"]), (best, "validation_cost_saving_vs_half", choice["saving_vs_half"])]
+    path = bundle_path or os.path.join(shared_dir(spark), "fraud-model")
+    ML.save_bundle(fitted[best], {"features": features, "vocab": vocab, "threshold": choice["threshold"], "model": best,
+                                  "checkout_fill": fill}, path)
+    data.unpersist()
+    return ML.metrics_frame(spark, rows)
+
+
+def score_payment_batch(batch: DataFrame, batch_id: int, model, meta: dict, history_dir: str, out_dir: str) -> None:
+    """Score one micro-batch: velocity from the stored last day of payments plus the batch, then decide."""
+    from quillspark.operators import models as ML
+    from quillspark.streaming.upsert import path_exists
+
+    spark = batch.sparkSession
+    batch = batch.persist()
+    bounds = batch.agg(F.min("txn_ts").alias("lo")).first()
+    rows = batch
+    if bounds["lo"] is not None and path_exists(spark, history_dir):
+        hist = spark.read.schema(batch.schema).parquet(history_dir)
+        lo = bounds["lo"]
+        rows = hist.filter(F.col("txn_ts") >= F.lit(lo) - F.expr("INTERVAL 1 DAY")).unionByName(batch) \
+            .dropDuplicates(["txn_id"])
+    vel = velocity_counts(rows, "customer_id", "txn_ts", "txn_id", {"txns_last_1h": HOUR_US, "txns_last_24h": DAY_US},
+                          amount="amount_usd", amount_window=DAY_US, amount_name="amount_last_24h")
+    feats = _with_indicators(batch.join(vel.select("txn_id", "txns_last_1h", "txns_last_24h", "amount_last_24h"),
+                                        "txn_id"), meta["vocab"], meta["checkout_fill"])
+    scored = ML.positive_probability(model, feats, "fraud_probability")
+    decisions = scored.select("txn_id", "customer_id", "txn_ts", F.round("fraud_probability", 4).alias("fraud_probability"),
+                              (F.col("fraud_probability") >= F.lit(meta["threshold"])).alias("decline"))
+    decisions.write.mode("overwrite").parquet(os.path.join(out_dir, f"batch={batch_id}"))
+    batch.write.mode("overwrite").parquet(os.path.join(history_dir, f"batch={batch_id}"))
+    batch.unpersist()
+
+
+def txn_stream_scoring(spark: SparkSession, root: str, bundle_path: str | None = None) -> DataFrame:
+    """Validated card payments scored as a stream by the saved fraud model, with a decline decision each."""
+    from quillspark.operators import contracts as C
+    from quillspark.operators import models as ML
+    from quillspark.plans.feeds import txn_rules
+    from quillspark.session import new_work_path, shared_dir
+    from quillspark.sources.tables import read_table_stream
+    from quillspark.streaming.upsert import path_exists
+
+    path = bundle_path or os.path.join(shared_dir(spark), "fraud-model")
+    if not path_exists(spark, os.path.join(path, "metadata")):
+        fraud_model_training(spark, root, path)
+    model, meta = ML.load_bundle(spark, path)
+    work = new_work_path(spark, "txn-scoring")
+    out_dir, history = os.path.join(work, "decisions"), os.path.join(work, "history")
+    stream = read_table_stream(spark, root, "card_txns")
+    valid = stream.filter(F.size(C.violation_reasons(txn_rules())) == 0)
+    q = valid.writeStream.option("checkpointLocation", os.path.join(work, "checkpoint")).trigger(availableNow=True) \
+        .foreachBatch(lambda df, i: score_payment_batch(df.dropDuplicates(["txn_id"]), i, model, meta, history, out_dir)) \
+        .start()
+    q.awaitTermination()
+    return spark.read.parquet(out_dir).select("txn_id", "customer_id", "txn_ts", "fraud_probability", "decline") \
+        .dropDuplicates(["txn_id"])
