@@ -46,3 +46,40 @@ def failure_rate_by_fleet(spark: SparkSession, root: str) -> DataFrame:
                  .alias("downtime_cost_at_risk"))
             .select("site", "truck_class", "month", "readings", "failures",
                     (F.col("failures") / F.col("readings")).alias("failure_rate"), "downtime_cost_at_risk"))
+
+
+SENSOR_FEATURES = ["engine_hours", "equipment_age_years", "ambient_temp_c", "payload_avg_tons", "vibration_rms_mm_s",
+                   "oil_pressure_psi", "coolant_temp_c", "brake_wear_pct", "fault_codes_7d", "days_since_pm"]
+FLEET_TRAIN_END = "2024-09-01"
+FLEET_VALIDATION_END = "2024-11-01"
+MISS_EXTRA, FALSE_ALARM = 8000.0, 4000.0
+
+
+def equipment_failure_model(spark: SparkSession, root: str) -> DataFrame:
+    """Seven-day failure classifier on telemetry with a time split and a downtime-cost threshold."""
+    from quillspark.operators import models as ML
+    from quillspark.operators.features import FrozenPreprocessor
+
+    t = _telemetry(spark, root)
+    dsm = days_since_maintenance(spark, root).select("truck_id", "reading_date", "days_since_pm")
+    data = t.join(dsm, ["truck_id", "reading_date"]).withColumn(
+        "split", F.when(F.col("reading_date") < F.lit(FLEET_TRAIN_END), "train")
+        .when(F.col("reading_date") < F.lit(FLEET_VALIDATION_END), "validation").otherwise("test"))
+    sensors = ["ambient_temp_c", "vibration_rms_mm_s", "oil_pressure_psi", "coolant_temp_c"]
+    prep = FrozenPreprocessor(sensors, {"truck_class": "class_", "site": "site_"}).fit(data.filter(F.col("split") == "train"))
+    keep = ["split", "failure_within_7d", "downtime_cost_usd"] + [c for c in SENSOR_FEATURES if c not in sensors]
+    frame = prep.transform(data, keep=keep).persist()
+    features = [c for c in frame.columns if c not in ("split", "failure_within_7d", "downtime_cost_usd")]
+    train, val, test = (frame.filter(F.col("split") == s) for s in ("train", "validation", "test"))
+    model = ML.classifier_pipeline(features, "failure_within_7d", "gbt", depth=3, rate=0.1, rounds=40).fit(train)
+    rows = [("boosted", "test_" + k, v) for k, v in
+            ML.evaluate_scores(ML.positive_probability(model, test), "failure_within_7d", "score").items()]
+    curve = ML.cost_curve(ML.positive_probability(model, val), "failure_within_7d", "score",
+                          F.col("downtime_cost_usd") + MISS_EXTRA, F.lit(FALSE_ALARM))
+    choice = ML.best_threshold(curve)
+    rows += [("boosted", "threshold", choice["threshold"]), ("boosted", "validation_cost_saving_vs_half",
+                                                            choice["saving_vs_half"])]
+    importances = model.stages[-1].featureImportances.toArray()
+    rows += [("boosted", f"importance:{f}", float(v)) for f, v in zip(features, importances)]
+    frame.unpersist()
+    return ML.metrics_frame(spark, rows)

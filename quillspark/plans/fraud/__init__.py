@@ -207,3 +207,18 @@ def txn_stream_scoring(spark: SparkSession, root: str, bundle_path: str | None =
     q.awaitTermination()
     return spark.read.parquet(out_dir).select("txn_id", "customer_id", "txn_ts", "fraud_probability", "decline") \
         .dropDuplicates(["txn_id"])
+
+
+ANOMALY_FEATURES = ["log_amount", "checkout_seconds", "account_age_days", "is_new_device", "billing_shipping_mismatch",
+                    "ip_billing_country_mismatch", "txns_last_1h", "txns_last_24h"]
+
+
+def txn_anomaly_scores(spark: SparkSession, root: str, trees: int = 100) -> DataFrame:
+    """Label-free isolation-forest anomaly score of every card payment, with its fraud label for evaluation."""
+    from quillspark.operators.isolation import fit_isolation_forest, score_isolation_forest
+
+    data = fraud_features(_txns(spark, root)).withColumn("log_amount", F.log1p("amount_usd"))
+    train = data.filter(F.col("split") == "train")
+    forest = fit_isolation_forest(train, ANOMALY_FEATURES, "txn_id", trees=trees)
+    scores = score_isolation_forest(data, forest, ANOMALY_FEATURES, "txn_id")
+    return scores.join(data.select("txn_id", "is_fraud"), "txn_id")
