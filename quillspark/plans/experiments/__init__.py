@@ -54,3 +54,62 @@ def experiment_readout(spark: SparkSession, root: str) -> DataFrame:
     cup = cuped_revenue_test(spark, root).select(
         F.lit("revenue_cuped").alias("metric"), F.col("diff").alias("effect"), "ci_low", "ci_high", "p_value")
     return conv.unionByName(rev).unionByName(cup)
+
+
+UPLIFT_COVARIATES = ["tenure_days", "sessions_pre_30d", "revenue_pre_30d"]
+UPLIFT_SEED = 11
+DML_FOLDS = 3
+
+
+def uplift_targeting(spark: SparkSession, root: str) -> DataFrame:
+    """Per-user conversion effects from a T-learner and a cross-fitted R-learner, with uplift buckets and Qini.
+
+    Both learners train on a seeded 60% of users; buckets and Qini are on the
+    40% holdout.
+    """
+    from pyspark.ml.regression import GBTRegressor, RandomForestRegressor
+    from pyspark.ml.feature import VectorAssembler
+
+    from quillspark.functions.columns import unit_hash
+    from quillspark.operators import models as ML
+
+    users = _users(spark, root)
+    platforms = [r[0] for r in users.select("platform").distinct().orderBy("platform").collect()]
+    data = users.select("user_id", "converted_post_14d", (F.col("arm") == TREATMENT).cast("double").alias("t"),
+                        F.col("tenure_days").cast("double"), F.col("sessions_pre_30d").cast("double"),
+                        F.coalesce("revenue_pre_30d_usd", F.lit(0.0)).alias("revenue_pre_30d"),
+                        *[(F.col("platform") == p).cast("double").alias(f"platform={p}") for p in platforms],
+                        unit_hash(UPLIFT_SEED, "user_id").alias("_u")).persist()
+    features = UPLIFT_COVARIATES + [f"platform={p}" for p in platforms]
+    train, hold = data.filter(F.col("_u") < 0.6), data.filter(F.col("_u") >= 0.6)
+    arms = {}
+    for a in (0.0, 1.0):
+        arms[a] = ML.classifier_pipeline(features, "converted_post_14d", "gbt", depth=3, rate=0.1, rounds=40,
+                                         min_leaf=120).fit(train.filter(F.col("t") == a))
+    p1 = ML.positive_probability(arms[1.0], hold, "p1")
+    t_learner = ML.positive_probability(arms[0.0], p1, "p0").withColumn("effect", F.col("p1") - F.col("p0"))
+    # R-learner: cross-fitted outcome model, known randomised propensity, forest on the pseudo-outcome.
+    share = train.agg(F.avg("t")).first()[0]
+    assembler = VectorAssembler(inputCols=features, outputCol="_x")
+    fold = F.floor(F.col("_u") / 0.6 * DML_FOLDS).cast("int")
+    tr = assembler.transform(train.withColumn("_fold", fold).withColumn("_y", F.col("converted_post_14d").cast("double")))
+    parts = []
+    for k in range(DML_FOLDS):
+        m = GBTRegressor(featuresCol="_x", labelCol="_y", maxDepth=3, maxIter=30, stepSize=0.1, seed=UPLIFT_SEED) \
+            .fit(tr.filter(F.col("_fold") != k))
+        parts.append(m.transform(tr.filter(F.col("_fold") == k)).withColumnRenamed("prediction", "_m"))
+    resid = parts[0]
+    for p in parts[1:]:
+        resid = resid.unionByName(p)
+    resid = resid.withColumn("_tt", F.col("t") - F.lit(share)).withColumn("_yt", F.col("_y") - F.col("_m")) \
+        .withColumn("_pseudo", F.col("_yt") / F.col("_tt")).withColumn("_wt", F.col("_tt") * F.col("_tt"))
+    forest = RandomForestRegressor(featuresCol="_x", labelCol="_pseudo", weightCol="_wt", numTrees=100, maxDepth=5,
+                                   minInstancesPerNode=50, seed=UPLIFT_SEED).fit(resid)
+    dml = forest.transform(assembler.transform(hold)).withColumnRenamed("prediction", "effect")
+    frames = []
+    for method, scored in (("t_learner", t_learner), ("dml", dml)):
+        qini = X.qini_coefficient(scored, "effect", "t", "converted_post_14d", "user_id")
+        frames.append(X.uplift_by_bucket(scored, "effect", "t", "converted_post_14d", 5)
+                      .select(F.lit(method).alias("method"), "*", F.lit(qini).alias("qini_coefficient")))
+    data.unpersist()
+    return frames[0].unionByName(frames[1])
