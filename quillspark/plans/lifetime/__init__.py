@@ -32,3 +32,36 @@ def calibration_holdout(spark: SparkSession, root: str) -> DataFrame:
 def early_life_dataset(spark: SparkSession, root: str) -> DataFrame:
     """First-30-day behaviour and 12-month GMV target for customers of fully observed cohorts."""
     return L.early_life_dataset(read_table(spark, root, "shoppers"), _orders(spark, root), EARLY_LIFE_ACQUIRED_BY)
+
+
+FORECAST_DAYS = 365
+
+
+def bgnbd_purchase_forecast(spark: SparkSession, root: str) -> DataFrame:
+    """BG/NBD fit on purchase-day summaries and each customer's expected purchase days in the next year."""
+    from pyspark.sql import functions as F
+
+    from quillspark.operators import clv as V
+
+    summary = rfm_summary(spark, root).persist()
+    params = V.fit_bgnbd(summary)
+    predict = V.expected_purchases(params, FORECAST_DAYS)
+    out = summary.select("customer_id", "frequency", "recency_days", "t_days",
+                         predict("frequency", "recency_days", "t_days").alias("expected_purchases_365d"))
+    return out.select("*", *[F.lit(v).alias(k) for k, v in params.items()])
+
+
+def customer_lifetime_value(spark: SparkSession, root: str) -> DataFrame:
+    """Twelve-month customer lifetime value discounted at 1% a month from BG/NBD and gamma-gamma fits."""
+    from pyspark.sql import functions as F
+
+    from quillspark.operators import clv as V
+
+    summary = rfm_summary(spark, root).persist()
+    bg = V.fit_bgnbd(summary)
+    gg = V.fit_gamma_gamma(summary.filter(F.col("frequency") > 0))
+    spend = V.expected_spend(gg, F.col("frequency"), F.col("monetary_value"))
+    value = V.lifetime_value(bg)
+    return summary.select("customer_id", "frequency", "recency_days", "t_days", "monetary_value",
+                          spend.alias("expected_spend")).withColumn(
+        "clv_12m", value("frequency", "recency_days", "t_days", "expected_spend"))
