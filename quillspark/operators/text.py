@@ -7,6 +7,7 @@ Only a query's few terms are broadcast.
 
 from __future__ import annotations
 
+import math
 from collections.abc import Sequence
 
 from pyspark.ml.feature import StopWordsRemover
@@ -77,3 +78,86 @@ def cluster_purity(df: DataFrame, cluster: str, truth: str) -> float:
     top = counts.groupBy(cluster).agg(F.max("count").alias("m"))
     row = top.agg(F.sum("m").alias("s")).first()
     return float(row["s"] or 0) / max(df.count(), 1)
+
+
+def nmf_topics(weights: DataFrame, k: int, iterations: int = 100, seed: int = 42) -> tuple[DataFrame, DataFrame, float]:
+    """Non-negative factorisation X ≈ W·H of a long (doc, term, weight) matrix by multiplicative updates.
+
+    H (topics × terms) is small and kept on the driver; each pass updates the
+    W rows of every document next to its terms and sums WᵀX and WᵀW over
+    documents, so documents never leave the executors.
+    Returns (doc → topic weights, term → topic weights, reconstruction error).
+    """
+    import numpy as np
+    import pandas as pd
+
+    spark = weights.sparkSession
+    terms = [r[0] for r in weights.select("term").distinct().orderBy("term").collect()]
+    index = {t: i for i, t in enumerate(terms)}
+    v = len(terms)
+    rng = np.random.default_rng(seed)
+    mean = weights.agg(F.avg("weight")).first()[0] or 1.0
+    h = rng.random((k, v)) * math.sqrt(mean / k)
+    term_idx = spark.createDataFrame(pd.DataFrame({"term": terms, "j": np.arange(v)}))
+    docs = weights.join(term_idx, "term").groupBy("doc").agg(F.collect_list(F.struct("j", "weight")).alias("row")).persist()
+    schema = "kind string, a long, b long, value double"
+    err = float("nan")
+    for _ in range(iterations):
+        hb = spark.sparkContext.broadcast(h)
+
+        def step(batches, hb=hb):
+            hm = hb.value
+            hht = hm @ hm.T
+            wtx = np.zeros((k, v))
+            wtw = np.zeros((k, k))
+            sq = 0.0
+            for pdf in batches:
+                for doc, row in zip(pdf["doc"], pdf["row"]):
+                    cols = np.array([e["j"] for e in row], dtype=int)
+                    vals = np.array([e["weight"] for e in row], dtype=float)
+                    w = np.full(k, math.sqrt(mean / k))
+                    for _ in range(30):
+                        num = hm[:, cols] @ vals
+                        w = w * num / (hht @ w + 1e-12)
+                    wtx[:, cols] += np.outer(w, vals)
+                    wtw += np.outer(w, w)
+                    recon = w @ hm
+                    sq += float(np.sum(recon ** 2)) - float(np.sum(recon[cols] ** 2)) + float(np.sum((recon[cols] - vals) ** 2))
+            rows = [("wtx", i, j, wtx[i, j]) for i in range(k) for j in range(v) if wtx[i, j] != 0.0]
+            rows += [("wtw", i, j, wtw[i, j]) for i in range(k) for j in range(k)] + [("err", 0, 0, sq)]
+            yield pd.DataFrame(rows, columns=["kind", "a", "b", "value"])
+
+        parts = docs.select("doc", "row").mapInPandas(step, schema).groupBy("kind", "a", "b").agg(
+            F.sum("value").alias("value")).toPandas()
+        wtx = np.zeros((k, v))
+        wtw = np.zeros((k, k))
+        for r in parts.itertuples():
+            if r.kind == "wtx":
+                wtx[r.a, r.b] = r.value
+            elif r.kind == "wtw":
+                wtw[r.a, r.b] = r.value
+            else:
+                err = math.sqrt(max(r.value, 0.0))
+        h = h * wtx / (wtw @ h + 1e-12)
+        hb.unpersist()
+    hb = spark.sparkContext.broadcast(h)
+
+    def assign(batches):
+        hm = hb.value
+        hht = hm @ hm.T
+        for pdf in batches:
+            out = []
+            for doc, row in zip(pdf["doc"], pdf["row"]):
+                cols = np.array([e["j"] for e in row], dtype=int)
+                vals = np.array([e["weight"] for e in row], dtype=float)
+                w = np.full(k, math.sqrt(mean / k))
+                for _ in range(30):
+                    w = w * (hm[:, cols] @ vals) / (hht @ w + 1e-12)
+                out.append((doc, [float(x) for x in w]))
+            yield pd.DataFrame(out, columns=["doc", "topic_weights"])
+
+    doc_topics = docs.select("doc", "row").mapInPandas(assign, f"doc {weights.schema['doc'].dataType.simpleString()}, "
+                                                       "topic_weights array<double>")
+    term_topics = spark.createDataFrame(pd.DataFrame({"term": terms, "topic_weights": [list(map(float, h[:, j]))
+                                                                                        for j in range(v)]}))
+    return doc_topics, term_topics, err

@@ -80,3 +80,42 @@ def decision_similarity_search(spark: SparkSession, root: str, query: str = DEFA
     ranked = TX.similarity_search(recs, "record_id", text, query, top_n)
     return ranked.join(recs.select(F.col("record_id").alias("doc"), "title"), "doc").select(
         F.col("doc").alias("record_id"), "title", "score").orderBy(F.col("score").desc(), "record_id")
+
+
+TOPICS = 5
+TOPIC_TERMS = 8
+
+
+def record_topics(spark: SparkSession, root: str, k: int = TOPICS) -> DataFrame:
+    """Topics of decision-record text by TF-IDF and non-negative factorisation.
+
+    One row per record with its dominant topic, the topic's top terms and
+    label, topic volume, purity of topics against artifact type, and the
+    reconstruction error.
+    """
+    from pyspark.sql import Window
+
+    recs = _records(spark, root)
+    text = F.concat_ws(" ", "title", "body")
+    counts = TX.term_counts(recs, "record_id", text, TX.english_stop_words())
+    n_docs = recs.count()
+    weights, _ = TX.tfidf(counts, n_docs, min_df=min(3, n_docs), max_df=0.6)
+    if weights.limit(1).count() == 0:
+        # every term is too common or too rare for the cut-offs: use the whole vocabulary
+        weights, _ = TX.tfidf(counts, n_docs)
+    doc_topics, term_topics, err = TX.nmf_topics(weights, k, iterations=30)
+    dom = doc_topics.select(F.col("doc").alias("record_id"),
+                            (F.array_position(F.col("topic_weights"), F.array_max("topic_weights")) - 1).cast("long")
+                            .alias("topic"))
+    terms = term_topics.select("term", F.posexplode("topic_weights").alias("topic", "w"))
+    w = Window.partitionBy("topic").orderBy(F.col("w").desc(), "term")
+    top = (terms.withColumn("_r", F.row_number().over(w)).filter(F.col("_r") <= TOPIC_TERMS)
+           .groupBy("topic").agg(F.array_sort(F.collect_list(F.struct("_r", "term"))).alias("_t"))
+           .select(F.col("topic").cast("long"), F.transform("_t", lambda s: s["term"]).alias("top_terms")))
+    out = dom.join(recs.select("record_id", "artifact_type"), "record_id").join(top, "topic", "left")
+    purity = TX.cluster_purity(out, "topic", "artifact_type")
+    volume = F.count(F.lit(1)).over(Window.partitionBy("topic"))
+    return out.select("record_id", "topic", "top_terms",
+                      F.array_join(F.slice("top_terms", 1, 3), " / ").alias("topic_label"),
+                      volume.alias("topic_volume"), F.lit(purity).alias("purity_vs_artifact_type"),
+                      F.lit(err).alias("reconstruction_error"))
