@@ -148,3 +148,46 @@ def churn_time_split(spark: SparkSession, root: str) -> DataFrame:
     """Train and test assignment of subscribers by decision time, latest quarter held out."""
     s = read_table(spark, root, "subscribers").select("customer_id", "decision_date")
     return time_fraction_split(s, "decision_date", "customer_id").select("customer_id", "split")
+
+
+GATE_METRIC, GATE_THRESHOLD = "average_precision", 0.30
+MAX_FITS, MIN_FEATURES = 5, 3
+
+
+def churn_model_training(spark: SparkSession, root: str) -> DataFrame:
+    """Whole churn pipeline: profile inputs, build the spine and features, split in time, train with backward
+    elimination and gate the holdout metric.
+
+    One row per elimination step with its features and holdout average
+    precision; the selected step (best metric, 5 dp, earliest on ties) carries
+    the gate result.
+    """
+    from quillspark.operators import analytics as A
+    from quillspark.operators import models as ML
+
+    subscribers = read_table(spark, root, "subscribers")
+    A.column_profile(subscribers).collect()
+    A.column_profile(read_table(spark, root, "usage_events")).collect()
+    spine = build_spine(subscribers)
+    matrix = feature_matrix(spine, read_table(spark, root, "usage_events"))
+    split = time_fraction_split(matrix.join(spine.select("customer_id", "decision_time"), "customer_id"),
+                                "decision_time", "customer_id").persist()
+    train, hold = split.filter(F.col("split") == "train"), split.filter(F.col("split") == "test")
+    features = [c for c in matrix.columns if c not in ("customer_id", TARGET)]
+    steps = []
+    for step in range(MAX_FITS):
+        model = ML.classifier_pipeline(features, TARGET, "gbt", depth=3, rate=0.1, rounds=30).fit(train)
+        metric = ML.evaluate_scores(ML.positive_probability(model, hold), TARGET, "score")[GATE_METRIC]
+        steps.append((step, list(features), None if metric is None else round(float(metric), 5)))
+        if len(features) <= MIN_FEATURES:
+            break
+        importances = model.stages[-1].featureImportances.toArray()
+        weakest = min(range(len(features)), key=lambda i: (importances[i], features[i]))
+        features = [f for i, f in enumerate(features) if i != weakest]
+    split.unpersist()
+    best = max(steps, key=lambda s: (s[2] if s[2] is not None else -1.0, -s[0]))
+    rows = [(s, f, len(f), m, s == best[0], GATE_THRESHOLD,
+             (m is not None and m >= GATE_THRESHOLD) if s == best[0] else None) for s, f, m in steps]
+    schema = ("step bigint, features array<string>, n_features bigint, holdout_average_precision double, "
+              "selected boolean, gate_threshold double, gate_passed boolean")
+    return spark.createDataFrame(rows, schema)
