@@ -173,7 +173,8 @@ def revenue_concentration(customers: DataFrame, orders: DataFrame, key: str = "c
     The rank runs over distinct revenue values per cohort (ties share a rank),
     so the window sorts distinct values rather than customers.
     """
-    per_customer = (orders.groupBy(key).agg(F.coalesce(F.sum(revenue), F.lit(0.0)).alias("revenue"))
+    # money sums are rounded to 1e-6 so equal amounts tie whatever order the partial sums were added in
+    per_customer = (orders.groupBy(key).agg(F.round(F.coalesce(F.sum(revenue), F.lit(0.0)), 6).alias("revenue"))
                     .join(customers.select(key, month_label(acquired).alias("cohort_month")), key))
     values = per_customer.groupBy("cohort_month", "revenue").agg(F.count(F.lit(1)).alias("_c"))
     w = Window.partitionBy("cohort_month")

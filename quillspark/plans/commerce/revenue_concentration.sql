@@ -3,7 +3,7 @@ WITH cur AS (
     FROM (SELECT *, row_number() OVER (PARTITION BY order_id ORDER BY ingested_at DESC) AS rn FROM purchases)
     WHERE rn = 1
 ), orders AS (SELECT * FROM cur WHERE status = 'completed'),
-per AS (SELECT o.customer_id, coalesce(sum(o.fee_revenue_usd), 0) AS revenue FROM orders o GROUP BY 1),
+per AS (SELECT o.customer_id, round(coalesce(sum(o.fee_revenue_usd), 0), 6) AS revenue FROM orders o GROUP BY 1),
 c AS (SELECT strftime(s.acquired_at, '%Y-%m') AS cohort_month, p.revenue
       FROM per p JOIN shoppers s USING (customer_id)),
 r AS (SELECT cohort_month, revenue,
