@@ -53,7 +53,8 @@ def run_detectors(series: DataFrame, thresholds: dict[str, tuple[float, str]], m
     v = F.col(value)
     limit = F.create_map(*[x for m, (lim, _) in thresholds.items() for x in (F.lit(m), F.lit(float(lim)))])[F.col(metric)]
     below = F.create_map(*[x for m, (_, d) in thresholds.items() for x in (F.lit(m), F.lit(d == "below"))])[F.col(metric)]
-    thr = F.when(limit.isNotNull(), F.coalesce(F.when(below, v < limit).otherwise(v > limit), F.lit(False)))
+    thr = F.when(limit.isNotNull(), F.coalesce(F.when(below, v < limit).otherwise(v > limit), F.lit(False))) \
+        if thresholds else F.lit(None).cast("boolean")
     flagged = series.select(
         day, metric,
         F.struct(F.lit("threshold").alias("detector"), thr.alias("flagged")).alias("d0"),
