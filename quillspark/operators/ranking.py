@@ -44,7 +44,7 @@ def range_buckets(df: DataFrame, column: str, ascending: bool, n_rows: int | Non
 
 def with_global_order(df: DataFrame, order: Sequence[tuple[str, bool]], rank_col: str = "_rank",
                       sums: Sequence[str] = (), n_rows: int | None = None,
-                      partition_by: Sequence[str] = ()) -> DataFrame:
+                      partition_by: Sequence[str] = (), buckets: Column | None = None) -> DataFrame:
     """Add a 1-based row number in ``order`` and running sums of ``sums``, optionally per group.
 
     ``order`` is a list of ``(column, ascending)``; it should end in a unique key
@@ -55,7 +55,8 @@ def with_global_order(df: DataFrame, order: Sequence[tuple[str, bool]], rank_col
     """
     lead, lead_asc = order[0]
     groups = list(partition_by)
-    bucketed = df.withColumn("_bucket", range_buckets(df, lead, lead_asc, n_rows))
+    bucket = buckets if buckets is not None else range_buckets(df, lead, lead_asc, n_rows)
+    bucketed = df.withColumn("_bucket", bucket)
     totals = bucketed.groupBy(*groups, "_bucket").agg(F.count(F.lit(1)).alias("_bn"),
                                                       *[F.sum(c).alias(f"_bs_{c}") for c in sums])
     prior = Window.partitionBy(*groups).orderBy("_bucket").rowsBetween(Window.unboundedPreceding, -1) \

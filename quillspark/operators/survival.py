@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from quillspark.functions.stats import chi2_upper, normal_sf_two_sided
-from quillspark.operators.ranking import with_global_order
+from quillspark.operators.ranking import range_buckets, with_global_order
 
 
 def _per_time(df: DataFrame, time: str, event: str, by: Sequence[str]) -> DataFrame:
@@ -100,6 +100,8 @@ def cox_regression(df: DataFrame, time: str, event: str, covariates: Sequence[st
     means = data.agg(*[F.avg(f"x{i}").alias(f"m{i}") for i in range(p)]).first()
     centred = data.select("t", "e", *[(F.col(f"x{i}") - F.lit(means[f"m{i}"])).alias(f"x{i}") for i in range(p)])
     pairs = [(i, j) for i in range(p) for j in range(i, p)]
+    times = centred.select("t").distinct()
+    time_buckets = range_buckets(times, "t", False)
     beta = np.zeros(p)
     step_info = None
     for _ in range(max_iter):
@@ -116,17 +118,19 @@ def cox_regression(df: DataFrame, time: str, event: str, covariates: Sequence[st
             + [F.sum(F.when(ev, eta).otherwise(0.0)).alias("deta"), F.count_if(ev).alias("nd")]
         per = rows.groupBy("t").agg(*sums, *dsum)
         risk_cols = ["s0"] + [f"s1_{i}" for i in range(p)] + [f"s2_{i}_{j}" for i, j in pairs]
-        cum = with_global_order(per, [("t", False)], rank_col="_r", sums=risk_cols).filter(F.col("nd") > 0)
+        cum = with_global_order(per, [("t", False)], rank_col="_r", sums=risk_cols, buckets=time_buckets) \
+            .filter(F.col("nd") > 0)
         steps = cum.withColumn("l", F.explode(F.sequence(F.lit(0), F.col("nd").cast("int") - 1))) \
             .withColumn("f", F.col("l") / F.col("nd"))
         phi = F.col("cum_s0") - F.col("f") * F.col("d0")
         a = {i: F.col(f"cum_s1_{i}") - F.col("f") * F.col(f"d1_{i}") for i in range(p)}
         b = {(i, j): F.col(f"cum_s2_{i}_{j}") - F.col("f") * F.col(f"d2_{i}_{j}") for i, j in pairs}
+        first = F.col("l") == 0
         out = [F.sum(F.log(phi)).alias("logphi")] + [F.sum(a[i] / phi).alias(f"g{i}") for i in range(p)] \
-            + [F.sum(b[(i, j)] / phi - a[i] * a[j] / (phi * phi)).alias(f"h{i}_{j}") for i, j in pairs]
+            + [F.sum(b[(i, j)] / phi - a[i] * a[j] / (phi * phi)).alias(f"h{i}_{j}") for i, j in pairs] \
+            + [F.sum(F.when(first, F.col(f"dx_{i}")).otherwise(0.0)).alias(f"dx{i}") for i in range(p)]
         agg = steps.agg(*out).first()
-        tie = cum.agg(*[F.sum(f"dx_{i}").alias(f"dx{i}") for i in range(p)], F.sum("deta").alias("deta")).first()
-        grad = np.array([tie[f"dx{i}"] - agg[f"g{i}"] for i in range(p)])
+        grad = np.array([agg[f"dx{i}"] - agg[f"g{i}"] for i in range(p)])
         info = np.zeros((p, p))
         for i, j in pairs:
             info[i, j] = info[j, i] = agg[f"h{i}_{j}"]
