@@ -241,11 +241,12 @@ def column_profile(df: DataFrame) -> DataFrame:
 
 
 def distribution_summary(df: DataFrame, value: str, by: Sequence[str]) -> DataFrame:
-    """Mean, median, quartiles and p90 (linear interpolation) per group."""
-    return df.groupBy(*by).agg(
-        F.avg(value).alias("mean"), F.percentile(value, 0.5).alias("median"),
-        F.percentile(value, 0.25).alias("p25"), F.percentile(value, 0.75).alias("p75"),
-        F.percentile(value, 0.9).alias("p90"))
+    """Mean, median, quartiles and p90 (linear interpolation) per group, from ranked order statistics."""
+    from quillspark.operators.binning import grouped_exact_quantiles
+
+    means = df.groupBy(*by).agg(F.avg(value).alias("mean"))
+    qs = grouped_exact_quantiles(df, value, by, {"median": 0.5, "p25": 0.25, "p75": 0.75, "p90": 0.9})
+    return means.join(qs, list(by), "left").select(*by, "mean", "median", "p25", "p75", "p90")
 
 
 def histogram(df: DataFrame, value: str, by: Sequence[str], lo: float, hi: float, bins: int,

@@ -128,3 +128,33 @@ def information_value(df: DataFrame, column: str, label: str, bins: int = 5) ->
     nr = (F.col("n") - F.col("ev") + 0.5) / F.lit(total_ne + 0.5 * m)
     iv = per_bin.agg(F.sum((er - nr) * F.log(er / nr)).alias("iv")).first()["iv"]
     return m, float(iv)
+
+
+def grouped_exact_quantiles(df: DataFrame, value: str, by: Sequence[str], probs: dict[str, float]) -> DataFrame:
+    """Linearly interpolated quantiles of ``value`` per group, without holding a group in one task.
+
+    Rows are ranked per group with the bucketed global order; only the two
+    order statistics around each probability are kept and interpolated, all
+    in Spark. ``probs`` maps output column names to probabilities.
+    """
+    from quillspark.operators.ranking import with_global_order
+
+    data = df.select(*by, F.col(value).cast("double").alias("_q")).filter(F.col("_q").isNotNull() & ~F.isnan("_q"))
+    counts = data.groupBy(*by).agg(F.count(F.lit(1)).alias("_n"))
+    ranked = with_global_order(data, [("_q", True)], partition_by=by).join(counts, list(by))
+    h = {name: F.lit(p) * (F.col("_n") - 1) for name, p in probs.items()}
+    lo = {name: F.floor(e).cast("long") + 1 for name, e in h.items()}
+    hi = {name: F.least(lo[name] + 1, F.col("_n")) for name in probs}
+    needed = F.array(*[x for name in probs for x in (lo[name], hi[name])])
+    picked = ranked.filter(F.array_contains(needed, F.col("_rank")))
+    aggs = []
+    for name in probs:
+        aggs.append(F.max(F.when(F.col("_rank") == lo[name], F.col("_q"))).alias(f"_lo_{name}"))
+        aggs.append(F.max(F.when(F.col("_rank") == hi[name], F.col("_q"))).alias(f"_hi_{name}"))
+        aggs.append(F.first(h[name] - F.floor(h[name])).alias(f"_f_{name}"))
+    vals = picked.groupBy(*by).agg(*aggs)
+    out = []
+    for name in probs:
+        a, b, f = F.col(f"_lo_{name}"), F.col(f"_hi_{name}"), F.col(f"_f_{name}")
+        out.append(F.when(f < 0.5, a + (b - a) * f).otherwise(b - (b - a) * (1 - f)).alias(name))
+    return vals.select(*by, *out)
