@@ -13,6 +13,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from quillspark.functions.columns import month_index, month_label
+from quillspark.operators.ranking import with_global_order
 
 
 # ---------------------------------------------------------------- cohorts
@@ -171,17 +172,16 @@ def revenue_concentration(customers: DataFrame, orders: DataFrame, key: str = "c
     """Share of each cohort's revenue from customers with dense rank ≤ max(1, round(frac·n)).
 
     The rank runs over distinct revenue values per cohort (ties share a rank),
-    so the window sorts distinct values rather than customers.
+    numbered with the bucketed order so a large cohort is not sorted in one task.
     """
     # money sums are rounded to 1e-6 so equal amounts tie whatever order the partial sums were added in
     per_customer = (orders.groupBy(key).agg(F.round(F.coalesce(F.sum(revenue), F.lit(0.0)), 6).alias("revenue"))
                     .join(customers.select(key, month_label(acquired).alias("cohort_month")), key))
     values = per_customer.groupBy("cohort_month", "revenue").agg(F.count(F.lit(1)).alias("_c"))
-    w = Window.partitionBy("cohort_month")
-    ranked = values.select(
-        "cohort_month", "revenue", "_c",
-        F.dense_rank().over(w.orderBy(F.col("revenue").desc())).alias("_dr"),
-        F.sum("_c").over(w).alias("n"))
+    sizes = values.groupBy("cohort_month").agg(F.sum("_c").alias("n"))
+    # distinct values per cohort: their row number in descending order is the dense rank
+    ranked = with_global_order(values, [("revenue", False)], rank_col="_dr", partition_by=["cohort_month"]) \
+        .join(sizes, "cohort_month")
     cutoff = F.greatest(F.lit(1), F.round(F.lit(frac) * F.col("n")))
     top = F.col("_dr") <= cutoff
     out = ranked.groupBy("cohort_month").agg(
