@@ -285,3 +285,11 @@ def decline_reason_codes(spark: SparkSession, root: str, top_n: int = 3) -> Data
     w = Window.partitionBy("loan_id").orderBy(F.col("contribution").desc(), "reason")
     out = per.withColumn("rank", F.row_number().over(w).cast("long")).filter(F.col("rank") <= top_n)
     return out.select("loan_id", "rank", "reason", "contribution")
+
+
+def loan_missing_rate_drift(spark: SparkSession, root: str) -> DataFrame:
+    """Null rate of every loan column among 2023 loans against 2024 loans."""
+    from quillspark.operators.monitoring import null_rate_windows
+
+    loans = _loans(spark, root).filter(F.year("originated_at").isin(2023, 2024))
+    return null_rate_windows(loans, loans.columns, F.year("originated_at") == 2023)

@@ -222,3 +222,17 @@ def txn_anomaly_scores(spark: SparkSession, root: str, trees: int = 100) -> Data
     forest = fit_isolation_forest(train, ANOMALY_FEATURES, "txn_id", trees=trees)
     scores = score_isolation_forest(data, forest, ANOMALY_FEATURES, "txn_id")
     return scores.join(data.select("txn_id", "is_fraud"), "txn_id")
+
+
+VELOCITY_BANDS = [(0, 0, "0"), (1, 1, "1"), (2, 4, "2-4"), (5, None, "5+")]
+
+
+def fraud_rate_by_velocity(spark: SparkSession, root: str) -> DataFrame:
+    """Fraud rate by how many earlier payments the customer made in the last day."""
+    v = txn_velocity_features(spark, root).join(_txns(spark, root).select("txn_id", "is_fraud"), "txn_id")
+    band = None
+    for lo, hi, label in VELOCITY_BANDS:
+        cond = (F.col("txns_last_24h") >= lo) & ((F.col("txns_last_24h") <= hi) if hi is not None else F.lit(True))
+        band = F.when(cond, label) if band is None else band.when(cond, label)
+    return v.groupBy(band.alias("velocity_band")).agg(F.count(F.lit(1)).alias("txns"), F.sum("is_fraud").alias("frauds")) \
+        .withColumn("fraud_rate", F.col("frauds") / F.col("txns"))
