@@ -31,3 +31,17 @@ def unit_hash(seed: int | str, key: str | Column) -> Column:
     c = F.col(key) if isinstance(key, str) else key
     digest = F.md5(F.concat(F.lit(f"{seed}:"), c.cast("string")))
     return F.conv(F.substring(digest, 1, 8), 16, 10).cast("double") / F.lit(float(2 ** 32))
+
+
+def rounded_ratio(num: str | Column, den: str | Column, digits: int) -> Column:
+    """``num / den`` rounded half up to ``digits`` decimals, computed in decimal arithmetic.
+
+    Money sums carry binary noise that depends on the order partial sums were
+    added in (24.9 may arrive as 24.900000000000002). Dividing doubles and then
+    rounding lets that noise, or the binary form of an exact half such as
+    2.075, decide the last digit. The numerator is taken to 6 decimals first,
+    so the rounding follows the decimal value whatever the partitioning.
+    """
+    n = F.col(num) if isinstance(num, str) else num
+    d = F.col(den) if isinstance(den, str) else den
+    return F.round(n.cast("decimal(30,6)") / d.cast("decimal(20,0)"), digits).cast("double")

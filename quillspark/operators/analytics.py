@@ -12,7 +12,7 @@ from collections.abc import Callable, Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from quillspark.functions.columns import month_index, month_label
+from quillspark.functions.columns import month_index, month_label, rounded_ratio
 from quillspark.operators.ranking import with_global_order
 
 
@@ -40,7 +40,7 @@ def cohort_retention(customers: DataFrame, orders: DataFrame, key: str = "custom
             .select("cohort_month", "age", "cohort_size", "active_customers",
                     F.round(F.col("active_customers") / F.col("cohort_size"), 4).alias("retention_rate"),
                     "revenue",
-                    F.round(F.col("revenue") / F.col("cohort_size"), 2).alias("revenue_per_acquired")))
+                    rounded_ratio("revenue", "cohort_size", 2).alias("revenue_per_acquired")))
 
 
 def mature_cohorts(retention: DataFrame, max_age: int = 11) -> DataFrame:
@@ -85,7 +85,7 @@ def monthly_kpis(orders: DataFrame, order_time: str = "order_ts", key: str = "cu
     aov = F.col("gmv") / F.col("orders")
     opc = F.col("orders") / F.col("active_customers")
     return agg.select("order_month", "active_customers", "orders", "gmv", "revenue",
-                      (F.round(aov, 2) if rounded else aov).alias("avg_order_value"),
+                      (rounded_ratio("gmv", "orders", 2) if rounded else aov).alias("avg_order_value"),
                       (F.round(opc, 3) if rounded else opc).alias("orders_per_customer"))
 
 

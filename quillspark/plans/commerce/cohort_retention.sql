@@ -15,5 +15,5 @@ act AS (
     GROUP BY 1, 2)
 SELECT a.cohort_month, a.age, s.cohort_size, a.active_customers,
        round(a.active_customers / s.cohort_size, 4) AS retention_rate, a.revenue,
-       round(a.revenue / s.cohort_size, 2) AS revenue_per_acquired
+       round(CAST(CAST(a.revenue AS DECIMAL(30,6)) / s.cohort_size AS DECIMAL(30,8)), 2)::DOUBLE AS revenue_per_acquired
 FROM act a JOIN sizes s USING (cohort_month)

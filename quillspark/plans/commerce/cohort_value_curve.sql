@@ -11,7 +11,7 @@ act AS (
            coalesce(sum(o.fee_revenue_usd), 0) AS revenue
     FROM orders o JOIN cust c ON c.customer_id = o.customer_id
     WHERE o.order_ts >= c.acquired_at GROUP BY 1, 2),
-ret AS (SELECT cohort_month, age, round(revenue / cohort_size, 2) AS rpa FROM act JOIN sizes USING (cohort_month)),
+ret AS (SELECT cohort_month, age, round(CAST(CAST(revenue AS DECIMAL(30,6)) / cohort_size AS DECIMAL(30,8)), 2)::DOUBLE AS rpa FROM act JOIN sizes USING (cohort_month)),
 kept AS (SELECT cohort_month FROM ret GROUP BY 1 HAVING max(age) >= 11),
 grid AS (SELECT k.cohort_month, g.age FROM kept k, range(0, 12) g(age)),
 curve AS (SELECT g.age::BIGINT AS age, avg(coalesce(r.rpa, 0.0)) AS mean_revenue_per_acquired

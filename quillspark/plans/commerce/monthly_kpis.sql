@@ -8,6 +8,6 @@ SELECT strftime(order_ts, '%Y-%m') AS order_month,
        count(*)::BIGINT AS orders,
        sum(order_value_usd) AS gmv,
        coalesce(sum(fee_revenue_usd), 0) AS revenue,
-       round(sum(order_value_usd) / count(*), 2) AS avg_order_value,
+       round(CAST(CAST(sum(order_value_usd) AS DECIMAL(30,6)) / count(*) AS DECIMAL(30,8)), 2)::DOUBLE AS avg_order_value,
        round(count(*) / count(DISTINCT customer_id), 3) AS orders_per_customer
 FROM orders GROUP BY 1
