@@ -1,8 +1,9 @@
 """Exact quantiles, quantile and fixed bins, population stability and information value.
 
-Exact quantiles come from a global row order built by range buckets (see
-``ranking``), so no task ever holds a whole column; only the two order
-statistics around each requested probability reach the driver.
+Exact quantiles come from distinct values with their counts put in a global
+order built by range buckets (see ``ranking``), so no task ever holds a whole
+column or a whole run of ties; only the values holding the order statistics
+around each requested probability reach the driver.
 """
 
 from __future__ import annotations
@@ -18,9 +19,16 @@ from quillspark.operators.ranking import with_global_order
 
 
 def exact_quantiles(df: DataFrame, column: str, probs: Sequence[float]) -> list[float | None]:
-    """Linearly interpolated quantiles of the non-null values (numpy's default method)."""
+    """Linearly interpolated quantiles of the non-null values (numpy's default method).
+
+    Values are first counted per distinct value (a partial aggregate), so a
+    value repeated by a third of all rows is one row. The distinct values are
+    put in global order with running counts; the order statistic of rank r is
+    the value whose running-count range holds r.
+    """
     values = df.select(F.col(column).cast("double").alias("_q")).filter(F.col("_q").isNotNull() & ~F.isnan("_q"))
-    n = values.count()
+    counts = values.groupBy("_q").agg(F.count(F.lit(1)).alias("_c"))
+    n = counts.agg(F.sum("_c")).first()[0] or 0
     if n == 0:
         return [None for _ in probs]
     wanted = {}
@@ -29,8 +37,12 @@ def exact_quantiles(df: DataFrame, column: str, probs: Sequence[float]) -> list[
         lo = int(math.floor(h))
         wanted[p] = (lo, min(lo + 1, n - 1), h - lo)
     ranks = sorted({r + 1 for lo, hi, _ in wanted.values() for r in (lo, hi)})
-    ranked = with_global_order(values, [("_q", True)], n_rows=n)
-    picked = dict(ranked.filter(F.col("_rank").isin(ranks)).select("_rank", "_q").collect())
+    ranked = with_global_order(counts, [("_q", True)], sums=["_c"])
+    holds = F.exists(F.array(*[F.lit(r) for r in ranks]),
+                     lambda r: (r > F.col("cum__c") - F.col("_c")) & (r <= F.col("cum__c")))
+    spans = [(row["cum__c"] - row["_c"], row["cum__c"], row["_q"])
+             for row in ranked.filter(holds).select("_q", "_c", "cum__c").collect()]
+    picked = {r: q for r in ranks for start, end, q in spans if start < r <= end}
     out = []
     for p in probs:
         lo, hi, frac = wanted[p]
@@ -133,24 +145,30 @@ def information_value(df: DataFrame, column: str, label: str, bins: int = 5) ->
 def grouped_exact_quantiles(df: DataFrame, value: str, by: Sequence[str], probs: dict[str, float]) -> DataFrame:
     """Linearly interpolated quantiles of ``value`` per group, without holding a group in one task.
 
-    Rows are ranked per group with the bucketed global order; only the two
-    order statistics around each probability are kept and interpolated, all
-    in Spark. ``probs`` maps output column names to probabilities.
+    Rows are counted per (group, distinct value) first; the distinct values of
+    each group get running counts from the bucketed global order, and only the
+    values holding the two order statistics around each probability are kept
+    and interpolated, all in Spark. ``probs`` maps output column names to
+    probabilities.
     """
-    from quillspark.operators.ranking import with_global_order
-
     data = df.select(*by, F.col(value).cast("double").alias("_q")).filter(F.col("_q").isNotNull() & ~F.isnan("_q"))
-    counts = data.groupBy(*by).agg(F.count(F.lit(1)).alias("_n"))
-    ranked = with_global_order(data, [("_q", True)], partition_by=by).join(counts, list(by))
+    counts = data.groupBy(*by, "_q").agg(F.count(F.lit(1)).alias("_c"))
+    sizes = counts.groupBy(*by).agg(F.sum("_c").alias("_n"))
+    ranked = with_global_order(counts, [("_q", True)], sums=["_c"], partition_by=by).join(sizes, list(by))
     h = {name: F.lit(p) * (F.col("_n") - 1) for name, p in probs.items()}
     lo = {name: F.floor(e).cast("long") + 1 for name, e in h.items()}
     hi = {name: F.least(lo[name] + 1, F.col("_n")) for name in probs}
+    start, end = F.col("cum__c") - F.col("_c"), F.col("cum__c")
+
+    def holds(r: Column) -> Column:
+        return (r > start) & (r <= end)
+
     needed = F.array(*[x for name in probs for x in (lo[name], hi[name])])
-    picked = ranked.filter(F.array_contains(needed, F.col("_rank")))
+    picked = ranked.filter(F.exists(needed, holds))
     aggs = []
     for name in probs:
-        aggs.append(F.max(F.when(F.col("_rank") == lo[name], F.col("_q"))).alias(f"_lo_{name}"))
-        aggs.append(F.max(F.when(F.col("_rank") == hi[name], F.col("_q"))).alias(f"_hi_{name}"))
+        aggs.append(F.max(F.when(holds(lo[name]), F.col("_q"))).alias(f"_lo_{name}"))
+        aggs.append(F.max(F.when(holds(hi[name]), F.col("_q"))).alias(f"_hi_{name}"))
         aggs.append(F.first(h[name] - F.floor(h[name])).alias(f"_f_{name}"))
     vals = picked.groupBy(*by).agg(*aggs)
     out = []
