@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 
@@ -74,3 +74,33 @@ def early_life_dataset(customers: DataFrame, orders: DataFrame, acquired_by: dt.
         F.coalesce("_second_days", F.lit(999)).cast("long").alias("days_to_second_order"),
         F.when(F.col("_second_days") <= early_days, 1).otherwise(0).cast("long").alias("reordered"),
         F.coalesce("gmv_12m", F.lit(0.0)).alias("gmv_12m"))
+
+
+FREQUENCY_BUCKET_EDGES = (0, 1, 2, 3, 5, 8)
+
+
+def frequency_bucket(frequency: Column, edges=FREQUENCY_BUCKET_EDGES) -> Column:
+    """Left-closed bucket label of a repeat-purchase count: 0, 1, 2, 3-4, 5-7, 8+."""
+    label = F.lit(f"{edges[-1]}+")
+    for lo, hi in reversed(list(zip(edges[:-1], edges[1:]))):
+        name = str(lo) if hi - lo == 1 else f"{lo}-{hi - 1}"
+        label = F.when(frequency < hi, F.lit(name)).otherwise(label)
+    return F.when(frequency >= edges[0], label)
+
+
+def holdout_validation(scored: DataFrame, frequency: str = "frequency", actual: str = "holdout_purchase_days",
+                       predicted: str = "predicted_purchase_days") -> DataFrame:
+    """Actual against predicted holdout purchases per calibration-frequency bucket, with an ``all`` row.
+
+    One grouped pass with ``rollup``: customers, mean actual, mean predicted and
+    mean absolute error per bucket; the rollup's total row carries the overall MAE.
+    """
+    bucket = frequency_bucket(F.col(frequency))
+    out = scored.withColumn("_bucket", bucket).rollup("_bucket").agg(
+        F.count(F.lit(1)).alias("customers"),
+        F.avg(F.col(actual).cast("double")).alias("actual_mean"),
+        F.avg(F.col(predicted).cast("double")).alias("predicted_mean"),
+        F.avg(F.abs(F.col(actual) - F.col(predicted))).alias("mean_abs_error"),
+        F.grouping("_bucket").alias("_total"))
+    return out.select(F.when(F.col("_total") == 1, F.lit("all")).otherwise(F.col("_bucket")).alias("frequency_bucket"),
+                      F.col("customers").cast("long"), "actual_mean", "predicted_mean", "mean_abs_error")

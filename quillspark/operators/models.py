@@ -14,7 +14,8 @@ from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.classification import GBTClassifier, LogisticRegression, RandomForestClassifier
 from pyspark.ml.feature import StandardScaler, VectorAssembler
 from pyspark.ml.functions import vector_to_array
-from pyspark.ml.regression import IsotonicRegression
+from pyspark.ml.feature import OneHotEncoder, StringIndexer
+from pyspark.ml.regression import GBTRegressor, IsotonicRegression
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -55,6 +56,40 @@ def classifier_pipeline(features: Sequence[str], label: str, kind: str = "gbt",
     return Pipeline(stages=stages)
 
 
+def regressor_pipeline(numeric: Sequence[str], label: str, categorical: Sequence[str] = (), **params) -> Pipeline:
+    """Boosted regression trees on numeric features and one-hot encoded categories.
+
+    The category vocabularies are fitted with the model, on training rows only;
+    an unseen category at scoring time gives all-zero indicators.
+    """
+    stages = []
+    encoded = []
+    for c in categorical:
+        stages.append(StringIndexer(inputCol=c, outputCol=f"_{c}_idx", handleInvalid="keep", stringOrderType="alphabetAsc"))
+        encoded.append(f"_{c}_oh")
+    if categorical:
+        stages.append(OneHotEncoder(inputCols=[f"_{c}_idx" for c in categorical], outputCols=encoded,
+                                    handleInvalid="keep", dropLast=True))
+    stages.append(VectorAssembler(inputCols=[*numeric, *encoded], outputCol="_features", handleInvalid="keep"))
+    stages.append(GBTRegressor(featuresCol="_features", labelCol=label, predictionCol="prediction",
+                               maxDepth=params.get("depth", 3), stepSize=params.get("rate", 0.05),
+                               maxIter=params.get("rounds", 100), subsamplingRate=params.get("subsample", 0.8),
+                               minInstancesPerNode=params.get("min_leaf", 1), seed=params.get("seed", 42)))
+    return Pipeline(stages=stages)
+
+
+def regression_metrics(df: DataFrame, label: str, prediction: str) -> dict:
+    """R² (1 − residual / total sum of squares about the observed mean) and mean absolute error, one scan."""
+    y, p = F.col(label).cast("double"), F.col(prediction).cast("double")
+    row = df.agg(F.count(F.lit(1)).alias("n"), F.sum(y).alias("sy"), F.sum(y * y).alias("syy"),
+                 F.sum(F.pow(y - p, 2)).alias("sse"), F.avg(F.abs(y - p)).alias("mae")).first()
+    n = row["n"] or 0
+    if n == 0:
+        return {"r2": None, "mae": None, "rows": 0}
+    sst = row["syy"] - row["sy"] * row["sy"] / n
+    return {"r2": 1.0 - row["sse"] / sst if sst > 0 else None, "mae": row["mae"], "rows": n}
+
+
 def positive_probability(model: PipelineModel, df: DataFrame, out: str = "score") -> DataFrame:
     """Scores of the positive class as a double column."""
     scored = model.transform(df)

@@ -65,3 +65,52 @@ def customer_lifetime_value(spark: SparkSession, root: str) -> DataFrame:
     return summary.select("customer_id", "frequency", "recency_days", "t_days", "monetary_value",
                           spend.alias("expected_spend")).withColumn(
         "clv_12m", value("frequency", "recency_days", "t_days", "expected_spend"))
+
+
+def bgnbd_holdout_validation(spark: SparkSession, root: str) -> DataFrame:
+    """Fit BG/NBD on purchases up to the calibration end and compare predicted with actual purchase days after it.
+
+    Customers first seen after the calibration end have no calibration history
+    and are left out; the rest are bucketed by calibration repeat days.
+    """
+    from quillspark.operators import clv as V
+
+    summary = calibration_holdout(spark, root).persist()
+    params = V.fit_bgnbd(summary)
+    horizon = (SUMMARY_END - CALIBRATION_END).days
+    predict = V.expected_purchases(params, horizon)
+    scored = summary.withColumn("predicted_purchase_days", predict("frequency", "recency_days", "t_days"))
+    return L.holdout_validation(scored)
+
+
+EARLY_LIFE_FEATURES = ("early_orders", "early_gmv", "days_to_second_order", "reordered")
+EARLY_LIFE_TRAIN_SHARE = 0.8
+
+
+def early_life_value_model(spark: SparkSession, root: str) -> DataFrame:
+    """Predict twelve-month GMV from a customer's first 30 days with boosted regression trees.
+
+    Customers are split 80/20 by a seeded hash of their id; the model and the
+    channel vocabulary are fitted on the training part. Returns R² and mean
+    absolute error on both parts beside a train-mean baseline, as
+    (model, metric, value) rows.
+    """
+    from pyspark.sql import functions as F
+
+    from quillspark.functions.columns import unit_hash
+    from quillspark.operators import models as M
+
+    data = early_life_dataset(spark, root).withColumn("_train", unit_hash("early-life", "customer_id") < EARLY_LIFE_TRAIN_SHARE)
+    data = data.persist()
+    train, test = data.filter(F.col("_train")), data.filter(~F.col("_train"))
+    model = M.regressor_pipeline(EARLY_LIFE_FEATURES, "gmv_12m", ["acquisition_channel"],
+                                 depth=3, rate=0.1, rounds=60, subsample=0.8).fit(train)
+    rows = []
+    for part, frame in (("train", train), ("holdout", test)):
+        m = M.regression_metrics(model.transform(frame), "gmv_12m", "prediction")
+        rows += [("gbt_regressor", f"{part}_r2", m["r2"]), ("gbt_regressor", f"{part}_mae", m["mae"]),
+                 ("gbt_regressor", f"{part}_rows", m["rows"])]
+    mean = train.agg(F.avg("gmv_12m")).first()[0] or 0.0
+    base = M.regression_metrics(test.withColumn("_mean", F.lit(float(mean))), "gmv_12m", "_mean")
+    rows += [("train_mean", "holdout_r2", base["r2"]), ("train_mean", "holdout_mae", base["mae"])]
+    return M.metrics_frame(spark, rows)
