@@ -321,3 +321,20 @@ def rate_mix_shift(df: DataFrame, segment: str, outcome: str, period: Column, a,
                     F.sum("mix_effect").alias("mix_effect"), F.sum("rate_effect").alias("rate_effect"),
                     F.sum("total_effect").alias("total_effect"))
     return seg.unionByName(total)
+
+
+def segment_profile(df: DataFrame, segment: Sequence[str], features: Sequence[str], revenue: str) -> DataFrame:
+    """Feature means, share of customers and share of revenue per segment.
+
+    One grouped pass; the shares divide by window totals over the (few)
+    segment rows, never over raw rows.
+    """
+    per = df.groupBy(*segment).agg(F.count(F.lit(1)).alias("customers"),
+                                   *[F.avg(c).alias(f"mean_{c}") for c in features],
+                                   F.coalesce(F.sum(revenue), F.lit(0.0)).alias("revenue"))
+    whole = Window.partitionBy()
+    total_rev = F.sum("revenue").over(whole)
+    return per.select(*segment, F.col("customers").cast("long"),
+                      (F.col("customers") / F.sum("customers").over(whole)).alias("share_of_customers"),
+                      *[f"mean_{c}" for c in features], "revenue",
+                      F.when(total_rev != 0, F.col("revenue") / total_rev).otherwise(F.lit(0.0)).alias("share_of_revenue"))

@@ -90,6 +90,33 @@ def regression_metrics(df: DataFrame, label: str, prediction: str) -> dict:
     return {"r2": 1.0 - row["sse"] / sst if sst > 0 else None, "mae": row["mae"], "rows": n}
 
 
+def linear_contributions(model: PipelineModel, features: Sequence[str]) -> list[tuple[str, Column]]:
+    """Exact additive per-feature terms of a standardised logistic model's margin.
+
+    Term = coefficient × (value − training mean) / training standard
+    deviation, with a missing value at the mean (term 0); the margin is the
+    intercept plus the sum of the terms. Constant features are left out.
+    """
+    scaler, lr = model.stages[1], model.stages[-1]
+    mean, std, coef = scaler.mean.toArray(), scaler.std.toArray(), lr.coefficients.toArray()
+    out = []
+    for i, f in enumerate(features):
+        if std[i] == 0:
+            continue
+        centred = F.coalesce(F.col(f).cast("double"), F.lit(float(mean[i]))) - F.lit(float(mean[i]))
+        out.append((f, F.lit(float(coef[i])) * centred / F.lit(float(std[i]))))
+    return out
+
+
+def attribution_importance(df: DataFrame, terms: Sequence[tuple[str, Column]]) -> DataFrame:
+    """Mean absolute contribution and its rank (1 = largest) per feature, in one aggregate pass."""
+    means = df.agg(*[F.avg(F.abs(c)).alias(f"_m{i}") for i, (_, c) in enumerate(terms)]).first()
+    rows = sorted(((name, float(means[f"_m{i}"] or 0.0)) for i, (name, _) in enumerate(terms)),
+                  key=lambda r: (-r[1], r[0]))
+    return df.sparkSession.createDataFrame([(n, v, k + 1) for k, (n, v) in enumerate(rows)],
+                                           "feature string, mean_abs_contribution double, rank long")
+
+
 def positive_probability(model: PipelineModel, df: DataFrame, out: str = "score") -> DataFrame:
     """Scores of the positive class as a double column."""
     scored = model.transform(df)

@@ -264,21 +264,13 @@ def decline_reason_codes(spark: SparkSession, root: str, top_n: int = 3) -> Data
     data = ML.balanced_weights(data, "delinquent_30dpd").persist()
     model = ML.classifier_pipeline(features, "delinquent_30dpd", "logistic", weight="_weight").fit(
         data.filter(F.col("split") == "train"))
-    scaler, lr = model.stages[1], model.stages[-1]
-    mean, std, coef = scaler.mean.toArray(), scaler.std.toArray(), lr.coefficients.toArray()
     val = ML.positive_probability(model, data.filter(F.col("split") == "validation"))
     amount = F.col("loan_amount_usd")
     threshold = ML.best_threshold(ML.cost_curve(val, "delinquent_30dpd", "score", MISS_COST_SHARE * amount,
                                                 ALARM_COST_SHARE * amount))["threshold"]
     scored = ML.positive_probability(model, data).filter(F.col("score") >= threshold)
-    entries = []
-    for i, f in enumerate(features):
-        label = REASON_LABELS.get(f)
-        if label is None or std[i] == 0:
-            continue
-        contrib = F.lit(float(coef[i])) * (F.coalesce(F.col(f).cast("double"), F.lit(float(mean[i]))) - F.lit(float(mean[i]))) \
-            / F.lit(float(std[i]))
-        entries.append(F.struct(F.lit(label).alias("reason"), contrib.alias("contribution")))
+    entries = [F.struct(F.lit(REASON_LABELS[f]).alias("reason"), term.alias("contribution"))
+               for f, term in ML.linear_contributions(model, features) if f in REASON_LABELS]
     long = scored.select("loan_id", F.inline(F.array(*entries))).filter(F.col("contribution") > 0)
     per = long.groupBy("loan_id", "reason").agg(F.max("contribution").alias("contribution"))
     from pyspark.sql import Window
@@ -293,3 +285,19 @@ def loan_missing_rate_drift(spark: SparkSession, root: str) -> DataFrame:
 
     loans = _loans(spark, root).filter(F.year("originated_at").isin(2023, 2024))
     return null_rate_windows(loans, loans.columns, F.year("originated_at") == 2023)
+
+
+def loan_attribution_importance(spark: SparkSession, root: str) -> DataFrame:
+    """Which loan features drive the delinquency model: mean absolute contribution and rank per feature.
+
+    The standardised logistic model behind the decline reasons is fitted on
+    training loans; its exact per-feature margin terms are averaged in
+    absolute value over the test loans.
+    """
+    from quillspark.operators import models as ML
+
+    data, features = loan_model_frame(spark, root)
+    data = ML.balanced_weights(data, "delinquent_30dpd").persist()
+    model = ML.classifier_pipeline(features, "delinquent_30dpd", "logistic", weight="_weight").fit(
+        data.filter(F.col("split") == "train"))
+    return ML.attribution_importance(data.filter(F.col("split") == "test"), ML.linear_contributions(model, features))

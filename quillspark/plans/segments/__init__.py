@@ -87,6 +87,13 @@ def shopper_segments(spark: SparkSession, root: str) -> DataFrame:
                         F.lit(k).cast("long").alias("k"), F.lit(sil).alias("silhouette"))
 
 
+def shopper_segment_profile(spark: SparkSession, root: str) -> DataFrame:
+    """Who is in each k-means shopper segment: size, mean recency, frequency and spend, and share of revenue."""
+    from quillspark.operators.analytics import segment_profile
+
+    return segment_profile(shopper_segments(spark, root), ["segment", "segment_name"], RFM, "monetary")
+
+
 def shopper_mixture_segments(spark: SparkSession, root: str) -> DataFrame:
     """Gaussian-mixture segments with the number of components chosen by the lowest BIC."""
     data = standardized(shopper_rfm(spark, root), RFM, ["frequency", "monetary"]).persist()

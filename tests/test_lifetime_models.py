@@ -44,3 +44,38 @@ def test_regressor_learns_a_step_and_ignores_unseen_category(spark):
     unseen = spark.createDataFrame([(10.0, "zzz", 0.0), (90.0, None, 10.0)], df.schema)
     preds = [r["prediction"] for r in model.transform(unseen).orderBy("x").collect()]
     assert preds[0] == pytest.approx(0.0, abs=0.5) and preds[1] == pytest.approx(10.0, abs=0.5)
+
+
+def test_segment_profile_shares(spark):
+    from quillspark.operators.analytics import segment_profile
+
+    rows = [(1, "a", 1.0, 10.0), (2, "a", 3.0, 30.0), (3, "b", 5.0, None), (4, "b", 7.0, 60.0)]
+    df = spark.createDataFrame(rows, "id long, seg string, f double, rev double")
+    got = {r["seg"]: r for r in segment_profile(df, ["seg"], ["f"], "rev").collect()}
+    assert got["a"]["customers"] == 2 and got["a"]["share_of_customers"] == pytest.approx(0.5)
+    assert got["a"]["mean_f"] == pytest.approx(2.0) and got["b"]["mean_f"] == pytest.approx(6.0)
+    assert got["a"]["share_of_revenue"] == pytest.approx(0.4) and got["b"]["share_of_revenue"] == pytest.approx(0.6)
+
+
+def test_linear_contributions_sum_to_margin(spark):
+    from pyspark.ml.functions import vector_to_array
+    from pyspark.sql import functions as F
+
+    rng = np.random.default_rng(5)
+    x1, x2 = rng.normal(0, 1, 300), rng.normal(5, 2, 300)
+    y = (x1 + 0.5 * x2 + rng.normal(0, 1, 300) > 2.5).astype(int)
+    rows = [(i, float(a), None if i % 17 == 0 else float(b), int(c)) for i, (a, b, c) in enumerate(zip(x1, x2, y))]
+    df = spark.createDataFrame(rows, "id long, x1 double, x2 double, y long")
+    model = M.classifier_pipeline(["x1", "x2"], "y", "logistic").fit(df.fillna({"x2": 5.0}))
+    terms = M.linear_contributions(model, ["x1", "x2"])
+    lr = model.stages[-1]
+    filled = df.fillna({"x2": float(model.stages[1].mean.toArray()[1])})
+    scored = model.transform(filled).select(
+        "id", (F.lit(lr.intercept) + sum(t for _, t in terms)).alias("mine"),
+        vector_to_array("_rawpred")[1].alias("margin"))
+    for r in scored.collect():
+        assert r["mine"] == pytest.approx(r["margin"], abs=1e-6)
+    imp = M.attribution_importance(df, terms).collect()
+    assert [r["rank"] for r in imp] == [1, 2]
+    means = df.select(*[F.avg(F.abs(t)).alias(n) for n, t in terms]).first()
+    assert {r["feature"]: r["mean_abs_contribution"] for r in imp} == pytest.approx(means.asDict())
