@@ -70,6 +70,31 @@ def _rest_before(rest: Sequence[tuple[str, bool]], bound: Column) -> Column:
     return before
 
 
+STRIDE = 32
+
+
+def count_before(values: Sequence[float], v: Column, ascending: bool = True) -> Column:
+    """Number of ``values`` (sorted in the requested order) strictly before ``v``, NULL-free ``v``.
+
+    A two-level lookup: first among every ``STRIDE``-th value, then within the
+    one stretch of at most ``STRIDE - 1`` values left open, so a row costs about
+    2·STRIDE comparisons instead of one per boundary.
+    """
+    def before(x: Column) -> Column:
+        return x < v if ascending else x > v
+
+    if not values:
+        return F.lit(0)
+    arr = F.array(*[F.lit(float(x)) for x in values])
+    if len(values) <= 2 * STRIDE:
+        return F.size(F.filter(arr, before))
+    coarse = F.array(*[F.lit(float(x)) for x in values[::STRIDE]])
+    c = F.size(F.filter(coarse, before))
+    start = F.lit(STRIDE) * (c - 1) + 1
+    fine = F.size(F.filter(F.slice(arr, start + 1, STRIDE - 1), before))
+    return F.when(c == 0, F.lit(0)).otherwise(start + fine)
+
+
 def order_buckets(df: DataFrame, order: Sequence[tuple[str, bool]], n_rows: int | None = None) -> Column:
     """Bucket index (0..) that grows with the row's position in ``order``.
 
@@ -117,9 +142,8 @@ def order_buckets(df: DataFrame, order: Sequence[tuple[str, bool]], n_rows: int
     for v in leads:
         counts_before.append(counts_before[-1] + len(per_lead[v]))
     v = F.col(lead).cast("double")
-    lead_arr = F.array(*[F.lit(float(x)) for x in leads]) if leads else F.array().cast("array<double>")
     cum_arr = F.array(*[F.lit(c) for c in counts_before])
-    strictly_before = F.size(F.filter(lead_arr, (lambda x: x < v) if lead_asc else (lambda x: x > v)))
+    strictly_before = count_before(leads, v, lead_asc)
     n_non_null = counts_before[-1]
     before_lead = F.element_at(cum_arr, strictly_before + 1)
     if lead_asc:

@@ -81,3 +81,14 @@ def test_exact_quantiles_with_heavy_ties(spark, monkeypatch):
         part = np.array([v for i, v in enumerate(values) if i % 2 == g and v is not None and not math.isnan(v)])
         assert out[g]["med"] == pytest.approx(float(np.quantile(part, 0.5)))
         assert out[g]["p90"] == pytest.approx(float(np.quantile(part, 0.9)))
+
+
+@pytest.mark.parametrize("ascending", [True, False])
+def test_two_level_count_before_matches_linear_count(spark, ascending):
+    values = sorted({float((i * 53) % 997) for i in range(300)}, reverse=not ascending)
+    probes = [float(x) / 2 for x in range(-4, 2004)]
+    df = spark.createDataFrame([(p,) for p in probes], "v double")
+    got = df.select("v", ranking.count_before(values, F.col("v"), ascending).alias("n")).collect()
+    for r in got:
+        expected = sum(1 for x in values if (x < r["v"] if ascending else x > r["v"]))
+        assert r["n"] == expected
