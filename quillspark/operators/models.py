@@ -37,6 +37,7 @@ def classifier_pipeline(features: Sequence[str], label: str, kind: str = "gbt",
     if kind == "logistic":
         stages.append(StandardScaler(inputCol="_raw", outputCol="_features", withMean=True, withStd=True))
         est = LogisticRegression(featuresCol="_features", labelCol=label, regParam=params.get("reg", 0.0),
+                                 elasticNetParam=params.get("elastic_net", 0.0),
                                  maxIter=params.get("max_iter", 100))
     else:
         stages[0].setOutputCol("_features")
@@ -56,6 +57,48 @@ def classifier_pipeline(features: Sequence[str], label: str, kind: str = "gbt",
     return Pipeline(stages=stages)
 
 
+def random_candidates(space: dict[str, tuple[str, float, float]], n: int, seed: int) -> list[dict]:
+    """``n`` seeded draws of a parameter space; each entry is (``"log"`` or ``"linear"``, low, high)."""
+    import numpy as np
+
+    rng = np.random.default_rng(seed)
+    out = []
+    for _ in range(n):
+        draw = {}
+        for name, (scale, lo, hi) in space.items():
+            u = float(rng.random())
+            draw[name] = float(10 ** (np.log10(lo) + u * (np.log10(hi) - np.log10(lo)))) if scale == "log" \
+                else lo + u * (hi - lo)
+        out.append(draw)
+    return out
+
+
+def time_series_cv_search(df: DataFrame, time: Column, cuts: Sequence, candidates: Sequence[dict], fit,
+                          label: str) -> DataFrame:
+    """Expanding-window cross-validation of each candidate; ROC AUC per fold, its mean and spread, and the best.
+
+    Fold i trains on rows with ``time < cuts[i]`` and validates on
+    ``cuts[i] <= time < cuts[i + 1]``, so a model never sees rows from after the
+    period it is scored on. ``fit(train, params)`` returns a fitted pipeline
+    whose positive-class probability is scored with ``positive_probability``.
+    Every fit is a distributed MLlib job; only the per-fold AUCs come back.
+    """
+    rows = []
+    for ci, params in enumerate(candidates):
+        for fi in range(len(cuts) - 1):
+            train = df.filter(time < F.lit(cuts[fi]))
+            valid = df.filter((time >= F.lit(cuts[fi])) & (time < F.lit(cuts[fi + 1])))
+            model = fit(train, params)
+            auc = E.roc_auc(positive_probability(model, valid), label, "score").first()["auc"]
+            rows.append((ci, json.dumps(params, sort_keys=True), fi, str(cuts[fi]), None if auc is None else float(auc)))
+    spark = df.sparkSession
+    folds = spark.createDataFrame(rows, "candidate long, params string, fold long, validation_start string, auc double")
+    summary = folds.groupBy("candidate").agg(F.avg("auc").alias("mean_auc"), F.stddev_pop("auc").alias("std_auc"))
+    best = summary.orderBy(F.col("mean_auc").desc_nulls_last(), "candidate").first()["candidate"]
+    return folds.join(summary, "candidate").withColumn("is_best", F.col("candidate") == F.lit(best)) \
+        .orderBy("candidate", "fold")
+
+
 def regressor_pipeline(numeric: Sequence[str], label: str, categorical: Sequence[str] = (), **params) -> Pipeline:
     """Boosted regression trees on numeric features and one-hot encoded categories.
 

@@ -301,3 +301,31 @@ def loan_attribution_importance(spark: SparkSession, root: str) -> DataFrame:
     model = ML.classifier_pipeline(features, "delinquent_30dpd", "logistic", weight="_weight").fit(
         data.filter(F.col("split") == "train"))
     return ML.attribution_importance(data.filter(F.col("split") == "test"), ML.linear_contributions(model, features))
+
+
+CV_FOLD_STARTS = ["2023-04-01", "2023-07-01", "2023-10-01", TRAIN_END]
+CV_CANDIDATES = 4
+CV_SEED = 7
+
+
+def delinquency_cv_search(spark: SparkSession, root: str) -> DataFrame:
+    """Random search of the regularised logistic delinquency model with expanding-window folds over 2023 loans.
+
+    Four seeded candidates of (regularisation strength, elastic-net mix) are each fitted
+    on loans before a quarter and scored on that quarter (Q2, Q3, Q4 of 2023).
+    Returns the AUC of every candidate and fold, the mean and spread per
+    candidate, and the best candidate by mean AUC. The imputation and encoding
+    are the ones fitted on the whole training year.
+    """
+    from quillspark.operators import models as ML
+
+    data, features = loan_model_frame(spark, root)
+    dates = _loans(spark, root).select("loan_id", "originated_at")
+    train = ML.balanced_weights(data.filter(F.col("split") == "train").join(dates, "loan_id"), "delinquent_30dpd").persist()
+    candidates = ML.random_candidates({"reg": ("log", 1e-4, 1.0), "elastic_net": ("linear", 0.0, 1.0)},
+                                      CV_CANDIDATES, CV_SEED)
+
+    def fit(rows: DataFrame, params: dict):
+        return ML.classifier_pipeline(features, "delinquent_30dpd", "logistic", weight="_weight", **params).fit(rows)
+
+    return ML.time_series_cv_search(train, F.col("originated_at"), CV_FOLD_STARTS, candidates, fit, "delinquent_30dpd")

@@ -79,3 +79,37 @@ def test_linear_contributions_sum_to_margin(spark):
     assert [r["rank"] for r in imp] == [1, 2]
     means = df.select(*[F.avg(F.abs(t)).alias(n) for n, t in terms]).first()
     assert {r["feature"]: r["mean_abs_contribution"] for r in imp} == pytest.approx(means.asDict())
+
+
+def test_time_series_cv_folds_expand_and_score_later_rows(spark):
+    import datetime as dt
+
+    from pyspark.sql import functions as F
+
+    rng = np.random.default_rng(11)
+    rows = []
+    for i in range(400):
+        day = dt.date(2023, 1, 1) + dt.timedelta(days=int(i * 365 / 400))
+        x = float(rng.normal())
+        rows.append((i, day, x, int(x + rng.normal() > 0.3)))
+    df = spark.createDataFrame(rows, "id long, d date, x double, y long")
+    cuts = [dt.date(2023, 5, 1), dt.date(2023, 9, 1), dt.date(2024, 1, 1)]
+    seen = []
+
+    def fit(train, params):
+        seen.append(train.agg(F.max("d")).first()[0])
+        return M.classifier_pipeline(["x"], "y", "logistic", **params).fit(train)
+
+    cands = M.random_candidates({"reg": ("log", 1e-3, 1e-1)}, 2, 3)
+    assert len(cands) == 2 and all(1e-3 <= c["reg"] <= 1e-1 for c in cands)
+    out = M.time_series_cv_search(df, F.col("d"), cuts, cands, fit, "y").collect()
+    assert len(out) == 4 and sum(r["is_best"] for r in out) == 2
+    assert all(s < cuts[i % 2] for i, s in enumerate(seen))
+    for r in out:
+        lo, hi = cuts[r["fold"]], cuts[r["fold"] + 1]
+        part = [(x, y) for _, d, x, y in rows if lo <= d < hi]
+        pos = [x for x, y in part if y == 1]
+        neg = [x for x, y in part if y == 0]
+        # the fitted slope is positive, so ranking by x is ranking by the model's score
+        auc = sum((p > q) + 0.5 * (p == q) for p in pos for q in neg) / (len(pos) * len(neg))
+        assert r["auc"] == pytest.approx(auc)
