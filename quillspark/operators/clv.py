@@ -3,8 +3,8 @@
 BG/NBD's likelihood depends on customers only through (frequency, recency,
 age) in whole days, a table bounded by the observation window, so it is
 aggregated by Spark and fitted on the driver. Gamma-gamma needs each repeat
-buyer's mean spend, so its likelihood is summed by executors: every search
-step scores a batch of candidate parameters in one pass. Predictions are
+buyer's mean spend, so its likelihood is summed by executors: every Newton
+step scores a small stencil of parameters in one pass. Predictions are
 Arrow-batched column functions of the fitted parameters.
 """
 
@@ -118,42 +118,88 @@ def _gg_terms(p, q, g, x, m):
             + px * np.log(x) - (px + q) * np.log(g + m * x))
 
 
+def gamma_gamma_loglik(params, x: np.ndarray, m: np.ndarray) -> float:
+    """Gamma-gamma log-likelihood of repeat buyers' mean spend ``m`` over ``x`` repeat purchases."""
+    p, q, g = params
+    return float(np.sum(_gg_terms(p, q, g, x, m)))
+
+
+def _stencil(h: float) -> np.ndarray:
+    """Centre, ±h on each axis and the four ±h corners of each pair of axes (19 points in 3-D)."""
+    eye = np.eye(3)
+    pts = [np.zeros(3)] + [s * h * eye[i] for i in range(3) for s in (1, -1)]
+    pts += [h * (si * eye[i] + sj * eye[j]) for i in range(3) for j in range(i + 1, 3) for si in (1, -1) for sj in (1, -1)]
+    return np.array(pts)
+
+
+def _newton_parts(f: np.ndarray, h: float) -> tuple[np.ndarray, np.ndarray]:
+    """Gradient and Hessian from objective values on ``_stencil(h)`` by central differences."""
+    g = np.array([(f[1 + 2 * i] - f[2 + 2 * i]) / (2 * h) for i in range(3)])
+    hess = np.zeros((3, 3))
+    for i in range(3):
+        hess[i, i] = (f[1 + 2 * i] - 2 * f[0] + f[2 + 2 * i]) / (h * h)
+    k = 7
+    for i in range(3):
+        for j in range(i + 1, 3):
+            pp, pm, mp, mm = f[k:k + 4]
+            hess[i, j] = hess[j, i] = (pp - pm - mp + mm) / (4 * h * h)
+            k += 4
+    return g, hess
+
+
 def fit_gamma_gamma(repeat: DataFrame, frequency: str = "frequency", monetary: str = "monetary_value",
-                    penalizer: float = 0.001, iterations: int = 60) -> dict:
-    """Fit (p, q, γ) by pattern search; each step sums the likelihood of 27 candidates in one Spark pass."""
+                    penalizer: float = 0.001, iterations: int = 40) -> dict:
+    """Fit (p, q, γ) by damped Newton steps on log-parameters, one Spark pass per step.
+
+    Each pass sums the log-likelihood at 19 points around the current
+    parameters (a finite-difference stencil), so only 19 numbers per task
+    leave the executors; the 3 × 3 gradient and Hessian and the step are
+    computed on the driver. A step that does not lower the penalised
+    objective is halved. Converges in about ten passes where a pattern search
+    needs several dozen.
+    """
     data = repeat.select(F.col(frequency).cast("double").alias("x"), F.col(monetary).cast("double").alias("m")) \
         .filter((F.col("x") > 0) & (F.col("m") > 0)).persist()
-    n = data.count()
-    centre = np.log(np.array([1.0, 1.0, 1.0]))
-    step = 1.0
-    offsets = np.array([[i, j, k] for i in (-1, 0, 1) for j in (-1, 0, 1) for k in (-1, 0, 1)], dtype=float)
-    best_val = None
-    for _ in range(iterations):
-        cands = np.exp(centre + step * offsets)
+    n = max(data.count(), 1)
+    h = 1e-3
+    offsets = _stencil(h)
+
+    def objective(theta: np.ndarray) -> np.ndarray:
+        cands = np.exp(theta + offsets)
 
         def partial(batches, cands=cands):
             acc = np.zeros(len(cands))
             for pdf in batches:
                 x, m = pdf["x"].to_numpy(), pdf["m"].to_numpy()
-                for i, (p, q, g) in enumerate(cands):
-                    acc[i] += float(np.sum(_gg_terms(p, q, g, x, m)))
+                for i, c in enumerate(cands):
+                    acc[i] += gamma_gamma_loglik(c, x, m)
             yield pd.DataFrame({"i": np.arange(len(cands)), "ll": acc})
 
         sums = data.mapInPandas(partial, "i long, ll double").groupBy("i").agg(F.sum("ll").alias("ll")).toPandas()
-        ll = sums.sort_values("i")["ll"].to_numpy()
-        obj = -ll / max(n, 1) + penalizer * np.sum(cands ** 2, axis=1)
-        i = int(np.argmin(obj))
-        if best_val is None or obj[i] < best_val - 1e-12:
-            best_val = obj[i]
-            if i == 13:
-                step /= 2
-            centre = np.log(cands[i])
-        else:
-            step /= 2
-        if step < 1e-6:
+        ll = np.zeros(len(cands))
+        ll[sums["i"].to_numpy()] = sums["ll"].to_numpy()
+        return -ll / n + penalizer * np.sum(cands ** 2, axis=1)
+
+    theta = np.zeros(3)
+    f = objective(theta)
+    for _ in range(iterations):
+        g, hess = _newton_parts(f, h)
+        w, v = np.linalg.eigh(hess)
+        step = -(v @ ((v.T @ g) / np.maximum(np.abs(w), 1e-6)))
+        length = float(np.max(np.abs(step)))
+        if length > 2.0:
+            step *= 2.0 / length
+        moved = False
+        for _ in range(30):
+            f_new = objective(theta + step)
+            if np.isfinite(f_new[0]) and f_new[0] <= f[0]:
+                theta, f, moved = theta + step, f_new, True
+                break
+            step = step / 2
+        if not moved or float(np.max(np.abs(step))) < 1e-9:
             break
     data.unpersist()
-    p, q, g = np.exp(centre)
+    p, q, g = np.exp(theta)
     return {"p": float(p), "q": float(q), "gamma": float(g)}
 
 
