@@ -21,7 +21,7 @@ SPLIT_FRACTIONS = (("train", 0.6), ("validation", 0.2), ("test", 0.2))
 
 
 def _txns(spark: SparkSession, root: str) -> DataFrame:
-    return distinct_by_id(read_table(spark, root, "card_txns"), "txn_id")
+    return distinct_by_id(read_table(spark, root, "card_txns"), "txn_id", "ingested_at")
 
 
 def txn_velocity_features(spark: SparkSession, root: str) -> DataFrame:

@@ -31,6 +31,14 @@ def completed_orders(purchases: DataFrame) -> DataFrame:
     return current_orders(purchases).filter(F.col("status") == "completed")
 
 
-def distinct_by_id(df: DataFrame, key: str) -> DataFrame:
-    """Collapse rows that repeat an id; the table promises such rows are copies."""
-    return df.dropDuplicates([key])
+def distinct_by_id(df: DataFrame, key: str, first_by: str | None = None) -> DataFrame:
+    """Collapse rows that repeat an id, keeping the smallest row (by ``first_by`` first).
+
+    The tables promise such rows are copies; if they ever differ, the pick is
+    still a pure function of the rows (a ``min(struct)`` hash aggregate), so it
+    never depends on partitioning or on which task ran again after a failure.
+    """
+    lead = [first_by] if first_by else []
+    rest = [c for c in df.columns if c != key and c not in lead]
+    picked = df.groupBy(key).agg(F.min(F.struct(*lead, *rest)).alias("_row"))
+    return picked.select(key, *[F.col(f"_row.{c}").alias(c) for c in lead + rest]).select(*df.columns)
