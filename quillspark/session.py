@@ -36,12 +36,15 @@ def build_session(master: str = "local[*]", shuffle_partitions: int = 8, app_nam
 def shared_dir(spark: SparkSession) -> str:
     """The cluster-shared folder for checkpoints and intermediate tables.
 
-    It is read from ``spark.checkpoint.dir``. When the setting is absent (a
-    local session, as in tests) a fresh folder is created and recorded in the
-    session so later calls agree.
+    It is read from ``spark.checkpoint.dir``. When the setting is absent in a
+    local session (as in tests) a fresh folder is created and recorded in the
+    session so later calls agree; a cluster session without it is an error,
+    because a machine-local folder would not survive the loss of an executor.
     """
     path = spark.conf.get("spark.checkpoint.dir", None)
     if not path:
+        if not spark.sparkContext.master.startswith("local"):
+            raise RuntimeError("set spark.checkpoint.dir to a folder that every executor can reach")
         path = tempfile.mkdtemp(prefix="quillspark-")
         spark.conf.set("spark.checkpoint.dir", path)
     if spark.sparkContext.getCheckpointDir() is None:
