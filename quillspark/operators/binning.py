@@ -97,49 +97,108 @@ def psi_from_counts(counts: DataFrame, bin_col: str = "bin", ref: str = "ref", c
     return shares.groupBy(*by).agg(F.sum((F.col("_c") - F.col("_r")) * F.log(F.col("_c") / F.col("_r"))).alias("psi"))
 
 
-def psi(reference: DataFrame, current: DataFrame, column: str, bins: int = 10) -> float:
-    """Population stability of ``column`` on unique reference-quantile edges.
+def long_values(df: DataFrame, columns: Sequence[str], keep: Sequence[Column] = ()) -> DataFrame:
+    """Unpivot ``columns`` into (feature, value) rows, values as double, NULL values dropped."""
+    cells = F.array(*[F.struct(F.lit(c).alias("feature"), F.col(c).cast("double").alias("value")) for c in columns])
+    return df.select(*keep, F.inline(cells)).filter(F.col("value").isNotNull() & ~F.isnan("value"))
+
+
+def unique_edges_by_feature(df: DataFrame, columns: Sequence[str], bins: int) -> dict[str, list[float]]:
+    """Distinct quantile edges at 0, 1/bins, ..., 1 of every column, from one grouped pipeline.
+
+    All columns are unpivoted and ranked together, grouped by feature, so a
+    table with many features is scanned once instead of once per feature.
+    """
+    probs = {f"q{i}": float(p) for i, p in enumerate(np.linspace(0.0, 1.0, bins + 1))}
+    rows = grouped_exact_quantiles(long_values(df, columns), "value", ["feature"], probs).collect()
+    found = {r["feature"]: sorted({r[name] for name in probs if r[name] is not None}) for r in rows}
+    return {c: found.get(c, []) for c in columns}
+
+
+def _edges_map(edges: dict[str, list[float]]) -> Column:
+    return F.create_map(*[x for c, e in edges.items() for x in (F.lit(c), F.array(*[F.lit(float(v)) for v in e]))])
+
+
+def _bin_of_feature(edges: dict[str, list[float]], right_closed: bool) -> Column:
+    """Bin index of (feature, value) on that feature's edges; NULL outside its range."""
+    arr = F.element_at(_edges_map(edges), F.col("feature"))
+    v = F.col("value")
+    inner = F.slice(arr, 2, F.greatest(F.size(arr) - 2, F.lit(0)))
+    idx = F.size(F.filter(inner, (lambda e: e < v) if right_closed else (lambda e: e <= v)))
+    inside = (v >= F.element_at(arr, 1)) & (v <= F.element_at(arr, -1))
+    return F.when(inside, idx)
+
+
+def psi_by_feature(reference: DataFrame, current: DataFrame, columns: Sequence[str], bins: int = 10) -> dict[str, float]:
+    """Population stability of every column on unique reference-quantile edges, in one pass per side.
 
     Bins are left-closed with the last closed; NULLs and current values outside
-    the reference range are dropped; fewer than three edges gives 0.
+    the reference range are dropped; a column with fewer than three edges gets 0.
     """
-    edges = unique_edges(reference, column, bins)
-    if len(edges) < 3:
-        return 0.0
+    edges = unique_edges_by_feature(reference, columns, bins)
+    usable = {c: e for c, e in edges.items() if len(e) >= 3}
+    out = {c: 0.0 for c in columns}
+    if not usable:
+        return out
     spark = reference.sparkSession
-    v = F.col(column).cast("double")
-    ref = reference.select(left_closed_bin(v, edges).alias("bin")).filter(F.col("bin").isNotNull()) \
-        .groupBy("bin").agg(F.count(F.lit(1)).alias("ref"))
-    cur = current.select(left_closed_bin(v, edges).alias("bin")).filter(F.col("bin").isNotNull()) \
-        .groupBy("bin").agg(F.count(F.lit(1)).alias("cur"))
-    grid = spark.range(len(edges) - 1).select(F.col("id").cast("int").alias("bin"))
-    counts = grid.join(ref, "bin", "left").join(cur, "bin", "left").fillna(0, ["ref", "cur"])
-    return float(psi_from_counts(counts).first()["psi"])
 
+    def counts(df: DataFrame, name: str) -> DataFrame:
+        return (long_values(df, list(usable)).select("feature", _bin_of_feature(usable, False).alias("bin"))
+                .filter(F.col("bin").isNotNull()).groupBy("feature", "bin").agg(F.count(F.lit(1)).alias(name)))
+
+    grid = spark.createDataFrame([(c, i) for c, e in usable.items() for i in range(len(e) - 1)], "feature string, bin int")
+    table = (grid.join(counts(reference, "ref"), ["feature", "bin"], "left")
+             .join(counts(current, "cur"), ["feature", "bin"], "left").fillna(0, ["ref", "cur"]))
+    for r in psi_from_counts(table, by=["feature"]).collect():
+        out[r["feature"]] = float(r["psi"])
+    return out
+
+
+def psi(reference: DataFrame, current: DataFrame, column: str, bins: int = 10) -> float:
+    """Population stability of one column (see ``psi_by_feature``)."""
+    return psi_by_feature(reference, current, [column], bins)[column]
 
-def information_value(df: DataFrame, column: str, label: str, bins: int = 5) -> tuple[int, float]:
-    """(bins used, IV) of a feature against a 0/1 label, NULL feature rows dropped.
 
-    At most two distinct values are used as bins directly; otherwise right-closed
-    quantile bins with duplicate edges dropped. Shares are (n + .5)/(N + .5·m).
+def information_value_by_feature(df: DataFrame, columns: Sequence[str], label: str,
+                                 bins: int = 5) -> dict[str, tuple[int, float]]:
+    """(bins used, IV) of every column against a 0/1 label, NULL feature rows dropped, in one grouped plan.
+
+    A column with at most two distinct values uses them as bins directly;
+    otherwise right-closed quantile bins with duplicate edges dropped. Shares
+    are (n + .5)/(N + .5·m) over the m bins used.
     """
-    data = df.select(F.col(column).cast("double").alias("_x"), F.col(label).alias("_y")) \
-        .filter(F.col("_x").isNotNull())
-    distinct = data.select("_x").distinct().limit(3).count()
-    if distinct <= 2:
-        binned = data.withColumn("_bin", F.col("_x"))
-    else:
-        edges = unique_edges(data, "_x", bins)
-        binned = data.withColumn("_bin", right_closed_bin(F.col("_x"), edges))
-    per_bin = binned.groupBy("_bin").agg(F.sum("_y").alias("ev"), F.count(F.lit(1)).alias("n"))
-    row = per_bin.agg(F.count(F.lit(1)).alias("m"), F.sum("ev").alias("E"), F.sum(F.col("n") - F.col("ev")).alias("NE")).first()
-    m, total_e, total_ne = int(row["m"]), row["E"] or 0, row["NE"] or 0
-    if total_e == 0 or total_ne == 0:
-        return m, 0.0
-    er = (F.col("ev") + 0.5) / F.lit(total_e + 0.5 * m)
-    nr = (F.col("n") - F.col("ev") + 0.5) / F.lit(total_ne + 0.5 * m)
-    iv = per_bin.agg(F.sum((er - nr) * F.log(er / nr)).alias("iv")).first()["iv"]
-    return m, float(iv)
+    long = long_values(df, columns, [F.col(label).alias("_y")])
+    ranges = {r["feature"]: (r["lo"], r["hi"]) for r in
+              long.groupBy("feature").agg(F.min("value").alias("lo"), F.max("value").alias("hi")).collect()}
+    if not ranges:
+        return {c: (0, 0.0) for c in columns}
+    lo_map = F.create_map(*[x for c, (lo, _) in ranges.items() for x in (F.lit(c), F.lit(float(lo)))])
+    hi_map = F.create_map(*[x for c, (_, hi) in ranges.items() for x in (F.lit(c), F.lit(float(hi)))])
+    inside = (F.col("value") > F.element_at(lo_map, F.col("feature"))) & (F.col("value") < F.element_at(hi_map, F.col("feature")))
+    middle = {r["feature"] for r in long.filter(inside).groupBy("feature").count().collect()}
+    binned_cols = [c for c in ranges if c in middle]
+    edges = unique_edges_by_feature(df.select(*binned_cols), binned_cols, bins) if binned_cols else {}
+    bin_col = F.col("value")
+    if edges:
+        bin_col = F.when(F.col("feature").isin(list(edges)), _bin_of_feature(edges, True).cast("double")).otherwise(bin_col)
+    per_bin = long.withColumn("_bin", bin_col).groupBy("feature", "_bin").agg(
+        F.sum("_y").alias("ev"), F.count(F.lit(1)).alias("n"))
+    totals = per_bin.groupBy("feature").agg(F.count(F.lit(1)).alias("m"), F.sum("ev").alias("E"),
+                                            F.sum(F.col("n") - F.col("ev")).alias("NE"))
+    er = (F.col("ev") + 0.5) / (F.col("E") + 0.5 * F.col("m"))
+    nr = (F.col("n") - F.col("ev") + 0.5) / (F.col("NE") + 0.5 * F.col("m"))
+    result = per_bin.join(totals, "feature").groupBy("feature", "m", "E", "NE").agg(
+        F.sum((er - nr) * F.log(er / nr)).alias("iv")).collect()
+    out = {c: (0, 0.0) for c in columns}
+    for r in result:
+        degenerate = (r["E"] or 0) == 0 or (r["NE"] or 0) == 0
+        out[r["feature"]] = (int(r["m"]), 0.0 if degenerate else float(r["iv"]))
+    return out
+
+
+def information_value(df: DataFrame, column: str, label: str, bins: int = 5) -> tuple[int, float]:
+    """(bins used, IV) of one feature (see ``information_value_by_feature``)."""
+    return information_value_by_feature(df, [column], label, bins)[column]
 
 
 def grouped_exact_quantiles(df: DataFrame, value: str, by: Sequence[str], probs: dict[str, float]) -> DataFrame:

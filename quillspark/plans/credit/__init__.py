@@ -75,12 +75,8 @@ def rate_mix_shift(spark: SparkSession, root: str) -> DataFrame:
 
 def information_value(spark: SparkSession, root: str) -> DataFrame:
     """Information value of candidate credit features against thirty-day delinquency."""
-    loans = _loans(spark, root).persist()
-    rows = []
-    for feature in IV_FEATURES:
-        bins, iv = B.information_value(loans, feature, "delinquent_30dpd", bins=5)
-        rows.append((feature, bins, iv))
-    loans.unpersist()
+    values = B.information_value_by_feature(_loans(spark, root), IV_FEATURES, "delinquent_30dpd", bins=5)
+    rows = [(feature, *values[feature]) for feature in IV_FEATURES]
     schema = T.StructType([T.StructField("feature", T.StringType()), T.StructField("bins", T.LongType()),
                            T.StructField("iv", T.DoubleType())])
     return spark.createDataFrame(rows, schema)
@@ -89,11 +85,10 @@ def information_value(spark: SparkSession, root: str) -> DataFrame:
 def feature_stability_psi(spark: SparkSession, root: str) -> DataFrame:
     """Population stability of credit features, 2024 loans against 2023 loans."""
     loans = _loans(spark, root)
-    ref = loans.filter(F.year("originated_at") == 2023).persist()
-    cur = loans.filter(F.year("originated_at") == 2024).persist()
-    rows = [(f, B.psi(ref, cur, f, bins=10)) for f in PSI_FEATURES]
-    ref.unpersist()
-    cur.unpersist()
+    ref = loans.filter(F.year("originated_at") == 2023)
+    cur = loans.filter(F.year("originated_at") == 2024)
+    values = B.psi_by_feature(ref, cur, PSI_FEATURES, bins=10)
+    rows = [(f, values[f]) for f in PSI_FEATURES]
     schema = T.StructType([T.StructField("feature", T.StringType()), T.StructField("psi", T.DoubleType())])
     return spark.createDataFrame(rows, schema).withColumn("alert", F.col("psi") > 0.20)
 
