@@ -151,12 +151,13 @@ def numeric_stability(df: DataFrame, day: str, features: Sequence[str], in_refer
     both on the reference deciles. Each day is one group of a single
     aggregate joined to the small reference histogram.
     """
-    from quillspark.operators.binning import left_closed_bin, unique_edges
+    from quillspark.operators.binning import left_closed_bin, unique_edges_by_feature
 
-    ref = df.filter(in_reference)
+    # reference deciles of every feature from one grouped pipeline
+    all_edges = unique_edges_by_feature(df.filter(in_reference), features, bins)
     long_parts = []
     for f in features:
-        edges = unique_edges(ref, f, bins)
+        edges = all_edges[f]
         b = left_closed_bin(F.col(f).cast("double"), edges) if len(edges) >= 2 else F.lit(None).cast("int")
         long_parts.append(df.select(F.col(day).alias("day"), F.lit(f).alias("feature"),
                                     F.col(f).cast("double").alias("v"), b.alias("bin"), in_reference.alias("_ref")))
