@@ -3,9 +3,9 @@ pre-trend tests, wild cluster bootstrap, trend sensitivity and refutation checks
 
 Fixed effects are absorbed by alternating weighted demeaning (unit means, then
 time means, repeated until the removed means vanish), each pass a grouped
-aggregate and a join. The regression itself then needs only p-dimensional
-sums, and clustered errors need one aggregate per cluster; the driver holds
-p × p matrices.
+aggregate and a join. The regression itself then needs only p × p cross
+products (numpy partial sums per task, added by Spark), and clustered errors
+need one aggregate per cluster; the driver holds p × p matrices.
 """
 
 from __future__ import annotations
@@ -70,18 +70,53 @@ def demean_two_way(df: DataFrame, unit: Sequence[str], time: Sequence[str], cols
                                           for c, a, b in zip(cols, a_cols, b_cols)])
 
 
+def cross_sums(df: DataFrame, left: Sequence[str], right: Sequence[str], weight: str | None = None) -> tuple[np.ndarray, int]:
+    """(Σ w·lᵢ·rⱼ as a len(left) × len(right) matrix, row count) in one pass.
+
+    Each task adds up its rows' outer products with numpy and emits the
+    matrix as (i, j, value) rows, which Spark sums; a missing value or weight
+    leaves its terms out, as SQL's ``sum`` would. One pass of linear work
+    whatever the number of columns, instead of one aggregate expression per
+    matrix entry.
+    """
+    import pandas as pd
+
+    left, right = list(left), list(right)
+    names = list(dict.fromkeys([*left, *right]))
+    w = F.col(weight).cast("double") if weight else F.lit(1.0)
+    data = df.select(w.alias("_cw"), *[F.col(c).cast("double").alias(f"_c{k}") for k, c in enumerate(names)])
+    li = [f"_c{names.index(c)}" for c in left]
+    ri = [f"_c{names.index(c)}" for c in right]
+    nl, nr = len(left), len(right)
+
+    def partial(batches):
+        acc = np.zeros((nl, nr))
+        n = 0
+        for pdf in batches:
+            wv = np.nan_to_num(pdf["_cw"].to_numpy(dtype=float))
+            lm = np.nan_to_num(pdf[li].to_numpy(dtype=float))
+            rm = np.nan_to_num(pdf[ri].to_numpy(dtype=float))
+            acc += (lm * wv[:, None]).T @ rm
+            n += len(pdf)
+        i, j = np.indices((nl, nr))
+        yield pd.DataFrame({"i": np.append(i.ravel(), -1), "j": np.append(j.ravel(), -1),
+                            "v": np.append(acc.ravel(), float(n))})
+
+    sums = data.mapInPandas(partial, "i long, j long, v double").groupBy("i", "j").agg(F.sum("v").alias("v")).collect()
+    out = np.zeros((nl, nr))
+    n = 0
+    for r in sums:
+        if r["i"] < 0:
+            n = int(r["v"])
+        else:
+            out[r["i"], r["j"]] = r["v"]
+    return out, n
+
+
 def _solve(df: DataFrame, y: str, xs: Sequence[str], weight: str = "_w") -> tuple[np.ndarray, np.ndarray, int]:
     p = len(xs)
-    w = F.col(weight)
-    aggs = [F.sum(w * F.col(xs[i]) * F.col(xs[j])).alias(f"b{i}_{j}") for i in range(p) for j in range(i, p)]
-    aggs += [F.sum(w * F.col(xs[i]) * F.col(y)).alias(f"c{i}") for i in range(p)] + [F.count(F.lit(1)).alias("n")]
-    row = df.agg(*aggs).first()
-    bread = np.zeros((p, p))
-    for i in range(p):
-        for j in range(i, p):
-            bread[i, j] = bread[j, i] = row[f"b{i}_{j}"]
-    rhs = np.array([row[f"c{i}"] for i in range(p)])
-    return bread, rhs, int(row["n"])
+    m, n = cross_sums(df, xs, [*xs, y], weight)
+    return m[:, :p], m[:, p], n
 
 
 def fe_regression(df: DataFrame, unit: str, time: str, y: str, xs: Sequence[str], weight: str | None,
@@ -100,10 +135,8 @@ def fe_regression(df: DataFrame, unit: str, time: str, y: str, xs: Sequence[str]
     resid = F.col(y) - sum((F.col(x) * F.lit(float(b)) for x, b in zip(xs, beta)), F.lit(0.0))
     scores = dm.groupBy(cluster).agg(*[F.sum(F.col("_w") * F.col(x) * resid).alias(f"s{i}") for i, x in enumerate(xs)])
     p = len(xs)
-    meat_row = scores.agg(*[F.sum(F.col(f"s{i}") * F.col(f"s{j}")).alias(f"m{i}_{j}") for i in range(p) for j in range(p)],
-                          F.count(F.lit(1)).alias("g")).first()
-    meat = np.array([[meat_row[f"m{i}_{j}"] for j in range(p)] for i in range(p)])
-    g = int(meat_row["g"])
+    score_cols = [f"s{i}" for i in range(p)]
+    meat, g = cross_sums(scores, score_cols, score_cols)
     counts = df.agg(F.countDistinct(unit).alias("u"), F.countDistinct(time).alias("t")).first()
     k = counts["u"] + counts["t"] - 1 + p
     factor = (g / (g - 1)) * ((n - 1) / (n - k)) if g > 1 and n > k else float("nan")
