@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from quillspark.functions.stats import chi2_upper, normal_sf_two_sided
-from quillspark.operators.ranking import range_buckets, with_global_order
+from quillspark.operators.ranking import count_before, range_buckets, with_global_order
 
 
 def _per_time(df: DataFrame, time: str, event: str, by: Sequence[str]) -> DataFrame:
@@ -159,8 +159,7 @@ def _value_blocks(df: DataFrame, column: str, blocks: int) -> tuple[F.Column, in
     edges = sorted(set(e for e in df.approxQuantile(column, probs, 1.0 / (4 * blocks)) if e is not None))
     if not edges:
         return F.lit(0), 1
-    arr = F.array(*[F.lit(float(e)) for e in edges])
-    return F.size(F.filter(arr, lambda x: x < F.col(column))), len(edges) + 1
+    return count_before(edges, F.col(column), True), len(edges) + 1
 
 
 def _lower_counts_by_block(pdf, n_blocks):
@@ -221,6 +220,9 @@ def _within_risk_block(pdf):
     return pd.DataFrame({"conc": [conc], "tied": [tied]})
 
 
+MAX_CONCORDANCE_BLOCKS = 1024
+
+
 def concordance_index(df: DataFrame, time: str, event: str, risk: str, blocks: int | None = None) -> dict:
     """Harrell's concordance without a pairwise join.
 
@@ -229,22 +231,24 @@ def concordance_index(df: DataFrame, time: str, event: str, risk: str, blocks: i
     blocks and risk blocks by value. Pairs in a later time block and a lower
     risk block are counted from the block grid; pairs sharing a time block
     (lower risk block) are counted per time block; pairs sharing a risk block
-    are counted exactly per risk block. Each task sees one block.
+    are counted exactly per risk block. Each task sees one block: about
+    250,000 rows, or 1/1,024 of the rows beyond 256 million, while the block
+    grid on the driver stays at most 1,024 × 1,024.
     """
     data = (df.select(F.col(time).cast("double").alias("t"), F.col(event).cast("long").alias("e"),
                       F.col(risk).cast("double").alias("r")).dropna().persist())
     n = data.count()
     if blocks is None:
-        blocks = int(min(64, max(4, -(-n // 250_000))))
+        blocks = int(min(MAX_CONCORDANCE_BLOCKS, max(4, -(-n // 250_000))))
     tb, n_tb = _value_blocks(data, "t", blocks)
     rb, n_rb = _value_blocks(data, "r", blocks)
     tagged = data.withColumn("tb", tb).withColumn("rb", rb).persist()
-    grid = tagged.groupBy("tb", "rb").agg(F.count(F.lit(1)).alias("n"), F.sum("e").alias("d")).collect()
+    # at most blocks² non-empty cells (1M at the cap), fetched through Arrow
+    grid = tagged.groupBy("tb", "rb").agg(F.count(F.lit(1)).alias("n"), F.sum("e").alias("d")).toPandas()
     N = np.zeros((n_tb, n_rb))
     E = np.zeros((n_tb, n_rb))
-    for row in grid:
-        N[row["tb"], row["rb"]] = row["n"]
-        E[row["tb"], row["rb"]] = row["d"]
+    N[grid["tb"].to_numpy(int), grid["rb"].to_numpy(int)] = grid["n"].to_numpy(float)
+    E[grid["tb"].to_numpy(int), grid["rb"].to_numpy(int)] = grid["d"].to_numpy(float)
     later = np.cumsum(N[::-1], axis=0)[::-1]
     later = np.vstack([later[1:], np.zeros((1, n_rb))])
     lower = np.hstack([np.zeros((n_tb, 1)), np.cumsum(later, axis=1)[:, :-1]])

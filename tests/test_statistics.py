@@ -20,11 +20,12 @@ def test_tail_probabilities_against_tables():
     assert stats.normal_ppf(0.975) == pytest.approx(1.959963984540054, abs=1e-12)
 
 
-def test_concordance_matches_pairwise_count(spark):
+@pytest.mark.parametrize("blocks,n_t,n_r", [(4, 40, 15), (100, 600, 500)])
+def test_concordance_matches_pairwise_count(spark, blocks, n_t, n_r):
     rng = np.random.default_rng(1)
-    t = rng.integers(1, 40, 400).astype(float)
+    t = rng.integers(1, n_t, 400).astype(float)
     e = rng.integers(0, 2, 400)
-    r = rng.integers(0, 15, 400).astype(float)
+    r = rng.integers(0, n_r, 400).astype(float)
     df = spark.createDataFrame(pd.DataFrame({"t": t, "e": e, "r": r}))
     comp = conc = tied = 0
     for i in range(400):
@@ -34,7 +35,7 @@ def test_concordance_matches_pairwise_count(spark):
         comp += later.sum()
         conc += (later & (r < r[i])).sum()
         tied += (later & (r == r[i])).sum()
-    got = S.concordance_index(df, "t", "e", "r", blocks=4)
+    got = S.concordance_index(df, "t", "e", "r", blocks=blocks)
     assert got["comparable_pairs"] == comp
     assert got["c_index"] == pytest.approx((conc + 0.5 * tied) / comp)
 
