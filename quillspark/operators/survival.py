@@ -163,7 +163,10 @@ def _value_blocks(df: DataFrame, column: str, blocks: int) -> tuple[F.Column, in
 
 
 def _lower_counts_by_block(pdf, n_blocks):
-    """Per time block: for each event, rows of the block with a later time and a lower risk block."""
+    """Per time block: for each event, rows of the block with a later time and a lower risk block.
+
+    Rows are (time, risk) cells carrying their row count ``n`` and event count ``d``.
+    """
     import pandas as pd
 
     pdf = pdf.sort_values("t", ascending=False, kind="stable")
@@ -171,24 +174,26 @@ def _lower_counts_by_block(pdf, n_blocks):
     total = 0.0
     for _, g in pdf.groupby("t", sort=False):
         prefix = np.concatenate([[0.0], np.cumsum(counts)])
-        ev = g[g["e"] == 1]
-        total += float(prefix[ev["rb"].to_numpy()].sum())
-        np.add.at(counts, g["rb"].to_numpy(), 1.0)
+        total += float((g["d"].to_numpy(float) * prefix[g["rb"].to_numpy()]).sum())
+        np.add.at(counts, g["rb"].to_numpy(), g["n"].to_numpy(float))
     return pd.DataFrame({"conc": [total], "tied": [0.0]})
 
 
 def _within_risk_block(pdf):
-    """Per risk block: for each event, later rows with lower risk and with equal risk (Fenwick over risk ranks)."""
+    """Per risk block: for each event, later rows with lower risk and with equal risk (Fenwick over risk ranks).
+
+    Rows are (time, risk) cells carrying their row count ``n`` and event count ``d``.
+    """
     import pandas as pd
 
     values, ranks = np.unique(pdf["r"].to_numpy(), return_inverse=True)
     size = len(values)
     tree = np.zeros(size + 1)
 
-    def add(i):
+    def add(i, w):
         i += 1
         while i <= size:
-            tree[i] += 1
+            tree[i] += w
             i += i & -i
 
     def below(i):
@@ -200,7 +205,8 @@ def _within_risk_block(pdf):
 
     order = np.argsort(-pdf["t"].to_numpy(), kind="stable")
     t = pdf["t"].to_numpy()[order]
-    e = pdf["e"].to_numpy()[order]
+    n_cell = pdf["n"].to_numpy(float)[order]
+    d_cell = pdf["d"].to_numpy(float)[order]
     rk = ranks[order]
     conc = tied = 0.0
     i = 0
@@ -210,12 +216,12 @@ def _within_risk_block(pdf):
         while j < n and t[j] == t[i]:
             j += 1
         for k in range(i, j):
-            if e[k] == 1:
+            if d_cell[k] > 0:
                 lower = below(rk[k])
-                conc += lower
-                tied += below(rk[k] + 1) - lower
+                conc += d_cell[k] * lower
+                tied += d_cell[k] * (below(rk[k] + 1) - lower)
         for k in range(i, j):
-            add(rk[k])
+            add(rk[k], n_cell[k])
         i = j
     return pd.DataFrame({"conc": [conc], "tied": [tied]})
 
@@ -231,12 +237,16 @@ def concordance_index(df: DataFrame, time: str, event: str, risk: str, blocks: i
     blocks and risk blocks by value. Pairs in a later time block and a lower
     risk block are counted from the block grid; pairs sharing a time block
     (lower risk block) are counted per time block; pairs sharing a risk block
-    are counted exactly per risk block. Each task sees one block: about
-    250,000 rows, or 1/1,024 of the rows beyond 256 million, while the block
-    grid on the driver stays at most 1,024 × 1,024.
+    are counted exactly per risk block. The blocks hold (time, risk) cells
+    weighted by their row and event counts, so repeated pairs cost one cell;
+    each task sees one block of about 250,000 cells, or 1/1,024 of the cells
+    beyond 256 million, while the block grid on the driver stays at most
+    1,024 × 1,024.
     """
-    data = (df.select(F.col(time).cast("double").alias("t"), F.col(event).cast("long").alias("e"),
-                      F.col(risk).cast("double").alias("r")).dropna().persist())
+    rows = (df.select(F.col(time).cast("double").alias("t"), F.col(event).cast("long").alias("e"),
+                      F.col(risk).cast("double").alias("r")).dropna())
+    # rows sharing a (time, risk) pair become one cell weighted by its row and event counts
+    data = rows.groupBy("t", "r").agg(F.count(F.lit(1)).alias("n"), F.sum("e").alias("d")).persist()
     n = data.count()
     if blocks is None:
         blocks = int(min(MAX_CONCORDANCE_BLOCKS, max(4, -(-n // 250_000))))
@@ -244,7 +254,7 @@ def concordance_index(df: DataFrame, time: str, event: str, risk: str, blocks: i
     rb, n_rb = _value_blocks(data, "r", blocks)
     tagged = data.withColumn("tb", tb).withColumn("rb", rb).persist()
     # at most blocks² non-empty cells (1M at the cap), fetched through Arrow
-    grid = tagged.groupBy("tb", "rb").agg(F.count(F.lit(1)).alias("n"), F.sum("e").alias("d")).toPandas()
+    grid = tagged.groupBy("tb", "rb").agg(F.sum("n").alias("n"), F.sum("d").alias("d")).toPandas()
     N = np.zeros((n_tb, n_rb))
     E = np.zeros((n_tb, n_rb))
     N[grid["tb"].to_numpy(int), grid["rb"].to_numpy(int)] = grid["n"].to_numpy(float)
@@ -257,7 +267,7 @@ def concordance_index(df: DataFrame, time: str, event: str, risk: str, blocks: i
     same_t = tagged.groupBy("tb").applyInPandas(lambda p: _lower_counts_by_block(p, n_rb), schema)
     same_r = tagged.groupBy("rb").applyInPandas(_within_risk_block, schema)
     parts = same_t.unionByName(same_r).agg(F.sum("conc").alias("c"), F.sum("tied").alias("k")).first()
-    per_t = tagged.groupBy("t").agg(F.count(F.lit(1)).alias("n_t"), F.sum("e").alias("d_t"))
+    per_t = tagged.groupBy("t").agg(F.sum("n").alias("n_t"), F.sum("d").alias("d_t"))
     ordered = with_global_order(per_t, [("t", False)], rank_col="_r", sums=["n_t"])
     comparable = ordered.agg(F.sum(F.col("d_t") * (F.col("cum_n_t") - F.col("n_t")))).first()[0] or 0
     tagged.unpersist()
