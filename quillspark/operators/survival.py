@@ -152,14 +152,21 @@ def cox_regression(df: DataFrame, time: str, event: str, covariates: Sequence[st
 
 
 def _value_blocks(df: DataFrame, column: str, blocks: int) -> tuple[F.Column, int]:
-    """Block index by value range (ties share a block) at approximate quantiles."""
+    """Block index by value at approximate quantiles; a value equal to an edge gets a block of its own.
+
+    Values strictly between edges e(k−1) and e(k) get block 2k and a value
+    equal to e(k) gets block 2k + 1, so blocks follow value order, and a value
+    held by many rows (it always becomes an edge) sits alone in an odd block.
+    """
     if blocks <= 1:
         return F.lit(0), 1
     probs = [i / blocks for i in range(1, blocks)]
     edges = sorted(set(e for e in df.approxQuantile(column, probs, 1.0 / (4 * blocks)) if e is not None))
     if not edges:
         return F.lit(0), 1
-    return count_before(edges, F.col(column), True), len(edges) + 1
+    v = F.col(column)
+    on_edge = F.array_contains(F.array(*[F.lit(float(e)) for e in edges]), v).cast("int")
+    return 2 * count_before(edges, v, True) + on_edge, 2 * len(edges) + 1
 
 
 def _lower_counts_by_block(pdf, n_blocks):
@@ -226,7 +233,7 @@ def _within_risk_block(pdf):
     return pd.DataFrame({"conc": [conc], "tied": [tied]})
 
 
-MAX_CONCORDANCE_BLOCKS = 1024
+MAX_CONCORDANCE_BLOCKS = 512
 
 
 def concordance_index(df: DataFrame, time: str, event: str, risk: str, blocks: int | None = None) -> dict:
@@ -238,10 +245,11 @@ def concordance_index(df: DataFrame, time: str, event: str, risk: str, blocks: i
     risk block are counted from the block grid; pairs sharing a time block
     (lower risk block) are counted per time block; pairs sharing a risk block
     are counted exactly per risk block. The blocks hold (time, risk) cells
-    weighted by their row and event counts, so repeated pairs cost one cell;
-    each task sees one block of about 250,000 cells, or 1/1,024 of the cells
-    beyond 256 million, while the block grid on the driver stays at most
-    1,024 × 1,024.
+    weighted by their row and event counts, so repeated pairs cost one cell,
+    and a time or risk value held by many rows gets a block of its own that
+    needs no sweep (see ``_value_blocks``). Each task sees about 250,000 cells,
+    or 1/512 of them beyond 128 million, while the block grid on the driver
+    stays at most 1,025 × 1,025.
     """
     rows = (df.select(F.col(time).cast("double").alias("t"), F.col(event).cast("long").alias("e"),
                       F.col(risk).cast("double").alias("r")).dropna())
@@ -264,15 +272,22 @@ def concordance_index(df: DataFrame, time: str, event: str, risk: str, blocks: i
     lower = np.hstack([np.zeros((n_tb, 1)), np.cumsum(later, axis=1)[:, :-1]])
     cross = float((E * lower).sum())
     schema = "conc double, tied double"
-    same_t = tagged.groupBy("tb").applyInPandas(lambda p: _lower_counts_by_block(p, n_rb), schema)
-    same_r = tagged.groupBy("rb").applyInPandas(_within_risk_block, schema)
+    single_t, single_r = F.col("tb") % 2 == 1, F.col("rb") % 2 == 1
+    # a block of one time value holds no pair with a later time, so only mixed blocks are swept
+    same_t = tagged.filter(~single_t).groupBy("tb").applyInPandas(lambda p: _lower_counts_by_block(p, n_rb), schema)
+    same_r = tagged.filter(~single_r).groupBy("rb").applyInPandas(_within_risk_block, schema)
     parts = same_t.unionByName(same_r).agg(F.sum("conc").alias("c"), F.sum("tied").alias("k")).first()
+    # a block of one risk value only has ties: each event ties with the block's rows at later times,
+    # counted from running row counts over its distinct times in the bucketed global order
+    per_single = tagged.filter(single_r).groupBy("rb", "t").agg(F.sum("n").alias("n_t"), F.sum("d").alias("d_t"))
+    single_ranked = with_global_order(per_single, [("t", False)], rank_col="_r", sums=["n_t"], partition_by=["rb"])
+    single_tied = single_ranked.agg(F.sum(F.col("d_t") * (F.col("cum_n_t") - F.col("n_t")))).first()[0] or 0.0
     per_t = tagged.groupBy("t").agg(F.sum("n").alias("n_t"), F.sum("d").alias("d_t"))
     ordered = with_global_order(per_t, [("t", False)], rank_col="_r", sums=["n_t"])
     comparable = ordered.agg(F.sum(F.col("d_t") * (F.col("cum_n_t") - F.col("n_t")))).first()[0] or 0
     tagged.unpersist()
     data.unpersist()
-    concordant = cross + parts["c"]
-    tied = parts["k"]
+    concordant = cross + (parts["c"] or 0.0)
+    tied = (parts["k"] or 0.0) + single_tied
     return {"comparable_pairs": int(comparable),
             "c_index": (concordant + 0.5 * tied) / comparable if comparable else None}

@@ -94,3 +94,40 @@ def test_pretrend_detected(spark):
     res = CI.pretrend_test(pre, "day", F.col("rollout_group") == "treated", "y", "n_customers")
     assert res["p_value"] < 0.05 and res["slope_diff"] == pytest.approx(0.004, abs=0.002)
     assert not math.isnan(res["se"])
+
+
+@pytest.mark.parametrize("blocks", [3, 8, 40])
+def test_concordance_with_hot_time_and_hot_risk_values(spark, blocks):
+    rng = np.random.default_rng(12)
+    n = 600
+    t = np.round(rng.uniform(1, 100, n), 3)
+    r = np.round(rng.normal(0, 1, n), 3)
+    t[:200] = 50.0  # a third of the rows share one time
+    r[200:400] = 0.25  # another third share one risk value
+    r[:20] = 0.25
+    e = rng.integers(0, 2, n)
+    df = spark.createDataFrame(pd.DataFrame({"t": t, "e": e, "r": r}))
+    comp = conc = tied = 0
+    for i in range(n):
+        if e[i] != 1:
+            continue
+        later = t > t[i]
+        comp += later.sum()
+        conc += (later & (r < r[i])).sum()
+        tied += (later & (r == r[i])).sum()
+    got = S.concordance_index(df, "t", "e", "r", blocks=blocks)
+    assert got["comparable_pairs"] == comp
+    assert got["c_index"] == pytest.approx((conc + 0.5 * tied) / comp)
+
+
+def test_hot_value_gets_a_block_of_its_own(spark):
+    values = [7.0] * 300 + [float(x) for x in range(100)]
+    df = spark.createDataFrame([(v,) for v in values], "x double")
+    idx, n_blocks = S._value_blocks(df, "x", 8)
+    got = df.withColumn("b", idx).groupBy("b").agg(F.min("x").alias("lo"), F.max("x").alias("hi"),
+                                                   F.count(F.lit(1)).alias("n")).collect()
+    hot = [r for r in got if r["lo"] == r["hi"] == 7.0]
+    assert len(hot) == 1 and hot[0]["b"] % 2 == 1 and hot[0]["n"] == 301
+    assert all(r["b"] < n_blocks for r in got)
+    order = sorted(got, key=lambda r: r["b"])
+    assert all(a["hi"] <= b["lo"] for a, b in zip(order, order[1:]))
