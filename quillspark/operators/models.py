@@ -74,23 +74,31 @@ def random_candidates(space: dict[str, tuple[str, float, float]], n: int, seed:
 
 
 def time_series_cv_search(df: DataFrame, time: Column, cuts: Sequence, candidates: Sequence[dict], fit,
-                          label: str) -> DataFrame:
+                          label: str, parallelism: int = 4) -> DataFrame:
     """Expanding-window cross-validation of each candidate; ROC AUC per fold, its mean and spread, and the best.
 
     Fold i trains on rows with ``time < cuts[i]`` and validates on
     ``cuts[i] <= time < cuts[i + 1]``, so a model never sees rows from after the
     period it is scored on. ``fit(train, params)`` returns a fitted pipeline
     whose positive-class probability is scored with ``positive_probability``.
-    Every fit is a distributed MLlib job; only the per-fold AUCs come back.
+    Every fit is a distributed MLlib job; up to ``parallelism`` fits are
+    submitted at once from driver threads (as MLlib's ``CrossValidator`` does),
+    and only the per-fold AUCs come back.
     """
-    rows = []
-    for ci, params in enumerate(candidates):
-        for fi in range(len(cuts) - 1):
-            train = df.filter(time < F.lit(cuts[fi]))
-            valid = df.filter((time >= F.lit(cuts[fi])) & (time < F.lit(cuts[fi + 1])))
-            model = fit(train, params)
-            auc = E.roc_auc(positive_probability(model, valid), label, "score").first()["auc"]
-            rows.append((ci, json.dumps(params, sort_keys=True), fi, str(cuts[fi]), None if auc is None else float(auc)))
+    from concurrent.futures import ThreadPoolExecutor
+
+    tasks = [(ci, params, fi) for ci, params in enumerate(candidates) for fi in range(len(cuts) - 1)]
+
+    def run(task):
+        ci, params, fi = task
+        train = df.filter(time < F.lit(cuts[fi]))
+        valid = df.filter((time >= F.lit(cuts[fi])) & (time < F.lit(cuts[fi + 1])))
+        model = fit(train, params)
+        auc = E.roc_auc(positive_probability(model, valid), label, "score").first()["auc"]
+        return (ci, json.dumps(params, sort_keys=True), fi, str(cuts[fi]), None if auc is None else float(auc))
+
+    with ThreadPoolExecutor(max_workers=max(1, parallelism)) as pool:
+        rows = list(pool.map(run, tasks))
     spark = df.sparkSession
     folds = spark.createDataFrame(rows, "candidate long, params string, fold long, validation_start string, auc double")
     summary = folds.groupBy("candidate").agg(F.avg("auc").alias("mean_auc"), F.stddev_pop("auc").alias("std_auc"))

@@ -104,7 +104,10 @@ def test_time_series_cv_folds_expand_and_score_later_rows(spark):
     assert len(cands) == 2 and all(1e-3 <= c["reg"] <= 1e-1 for c in cands)
     out = M.time_series_cv_search(df, F.col("d"), cuts, cands, fit, "y").collect()
     assert len(out) == 4 and sum(r["is_best"] for r in out) == 2
-    assert all(s < cuts[i % 2] for i, s in enumerate(seen))
+    # fits may run concurrently, so compare the training windows as a multiset: each fold's training rows are
+    # exactly the rows before its cut, once per candidate
+    expected_max = [max(d for _, d, _, _ in rows if d < cuts[f]) for f in range(2)]
+    assert sorted(seen) == sorted(expected_max * len(cands))
     for r in out:
         lo, hi = cuts[r["fold"]], cuts[r["fold"] + 1]
         part = [(x, y) for _, d, x, y in rows if lo <= d < hi]
