@@ -73,6 +73,20 @@ def random_candidates(space: dict[str, tuple[str, float, float]], n: int, seed:
     return out
 
 
+def fit_concurrently(fits: dict, parallelism: int = 4) -> dict:
+    """Run independent fitting callables from up to ``parallelism`` driver threads; results by the same keys.
+
+    Each fit is made of Spark jobs, and jobs submitted from different threads
+    share the cluster, so independent models (folds, arms, candidates) overlap
+    their job overhead and small stages the way MLlib's tuning estimators do.
+    """
+    from concurrent.futures import ThreadPoolExecutor
+
+    with ThreadPoolExecutor(max_workers=max(1, parallelism)) as pool:
+        futures = {k: pool.submit(f) for k, f in fits.items()}
+        return {k: fut.result() for k, fut in futures.items()}
+
+
 def time_series_cv_search(df: DataFrame, time: Column, cuts: Sequence, candidates: Sequence[dict], fit,
                           label: str, parallelism: int = 4) -> DataFrame:
     """Expanding-window cross-validation of each candidate; ROC AUC per fold, its mean and spread, and the best.

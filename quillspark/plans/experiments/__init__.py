@@ -82,22 +82,27 @@ def uplift_targeting(spark: SparkSession, root: str) -> DataFrame:
                         unit_hash(UPLIFT_SEED, "user_id").alias("_u")).persist()
     features = UPLIFT_COVARIATES + [f"platform={p}" for p in platforms]
     train, hold = data.filter(F.col("_u") < 0.6), data.filter(F.col("_u") >= 0.6)
-    arms = {}
-    for a in (0.0, 1.0):
-        arms[a] = ML.classifier_pipeline(features, "converted_post_14d", "gbt", depth=3, rate=0.1, rounds=40,
-                                         min_leaf=120).fit(train.filter(F.col("t") == a))
-    p1 = ML.positive_probability(arms[1.0], hold, "p1")
-    t_learner = ML.positive_probability(arms[0.0], p1, "p0").withColumn("effect", F.col("p1") - F.col("p0"))
     # R-learner: cross-fitted outcome model, known randomised propensity, forest on the pseudo-outcome.
     share = train.agg(F.avg("t")).first()[0]
     assembler = VectorAssembler(inputCols=features, outputCol="_x")
     fold = F.floor(F.col("_u") / 0.6 * DML_FOLDS).cast("int")
     tr = assembler.transform(train.withColumn("_fold", fold).withColumn("_y", F.col("converted_post_14d").cast("double")))
-    parts = []
-    for k in range(DML_FOLDS):
-        m = GBTRegressor(featuresCol="_x", labelCol="_y", maxDepth=3, maxIter=30, stepSize=0.1, seed=UPLIFT_SEED) \
-            .fit(tr.filter(F.col("_fold") != k))
-        parts.append(m.transform(tr.filter(F.col("_fold") == k)).withColumnRenamed("prediction", "_m"))
+
+    def arm_model(a: float):
+        return lambda: ML.classifier_pipeline(features, "converted_post_14d", "gbt", depth=3, rate=0.1, rounds=40,
+                                              min_leaf=120).fit(train.filter(F.col("t") == a))
+
+    def fold_model(k: int):
+        return lambda: GBTRegressor(featuresCol="_x", labelCol="_y", maxDepth=3, maxIter=30, stepSize=0.1,
+                                    seed=UPLIFT_SEED).fit(tr.filter(F.col("_fold") != k))
+
+    # the two arm models and the cross-fitting folds are independent fits
+    fitted = ML.fit_concurrently({**{("arm", a): arm_model(a) for a in (0.0, 1.0)},
+                                  **{("fold", k): fold_model(k) for k in range(DML_FOLDS)}})
+    p1 = ML.positive_probability(fitted[("arm", 1.0)], hold, "p1")
+    t_learner = ML.positive_probability(fitted[("arm", 0.0)], p1, "p0").withColumn("effect", F.col("p1") - F.col("p0"))
+    parts = [fitted[("fold", k)].transform(tr.filter(F.col("_fold") == k)).withColumnRenamed("prediction", "_m")
+             for k in range(DML_FOLDS)]
     resid = parts[0]
     for p in parts[1:]:
         resid = resid.unionByName(p)
