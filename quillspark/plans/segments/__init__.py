@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from quillspark.functions.columns import unit_hash
+from quillspark.operators.models import fit_concurrently
 from quillspark.operators.ranking import with_global_order
 from quillspark.sources.feeds import completed_orders
 from quillspark.sources.tables import read_table
@@ -73,10 +74,18 @@ def shopper_segments(spark: SparkSession, root: str) -> DataFrame:
     """K-means segments on log-scaled recency, frequency and spend, k chosen by silhouette, named by rank."""
     data = standardized(shopper_rfm(spark, root), RFM, ["frequency", "monetary"]).persist()
     evaluator = ClusteringEvaluator(featuresCol="_features", predictionCol="segment")
+
+    def fit(k: int):
+        def run():
+            model = KMeans(featuresCol="_features", predictionCol="segment", k=k, seed=SEED, maxIter=50).fit(data)
+            return model, evaluator.evaluate(model.transform(data))
+        return run
+
+    # one independent fit per k; the choice below still walks k in order
+    fits = fit_concurrently({k: fit(k) for k in KS})
     best = None
     for k in KS:
-        model = KMeans(featuresCol="_features", predictionCol="segment", k=k, seed=SEED, maxIter=50).fit(data)
-        sil = evaluator.evaluate(model.transform(data))
+        model, sil = fits[k]
         if best is None or sil > best[0]:
             best = (sil, k, model)
     sil, k, model = best
@@ -98,10 +107,12 @@ def shopper_mixture_segments(spark: SparkSession, root: str) -> DataFrame:
     """Gaussian-mixture segments with the number of components chosen by the lowest BIC."""
     data = standardized(shopper_rfm(spark, root), RFM, ["frequency", "monetary"]).persist()
     n, d = data.count(), len(RFM)
+    models = fit_concurrently({k: (lambda k=k: GaussianMixture(featuresCol="_features", predictionCol="component",
+                                                               probabilityCol="_p", k=k, seed=SEED,
+                                                               maxIter=100).fit(data)) for k in GMM_KS})
     best = None
     for k in GMM_KS:
-        model = GaussianMixture(featuresCol="_features", predictionCol="component", probabilityCol="_p", k=k,
-                                seed=SEED, maxIter=100).fit(data)
+        model = models[k]
         params = k * (d + d * (d + 1) / 2) + k - 1
         bic = -2 * model.summary.logLikelihood + params * math.log(n)
         if best is None or bic < best[0]:
