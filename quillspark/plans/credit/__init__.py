@@ -223,11 +223,18 @@ def delinquency_model_training(spark: SparkSession, root: str, bundle_path: str
     train = data.filter(F.col("split") == "train")
     val = data.filter(F.col("split") == "validation")
     test = data.filter(F.col("split") == "test")
+    specs = (("logistic", "logistic", {}), ("boosted", "gbt", {"depth": 5, "rate": 0.06, "rounds": 40}))
+
+    def fit_and_test(kind: str, params: dict):
+        def run():
+            model = ML.classifier_pipeline(features, "delinquent_30dpd", kind, weight="_weight", **params).fit(train)
+            return model, ML.evaluate_scores(ML.positive_probability(model, test), "delinquent_30dpd", "score")
+        return run
+
+    done = ML.fit_concurrently({name: fit_and_test(kind, params) for name, kind, params in specs})
     rows, fitted = [], {}
-    for name, kind, params in (("logistic", "logistic", {}), ("boosted", "gbt", {"depth": 5, "rate": 0.06, "rounds": 40})):
-        model = ML.classifier_pipeline(features, "delinquent_30dpd", kind, weight="_weight", **params).fit(train)
-        fitted[name] = model
-        m = ML.evaluate_scores(ML.positive_probability(model, test), "delinquent_30dpd", "score")
+    for name, _, _ in specs:
+        fitted[name], m = done[name]
         rows += [(name, "test_" + k, v) for k, v in m.items()]
     best = max(fitted, key=lambda k: ML.evaluate_scores(ML.positive_probability(fitted[k], val),
                                                         "delinquent_30dpd", "score")["roc_auc"] or 0)

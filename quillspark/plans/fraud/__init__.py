@@ -139,11 +139,19 @@ def fraud_model_training(spark: SparkSession, root: str, bundle_path: str | None
     data = ML.balanced_weights(_with_indicators(data, vocab, fill), "is_fraud").persist()
     features = FRAUD_NUMERIC + ["checkout_missing"] + [f"{c}={v}" for c, vals in vocab.items() for v in vals]
     train, val, test = (data.filter(F.col("split") == s) for s in ("train", "validation", "test"))
+    specs = (("logistic", "logistic", "_weight", {}),
+             ("boosted", "gbt", None, {"depth": 3, "rate": 0.1, "rounds": 40, "min_leaf": 40}))
+
+    def fit_and_test(kind: str, weight: str | None, params: dict):
+        def run():
+            model = ML.classifier_pipeline(features, "is_fraud", kind, weight=weight, **params).fit(train)
+            return model, ML.evaluate_scores(ML.positive_probability(model, test), "is_fraud", "score")
+        return run
+
+    done = ML.fit_concurrently({name: fit_and_test(kind, weight, params) for name, kind, weight, params in specs})
     rows, fitted = [], {}
-    for name, kind, weight, params in (("logistic", "logistic", "_weight", {}),
-                                       ("boosted", "gbt", None, {"depth": 3, "rate": 0.1, "rounds": 40, "min_leaf": 40})):
-        fitted[name] = ML.classifier_pipeline(features, "is_fraud", kind, weight=weight, **params).fit(train)
-        m = ML.evaluate_scores(ML.positive_probability(fitted[name], test), "is_fraud", "score")
+    for name, _, _, _ in specs:
+        fitted[name], m = done[name]
         rows += [(name, "test_" + k, v) for k, v in m.items()]
     best = max(fitted, key=lambda k: ML.evaluate_scores(ML.positive_probability(fitted[k], val), "is_fraud",
                                                         "score")["average_precision"] or 0)
