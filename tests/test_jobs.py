@@ -65,3 +65,13 @@ def test_delinquency_model_beats_chance_on_held_out_loans(spark, tmp_path):
     assert aucs and max(aucs) > 0.6
     threshold = [v for (m, k), v in metrics.items() if k == "threshold"]
     assert threshold and 0.0 < threshold[0] < 1.0
+
+
+def test_fraud_model_beats_chance_on_held_out_payments(spark, tmp_path):
+    # the largest tables: at the 0.01 scale the test quarter holds a single fraudulent payment
+    rows = fraud.fraud_model_training(spark, data_root("sf0.1"), str(tmp_path / "bundle")).collect()
+    metrics = {(r["model"], r["metric"]): r["value"] for r in rows}
+    aucs = [v for (m, k), v in metrics.items() if k == "test_roc_auc"]
+    assert aucs and max(aucs) > 0.65
+    base = [v for (m, k), v in metrics.items() if k == "test_base_rate"]
+    assert base and 0.0 < base[0] < 0.01
