@@ -100,7 +100,8 @@ def order_buckets(df: DataFrame, order: Sequence[tuple[str, bool]], n_rows: int
 
     About ``SAMPLE_PER_BUCKET`` sampled keys per bucket reach the driver, at
     most ``MAX_BUCKETS`` buckets, so the sample is bounded whatever the table
-    size. The leading column must be numeric, a date or a timestamp.
+    size. The leading column must be numeric (pass dates as day numbers);
+    ``-0.0`` and ``0.0`` count as one value, as they do in Spark's ordering.
     """
     n_rows = df.count() if n_rows is None else n_rows
     n_buckets = int(min(MAX_BUCKETS, max(1, -(-n_rows // ROWS_PER_BUCKET))))
@@ -109,7 +110,7 @@ def order_buckets(df: DataFrame, order: Sequence[tuple[str, bool]], n_rows: int
     (lead, lead_asc), rest = order[0], list(order[1:])
     directions = [asc for _, asc in order]
     frac = min(1.0, SAMPLE_PER_BUCKET * n_buckets / max(n_rows, 1))
-    sampled = (df.select(F.col(lead).cast("double").alias("_lead"), *[F.col(c) for c, _ in rest])
+    sampled = (df.select((F.col(lead).cast("double") + F.lit(0.0)).alias("_lead"), *[F.col(c) for c, _ in rest])
                .sample(False, frac, seed=SAMPLE_SEED).limit(4 * SAMPLE_PER_BUCKET * n_buckets))
     keys = sorted((tuple(r) for r in sampled.collect()), key=cmp_to_key(lambda a, b: _cmp_key(a, b, directions)))
     if not keys:
@@ -141,7 +142,7 @@ def order_buckets(df: DataFrame, order: Sequence[tuple[str, bool]], n_rows: int
     counts_before = [0]
     for v in leads:
         counts_before.append(counts_before[-1] + len(per_lead[v]))
-    v = F.col(lead).cast("double")
+    v = F.col(lead).cast("double") + F.lit(0.0)
     cum_arr = F.array(*[F.lit(c) for c in counts_before])
     strictly_before = count_before(leads, v, lead_asc)
     n_non_null = counts_before[-1]

@@ -92,3 +92,12 @@ def test_two_level_count_before_matches_linear_count(spark, ascending):
     for r in got:
         expected = sum(1 for x in values if (x < r["v"] if ascending else x > r["v"]))
         assert r["n"] == expected
+
+
+def test_signed_zeros_are_one_hot_value(spark, monkeypatch):
+    monkeypatch.setattr(ranking, "ROWS_PER_BUCKET", 40)
+    rows = [(i, -0.0 if i % 4 == 0 else 0.0 if i % 4 == 1 else float(i % 37)) for i in range(800)]
+    df = spark.createDataFrame(rows, "id long, v double")
+    got = ranking.with_global_order(df, [("v", True), ("id", True)], n_rows=len(rows)).orderBy("_rank").collect()
+    expected = sorted(rows, key=lambda r: (r[1] + 0.0, r[0]))
+    assert [r["id"] for r in got] == [e[0] for e in expected]
