@@ -200,12 +200,23 @@ def apply_isotonic(model, df: DataFrame, score: str, out: str = "calibrated") ->
     return model.transform(assembled).withColumnRenamed("_cal", out).drop("_sv")
 
 
+def cleared_thresholds(score: Column, grid: Sequence[float]) -> Column:
+    """How many of the ascending thresholds ``grid`` are ≤ ``score`` (all for NaN, none for NULL).
+
+    Counted as len(grid) minus the thresholds above the score, with the
+    two-level lookup of ``ranking.count_before``.
+    """
+    from quillspark.operators.ranking import count_before
+
+    above = count_before(list(reversed(grid)), score, ascending=False)
+    return F.when(score.isNull(), F.lit(0)).otherwise(F.lit(len(grid)) - above)
+
+
 def cost_curve(df: DataFrame, label: str, score: str, miss_cost: Column, alarm_cost: Column,
                steps: int = 100) -> DataFrame:
     """Total cost of flagging score ≥ t for t on a 1/steps grid: missed positives and false alarms, one scan."""
     grid = [k / steps for k in range(1, steps)]
-    arr = F.array(*[F.lit(t) for t in grid])
-    cleared = F.size(F.filter(arr, lambda t: t <= F.col(score)))
+    cleared = cleared_thresholds(F.col(score), grid)
     y = F.col(label) == 1
     cells = df.groupBy(cleared.alias("cell")).agg(
         F.sum(F.when(y, miss_cost).otherwise(0.0)).alias("miss"), F.sum(F.when(~y, alarm_cost).otherwise(0.0)).alias("alarm"))

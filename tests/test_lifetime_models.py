@@ -116,3 +116,15 @@ def test_time_series_cv_folds_expand_and_score_later_rows(spark):
         # the fitted slope is positive, so ranking by x is ranking by the model's score
         auc = sum((p > q) + 0.5 * (p == q) for p in pos for q in neg) / (len(pos) * len(neg))
         assert r["auc"] == pytest.approx(auc)
+
+
+def test_cleared_thresholds_match_a_linear_count(spark):
+    from pyspark.sql import functions as F
+
+    grid = [k / 100 for k in range(1, 100)]
+    scores = [None, float("nan"), -0.5, 0.0, 1.0, 1.5] + grid + [g + 1e-12 for g in grid] + [g - 1e-12 for g in grid]
+    df = spark.createDataFrame([(s,) for s in scores], "s double")
+    arr = F.array(*[F.lit(t) for t in grid])
+    got = df.select(M.cleared_thresholds(F.col("s"), grid).alias("new"),
+                    F.size(F.filter(arr, lambda t: t <= F.col("s"))).alias("old")).collect()
+    assert all(r["new"] == r["old"] for r in got)
