@@ -103,9 +103,10 @@ def threshold_costs(df: DataFrame, label: str, score: str, route_cost: float, mi
     ``miss_cost``. Rows are counted per grid cell (how many thresholds they
     clear), then cumulated over at most ``steps`` cells.
     """
+    from quillspark.operators.models import cleared_thresholds
+
     grid = [k / steps for k in range(1, steps)]
-    arr = F.array(*[F.lit(t) for t in grid])
-    cleared = F.size(F.filter(arr, lambda t: t <= F.col(score)))
+    cleared = cleared_thresholds(F.col(score), grid)
     cells = df.groupBy(cleared.alias("cell")).agg(F.count(F.lit(1)).alias("n"), F.sum(F.col(label).cast("long")).alias("bad"))
     spark = df.sparkSession
     ks = spark.range(1, steps).select(F.col("id").cast("int").alias("k"))
