@@ -19,7 +19,8 @@ _SPACE[[9, 10, 11, 12, 13, 32]] = True
 _BASE = np.uint64(0x9E3779B97F4A7C15)
 _INVERSE = np.uint64(pow(0x9E3779B97F4A7C15, -1, 2**64))
 _VALUES = np.random.default_rng(20240611).integers(1, 2**63, 256, np.uint64)
-_VALUES[65:91] = _VALUES[97:123]
+_FOLDED = _VALUES.copy()
+_FOLDED[65:91] = _VALUES[97:123]
 
 
 def mix(x: np.ndarray) -> np.ndarray:
@@ -30,8 +31,8 @@ def mix(x: np.ndarray) -> np.ndarray:
 
 
 def text_bytes(column: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-    """UTF-8 bytes of all texts of a column and the offsets that part them; null texts have none."""
-    column = column.cast(pa.large_string()).fill_null("")
+    """Bytes of all texts of a column and the offsets that part them; null texts have none."""
+    column = column.cast(pa.large_binary()).fill_null(b"")
     offsets = np.frombuffer(column.buffers()[1], np.int64)[column.offset:column.offset + len(column) + 1]
     data = np.frombuffer(column.buffers()[2] or b"", np.uint8)[offsets[0]:offsets[-1]] if len(column) else np.zeros(0, np.uint8)
     return data, offsets - offsets[0]
@@ -59,6 +60,22 @@ def _power(base: np.uint64, n: int) -> np.ndarray:
     return _powers[base][:n]
 
 
+class SpanHashes:
+    """Hashes of any spans of a byte array, exact to the byte unless ``fold`` treats A-Z as a-z."""
+
+    def __init__(self, data: np.ndarray, fold: bool = False) -> None:
+        self.sums = np.zeros(len(data) + 1, np.uint64)
+        np.cumsum((_FOLDED if fold else _VALUES)[data] * _power(_BASE, len(data)), out=self.sums[1:])
+
+    def between(self, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
+        return mix((self.sums[ends] - self.sums[starts]) * _power(_INVERSE, len(self.sums))[starts])
+
+    def of_length(self, size: int) -> np.ndarray:
+        """Hash of the ``size`` bytes from every place on."""
+        n = max(len(self.sums) - size, 0)
+        return mix((self.sums[size:] - self.sums[:n]) * _power(_INVERSE, n))
+
+
 def word_hashes(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
     """Hash, first byte and end byte of every word, and for each text where its words begin (one entry more than texts)."""
     inside = np.zeros(len(data) + 2, bool)
@@ -71,10 +88,7 @@ def word_hashes(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.n
     cuts = cuts[inside[cuts] & inside[cuts + 1]]  # texts that meet without white space
     if len(cuts):
         starts, ends = np.sort(np.concatenate([starts, cuts])), np.sort(np.concatenate([ends, cuts]))
-    with np.errstate(over="ignore"):
-        sums = np.zeros(len(data) + 1, np.uint64)
-        np.cumsum(_VALUES[data] * _power(_BASE, len(data)), out=sums[1:])
-        hashes = mix((sums[ends] - sums[starts]) * _power(_INVERSE, len(data) + 1)[starts])
+    hashes = SpanHashes(data, fold=True).between(starts, ends)
     return hashes, starts, ends, np.searchsorted(starts, offsets)
 
 
@@ -87,17 +101,16 @@ def shingles(hashes: np.ndarray, first: np.ndarray, size: int) -> tuple[np.ndarr
     counts = np.diff(first)
     runs = np.where(counts >= size, counts - size + 1, (counts > 0).astype(np.int64))
     begin = np.append(0, np.cumsum(runs))
-    with np.errstate(over="ignore"):
-        rolled = np.zeros(max(len(hashes) - size + 1, 0), np.uint64)
-        for k in range(size):
-            rolled = rolled * _BASE + hashes[k:k + len(rolled)]
-        at = np.repeat(first[:-1] - begin[:-1], runs) + np.arange(begin[-1])
-        short = np.flatnonzero((counts > 0) & (counts < size))
-        out = np.zeros(begin[-1], np.uint64)
-        whole = np.repeat(counts >= size, runs)
-        out[whole] = rolled[at[whole]]
-        for k in range(size - 1):
-            part = short[counts[short] > k]
-            out[begin[part]] = out[begin[part]] * _BASE + hashes[first[part] + k]
-        out[begin[short]] += counts[short].astype(np.uint64)
-        return mix(out), begin
+    rolled = np.zeros(max(len(hashes) - size + 1, 0), np.uint64)
+    for k in range(size):
+        rolled = rolled * _BASE + hashes[k:k + len(rolled)]
+    at = np.repeat(first[:-1] - begin[:-1], runs) + np.arange(begin[-1])
+    short = np.flatnonzero((counts > 0) & (counts < size))
+    out = np.zeros(begin[-1], np.uint64)
+    whole = np.repeat(counts >= size, runs)
+    out[whole] = rolled[at[whole]]
+    for k in range(size - 1):
+        part = short[counts[short] > k]
+        out[begin[part]] = out[begin[part]] * _BASE + hashes[first[part] + k]
+    out[begin[short]] += counts[short].astype(np.uint64)
+    return mix(out), begin
