@@ -27,15 +27,12 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from quillspark.llm.tables import read_corpus, stored
+from quillspark.llm.tables import NO_ID, beside, keyed, read_corpus, stored
 from quillspark.llm.words import SpanHashes, chunks, text_bytes
 
 LENGTH = 100
 GRAM = 32
 WINDOWS_AT_ONCE = 150_000
-#: Rows of (document, span) up to which a span table is sent to every executor: at most about 200 MB there.
-ROWS_TO_SEND = 3_000_000
-_FIRST = -(2**63)
 
 
 def anchored_runs(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, ...]:
@@ -64,12 +61,6 @@ def anchored_runs(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, ..
     return text, first - offsets[text], last - offsets[text], smallest[first], bytes_covered
 
 
-def _keyed(docs: DataFrame, id_col: str, text_col: str) -> DataFrame:
-    """Columns doc (the id, nulls first) and check (a checksum), which name a document, and its text."""
-    return docs.select(F.coalesce(F.col(id_col).cast("long"), F.lit(_FIRST)).alias("doc"),
-                       F.xxhash64(text_col).alias("check"), F.col(text_col).alias("text"))
-
-
 def _runs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for part in chunks(batches, 2):
         text, first, last, lead, span = anchored_runs(*text_bytes(part.column(2)))
@@ -183,11 +174,6 @@ def _compared(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         yield from block(pa.Table.from_batches(kept))
 
 
-def _beside(docs: DataFrame, spans: DataFrame, rows: int, how: str) -> DataFrame:
-    """Join documents with their spans, sending the spans to every executor where few enough and shuffling both otherwise."""
-    return docs.join(F.broadcast(spans) if rows <= ROWS_TO_SEND else spans, ["doc", "check"], how)
-
-
 def _merged(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Join the overlapping spans of each document."""
     for batch in batches:
@@ -240,15 +226,15 @@ def without_repeats(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
     under one id count as documents of their own, ordered by a checksum, while
     rows equal in id and text are one document given twice and both remain.
     """
-    keyed = _keyed(docs, id_col, text_col)
-    runs = keyed.mapInArrow(_runs, "lead long, span long, doc long, check long, first int, last int")
+    texts = keyed(docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("text")), "id", "text").drop("id")
+    runs = texts.mapInArrow(_runs, "lead long, span long, doc long, check long, first int, last int")
     order = ["lead", "span", "doc", "check", "first"]
     marks = stored(runs.repartitionByRange(*order).sortWithinPartitions(*order).mapInArrow(
         _classified, "kind int, lead long, doc long, check long, first int, last int"), "runs")
 
     close = marks.where("kind = 1").groupBy("doc", "check").agg(F.collect_set(F.struct("lead", "first", "last")).alias("runs"))
-    texts = _beside(keyed, close, marks.where("kind = 1").count(), "inner")
-    suffixes = texts.select("doc", "check", F.col("text").cast("binary").alias("text"), F.explode("runs").alias("run")).select(
+    near = beside(texts, close, marks.where("kind = 1").count(), "inner")
+    suffixes = near.select("doc", "check", F.col("text").cast("binary").alias("text"), F.explode("runs").alias("run")).select(
         "run.lead", "doc", "check", "run.first",
         F.expr(f"substring(text, run.first + 1, run.last - run.first + {LENGTH})").alias("bytes"))
     order = ["lead", "doc", "check", "first"]
@@ -264,9 +250,9 @@ def without_repeats(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
                    .groupBy("doc", "check").agg(F.collect_set(F.struct("start", "end")).alias("spans"))
                    .mapInArrow(_merged, "doc long, check long, spans array<struct<start:int,end:int>>"), "spans")
     size = spans.agg(F.sum(F.size("spans"))).first()[0] or 0
-    cut = (_beside(keyed, spans, size, "left").select("doc", "text", "spans")
+    cut = (beside(texts, spans, size, "left").select("doc", "text", "spans")
            .mapInArrow(_cut_out, "doc long, n_bytes long, n_removed long, n_spans long, kept binary"))
-    return cut.select(F.when(F.col("doc") != _FIRST, F.col("doc")).alias(id_col), "n_bytes", "n_removed", "n_spans", "kept")
+    return cut.select(F.when(F.col("doc") != NO_ID, F.col("doc")).alias(id_col), "n_bytes", "n_removed", "n_spans", "kept")
 
 
 def passage_cuts(spark: SparkSession, root: str) -> DataFrame:
