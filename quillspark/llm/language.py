@@ -24,9 +24,9 @@ from quillspark.llm.tables import read_corpus
 from quillspark.llm.words import SpanHashes, chunks, text_bytes
 
 STRINGS = (2, 3, 4)
-PLACES = 1 << 16
+PLACES = 1 << 14  # the top 14 bits of a hash
 #: Labelled texts taken per language to fit the classifier, and how many of them serve as landmarks.
-SAMPLE = 400
+SAMPLE = 250
 LANDMARKS = 64
 RIDGE = 1e-2
 UNKNOWN = "und"
@@ -46,7 +46,7 @@ def presence(data: np.ndarray, offsets: np.ndarray) -> np.ndarray:
     hashes = SpanHashes(data, fold=True)
     row = np.repeat(np.arange(len(offsets) - 1), np.diff(offsets))
     for size in STRINGS:
-        at = (hashes.of_length(size) >> np.uint64(48)).astype(np.int64)
+        at = (hashes.of_length(size) >> np.uint64(50)).astype(np.int64)
         inside = row[:len(at)] == row[size - 1:]
         found[row[:len(at)][inside], at[inside]] = True
     return found
