@@ -20,6 +20,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+from pyspark import Broadcast
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -109,11 +110,14 @@ def _block_filter(key: tuple, table: pa.Table) -> pa.Table:
 class CountFilter:
     """A slice of the filter: blocks ``first`` to ``first + len(starts) - 1`` of ``blocks``."""
 
-    def __init__(self, blocks: int, first: int, parts: list[bytes]) -> None:
-        self.blocks, self.first = blocks, first
-        self.data = np.frombuffer(b"".join(parts), np.uint8)
-        self.sizes = np.array([8 * len(p) for p in parts], np.int64)
+    def __init__(self, blocks: int, first: int, sizes: np.ndarray) -> None:
+        self.blocks, self.first, self.sizes = blocks, first, 8 * sizes
         self.starts = np.cumsum(self.sizes) - self.sizes
+        self.data = np.zeros(sizes.sum(), np.uint8)
+
+    def put(self, block: int, bits: bytes) -> None:
+        at = self.starts[block - self.first] // 8
+        self.data[at:at + len(bits)] = np.frombuffer(bits, np.uint8)
 
     def levels(self, grams: np.ndarray) -> np.ndarray:
         """Level of each n-gram, 0 for those that are unseen or belong to another slice."""
@@ -139,19 +143,18 @@ def block_of(grams: np.ndarray, blocks: int) -> np.ndarray:
 
 def _slice(filter_blocks: DataFrame, blocks: int, start: int) -> CountFilter:
     """The filter's blocks from ``start`` on, as many as fit into ``SLICE_BYTES`` (one at least)."""
-    held = 0
-    end = start
+    held, end, known = 0, blocks, {}
     sizes = filter_blocks.where(F.col("block") >= start).select("block", F.length("bits").alias("size")).orderBy("block")
     for row in sizes.toLocalIterator():
         held += row["size"]
-        if held > SLICE_BYTES and end > start:
+        if held > SLICE_BYTES and known:
+            end = row["block"]
             break
-        end = row["block"] + 1
-    else:
-        end = blocks
-    part = filter_blocks.where(F.col("block").between(start, end - 1)).toArrow()
-    bits = dict(zip(part["block"].to_pylist(), part["bits"].to_pylist()))
-    return CountFilter(blocks, start, [bits.get(b, b"") for b in range(start, end)])
+        known[row["block"]] = row["size"]
+    part = CountFilter(blocks, start, np.array([known.get(b, 0) for b in range(start, end)], np.int64))
+    for row in filter_blocks.where(F.col("block").between(start, end - 1)).toLocalIterator():  # one file at a time
+        part.put(row["block"], row["bits"])
+    return part
 
 
 def _sums(values: np.ndarray, first: np.ndarray) -> np.ndarray:
@@ -214,9 +217,7 @@ def score_texts(docs: DataFrame, training: DataFrame, id_col: str = "doc_id", te
     kind = docs.schema[id_col].dataType.simpleString()
     rows = docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("text"), F.lit(None).cast("binary").alias("levels"))
 
-    def one_pass(rows: DataFrame, part: CountFilter, last: bool) -> DataFrame:
-        shared = spark.sparkContext.broadcast(part)
-
+    def one_pass(rows: DataFrame, shared: Broadcast, last: bool) -> DataFrame:
         def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             known, counts = table.value
             for batch in chunks(batches, 1):
@@ -247,8 +248,12 @@ def score_texts(docs: DataFrame, training: DataFrame, id_col: str = "doc_id", te
     while start < blocks:
         part = _slice(filter_blocks, blocks, start)
         start += len(part.sizes)
-        rows = one_pass(rows, part, start == blocks)
+        shared = spark.sparkContext.broadcast(part)
+        del part
+        rows = one_pass(rows, shared, start == blocks)
         rows = stored(rows.withColumn("row", F.monotonically_increasing_id()) if start == blocks else rows, "scores")
+        shared.destroy()
+    table.destroy()
 
     others = (rows.select("row", F.explode(F.arrays_zip("others", "times")).alias("o"))
               .select("row", F.col("o.others").alias("gram"), F.col("o.times").alias("times")).join(words, "gram", "left")
