@@ -23,16 +23,14 @@ def connected_components(links: DataFrame) -> DataFrame:
     linked to its component's smallest node alone. Each pass is a stored table.
     """
     links = links.select("a", "b").where("a != b")
-    seen = None
     while True:
         both = links.union(links.select(F.col("b").alias("a"), F.col("a").alias("b"))).distinct()
         large = _to_smallest(both).where("b > a").select(F.col("b").alias("a"), F.col("m").alias("b"))
         joined = _to_smallest(large.where("a != b").distinct())
         links = stored(joined.select(F.explode(F.array("a", "b")).alias("a"), F.col("m").alias("b"))
                        .where("a != b").distinct(), "components")
-        state = links.agg(F.count("*"), F.sum(F.xxhash64("a", "b").cast("decimal(38,0)"))).first()
-        if state == seen:
-            break
-        seen = state
+        ends = links.select("a").union(links.select("b").distinct())
+        if ends.groupBy("a").count().where("count > 1").isEmpty():
+            break  # every node has one link, to a node that has none
     return links.select(F.col("a").alias("node"), F.col("b").alias("component")).union(
         links.select("b", "b").distinct())

@@ -11,13 +11,14 @@ Bands of ``BAND`` coordinates give candidates: at similarity 0.8 two documents
 share no band with a probability below one in a million. Candidates are
 confirmed on their full shingle sets. Documents with equal sets count as one
 node throughout. Inside a band, nodes are first compared with the band's
-smallest node, and then only across groups that no confirmed link has joined
+best connected node, and then only across groups that no confirmed link has joined
 yet, so a large group of copies costs about as many comparisons as it has nodes
 while no link between groups is lost.
 """
 
 from __future__ import annotations
 
+import math
 from collections.abc import Iterator
 
 import numpy as np
@@ -30,9 +31,10 @@ from quillspark.llm.tables import read_corpus, stored
 from quillspark.llm.words import chunks, mix, shingles, text_bytes, word_hashes
 
 BAND = 5
+NODES_AT_ONCE = 250
 COORDINATES = 190
-#: Sketch bits in which two sets of similarity 0.8 differ at most, five standard deviations above the mean of 19.
-FAR_BITS = 40
+#: Four bits of every coordinate, 16 coordinates to a column, tell how many coordinates two sketches share.
+_BITS = [f"s{k}" for k in range(12)]
 _KEYS = np.random.default_rng(7).integers(0, 2**63, (2 * COORDINATES + 1, 2), np.uint64) * np.uint64(2) + np.uint64(1)
 _EMPTY = np.uint64(2**64 - 1)
 
@@ -67,7 +69,7 @@ def sketches(sets: np.ndarray, begin: np.ndarray) -> np.ndarray:
 
 
 def sketch_documents(docs: DataFrame, size: int, id_col: str, text_col: str) -> DataFrame:
-    """Columns id, n_shingles, node (hash of the shingle set, null if empty), bands, and the sketch's bits s0 to s2."""
+    """Columns id, n_shingles, node (hash of the shingle set, null if empty), bands, and four bits of every coordinate."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for part in chunks(batches, 1):
@@ -79,20 +81,20 @@ def sketch_documents(docs: DataFrame, size: int, id_col: str, text_col: str) ->
             bands = np.zeros((len(counts), COORDINATES // BAND), np.uint64) + np.arange(COORDINATES // BAND, dtype=np.uint64)
             for k in range(BAND):
                 bands = mix(bands * _KEYS[k, 0] + values[:, k::BAND])
-            bits = np.zeros((len(counts), 192), bool)
-            bits[:, :COORDINATES] = (mix(values) & np.uint64(1)).astype(bool)
-            packed = np.packbits(bits, axis=1).view(np.int64)
+            quarter = np.zeros((len(counts), 192), np.uint8)
+            quarter[:, :COORDINATES] = mix(values) & np.uint64(15)
+            packed = (quarter[:, ::2] << 4 | quarter[:, 1::2]).view(np.int64)
             full = counts > 0
             bands = pa.ListArray.from_arrays(pa.array(np.append(0, np.cumsum(full * bands.shape[1])).astype(np.int32)),
                                              pa.array(bands[full].view(np.int64).ravel()))
             yield pa.RecordBatch.from_arrays(
                 [part.column(0), pa.array(counts), pa.array(node, mask=~full), bands,
-                 *(pa.array(np.ascontiguousarray(packed[:, k])) for k in range(3))],
-                ["id", "n_shingles", "node", "bands", "s0", "s1", "s2"])
+                 *(pa.array(np.ascontiguousarray(packed[:, k])) for k in range(len(_BITS)))],
+                ["id", "n_shingles", "node", "bands", *_BITS])
 
     kind = docs.schema[id_col].dataType.simpleString()
     return docs.select(id_col, text_col).mapInArrow(
-        run, f"id {kind}, n_shingles long, node long, bands array<long>, s0 long, s1 long, s2 long")
+        run, f"id {kind}, n_shingles long, node long, bands array<long>, " + ", ".join(f"{c} long" for c in _BITS))
 
 
 def _full_sets(docs: DataFrame, size: int, id_col: str, text_col: str) -> DataFrame:
@@ -108,10 +110,21 @@ def _full_sets(docs: DataFrame, size: int, id_col: str, text_col: str) -> DataFr
 
 
 def _may_link(a: str, b: str, percent: int) -> Column:
-    """Whether sizes and sketch bits of two nodes leave a similarity of ``percent`` possible."""
-    apart = sum((F.bit_count(F.col(f"{a}.s{k}").bitwiseXOR(F.col(f"{b}.s{k}"))) for k in range(3)), F.lit(0))
+    """Whether sizes and sketches of two nodes leave a similarity of ``percent`` hundredths possible.
+
+    The sketches must share at least as many coordinates as two sets of that
+    similarity do on average, less five standard deviations.
+    """
+    same = F.lit(COORDINATES - 16 * len(_BITS))  # places beyond the last coordinate agree always
+    for c in _BITS:
+        apart = F.col(f"{a}.{c}").bitwiseXOR(F.col(f"{b}.{c}"))
+        apart = apart.bitwiseOR(F.shiftrightunsigned(apart, 2))
+        apart = apart.bitwiseOR(F.shiftrightunsigned(apart, 1)).bitwiseAND(0x1111111111111111)
+        same = same + 16 - F.bit_count(apart)
+    agree = percent / 100 + (1 - percent / 100) / 16
+    least = COORDINATES * agree - 5 * math.sqrt(COORDINATES * agree * (1 - agree))
     x, y = F.col(f"{a}.n_shingles"), F.col(f"{b}.n_shingles")
-    return (apart <= FAR_BITS) & (100 * F.least(x, y) >= percent * F.greatest(x, y))
+    return (100 * F.least(x, y) >= percent * F.greatest(x, y)) & (same >= math.floor(least))
 
 
 def _confirmed(pairs: DataFrame, sets: DataFrame, percent: int, label: str) -> DataFrame:
@@ -122,6 +135,34 @@ def _confirmed(pairs: DataFrame, sets: DataFrame, percent: int, label: str) -> D
     return stored(both.where(100 * common >= percent * (F.size("x") + F.size("y") - common)).select("a", "b"), label)
 
 
+def _grouped(nodes: DataFrame, components: DataFrame) -> DataFrame:
+    """Nodes with their component, or themselves where they have no link, as g."""
+    return nodes.join(components, "node", "left").withColumn("g", F.coalesce("component", "node")).drop("component")
+
+
+def _across_groups(nodes: DataFrame, clusters: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
+    """Remaining links between groups (column g) of one cluster, that is of nodes connected by shared bands.
+
+    Every node outside a cluster's largest group is held against the whole
+    cluster, in blocks of ``NODES_AT_ONCE``. Sketches rule out most pairs, and
+    the join itself compares the full sets of the others, so it gives links only.
+    """
+    placed = nodes.join(clusters, "node").withColumnRenamed("component", "cluster")
+    sizes = placed.groupBy("cluster", "g").count().groupBy("cluster").agg(
+        F.max(F.struct("count", "g"))["g"].alias("largest"),
+        F.ceil((F.sum("count") - F.max("count")) / NODES_AT_ONCE).cast("int").alias("blocks")).where("blocks > 0")
+    placed = placed.join(sizes, "cluster").join(sets, "node")
+    one = placed.where("g != largest").withColumn("block", F.pmod(F.xxhash64("node"), F.col("blocks")).cast("int"))
+    all_ = placed.withColumn("block", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)))
+    # blocks are small already, so they are dealt out here and not split again while the join runs
+    one, all_ = (df.repartition("cluster", "block").alias(name) for df, name in ((one, "x"), (all_, "y")))
+    common = F.size(F.array_intersect("x.shingles", "y.shingles"))
+    same_place = (F.col("x.cluster") == F.col("y.cluster")) & (F.col("x.block") == F.col("y.block"))
+    linked = common * (100 + percent) >= percent * (F.col("x.n_shingles") + F.col("y.n_shingles"))
+    pairs = one.join(all_, same_place & (F.col("x.g") != F.col("y.g")) & _may_link("x", "y", percent) & linked)
+    return stored(pairs.select(F.col("x.node").alias("a"), F.col("y.node").alias("b")), "links")
+
+
 def near_duplicates(docs: DataFrame, size: int = 5, percent: int = 80, id_col: str = "doc_id",
                     text_col: str = "text") -> DataFrame:
     """Groups of documents connected by a similarity of at least ``percent`` hundredths.
@@ -136,46 +177,31 @@ def near_duplicates(docs: DataFrame, size: int = 5, percent: int = 80, id_col: s
     rows = stored(sketch_documents(docs, size, id_col, text_col), "sketches")
     full = rows.where("node is not null")
     nodes = stored(full.groupBy("node").agg(F.min("id").alias("first_id"), *(F.min(c).alias(c) for c in (
-        "n_shingles", "s0", "s1", "s2"))), "nodes")
+        "n_shingles", *_BITS))), "nodes")
 
     in_band = full.select(F.explode("bands").alias("band"), "node")
-    shared = in_band.groupBy("band").agg(F.min("node").alias("pivot"), F.max("node").alias("_last")).where("pivot != _last")
-    members = stored(in_band.join(shared.drop("_last"), "band").distinct(), "bands")
+    shared = in_band.groupBy("band").agg(F.min("node").alias("_first"), F.max("node").alias("_last")).where("_first != _last")
+    members = stored(in_band.join(shared.select("band"), "band").distinct(), "bands")
 
     wanted = members.select("node").distinct().join(nodes, "node").select("node", F.col("first_id").alias(id_col))
     texts = docs.select(id_col, text_col).join(wanted, docs[id_col].eqNullSafe(wanted[id_col])).select("node", text_col)
     sets = _full_sets(texts, size, id_col, text_col)
     sets = stored(sets, "shingles")
 
-    stars = members.where("node != pivot").groupBy("node", "pivot").count()
-    nearest = stars.groupBy("node").agg(F.max_by("pivot", F.struct("count", "pivot")).alias("pivot"))
-    links = _confirmed(nearest.select(F.col("node").alias("a"), F.col("pivot").alias("b")), sets, percent, "links")
-
-    def grouped(table: DataFrame, component: DataFrame, node: str, name: str) -> DataFrame:
-        named = component.select(F.col("node").alias(node), F.col("component").alias("_c"))
-        return table.join(named, node, "left").withColumn(name, F.coalesce("_c", node)).drop("_c")
-
-    def plausible(pairs: DataFrame) -> DataFrame:
-        return (pairs.alias("p").join(nodes.alias("x"), F.col("p.a") == F.col("x.node"))
-                .join(nodes.alias("y"), (F.col("p.b") == F.col("y.node")) & _may_link("x", "y", percent)).select("a", "b"))
-
-    component = connected_components(links)
-    others = grouped(grouped(stars.select("node", "pivot"), component, "node", "g"), component, "pivot", "h").where("g != h")
-    links = links.union(_confirmed(plausible(others.select(F.col("node").alias("a"), F.col("pivot").alias("b"))),
-                                   sets, percent, "links"))
-
-    component = connected_components(links)
-    placed = grouped(members.drop("pivot"), component, "node", "g").join(
-        nodes.select("node", "n_shingles", "s0", "s1", "s2"), "node")
-    sizes = placed.groupBy("band", "g").count().groupBy("band").agg(
-        F.max_by("g", F.struct("count", "g")).alias("largest"), F.count("*").alias("groups")).where("groups > 1")
-    placed = stored(placed.join(sizes.drop("groups"), "band"), "open-bands")
-    across = (placed.where("g != largest").alias("x").join(placed.alias("y"), (F.col("x.band") == F.col("y.band"))
-              & (F.col("x.g") != F.col("y.g")) & _may_link("x", "y", percent))
-              .select(F.least("x.node", "y.node").alias("a"), F.greatest("x.node", "y.node").alias("b")).distinct())
-    links = links.union(_confirmed(across, sets, percent, "links"))
-
-    component = grouped(nodes.select("node", "first_id"), connected_components(links), "node", "g")
+    reach = members.join(members.groupBy("band").count(), "band").groupBy("node").agg(F.sum("count").alias("reach"))
+    hubs = members.join(reach, "node").groupBy("band").agg(F.max(F.struct("reach", "node"))["node"].alias("pivot"))
+    stars = stored(members.join(hubs, "band").where("node != pivot").select("node", "pivot").distinct(), "stars")
+    pairs = (stars.join(nodes.alias("x"), "node").join(nodes.alias("y"), (F.col("pivot") == F.col("y.node")) & _may_link("x", "y", percent))
+             .select(F.col("x.node").alias("a"), F.col("pivot").alias("b")))
+    links = _confirmed(pairs, sets, percent, "links")
+
+    components = connected_components(links)
+    clusters = connected_components(stars.select(F.col("node").alias("a"), F.col("pivot").alias("b")))
+    more = _across_groups(_grouped(nodes, components), clusters, sets, percent)
+    if not more.isEmpty():
+        components = connected_components(links.union(more))
+
+    component = _grouped(nodes.select("node", "first_id"), components)
     named = component.groupBy("g").agg(F.min("first_id").alias("component_id"))
     return (rows.join(component.join(named, "g").select("node", "component_id"), "node", "left")
             .withColumn("component_id", F.when(F.col("node").isNull(), F.col("id")).otherwise(F.col("component_id")))
