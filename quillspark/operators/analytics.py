@@ -282,14 +282,6 @@ def kernel_density(df: DataFrame, value: str, by: str, points: int = 50) -> Data
                           (F.col("_k") / (F.col("_n") * F.col("_h") * F.lit(math.sqrt(2 * math.pi)))).alias("density"))
 
 
-def value_shares(df: DataFrame, flag: str, by: Sequence[str | Column] = ()) -> DataFrame:
-    """Count, positives, share and imbalance ratio overall (NULL group) and per group."""
-    aggs = [F.count(F.lit(1)).alias("txns"), F.sum(flag).alias("frauds")]
-    return df.rollup(*by).agg(*aggs)
-
-
-# ---------------------------------------------------------------- rate decomposition
-
 def rate_mix_shift(df: DataFrame, segment: str, outcome: str, period: Column, a, b,
                    total_label: str = "TOTAL") -> DataFrame:
     """Split the change in an outcome rate between periods a and b into mix and rate effects.

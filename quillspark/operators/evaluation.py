@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from quillspark.operators.binning import exact_quantiles
-from quillspark.operators.ranking import with_global_order
+from quillspark.operators.ranking import join_groups, with_global_order
 
 
 def score_counts(df: DataFrame, label: str, score: str, by: Sequence[str] = ()) -> DataFrame:
@@ -28,9 +28,9 @@ def cumulative_counts(df: DataFrame, label: str, score: str, by: Sequence[str] =
     """Per distinct score: tp and fp of predicting positive at score ≥ s, and the class totals."""
     counts = score_counts(df, label, score, by)
     cum = with_global_order(counts, [("score", False)], rank_col="_r", sums=["pos", "neg"], partition_by=by)
-    w = Window.partitionBy(*by) if by else Window.partitionBy(F.lit(1))
-    return cum.select(*by, "score", "pos", "neg", F.col("cum_pos").alias("tp"), F.col("cum_neg").alias("fp"),
-                      F.sum("pos").over(w).alias("P"), F.sum("neg").over(w).alias("N"))
+    totals = counts.groupBy(*by).agg(F.sum("pos").alias("P"), F.sum("neg").alias("N"))
+    return join_groups(cum.select(*by, "score", "pos", "neg", F.col("cum_pos").alias("tp"), F.col("cum_neg").alias("fp")),
+                       totals, list(by))
 
 
 def roc_auc(df: DataFrame, label: str, score: str, by: Sequence[str] = ()) -> DataFrame:
@@ -60,10 +60,9 @@ def precision_recall(df: DataFrame, label: str, score: str, by: Sequence[str] =
     prec = F.col("tp") / (F.col("tp") + F.col("fp"))
     pts = cum.select(*by, "score", "pos", "P", prec.alias("precision"),
                      F.try_divide(F.col("tp"), F.col("P")).alias("recall"))
-    w = Window.partitionBy(*by) if by else Window.partitionBy(F.lit(1))
-    ap = F.sum(F.col("pos") * F.col("precision")).over(w) / F.col("P")
-    return pts.select(*by, F.col("score").alias("score_cut"), "precision", "recall",
-                      F.when(F.col("P") > 0, ap).alias("average_precision"))
+    areas = pts.groupBy(*by).agg(F.when(F.max("P") > 0, F.sum(F.col("pos") * F.col("precision")) / F.max("P"))
+                                 .alias("average_precision"))
+    return join_groups(pts.select(*by, F.col("score").alias("score_cut"), "precision", "recall"), areas, list(by))
 
 
 def average_precision(df: DataFrame, label: str, score: str, by: Sequence[str] = ()) -> DataFrame:

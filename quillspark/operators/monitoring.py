@@ -17,12 +17,6 @@ def _w(metric: str, day: str) -> Window:
     return Window.partitionBy(metric).orderBy(day)
 
 
-def threshold_flag(value: Column, limit: float, direction: str = "above") -> Column:
-    """Strictly above (or below) a limit; NULL is not flagged."""
-    cmp = value > limit if direction == "above" else value < limit
-    return F.coalesce(cmp, F.lit(False))
-
-
 def zscore_flag(value: Column, metric: str, day: str, window: int = 14, z: float = 3.0, min_periods: int = 7) -> Column:
     """Sample z-score in a trailing window that includes the current row."""
     w = _w(metric, day).rowsBetween(-(window - 1), 0)
@@ -178,18 +172,18 @@ def numeric_stability(df: DataFrame, day: str, features: Sequence[str], in_refer
     w = Window.partitionBy("feature", "day")
     wc = w.orderBy("bin").rowsBetween(Window.unboundedPreceding, Window.currentRow)
     shares = hist.select("feature", "day", "bin",
-                         (F.col("rc") / F.sum("rc").over(w)).alias("r"),
-                         F.coalesce(F.col("dc") / F.sum("dc").over(w), F.lit(0.0)).alias("c"))
+                         F.try_divide(F.col("rc"), F.sum("rc").over(w)).alias("r"),
+                         F.coalesce(F.try_divide(F.col("dc"), F.sum("dc").over(w)), F.lit(0.0)).alias("c"))
     shares = shares.withColumn("cr", F.sum("r").over(wc)).withColumn("cc", F.sum("c").over(wc))
     dist = shares.groupBy("feature", "day").agg(
         F.sum((F.greatest("c", F.lit(1e-4)) - F.greatest("r", F.lit(1e-4)))
               * F.log(F.greatest("c", F.lit(1e-4)) / F.greatest("r", F.lit(1e-4)))).alias("psi"),
         F.max(F.abs(F.col("cc") - F.col("cr"))).alias("ks"))
     j = day_stats.join(ref_stats, "feature").join(dist, ["feature", "day"], "left")
-    ks_crit = 1.36 * F.sqrt((F.col("rn") + F.col("dn")) / (F.col("rn") * F.col("dn")))
+    ks_crit = 1.36 * F.sqrt(F.try_divide(F.col("rn") + F.col("dn"), F.col("rn") * F.col("dn")))
     checks = [
-        F.abs(F.col("dm") - F.col("rm")) > shift_z * F.col("rsd") / F.sqrt(F.col("dn")),
-        (F.col("dsd") / F.col("rsd") > 2.0) | (F.col("dsd") / F.col("rsd") < 0.5),
+        F.abs(F.col("dm") - F.col("rm")) > F.try_divide(shift_z * F.col("rsd"), F.sqrt(F.col("dn"))),
+        (F.col("dsd") > 2.0 * F.col("rsd")) | (F.col("dsd") < 0.5 * F.col("rsd")),
         F.abs(F.col("dnull") - F.col("rnull")) > null_red,
         F.col("psi") > psi_red,
         F.col("ks") > ks_crit,
@@ -210,8 +204,8 @@ def categorical_stability(df: DataFrame, day: str, feature: str, in_reference: C
     grid = days.select("day", F.explode(F.array(*[F.lit(c) for c in cats])).alias("cat"))
     hist = grid.join(per, ["day", "cat"], "left").join(F.broadcast(ref), "cat").withColumn("dc", F.coalesce("dc", F.lit(0)))
     w = Window.partitionBy("day")
-    shares = hist.select("day", (F.col("rc") / F.sum("rc").over(w)).alias("r"),
-                         F.coalesce(F.col("dc") / F.sum("dc").over(w), F.lit(0.0)).alias("c"))
+    shares = hist.select("day", F.try_divide(F.col("rc"), F.sum("rc").over(w)).alias("r"),
+                         F.coalesce(F.try_divide(F.col("dc"), F.sum("dc").over(w)), F.lit(0.0)).alias("c"))
     def fl(c: Column) -> Column:
         return F.greatest(c, F.lit(1e-4))
 

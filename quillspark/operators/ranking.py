@@ -199,13 +199,24 @@ def with_global_order(df: DataFrame, order: Sequence[tuple[str, bool]], rank_col
     )
     within = Window.partitionBy(*groups, "_bucket").orderBy(*_order_exprs(order))
     running = within.rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    ranked = bucketed.join(offsets if groups else F.broadcast(offsets), [*groups, "_bucket"])
+    ranked = join_groups(bucketed, offsets, [*groups, "_bucket"], broadcast=not groups)
     ranked = ranked.withColumn(rank_col, F.row_number().over(within) + F.col("_off_n"))
     for c in sums:
         ranked = ranked.withColumn(f"cum_{c}", F.sum(c).over(running) + F.col(f"_off_{c}"))
     return ranked.drop("_bucket", "_off_n", *[f"_off_{c}" for c in sums])
 
 
+def join_groups(left: DataFrame, right: DataFrame, groups: Sequence[str], broadcast: bool = False) -> DataFrame:
+    """Inner join on the group columns in which a NULL group meets itself; with no groups ``right`` is one row for all."""
+    named = right.select(*[F.col(g).alias(f"_group_{g}") for g in groups], *[c for c in right.columns if c not in groups])
+    if not groups:
+        return left.crossJoin(F.broadcast(named))
+    same = F.lit(True)
+    for g in groups:
+        same = same & left[g].eqNullSafe(named[f"_group_{g}"])
+    return left.join(F.broadcast(named) if broadcast else named, same).drop(*[f"_group_{g}" for g in groups])
+
+
 def top_fraction_share(df: DataFrame, value: str, key: str, frac: float = 0.1, clip_negative: bool = True,
                        use_ceil: bool = True) -> DataFrame:
     """Share of the total held by the top ``k = max(1, ceil(frac·n))`` rows by value (ties by key).

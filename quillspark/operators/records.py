@@ -47,32 +47,37 @@ def lifecycle_violation(status: Column, impact: Column, dates: str = "dates", mo
             .when((status == "closed") & (outcome == "rollback"), F.lit("closed_with_rollback")))
 
 
-def markdown_section(body: Column, heading: str, strip_comments: bool = True) -> Column:
-    """Text under the first line equal (trimmed, any case) to ``heading``, up to the next '## ' line.
+def markdown_sections(body: Column, heading: str, strip_comments: bool = True) -> Column:
+    """Text under every line equal (trimmed, any case) to ``heading``, each up to the next '## ' line.
 
-    NULL when no line matches; HTML comments are removed across lines and the
-    result is trimmed.
+    HTML comments are removed across lines and the results are trimmed.
     """
     lines = F.split(body, r"\r?\n")
-    hit = F.array_position(F.transform(lines, lambda x: F.lower(strip(x)) == F.lit(heading.lower())), True)
-    after = F.slice(lines, hit.cast("int") + 1, F.greatest(F.size(lines) - hit.cast("int"), F.lit(0)))
-    stop = F.array_position(F.transform(after, lambda x: x.startswith("## ")), True)
-    taken = F.when(stop > 0, F.slice(after, 1, (stop - 1).cast("int"))).otherwise(after)
-    text = F.array_join(F.when(F.size(after) > 0, taken).otherwise(F.array().cast("array<string>")), "\n")
-    if strip_comments:
-        text = F.regexp_replace(text, r"(?s)<!--.*?-->", "")
-    return F.when(hit > 0, strip(text))
+
+    def text_after(at: Column) -> Column:
+        after = F.slice(lines, at + 1, F.size(lines))
+        stop = F.array_position(F.transform(after, lambda x: x.startswith("## ")), True).cast("int")
+        text = F.array_join(F.when(stop > 0, F.slice(after, F.lit(1), F.greatest(stop - 1, F.lit(0)))).otherwise(after), "\n")
+        return strip(F.regexp_replace(text, r"(?s)<!--.*?-->", "") if strip_comments else text)
+
+    headings = F.filter(F.sequence(F.lit(1), F.size(lines)), lambda at: F.lower(strip(F.element_at(lines, at))) == heading.lower())
+    return F.transform(headings, text_after)
+
+
+def markdown_section(body: Column, heading: str, strip_comments: bool = True) -> Column:
+    """Text under the first such heading; NULL when no line matches."""
+    return F.get(markdown_sections(body, heading, strip_comments), F.lit(0))
 
 
 def review_violations(records: DataFrame, routing: Mapping[str, int], rollback_heading: str = "## rollback plan",
                       exempt_status: tuple[str, ...] = ("draft", "abandoned")) -> DataFrame:
     """Too few reviewers for the impact level, and high-impact records without a rollback plan."""
     required = F.create_map(*[x for k, v in routing.items() for x in (F.lit(k), F.lit(v))])[F.col("impact_level")]
-    section = markdown_section(F.col("body"), rollback_heading)
+    plans = F.filter(markdown_sections(F.col("body"), rollback_heading), lambda text: F.length(text) > 0)
     base = records.select("record_id", "status", "impact_level", F.size("reviewers").cast("long").alias("reviewers"),
-                          required.cast("long").alias("required_reviewers"), section.alias("_plan"))
+                          required.cast("long").alias("required_reviewers"), F.coalesce(F.size(plans), F.lit(0)).alias("_plans"))
     few = (~F.col("status").isin(*exempt_status)) & (F.col("reviewers") < F.col("required_reviewers"))
-    no_plan = (F.col("impact_level") == "high") & F.coalesce(F.length("_plan") == 0, F.lit(True))
+    no_plan = (F.col("impact_level") == "high") & (F.col("_plans") <= 0)
     tagged = base.select("record_id", "reviewers", "required_reviewers", F.explode(F.array_compact(F.array(
         F.when(few, F.lit("too_few_reviewers")), F.when(no_plan, F.lit("no_rollback_plan"))))).alias("violation"))
     return tagged.select("record_id", "violation", "reviewers", "required_reviewers")

@@ -39,7 +39,8 @@ def kaplan_meier(df: DataFrame, time: str, event: str, by: Sequence[str]) -> Dat
     curve = with_global_order(events, [("t", True)], rank_col="_r2", sums=["_lf", "_zero"], partition_by=by)
     curve = curve.select(*by, "t", F.col("at_risk").cast("long"), F.col("d_t").cast("long").alias("events"),
                          F.when(F.col("cum__zero") > 0, F.lit(0.0)).otherwise(F.exp("cum__lf")).alias("survival"))
-    median = curve.filter(F.col("survival") <= 0.5).groupBy(*by).agg(F.min("t").alias("median_days"))
+    # a product of exact halves can come out of the logs a few units above one half
+    median = curve.filter(F.col("survival") <= 0.5 + 1e-12).groupBy(*by).agg(F.min("t").alias("median_days"))
     return curve.join(median, list(by), "left")
 
 

@@ -7,4 +7,4 @@ c AS (SELECT city_tier, t, at_risk::BIGINT AS at_risk, d_t::BIGINT AS events,
              CASE WHEN sum(z) OVER w > 0 THEN 0.0 ELSE exp(sum(lf) OVER w) END AS survival
       FROM e WINDOW w AS (PARTITION BY city_tier ORDER BY t ROWS UNBOUNDED PRECEDING))
 SELECT c.*, m.median_days FROM c LEFT JOIN
-    (SELECT city_tier, min(t) AS median_days FROM c WHERE survival <= 0.5 GROUP BY 1) m USING (city_tier)
+    (SELECT city_tier, min(t) AS median_days FROM c WHERE survival <= 0.5 + 1e-12 GROUP BY 1) m USING (city_tier)

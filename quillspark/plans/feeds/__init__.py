@@ -44,8 +44,9 @@ def read_order_table(spark: SparkSession, table_dir: str) -> DataFrame:
     return U.read_current(spark, table_dir, TABLE_SCHEMAS["purchases"])
 
 
-def write_current_orders(spark: SparkSession, root: str, table_dir: str, batch_id: int = 0) -> DataFrame:
-    """Write the raw feed into the current-state table as one batch and return the table."""
+def write_current_orders(spark: SparkSession, root: str, table_dir: str, batch_id: int | None = None) -> DataFrame:
+    """Merge the raw feed into the current-state table as one batch, a new one by default, and return the table."""
+    batch_id = U.next_batch_id(spark, table_dir) if batch_id is None else batch_id
     upsert_orders(spark, read_table(spark, root, "purchases"), table_dir, batch_id)
     return read_order_table(spark, table_dir)
 

@@ -213,8 +213,10 @@ def txn_stream_scoring(spark: SparkSession, root: str, bundle_path: str | None =
         .foreachBatch(lambda df, i: score_payment_batch(df.dropDuplicates(["txn_id"]), i, model, meta, history, out_dir)) \
         .start()
     q.awaitTermination()
-    return spark.read.parquet(out_dir).select("txn_id", "customer_id", "txn_ts", "fraud_probability", "decline") \
-        .dropDuplicates(["txn_id"])
+    # a payment delivered again in a later batch keeps the decision it got first
+    decision = F.struct("batch", "customer_id", "txn_ts", "fraud_probability", "decline")
+    first = spark.read.parquet(out_dir).groupBy("txn_id").agg(F.min(decision).alias("d"))
+    return first.select("txn_id", "d.customer_id", "d.txn_ts", "d.fraud_probability", "d.decline")
 
 
 ANOMALY_FEATURES = ["log_amount", "checkout_seconds", "account_age_days", "is_new_device", "billing_shipping_mismatch",

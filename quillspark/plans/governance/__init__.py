@@ -16,7 +16,7 @@ REVIEWERS_BY_IMPACT = {"low": 1, "medium": 2, "high": 3}
 ROLLBACK_HEADING = "## rollback plan"
 WHY_HEADING = "## why"
 OVERDUE_AS_OF = dt.date(2025, 1, 1)
-DEFAULT_SEARCH = "should we retire an old model or endpoint nobody uses anymore"
+DEFAULT_SEARCH = "switch off a scoring service that has no readers left"
 
 
 def _records(spark: SparkSession, root: str) -> DataFrame:

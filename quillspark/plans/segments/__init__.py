@@ -64,9 +64,11 @@ def name_segments(df: DataFrame, segment: str) -> DataFrame:
                                    + rank("frequency", False) + (ties("frequency") - 1) / 2
                                    + rank("monetary", False) + (ties("monetary") - 1) / 2).alias("_score"))
     ordered = scored.withColumn("_pos", F.row_number().over(Window.orderBy("_score", segment)))
-    names = F.element_at(F.array(*[F.lit(n) for n in SEGMENT_NAMES]), F.col("_pos").cast("int"))
-    k = ordered.count()
-    label = names if k <= len(SEGMENT_NAMES) else F.concat(F.lit("Segment "), F.col("_pos").cast("string"))
+    k, n = ordered.count(), len(SEGMENT_NAMES)
+    # names are spread over the whole list, so the strongest segment has the first and the weakest the last for every k
+    places = [round(i * (n - 1) / max(k - 1, 1)) for i in range(k)]
+    names = [SEGMENT_NAMES[p] for p in places] if k <= n else [f"Segment {i + 1}" for i in range(k)]
+    label = F.element_at(F.array(*[F.lit(name) for name in names]), F.col("_pos").cast("int"))
     return df.join(ordered.select(segment, label.alias("segment_name")), segment)
 
 

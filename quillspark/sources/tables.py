@@ -75,13 +75,24 @@ def table_path(root: str, name: str) -> str:
     return os.path.join(root, f"{name}.parquet")
 
 
+class MissingColumnsError(ValueError):
+    """A table's files lack columns that its declared schema requires."""
+
+
 def read_table(spark: SparkSession, root: str, name: str) -> DataFrame:
-    """Read a raw table with its declared schema (any other table as written)."""
-    reader = spark.read
+    """Read a raw table with its declared schema (any other table as written).
+
+    Columns that the files lack stop the job: read with the declared schema
+    they would be there, full of NULLs.
+    """
+    written = spark.read.parquet(table_path(root, name))
     schema = TABLE_SCHEMAS.get(name)
-    if schema is not None:
-        reader = reader.schema(schema)
-    return reader.parquet(table_path(root, name))
+    if schema is None:
+        return written
+    missing = [c for c in schema.names if c not in written.columns]
+    if missing:
+        raise MissingColumnsError(f"{name}: missing required columns {missing}")
+    return spark.read.schema(schema).parquet(table_path(root, name))
 
 
 def table_stream_path(root: str, name: str) -> str:

@@ -1,7 +1,5 @@
 """Rater agreement, bias, control charts and score evaluation on small hand-checked inputs."""
 
-import math
-
 import numpy as np
 import pandas as pd
 import pytest
@@ -10,40 +8,37 @@ from quillspark.operators import evaluation as E
 from quillspark.operators import quality as Q
 
 
-def test_rater_agreement_and_bias_known_case(spark):
-    human = [3, 3, 3, 3, 2, 2]
-    judge = [3, 3, 4, 3, 4, 3]
-    cats = ["a", "a", "b", "b", "c", "c"]
-    df = spark.createDataFrame(list(zip(human, judge, cats)), "h long, j long, category string")
+def test_rater_agreement_and_bias_match_numpy(spark):
+    rng = np.random.default_rng(12)
+    human = rng.integers(1, 6, 240)
+    judge = np.clip(human + rng.integers(-1, 3, 240), 1, 5)
+    category = np.array(["tone", "facts", "length"])[rng.integers(0, 3, 240)]
+    df = spark.createDataFrame(pd.DataFrame({"h": human, "j": judge, "category": category}))
     res = Q.rater_agreement(df, "h", "j")
-    assert res["pairs"] == 6
-    assert res["exact_agreement"] == pytest.approx(3 / 6)
-    assert res["within_one"] == pytest.approx(5 / 6)
-    labels = [2, 3, 4]
-    obs = np.zeros((3, 3))
-    for a, b in zip(human, judge):
-        obs[labels.index(a), labels.index(b)] += 1
-    obs /= obs.sum()
-    exp = np.outer(obs.sum(1), obs.sum(0))
-    w = (np.arange(3)[:, None] - np.arange(3)[None, :]) ** 2
-    assert res["quadratic_kappa"] == pytest.approx(1 - (w * obs).sum() / (w * exp).sum())
+    assert res["pairs"] == 240
+    assert res["exact_agreement"] == pytest.approx((human == judge).mean())
+    assert res["within_one"] == pytest.approx((abs(human - judge) <= 1).mean())
+    apart_by_chance = np.mean((human[:, None] - judge[None, :]) ** 2)
+    assert res["quadratic_kappa"] == pytest.approx(1 - np.mean((human - judge) ** 2) / apart_by_chance)
     bias = {r["category"]: r for r in Q.rater_bias(df, "h", "j", "category").collect()}
-    assert bias["all"]["mean_bias"] == pytest.approx(4 / 6)
-    assert bias["a"]["mean_bias"] == pytest.approx(0.0)
-    assert bias["b"]["mean_bias"] == pytest.approx(0.5)
-    assert bias["c"]["mean_bias"] == pytest.approx(1.5)
-    assert bias["a"]["t_stat"] is None and bias["all"]["t_stat"] is not None
+    for name in ("all", "tone", "facts", "length"):
+        gap = (judge - human)[(category == name) | (name == "all")]
+        assert bias[name]["mean_bias"] == pytest.approx(gap.mean())
+        if name == "all":
+            assert bias[name]["t_stat"] == pytest.approx(gap.mean() / (gap.std(ddof=1) / np.sqrt(len(gap))))
 
 
-def test_p_chart_detects_drop_on_first_bad_day(spark):
-    rows = [(d, 100, 80 if d < 10 else 50) for d in range(20)]
-    daily = spark.createDataFrame(rows, "day long, n long, successes long")
-    chart = Q.p_chart(daily, "day", "successes", "n", daily["day"] <= 9)
-    got = {r["day"]: r for r in chart.collect()}
-    assert got[0]["center"] == pytest.approx(0.80)
-    assert not any(got[d]["flagged"] for d in range(10))
-    onset = Q.first_sustained_run(chart, "day", "flagged", 3).first()
-    assert onset["onset_day"] == 10 and onset["run_length"] == 10
+def test_p_chart_flags_a_lasting_drop_but_not_single_days(spark):
+    sizes = [210 + 7 * (d % 5) for d in range(26)]
+    rates = [0.9] * 12 + [0.7] + [0.9] * 4 + [0.75] * 9
+    daily = spark.createDataFrame([(d, n, round(n * r)) for d, (n, r) in enumerate(zip(sizes, rates))], "day long, n long, successes long")
+    chart = Q.p_chart(daily, "day", "successes", "n", daily["day"] < 12)
+    flagged = [r["day"] for r in chart.orderBy("day").collect() if r["flagged"]]
+    centre = sum(round(n * 0.9) for n in sizes[:12]) / sum(sizes[:12])
+    assert chart.first()["center"] == pytest.approx(centre)
+    assert flagged == [12, *range(17, 26)]
+    onset = Q.first_sustained_run(chart, "day", "flagged", 4).first()
+    assert (onset["onset_day"], onset["run_length"]) == (17, 9)
 
 
 def test_no_sustained_run_gives_null(spark):
@@ -78,14 +73,12 @@ def test_auc_and_average_precision_match_brute_force(spark):
     assert len(order) == 300
 
 
-def test_review_cost_every_routed_reply_pays(spark):
-    # Four replies with known scores and outcomes.
-    df = spark.createDataFrame([(0.1, 0), (0.3, 0), (0.6, 1), (0.9, 1)], "s double, y long")
-    costs = {round(r["threshold"], 2): r for r in E.threshold_costs(df, "y", "s", 2.0, 150.0).collect()}
-    assert costs[0.05]["cost"] == 8
-    assert costs[0.35]["cost"] == 4
-    assert costs[0.65]["cost"] == 152
-    assert costs[0.95]["cost"] == 300
-    best = [t for t, r in costs.items() if r["is_best"]]
-    assert best == [0.31]
-    assert math.isclose(costs[0.31]["cost"], 4)
+def test_review_costs_match_a_loop_over_thresholds(spark):
+    rng = np.random.default_rng(9)
+    y = (rng.random(150) < 0.2).astype("int64")
+    s = np.round(np.clip(rng.normal(0.35 + 0.3 * y, 0.2), 0, 1), 3)
+    got = E.threshold_costs(spark.createDataFrame(pd.DataFrame({"s": s, "y": y})), "y", "s", 3.5, 41.0).collect()
+    cost = {k / 100: 3.5 * (s >= k / 100).sum() + 41.0 * y[s < k / 100].sum() for k in range(1, 100)}
+    assert {round(r["threshold"], 2): r["cost"] for r in got} == pytest.approx(cost)
+    best = min(cost, key=lambda t: (cost[t], t))
+    assert [round(r["threshold"], 2) for r in got if r["is_best"]] == [best]

@@ -1,6 +1,7 @@
 """Known small answers for KPI decomposition, rate-mix shift, targeting, contracts, detectors and alerts."""
 
 import datetime as dt
+import statistics
 
 import pytest
 from pyspark.sql import functions as F
@@ -24,25 +25,23 @@ def test_log_share_one_driver_gets_whole_change(spark):
     assert got == pytest.approx({"c": 7 / 3, "f": 7 / 3, "v": 7 / 3})
 
 
-def test_rate_mix_shift_known_case(spark):
-    rows = []
-    for period, weights, rates in ((2023, (60, 40), (0.10, 0.05)), (2024, (50, 50), (0.20, 0.05))):
-        for seg, n, r in zip("xy", weights, rates):
-            bad = round(n * r * 10)
-            rows += [(seg, period, 1 if i < bad else 0) for i in range(n * 10)]
-    df = spark.createDataFrame(rows, "seg string, p long, y long")
-    got = {r["segment"]: r for r in A.rate_mix_shift(df, "seg", "y", F.col("p"), 2023, 2024).collect()}
-    assert got["TOTAL"]["total_effect"] == pytest.approx(0.045)
-    assert got["TOTAL"]["mix_effect"] == pytest.approx(-0.01)
-    assert got["TOTAL"]["rate_effect"] == pytest.approx(0.055)
+def test_rate_mix_shift_adds_up_to_the_change_of_the_rate(spark):
+    counts = {(7, "north"): (30, 12), (7, "south"): (50, 5), (7, "west"): (20, 1), (8, "north"): (64, 24), (8, "south"): (16, 4)}
+    rows = [(seg, p, int(i < bad)) for (p, seg), (n, bad) in counts.items() for i in range(n)]
+    got = {r["segment"]: r for r in A.rate_mix_shift(
+        spark.createDataFrame(rows, "seg string, p long, y long"), "seg", "y", F.col("p"), 7, 8).collect()}
+    # north: weight 0.3 to 0.8 at rates 0.4 and 0.375
+    assert got["north"]["mix_effect"] == pytest.approx(0.5 * 0.3875)
+    assert got["north"]["rate_effect"] == pytest.approx(-0.025 * 0.55)
+    assert got["TOTAL"]["total_effect"] == pytest.approx(28 / 80 - 18 / 100)
 
 
-def test_budget_targeting_sums(spark):
-    df = spark.createDataFrame([(1, 0.9, 10.0), (2, 0.1, 500.0), (3, 0.7, 20.0), (4, 0.3, 400.0), (5, 0.5, 30.0)],
-                               "id long, score double, spend double")
-    by_score = with_global_order(df, [("score", False), ("id", True)]).filter("_rank <= 2").agg(F.sum("score")).first()[0]
-    by_spend = with_global_order(df, [("spend", False), ("id", True)]).filter("_rank <= 2").agg(F.sum("score")).first()[0]
-    assert by_score == pytest.approx(1.6) and by_spend == pytest.approx(0.4)
+def test_audiences_of_equal_size_differ_by_policy(spark):
+    rows = [(i, (i * 29 % 50) / 50, float(i * 17 % 50)) for i in range(50)]
+    df = spark.createDataFrame(rows, "id long, score double, spend double")
+    for policy, place in (("score", 1), ("spend", 2)):
+        chosen = with_global_order(df, [(policy, False), ("id", True)]).filter("_rank <= 12").agg(F.sum("score")).first()[0]
+        assert chosen == pytest.approx(sum(r[1] for r in sorted(rows, key=lambda r: -r[place])[:12]))
 
 
 def test_global_order_matches_sort_across_many_buckets(spark, monkeypatch):
@@ -67,13 +66,15 @@ def test_top_fraction_share_clips_negatives(spark):
     assert row["total_spend"] == pytest.approx(100.0) and row["top_share"] == pytest.approx(0.8)
 
 
-def test_overdue_check_days(spark):
+def test_overdue_checks_are_unfinished_and_past_due(spark):
+    day = lambda n: dt.date(2023, 5, n)
     recs = spark.createDataFrame(
-        [("r1", "ann", (None, (dt.date(2026, 1, 10), False, None)))],
+        [("x", "kim", ((day(3), False), (day(28), False, None))), ("y", "lee", ((day(1), True), (day(9), False, "keep"))),
+         ("z", "kim", (None, (day(14), False, None))), ("w", "kim", None)],
         "record_id string, author string, monitoring struct<ship_check: struct<due: date, done: boolean>, "
         "outcome_check: struct<due: date, done: boolean, outcome: string>>")
-    got = R.overdue_checks(recs, dt.date(2026, 2, 1)).collect()
-    assert [(r["check"], r["days_overdue"]) for r in got] == [("outcome_check", 22)]
+    got = [(r["record_id"], r["check"], r["days_overdue"]) for r in R.overdue_checks(recs, day(14)).collect()]
+    assert got == [("x", "ship_check", 11), ("y", "outcome_check", 5)]
 
 
 def test_order_rules_one_bad_row_each(spark):
@@ -99,13 +100,14 @@ def test_order_rules_one_bad_row_each(spark):
     assert rejected.count() == 6
 
 
-def test_point_in_time_events_no_leak_and_orphans_fail(spark):
-    spine = spark.createDataFrame([("a", dt.date(2024, 1, 10))], "customer_id string, decision_time date")
-    events = spark.createDataFrame([("a", dt.date(2024, 1, 5), 1), ("a", dt.date(2024, 1, 20), 99)],
-                                   "customer_id string, event_date date, logins long")
+def test_only_events_before_each_cutoff_count(spark):
+    day = lambda n: dt.date(2023, 8, n)
+    spine = spark.createDataFrame([("u", day(9)), ("v", day(21))], "customer_id string, decision_time date")
+    rows = [(who, day(n), n) for who in "uv" for n in (2, 8, 15, 20, 30)]
+    events = spark.createDataFrame(rows, "customer_id string, event_date date, logins long")
     kept = point_in_time_events(events, spine, "customer_id", "event_date", "decision_time")
-    assert kept.agg(F.avg("logins")).first()[0] == 1
-    orphan = events.unionByName(spark.createDataFrame([("b", dt.date(2024, 1, 1), 3)], events.schema))
+    assert {tuple(r) for r in kept.groupBy("customer_id").agg(F.sum("logins")).collect()} == {("u", 10), ("v", 45)}
+    orphan = events.unionByName(spark.createDataFrame([("nobody", day(4), 3)], events.schema))
     with pytest.raises(C.ContractError):
         point_in_time_events(orphan, spine, "customer_id", "event_date", "decision_time")
 
@@ -114,21 +116,31 @@ def _series(spark, values):
     return spark.createDataFrame([("m", i, v) for i, v in enumerate(values)], "metric string, day long, value double")
 
 
-def test_zscore_detector_includes_current_point(spark):
-    flags = M.run_detectors(_series(spark, [180.0] * 20 + [600.0]), {})
-    z = {r["day"]: r["flagged"] for r in flags.filter("detector = 'zscore'").collect()}
-    assert z[20] and not any(z[d] for d in range(20))
-    const = M.run_detectors(_series(spark, [5.0] * 30), {}).filter("detector = 'zscore' AND flagged")
-    assert const.count() == 0
-
-
-def test_trend_break_needs_full_windows(spark):
-    flags = M.run_detectors(_series(spark, [1000.0] * 40 + [700.0] * 20), {})
-    tb = {r["day"]: r["flagged"] for r in flags.filter("detector = 'trend_break'").collect()}
-    assert not any(tb[d] for d in range(40)) and any(tb[d] for d in range(46, 60))
-
-
-def test_alert_events_on_rising_edges(spark):
-    flags = spark.createDataFrame([("m", i, "x", f) for i, f in enumerate([True, True, False, False, True, True])],
-                                  "metric string, day long, detector string, flagged boolean")
-    assert [r["day"] for r in M.alert_events(flags).orderBy("day").collect()] == [0, 4]
+def test_zscore_window_includes_the_day_itself(spark):
+    values = [40.0 + d % 3 for d in range(25)] + [90.0] + [41.0] * 5
+    z = {r["day"] for r in M.run_detectors(_series(spark, values), {}).filter("detector = 'zscore' AND flagged").collect()}
+    expected = set()
+    for d in range(6, len(values)):
+        window = values[max(0, d - 13):d + 1]
+        mean, spread = sum(window) / len(window), statistics.stdev(window)
+        if spread and abs(values[d] - mean) / spread > 3:
+            expected.add(d)
+    assert z == expected == {25}
+
+
+def test_trend_break_compares_full_windows(spark):
+    values = [50.0] * 20 + [80.0] * 25 + [66.0] * 15
+    got = {r["day"] for r in M.run_detectors(_series(spark, values), {}).filter("detector = 'trend_break' AND flagged").collect()}
+    expected = set()
+    for d in range(36, len(values)):
+        short, base = sum(values[d - 6:d + 1]) / 7, sum(values[d - 36:d - 6]) / 30
+        if abs(short - base) / base > 0.15:
+            expected.add(d)
+    assert got == expected and 36 in expected and len(expected) < len(values) - 36
+
+
+def test_an_alert_starts_where_the_day_before_was_quiet(spark):
+    flags = {"a": [False, True, True, True, False, True], "b": [True, False, False, True, False, False]}
+    rows = [("load", d, name, f) for name, days in flags.items() for d, f in enumerate(days)]
+    events = M.alert_events(spark.createDataFrame(rows, "metric string, day long, detector string, flagged boolean"))
+    assert {(r["day"], *r["detectors"]) for r in events.collect()} == {(0, "b"), (5, "a")}
