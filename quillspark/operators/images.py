@@ -11,7 +11,7 @@ import math
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from quillspark.operators.binning import exact_quantiles
@@ -67,19 +67,46 @@ def hotspot_row(img: np.ndarray, percentile: float) -> tuple:
     return (len(regions), float(len(big)), float(ecc), dist) + summary
 
 
-def hotspot_features(images: DataFrame, key: str, pixels: str, height: int, width: int, vmin: float, vmax: float,
-                     percentile: float = 90.0) -> DataFrame:
-    """Scale pixels to [0, 1] between vmin and vmax, then describe hotspot regions and the peak per image."""
+def readable(pixels: Column, height: Column, width: Column) -> Column:
+    """Whether an image has all its pixels and each is a number."""
+    numbers = F.forall(pixels, lambda x: x.isNotNull() & ~F.isnan(x))
+    return F.coalesce((F.size(pixels) == height * width) & (F.size(pixels) > 0) & numbers, F.lit(False))
+
+
+def hotspot_features(images: DataFrame, key: str, vmin: float, vmax: float, percentile: float = 90.0) -> DataFrame:
+    """Scale pixels to [0, 1] between vmin and vmax, then describe hotspot regions and the peak per image.
+
+    ``images`` has ``key``, height, width and pixels (row by row) of readable images.
+    """
     out_schema = f"{key} {images.schema[key].dataType.simpleString()}, {HOTSPOT_SCHEMA}"
+    columns = [key, *(part.split()[0] for part in HOTSPOT_SCHEMA.split(", "))]
 
     def run(batches):
         for pdf in batches:
             rows = []
-            for k, px in zip(pdf[key], pdf[pixels]):
-                img = np.clip((np.asarray(px, dtype=float).reshape(height, width) - vmin) / (vmax - vmin), 0.0, 1.0)
+            for k, h, w, px in zip(pdf[key], pdf["height"], pdf["width"], pdf["pixels"]):
+                img = np.clip((np.asarray(px, dtype=float).reshape(h, w) - vmin) / ((vmax - vmin) or 1.0), 0.0, 1.0)
                 rows.append((k,) + hotspot_row(img, percentile))
-            yield pd.DataFrame(rows, columns=[key, "hotspot_count", "largest_area", "largest_eccentricity",
-                                              "largest_centre_distance", "max_intensity", "mean_intensity",
-                                              "peak_x", "peak_y"])
+            yield pd.DataFrame(rows, columns=columns)
+
+    return images.select(key, "height", "width", "pixels").mapInPandas(run, out_schema)
+
+
+def peak_errors(images: DataFrame) -> DataFrame:
+    """Distance in pixels from the hottest pixel of each image to its marked place (fault_x, fault_y).
+
+    Adds error_px and guess_error_px, the mean distance over all pixels; both
+    are null for images whose pixels or marked place cannot be read. The first
+    of equally hot pixels is the peak; null and NaN pixels never are.
+    """
+    numbers = F.transform("pixels", lambda x: F.when(~F.isnan(x), x))
+    peak = F.array_position(numbers, F.array_max(numbers)) - 1
+
+    def distance(at: Column) -> Column:
+        return F.hypot(at % F.col("width") - F.col("fault_x"), F.call_function("div", at, F.col("width")) - F.col("fault_y"))
 
-    return images.select(key, pixels).mapInPandas(run, out_schema)
+    whole = ((F.size("pixels") == F.col("height") * F.col("width")) & F.array_max(numbers).isNotNull()
+             & F.col("fault_x").isNotNull() & F.col("fault_y").isNotNull())
+    places = F.sequence(F.lit(0).cast("long"), F.col("height") * F.col("width") - 1)
+    guess = F.aggregate(places, F.lit(0.0), lambda total, at: total + distance(at)) / (F.col("height") * F.col("width"))
+    return images.withColumns({"error_px": F.when(whole, distance(peak)), "guess_error_px": F.when(whole, guess)})

@@ -166,6 +166,19 @@ def concordance_index(spark: SparkSession, root: str) -> DataFrame:
     return spark.createDataFrame([(res["comparable_pairs"], res["c_index"])], "comparable_pairs bigint, c_index double")
 
 
+def concordance_by_segment(spark: SparkSession, root: str) -> DataFrame:
+    """Concordance of the negated credit score with time to delinquency within each city tier."""
+    scored = _loans(spark, root).filter(F.col("credit_bureau_score").isNotNull()) \
+        .withColumn("risk", -F.col("credit_bureau_score"))
+    tiers = scored.groupBy("city_tier").agg(F.count(F.lit(1)).alias("loans"), F.sum("event_observed").alias("events")).collect()
+    rows = []
+    for tier in tiers:
+        own = scored.filter(F.col("city_tier").eqNullSafe(F.lit(tier["city_tier"])))
+        res = S.concordance_index(own, "time_to_30dpd_days", "event_observed", "risk")
+        rows.append((tier["city_tier"], tier["loans"], tier["events"], res["comparable_pairs"], res["c_index"]))
+    return spark.createDataFrame(rows, "city_tier string, loans bigint, events bigint, comparable_pairs bigint, c_index double")
+
+
 # ---------------------------------------------------------------- delinquency model
 
 NUMERIC_MODEL_FEATURES = ["loan_amount_usd", "down_payment_ratio", "num_installments", "avg_prior_repayment_delay_days",

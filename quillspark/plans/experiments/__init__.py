@@ -118,3 +118,9 @@ def uplift_targeting(spark: SparkSession, root: str) -> DataFrame:
                       .select(F.lit(method).alias("method"), "*", F.lit(qini).alias("qini_coefficient")))
     data.unpersist()
     return frames[0].unionByName(frames[1])
+
+
+def allocation_regret(spark: SparkSession, root: str) -> DataFrame:
+    """Running reward, regret against the best arm and treatment share of each allocation policy."""
+    log = read_table(spark, root, "arm_assignments").dropDuplicates(["assignment_id"])
+    return X.running_regret(log, "policy", [("assigned_at", True), ("assignment_id", True)])

@@ -6,7 +6,7 @@ import glob
 import importlib
 import os
 
-DOMAINS = ["commerce", "credit", "lifetime", "experiments", "judging", "fraud", "fleet", "governance", "monitoring", "churn", "feeds", "rollout"]
+DOMAINS = ["commerce", "credit", "lifetime", "experiments", "judging", "fraud", "fleet", "governance", "monitoring", "churn", "feeds", "rollout", "thermal"]
 
 
 def all_sql() -> dict[str, str]:

@@ -66,6 +66,9 @@ TABLE_SCHEMAS: dict[str, T.StructType] = {
                            ("decision_date", _DT), ("churned_next_30d", _L)),
     "usage_events": _schema(("customer_id", _S), ("event_date", _DT), ("logins", _L),
                             ("support_tickets_opened", _L), ("feature_usage_score", _D)),
+    "arm_assignments": _schema(("assignment_id", _L), ("assigned_at", _TS), ("policy", _S), ("arm", _S), ("reward", _L)),
+    "thermal_images": _schema(("image_id", _L), ("component", _S), ("height", _L), ("width", _L),
+                              ("pixels", T.ArrayType(T.FloatType())), ("is_fault", _L), ("fault_x", _D), ("fault_y", _D)),
     "embeddings": _schema(("vec_id", _L), ("embedding", T.ArrayType(T.FloatType())), ("label", T.IntegerType())),
 }
 
