@@ -13,13 +13,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from quillspark.llm import decontamination, language, line_overlap, near_duplicates, subwords
-from quillspark.llm.tables import ENTRIES_TO_SEND, read_corpus, stored
+from quillspark.llm.tables import ENTRIES_TO_SEND, in_small_batches, read_corpus, stored
 
 
 def _rows(docs: DataFrame) -> DataFrame:
     """The text beside one column ``row`` with everything else and a number of its own, so that ids may repeat."""
     others = [F.col(c) for c in docs.columns if c != "text"]
-    return docs.select(F.struct(*others, F.monotonically_increasing_id().alias("_number")).alias("row"), "text")
+    return in_small_batches(docs).select(F.struct(*others, F.monotonically_increasing_id().alias("_number")).alias("row"), "text")
 
 
 def _only(docs: DataFrame, numbers: DataFrame, how: str) -> DataFrame:

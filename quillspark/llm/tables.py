@@ -16,6 +16,18 @@ NO_ID = -(2**63)
 ENTRIES_TO_SEND = 3_000_000
 
 
+#: Rows handed to Python tasks at a time. Texts are long: Spark's default of 10,000 rows fills hundreds of MB per task.
+TEXTS_PER_BATCH = 1000
+
+
+def in_small_batches(df: DataFrame) -> DataFrame:
+    """``df``, after limiting the session's Arrow record batches to ``TEXTS_PER_BATCH`` rows if they are larger."""
+    conf, name = df.sparkSession.conf, "spark.sql.execution.arrow.maxRecordsPerBatch"
+    if not 0 < int(conf.get(name)) <= TEXTS_PER_BATCH:
+        conf.set(name, str(TEXTS_PER_BATCH))
+    return df
+
+
 def keyed(docs: DataFrame, id_col: str, text_col: str) -> DataFrame:
     """``docs`` with the columns of ``KEY`` in front."""
     return docs.select(F.coalesce(F.col(id_col).cast("long"), F.lit(NO_ID)).alias("doc"),
@@ -29,7 +41,7 @@ def beside(docs: DataFrame, found: DataFrame, entries: int, how: str) -> DataFra
 
 def read_corpus(spark: SparkSession, root: str, name: str = "documents") -> DataFrame:
     """Table ``name`` under ``root`` as written."""
-    return spark.read.parquet(table_path(root, name))
+    return in_small_batches(spark.read.parquet(table_path(root, name)))
 
 
 def stored(df: DataFrame, label: str) -> DataFrame:
@@ -39,5 +51,5 @@ def stored(df: DataFrame, label: str) -> DataFrame:
     that depends on partitioning (a row's place in its partition) is fixed.
     """
     path = new_work_path(df.sparkSession, label)
-    df.write.option("compression", "zstd").parquet(path)
+    in_small_batches(df).write.option("compression", "zstd").parquet(path)
     return df.sparkSession.read.schema(df.schema).parquet(path)
