@@ -1,13 +1,18 @@
 """Removal of blocks of lines that a later document shares with an earlier one.
 
-Every line leads from the documents that hold it to the first of them, so a
-line found in few documents ties them together and one found in a third of the
-corpus still costs one comparison per document. Each pair found this way is
-aligned by patience diff: lines are matched in their longest common order, the
-n-th occurrence of a line with the n-th, and matches grow up and down over
-equal lines.
 Blocks of at least ``BLOCK_BYTES`` bytes are deleted from the later document;
 shorter ones (a heading, a word on a line of its own) repeat by chance.
+
+Every line, and every shortest run of neighbouring lines that reaches
+``BLOCK_BYTES``, leads from the documents that hold it to the first of them. A
+block long enough to be deleted is made up of such runs, so none is missed,
+whichever documents hold it and in whatever order, and a line found in a third
+of the corpus still costs one comparison per document.
+
+Each pair found this way is also aligned by patience diff, which finds blocks
+that the earlier document holds with other lines in between: lines are matched
+in their longest common order, the n-th occurrence of a line with the n-th, and
+matches grow up and down over equal lines.
 """
 
 from __future__ import annotations
@@ -74,25 +79,51 @@ def _line_ends(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.nd
     return ends, np.append(0, np.searchsorted(feeds, offsets[1:]) + np.arange(1, len(offsets)))
 
 
+def _spans(sizes: np.ndarray, first: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """First and last line of every line that is not empty and of every shortest run of lines with ``BLOCK_BYTES`` bytes.
+
+    A run is the shortest one from its first line on or the shortest one up to
+    its last line: together they cover each longer block to both of its ends.
+    """
+    total = np.append(0, np.cumsum(sizes))
+    line = np.arange(len(sizes))
+    text = np.repeat(np.arange(len(first) - 1), np.diff(first))
+    down = np.searchsorted(total, total[:-1] + BLOCK_BYTES) - 1
+    up = np.searchsorted(total, total[1:] - BLOCK_BYTES, "right") - 1
+    whole, ended = down < first[text + 1], up >= first[text]
+    ended[ended] = down[up[ended]] != line[ended]  # else the run is there from its first line on
+    whole &= down > line
+    full = sizes > 0
+    starts = np.concatenate([line[full], line[whole], up[ended]])
+    order = np.argsort(starts, kind="stable")
+    return starts[order], np.concatenate([line[full], down[whole], line[ended]])[order]
+
+
 def _lines(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for part in chunks(batches, 2):
         data, offsets = text_bytes(part.column(2))
         ends, first = _line_ends(data, offsets)
         starts = np.append(0, ends[:-1] + 1)
         starts[first[:-1]] = offsets[:-1]
-        hashes = SpanHashes(data).between(starts, ends).view(np.int64)
+        hashes = SpanHashes(data)
         begin = pa.array(first.astype(np.int32))
-        yield pa.RecordBatch.from_arrays([part.column(0), part.column(1), pa.ListArray.from_arrays(begin, pa.array(hashes)),
-                                          pa.ListArray.from_arrays(begin, pa.array((ends - starts).astype(np.int32)))],
-                                         ["doc", "check", "lines", "sizes"])
+        a, b = _spans(ends - starts, first)
+        own = first[np.searchsorted(first, a, "right") - 1]
+        spans = pa.StructArray.from_arrays([pa.array(hashes.between(starts[a], ends[b]).view(np.int64)), pa.array((a - own).astype(np.int32)),
+                                            pa.array((b + 1 - own).astype(np.int32))], ["span", "start", "end"])
+        yield pa.RecordBatch.from_arrays(
+            [part.column(0), part.column(1), pa.ListArray.from_arrays(begin, pa.array(hashes.between(starts, ends).view(np.int64))),
+             pa.ListArray.from_arrays(begin, pa.array((ends - starts).astype(np.int32))),
+             pa.ListArray.from_arrays(pa.array(np.searchsorted(a, first).astype(np.int32)), spans)],
+            ["doc", "check", "lines", "sizes", "spans"])
 
 
 def _aligned(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         out = []
-        for doc, check, lines, sizes, earlier in zip(*(c.to_pylist() for c in batch.columns)):
-            blocks = [(a, b) for a, b in aligned_blocks(earlier, lines) if sum(sizes[a:b]) >= BLOCK_BYTES]
-            out.append((doc, check, [k for a, b in blocks for k in range(a, b)]))
+        for doc, check, lines, sizes, earlier, starts, ends in zip(*(c.to_pylist() for c in batch.columns)):
+            blocks = [*zip(starts, ends), *aligned_blocks(earlier, lines)]
+            out.append((doc, check, sorted({k for a, b in blocks if sum(sizes[a:b]) >= BLOCK_BYTES for k in range(a, b)})))
         columns = list(zip(*out)) or [()] * 3
         yield pa.RecordBatch.from_arrays([pa.array(columns[0], pa.int64()), pa.array(columns[1], pa.int64()),
                                           pa.array(columns[2], pa.list_(pa.int32()))], ["doc", "check", "gone"])
@@ -108,14 +139,16 @@ def without_shared_lines(docs: DataFrame, id_col: str = "doc_id", text_col: str
     """
     texts = keyed(docs.drop("n_lines", "n_removed"), id_col, text_col)
     lines = stored(texts.where(F.length(text_col) > 0).select(*KEY, text_col).mapInArrow(
-        _lines, "doc long, check long, lines array<long>, sizes array<int>").dropDuplicates(KEY), "lines")
-    held = lines.select(F.struct(*KEY).alias("key"), F.explode(F.array_distinct(F.expr(
-        "filter(transform(lines, (x, i) -> if(sizes[i] > 0, x, null)), x -> x is not null)"))).alias("line"))
-    first = held.groupBy("line").agg(F.min("key").alias("first"), F.max("key").alias("last")).where("first.doc < last.doc")
-    pairs = (held.join(first.drop("last"), "line").where("first.doc < key.doc").select("key", "first").distinct())
+        _lines, "doc long, check long, lines array<long>, sizes array<int>, spans array<struct<span: long, start: int, end: int>>")
+        .dropDuplicates(KEY), "lines")
+    held = lines.select(F.struct(*KEY).alias("key"), F.inline("spans"))
+    first = held.groupBy("span").agg(F.min("key").alias("first"), F.max("key").alias("last")).where("first.doc < last.doc")
+    pairs = (held.join(first.drop("last"), "span").where("first.doc < key.doc").groupBy("key", "first")
+             .agg(F.collect_list(F.struct("start", "end")).alias("shared")))
     earlier = lines.select(F.struct(*KEY).alias("first"), F.col("lines").alias("earlier"))
-    pairs = pairs.join(earlier, "first").select("key.doc", "key.check", "earlier").join(lines, KEY)
-    gone = pairs.select(*KEY, "lines", "sizes", "earlier").mapInArrow(_aligned, "doc long, check long, gone array<int>")
+    pairs = pairs.join(earlier, "first").select("key.doc", "key.check", "earlier", "shared").join(lines.drop("spans"), KEY)
+    gone = pairs.select(*KEY, "lines", "sizes", "earlier", "shared.start", "shared.end").mapInArrow(
+        _aligned, "doc long, check long, gone array<int>")
     gone = stored(gone.where("size(gone) > 0").groupBy(*KEY).agg(
         F.array_sort(F.array_distinct(F.flatten(F.collect_set("gone")))).alias("_gone")), "shared-lines")
     entries = gone.agg(F.sum(F.size("_gone"))).first()[0] or 0

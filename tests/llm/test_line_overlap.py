@@ -21,6 +21,15 @@ def test_later_documents_lose_shared_blocks_only(spark):
                    5: (2, 0, f"As.\n{b[6]}"), 6: (5, 4, b[5])}
 
 
+def test_block_of_short_lines_first_seen_apart(spark):
+    """Each line of the block comes from another document; only the third one holds the block."""
+    p, q, r = (f"short made-up line {k}, 30 bytes." for k in "pqr")
+    rows = [(1, [LINES[0], p]), (2, [q, LINES[1]]), (3, [LINES[2], p, q, r]), (4, [p, q, LINES[3]]), (5, [LINES[4], "", q, r]), (6, [r, p])]
+    docs = spark.createDataFrame([(i, "\n".join(lines)) for i, lines in rows], "doc_id long, text string").repartition(3)
+    got = {r.doc_id: r.text for r in line_overlap.without_shared_lines(docs).collect()}
+    assert got == {i: "\n".join(lines) for i, lines in rows} | {4: LINES[3], 5: f"{LINES[4]}\n"}
+
+
 def test_odd_rows(odd_docs, odd_texts):
     got = line_overlap.without_shared_lines(odd_docs)
     assert got.columns == [*odd_docs.columns, "n_lines", "n_removed"]
