@@ -11,8 +11,9 @@ of the corpus still costs one comparison per document.
 
 Each pair found this way is also aligned by patience diff, which finds blocks
 that the earlier document holds with other lines in between: lines are matched
-in their longest common order, the n-th occurrence of a line with the n-th, and
-matches grow up and down over equal lines.
+in the common order with the most bytes, the n-th occurrence of a line with the
+n-th, and matches grow up and down over equal lines. What is left is aligned
+again until that gives no block to delete, since passages may have changed places.
 """
 
 from __future__ import annotations
@@ -39,17 +40,24 @@ def _by_occurrence(lines: list) -> Iterator[tuple]:
         yield x, seen[x]
 
 
-def aligned_blocks(a: list, b: list) -> list[tuple[int, int]]:
-    """Stretches of ``b`` (first and end place) that patience diff aligns with equal stretches of ``a``."""
+def aligned_blocks(a: list, b: list, sizes: list[int] | None = None) -> list[tuple[int, int]]:
+    """Stretches of ``b`` (first and end place) that patience diff aligns with equal stretches of ``a``.
+
+    ``sizes`` are the bytes of the lines of ``b``; without them all lines weigh the same.
+    """
     place = {x: i for i, x in enumerate(_by_occurrence(a))}
     both = [(place[x], j) for j, x in enumerate(_by_occurrence(b)) if x in place]
-    tails: list[int] = []
+    tails: list[int] = []  # where the best orders end in a, each heavier than the ones before
+    weights: list[int] = []
     last: list[int] = []
     before = []
-    for k, (i, _) in enumerate(both):
-        at = bisect_left(tails, i)
+    for k, (i, j) in enumerate(both):
+        at = end = bisect_left(tails, i)
         before.append(last[at - 1] if at else -1)
-        tails[at:at + 1], last[at:at + 1] = [i], [k]
+        weight = (weights[at - 1] if at else 0) + 1 + (sizes[j] if sizes else 0)
+        while end < len(tails) and weights[end] <= weight:
+            end += 1
+        tails[at:end], weights[at:end], last[at:end] = [i], [weight], [k]
     matched = []
     k = last[-1] if last else -1
     while k >= 0:
@@ -122,8 +130,13 @@ def _aligned(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         out = []
         for doc, check, lines, sizes, earlier, starts, ends in zip(*(c.to_pylist() for c in batch.columns)):
-            blocks = [*zip(starts, ends), *aligned_blocks(earlier, lines)]
-            out.append((doc, check, sorted({k for a, b in blocks if sum(sizes[a:b]) >= BLOCK_BYTES for k in range(a, b)})))
+            gone: set[int] = set()
+            blocks = [*zip(starts, ends), *aligned_blocks(earlier, lines, sizes)]
+            while found := {k for a, b in blocks if sum(sizes[a:b]) >= BLOCK_BYTES for k in range(a, b)}:
+                gone |= found
+                lines = [None if k in found else x for k, x in enumerate(lines)]
+                blocks = aligned_blocks(earlier, lines, sizes)
+            out.append((doc, check, sorted(gone)))
         columns = list(zip(*out)) or [()] * 3
         yield pa.RecordBatch.from_arrays([pa.array(columns[0], pa.int64()), pa.array(columns[1], pa.int64()),
                                           pa.array(columns[2], pa.list_(pa.int32()))], ["doc", "check", "gone"])
@@ -143,7 +156,9 @@ def without_shared_lines(docs: DataFrame, id_col: str = "doc_id", text_col: str
         .dropDuplicates(KEY), "lines")
     held = lines.select(F.struct(*KEY).alias("key"), F.inline("spans"))
     first = held.groupBy("span").agg(F.min("key").alias("first"), F.max("key").alias("last")).where("first.doc < last.doc")
-    pairs = (held.join(first.drop("last"), "span").where("first.doc < key.doc").groupBy("key", "first")
+    # a table of its own, so that the join can send it to every executor or split a span that many texts hold
+    first = stored(first.drop("last"), "first-holders")
+    pairs = (held.join(first, "span").where("first.doc < key.doc").groupBy("key", "first")
              .agg(F.collect_list(F.struct("start", "end")).alias("shared")))
     earlier = lines.select(F.struct(*KEY).alias("first"), F.col("lines").alias("earlier"))
     pairs = pairs.join(earlier, "first").select("key.doc", "key.check", "earlier", "shared").join(lines.drop("spans"), KEY)

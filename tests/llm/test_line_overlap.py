@@ -30,6 +30,17 @@ def test_block_of_short_lines_first_seen_apart(spark):
     assert got == {i: "\n".join(lines) for i, lines in rows} | {4: LINES[3], 5: f"{LINES[4]}\n"}
 
 
+def test_passages_in_another_order(spark):
+    """The first text holds each passage with a line in between, and many short lines in front."""
+    p, q = ([f"made-up {name} line {k}, about 35 bytes long" for k in range(2)] for name in "pq")
+    short = [f"{k}." for k in range(6)]
+    rows = [(1, [*short, p[0], LINES[0], p[1], LINES[1], q[0], LINES[2], q[1]]), (2, [*q, LINES[3], *p, LINES[4], *short]),
+            (3, [LINES[5], *LINES[6:8]]), (4, [*LINES[6:8], LINES[5]])]
+    docs = spark.createDataFrame([(i, "\n".join(lines)) for i, lines in rows], "doc_id long, text string")
+    got = {r.doc_id: r.text for r in line_overlap.without_shared_lines(docs).collect()}
+    assert got == {i: "\n".join(lines) for i, lines in rows} | {2: "\n".join([LINES[3], LINES[4], *short]), 4: ""}
+
+
 def test_odd_rows(odd_docs, odd_texts):
     got = line_overlap.without_shared_lines(odd_docs)
     assert got.columns == [*odd_docs.columns, "n_lines", "n_removed"]
