@@ -34,8 +34,14 @@ def _documents(rows: DataFrame, docs: DataFrame) -> DataFrame:
 
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
-    """Drop texts without a recognisable language and fill in missing language labels."""
-    named = language.identify(_rows(docs), language.train(docs)).where(F.col("lang_pred") != language.UNKNOWN)
+    """Drop texts without a recognisable language and fill in missing language labels.
+
+    Without a labelled text to learn from, every text with a letter stays, labelled as it came.
+    """
+    rows, model = _rows(docs), language.train(docs)
+    if model is None:
+        return _documents(rows.where(F.col("text").rlike(r"\p{L}")), docs)
+    named = language.identify(rows, model).where(F.col("lang_pred") != language.UNKNOWN)
     filled = named.withColumn("row", F.col("row").withField("lang", F.coalesce("row.lang", "lang_pred")))
     return _documents(filled, docs)
 

@@ -19,3 +19,12 @@ def test_stages_take_effect_on_odd_rows(spark, odd_texts, tmp_path):
     assert left[2] == [0, 1, 7, 8, 9, 10, 11, 12]
     assert left[3] == left[4] == [0, 1, 7, 8, 10, 11, 12]
     assert docs.where("decodes_to_text").count() == len(left[4]) - 1  # a text with the blank mark itself decodes to blanks
+
+
+def test_texts_stay_when_there_is_no_label_to_learn_from(spark):
+    texts = ["A made-up text.", "Noch ein erfundener Text.", "12 + 34", "", None]
+    kind = "doc_id long, text string, lang string, source string, n_chars long"
+    for rows, langs in (([(i, t, None, "s", 0) for i, t in enumerate(texts)], [None, None]), ([(None, t, "xx", "s", 0) for t in texts], ["xx", "xx"])):
+        docs = spark.createDataFrame(rows, kind)
+        left = sorted(corpus_pipeline.keep_known_languages(spark, docs, "").collect(), key=lambda r: r.text)
+        assert [(r.text, r.lang) for r in left] == list(zip(texts[:2], langs))
