@@ -34,7 +34,7 @@ def _documents(rows: DataFrame, docs: DataFrame) -> DataFrame:
 
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
-    """Drop texts without a recognisable language and fill in missing language labels.
+    """Drop texts without a letter and fill in missing language labels; labels that are there stay as they are.
 
     Without a labelled text to learn from, every text with a letter stays, labelled as it came.
     """
