@@ -69,7 +69,7 @@ def sketches(sets: np.ndarray, begin: np.ndarray) -> np.ndarray:
 
 
 def sketch_documents(docs: DataFrame, size: int, id_col: str, text_col: str) -> DataFrame:
-    """Columns id, n_shingles, node (hash of the shingle set, null if empty), bands, and four bits of every coordinate."""
+    """Columns id, check (of the text), n_shingles, node (hash of the shingle set, null if empty), bands, and four bits of every coordinate."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for part in chunks(batches, 1):
@@ -88,17 +88,17 @@ def sketch_documents(docs: DataFrame, size: int, id_col: str, text_col: str) ->
             bands = pa.ListArray.from_arrays(pa.array(np.append(0, np.cumsum(full * bands.shape[1])).astype(np.int32)),
                                              pa.array(bands[full].view(np.int64).ravel()))
             yield pa.RecordBatch.from_arrays(
-                [part.column(0), pa.array(counts), pa.array(node, mask=~full), bands,
+                [part.column(0), part.column(2), pa.array(counts), pa.array(node, mask=~full), bands,
                  *(pa.array(np.ascontiguousarray(packed[:, k])) for k in range(len(_BITS)))],
-                ["id", "n_shingles", "node", "bands", *_BITS])
+                ["id", "check", "n_shingles", "node", "bands", *_BITS])
 
     kind = docs.schema[id_col].dataType.simpleString()
-    return docs.select(id_col, text_col).mapInArrow(
-        run, f"id {kind}, n_shingles long, node long, bands array<long>, " + ", ".join(f"{c} long" for c in _BITS))
+    return docs.select(id_col, text_col, F.xxhash64(text_col)).mapInArrow(
+        run, f"id {kind}, check long, n_shingles long, node long, bands array<long>, " + ", ".join(f"{c} long" for c in _BITS))
 
 
-def _full_sets(docs: DataFrame, size: int, id_col: str, text_col: str) -> DataFrame:
-    """Columns node and shingles of each row; ``docs`` has the node beside the text."""
+def _full_sets(texts: DataFrame, size: int) -> DataFrame:
+    """Columns node and shingles of each row; ``texts`` has the node and the text."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for part in chunks(batches, 1):
@@ -106,7 +106,7 @@ def _full_sets(docs: DataFrame, size: int, id_col: str, text_col: str) -> DataFr
             sets = pa.ListArray.from_arrays(pa.array(begin.astype(np.int32)), pa.array(sets.view(np.int64)))
             yield pa.RecordBatch.from_arrays([part.column(0), sets], ["node", "shingles"])
 
-    return docs.select("node", text_col).mapInArrow(run, "node long, shingles array<long>")
+    return texts.mapInArrow(run, "node long, shingles array<long>")
 
 
 def _may_link(a: str, b: str, percent: int) -> Column:
@@ -176,16 +176,18 @@ def near_duplicates(docs: DataFrame, size: int = 5, percent: int = 80, id_col: s
     """
     rows = stored(sketch_documents(docs, size, id_col, text_col), "sketches")
     full = rows.where("node is not null")
-    nodes = stored(full.groupBy("node").agg(F.min("id").alias("first_id"), *(F.min(c).alias(c) for c in (
+    nodes = stored(full.groupBy("node").agg(F.min("id").alias("first_id"), F.min(F.struct("id", "check")).alias("source"), *(F.min(c).alias(c) for c in (
         "n_shingles", *_BITS))), "nodes")
 
     in_band = full.select(F.explode("bands").alias("band"), "node")
     shared = in_band.groupBy("band").agg(F.min("node").alias("_first"), F.max("node").alias("_last")).where("_first != _last")
     members = stored(in_band.join(shared.select("band"), "band").distinct(), "bands")
 
-    wanted = members.select("node").distinct().join(nodes, "node").select("node", F.col("first_id").alias(id_col))
-    texts = docs.select(id_col, text_col).join(wanted, docs[id_col].eqNullSafe(wanted[id_col])).select("node", text_col)
-    sets = _full_sets(texts, size, id_col, text_col)
+    # ids may repeat or be null, so a text is known by its checksum too
+    wanted = members.select("node").distinct().join(nodes, "node").select("node", "source.*")
+    texts = docs.select(F.col(id_col).alias("_id"), F.col(text_col).alias("_text"), F.xxhash64(text_col).alias("_check"))
+    texts = texts.join(wanted, F.col("_id").eqNullSafe(F.col("id")) & (F.col("_check") == F.col("check"))).select("node", "_text")
+    sets = _full_sets(texts, size)
     sets = stored(sets, "shingles")
 
     reach = members.join(members.groupBy("band").count(), "band").groupBy("node").agg(F.sum("count").alias("reach"))

@@ -52,3 +52,13 @@ def test_components_of_a_long_chain_and_a_star(spark):
     links = [(k, k + 1) for k in range(60)] + [(100, k) for k in range(101, 140)] + [(7, 7)]
     got = {tuple(r) for r in connected_components(spark.createDataFrame(links, "a long, b long")).collect()}
     assert got == {(k, 0) for k in range(61)} | {(k, 100) for k in range(100, 140)}
+
+
+def test_texts_under_one_id_keep_their_own_words(spark):
+    """The second and third text share an id and three quarters of their words; only the second is close to the first."""
+    words = [f"w{k}" for k in range(100)]
+    close, apart = [f"x{k}" for k in range(5)] + words[5:], words[:86] + [f"y{k}" for k in range(14)]
+    for repeated in (5, None):
+        docs = spark.createDataFrame([(1, " ".join(close)), (repeated, " ".join(words)), (repeated, " ".join(apart))], "doc_id int, text string")
+        got = near_duplicates.near_duplicates(docs, size=1).collect()
+        assert sorted(map(str, map(tuple, got))) == sorted(map(str, [(1, 100, 1, True), (repeated, 100, 1, False), (repeated, 100, repeated, True)]))
