@@ -28,7 +28,7 @@ RING = 512
 QUERIES_AT_ONCE = 8192
 
 
-def _matrix(column: pa.Array, width: int) -> np.ndarray:
+def as_matrix(column: pa.Array, width: int) -> np.ndarray:
     """Vectors as rows, padded with zeros to ``width`` components."""
     sizes = column.value_lengths().to_numpy()
     out = np.zeros((len(column), width))
@@ -37,7 +37,7 @@ def _matrix(column: pa.Array, width: int) -> np.ndarray:
     return out
 
 
-def _distances(x: np.ndarray, pivots: np.ndarray, longest: float) -> np.ndarray:
+def distances(x: np.ndarray, pivots: np.ndarray, longest: float) -> np.ndarray:
     """From vectors to pivots, both lengthened to the squared length ``longest``."""
     lift = np.sqrt(np.maximum(longest - (x * x).sum(axis=1), 0))[:, None] * np.sqrt(
         np.maximum(longest - (pivots * pivots).sum(axis=1), 0))
@@ -109,13 +109,13 @@ def largest_products(vectors: DataFrame, is_query: Column, k: int = 5, id_col: s
     if longest >= 2**53:
         raise ValueError("components are too large for exact inner products")
     chosen = rows.orderBy(F.xxhash64("row"), "row").limit(PIVOTS).select("row", "x").toArrow().combine_chunks()
-    pivot_rows, pivots = chosen["row"].to_numpy(), _matrix(chosen["x"].combine_chunks(), width)
+    pivot_rows, pivots = chosen["row"].to_numpy(), as_matrix(chosen["x"].combine_chunks(), width)
     shared = spark.sparkContext.broadcast((pivot_rows, pivots))
 
     def placed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             if batch.num_rows:
-                far = _distances(_matrix(batch.column(2), width), shared.value[1], longest)
+                far = distances(as_matrix(batch.column(2), width), shared.value[1], longest)
                 yield pa.RecordBatch.from_arrays([pa.array(far.argmin(axis=1)), pa.array(far.min(axis=1)), *batch.columns],
                                                  ["cell", "distance", "row", "id", "x"])
 
@@ -128,7 +128,7 @@ def largest_products(vectors: DataFrame, is_query: Column, k: int = 5, id_col: s
     for p in range(passes):
         part = rows.where("is_query").where(F.pmod(F.xxhash64("row"), F.lit(passes)) == p).select("row", "id", "x").toArrow()
         block = spark.sparkContext.broadcast((part["row"].to_numpy(), part["id"].to_numpy(),
-                                              _matrix(part["x"].combine_chunks(), width)))
+                                              as_matrix(part["x"].combine_chunks(), width)))
 
         def run(batches: Iterator[pa.RecordBatch], block=block) -> Iterator[pa.RecordBatch]:
             asked = QueryBlock(block.value[0], block.value[2], *shared.value, longest, k)
@@ -138,7 +138,7 @@ def largest_products(vectors: DataFrame, is_query: Column, k: int = 5, id_col: s
                 for a, b in zip(cuts, [*cuts[1:], len(cells)]):
                     part = batch.slice(a, b - a)
                     asked.read_cell(int(cells[a]), part.column(1).to_numpy(), part.column(2).to_numpy(),
-                                    part.column(3).to_numpy(zero_copy_only=False), _matrix(part.column(4), width))
+                                    part.column(3).to_numpy(zero_copy_only=False), as_matrix(part.column(4), width))
             query, found, score = asked.found
             yield pa.RecordBatch.from_arrays([pa.array(block.value[0][query]), pa.array(block.value[1][query]), pa.array(found),
                                               pa.array(score.astype(np.int64))], ["row", "query_id", id_col, "score"])
