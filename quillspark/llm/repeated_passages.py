@@ -12,9 +12,10 @@ places are such anchors, each with a run of neighbouring windows.
    is repeated as a whole. Runs that share their leading string with a
    different run, or lie at the edge of a partition, need a closer look.
 2. The windows of those runs are suffixes of ``LENGTH`` bytes. They are
-   range-partitioned again, sorted in blocks by a multikey sort (eight bytes at
-   a time, refining ties only) and compared with their neighbours; windows
-   whose leading string lies at the edge of a block are compared across blocks.
+   range-partitioned again by the bytes that up to ``PART`` neighbours share,
+   sorted in blocks by a multikey sort (eight bytes at a time, refining ties
+   only) and compared with their neighbours; windows whose shared bytes lie at
+   the edge of a block are compared across blocks.
 3. Each text is cut by all repeated windows found in it.
 """
 
@@ -33,6 +34,8 @@ from quillspark.llm.words import SpanHashes, chunks, text_bytes
 LENGTH = 100
 GRAM = 32
 WINDOWS_AT_ONCE = 150_000
+#: Neighbouring windows of a run that are sorted by all the bytes they share, not by the anchor alone.
+PART = 18
 
 
 def anchored_runs(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, ...]:
@@ -101,6 +104,33 @@ def _classified(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         yield rows(1, held)
 
 
+def _parts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Cut runs into parts of up to ``PART`` windows, led by a hash of the bytes that all windows of the part share.
+
+    Equal windows have their anchor at the same place, and parts are cut by the
+    distance to it, so equal windows come to parts with the same hash. A common
+    string that stands in many different surroundings has many hashes.
+    """
+    reach = LENGTH - GRAM + 1
+    for batch in chunks(batches, 4):
+        data, offsets = text_bytes(batch.column(4))
+        begin, last = offsets[:-1], offsets[1:] - LENGTH
+        hashes, lead = SpanHashes(data), batch.column(0).to_numpy().view(np.uint64)
+        anchor = last + (hashes.of_length(GRAM)[last[:, None] + np.arange(reach)] == lead[:, None]).argmax(axis=1)
+        raw = data.tobytes()
+        for nearest in range(0, reach, PART):
+            farthest = min(nearest + PART, reach) - 1
+            a, b = np.maximum(anchor - farthest, begin), np.minimum(anchor - nearest, last)
+            row = np.flatnonzero(a <= b)
+            a, b = a[row], b[row]
+            shared = hashes.between(anchor[row] - nearest, anchor[row] - farthest + LENGTH)
+            yield pa.RecordBatch.from_arrays(
+                [pa.array(shared.view(np.int64)), *(batch.column(k).take(pa.array(row)) for k in (1, 2)),
+                 pa.array((batch.column(3).to_numpy()[row] + a - begin[row]).astype(np.int32)),
+                 pa.array([raw[i:j] for i, j in zip(a.tolist(), (b + LENGTH).tolist())], pa.binary())],
+                ["lead", "doc", "check", "first", "bytes"])
+
+
 def multikey_order(words: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """Order of rows of big-endian words, equal rows as given, and the group of equal rows of each place in that order."""
     order = np.argsort(words[:, 0], kind="stable")
@@ -236,7 +266,8 @@ def without_repeats(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
     near = beside(texts, close, marks.where("kind = 1").count(), "inner")
     suffixes = near.select("doc", "check", F.col("text").cast("binary").alias("text"), F.explode("runs").alias("run")).select(
         "run.lead", "doc", "check", "run.first",
-        F.expr(f"substring(text, run.first + 1, run.last - run.first + {LENGTH})").alias("bytes"))
+        F.expr(f"substring(text, run.first + 1, run.last - run.first + {LENGTH})").alias("bytes")).mapInArrow(
+        _parts, "lead long, doc long, check long, first int, bytes binary")
     order = ["lead", "doc", "check", "first"]
     found = stored(suffixes.repartitionByRange(*order).sortWithinPartitions(*order).mapInArrow(
         _compared, "doc long, check long, start int, end int, suffix binary"), "windows")

@@ -22,6 +22,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from quillspark.llm.tables import read_corpus
+from quillspark.llm.words import chunks
 
 BLANK = "▁"
 NO_RANK = np.iinfo(np.int32).max
@@ -224,29 +225,34 @@ def decode_ids(vocabulary: Vocabulary, ids: np.ndarray, offsets: np.ndarray) ->
     return [joined[a + joined.startswith(b" ", a, b):b].decode("utf-8", "replace") for a, b in zip(ends, ends[1:])]
 
 
-def _slices(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for batch in batches:
-        for at in range(0, batch.num_rows, TEXTS_AT_ONCE):
-            yield batch.slice(at, TEXTS_AT_ONCE)
-
-
-def encode(docs: DataFrame, vocabulary: Vocabulary, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
+def encode(docs: DataFrame, vocabulary: Vocabulary, id_col: str = "doc_id", text_col: str = "text",
+           decoded: str | None = None) -> DataFrame:
     """Token ids of every whole text, the end id last: columns ``id_col`` and ids.
 
     A null or empty text has the end id alone. Repeated rows stay repeated and
-    an empty table gives an empty one.
+    an empty table gives an empty one. With ``decoded``, a column of that name
+    holds the text that the ids decode to.
     """
     shared = docs.sparkSession.sparkContext.broadcast(vocabulary)  # as large as the model's vocabulary
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encoder = Encoder(shared.value)
-        for part in _slices(batches):
-            yield pa.RecordBatch.from_arrays([part.column(0), encoder(part.column(1).to_pylist())], [id_col, "ids"])
-
-    schema = T.StructType([docs.schema[id_col], T.StructField("ids", T.ArrayType(T.IntegerType()))])
+        for part in chunks(batches, 1):
+            columns = {id_col: part.column(0), "ids": encoder(part.column(1).to_pylist())}
+            if decoded:
+                columns[decoded] = _decoded(shared.value, columns["ids"])
+            yield pa.RecordBatch.from_pydict(columns)
+
+    schema = T.StructType([docs.schema[id_col], T.StructField("ids", T.ArrayType(T.IntegerType())),
+                           *([T.StructField(decoded, T.StringType())] if decoded else [])])
     return docs.select(id_col, text_col).mapInArrow(run, schema)
 
 
+def _decoded(vocabulary: Vocabulary, ids: pa.ListArray) -> pa.Array:
+    sizes = np.nan_to_num(ids.value_lengths().to_numpy(zero_copy_only=False)).astype(np.int64)
+    return pa.array(decode_ids(vocabulary, ids.flatten().to_numpy(), np.append(0, np.cumsum(sizes))), pa.string())
+
+
 def decode(tokens: DataFrame, vocabulary: Vocabulary, id_col: str = "doc_id", ids_col: str = "ids") -> DataFrame:
     """Texts of token id lists: columns ``id_col``, ids and text.
 
@@ -256,11 +262,11 @@ def decode(tokens: DataFrame, vocabulary: Vocabulary, id_col: str = "doc_id", id
     shared = tokens.sparkSession.sparkContext.broadcast(vocabulary)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for part in _slices(batches):
-            ids = part.column(1)
-            sizes = np.nan_to_num(ids.value_lengths().to_numpy(zero_copy_only=False)).astype(np.int64)
-            texts = decode_ids(shared.value, ids.flatten().to_numpy(), np.append(0, np.cumsum(sizes)))
-            yield pa.RecordBatch.from_arrays([part.column(0), ids, pa.array(texts, pa.string())], [id_col, "ids", "text"])
+        for batch in batches:
+            for at in range(0, batch.num_rows, TEXTS_AT_ONCE):
+                part = batch.slice(at, TEXTS_AT_ONCE)
+                yield pa.RecordBatch.from_arrays([part.column(0), part.column(1), _decoded(shared.value, part.column(1))],
+                                                 [id_col, "ids", "text"])
 
     schema = T.StructType([tokens.schema[id_col], T.StructField("ids", T.ArrayType(T.IntegerType())),
                            T.StructField("text", T.StringType())])
@@ -274,7 +280,7 @@ def default_model() -> str:
 def token_digests(spark: SparkSession, root: str) -> DataFrame:
     """Token count and checksums of ids and decoded text of every document, to prove a tokenised corpus complete."""
     vocabulary = load_vocabulary(default_model())
-    texts = decode(encode(read_corpus(spark, root), vocabulary), vocabulary)
+    texts = encode(read_corpus(spark, root), vocabulary, decoded="text")
     return texts.select("doc_id", F.size("ids").cast("long").alias("n_tokens"),
                         F.sha2(F.array_join("ids", " ").cast("binary"), 256).alias("ids_sha256"),
                         F.sha2(F.col("text").cast("binary"), 256).alias("decoded_sha256"))
