@@ -13,20 +13,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from quillspark.llm import decontamination, language, line_overlap, near_duplicates, subwords
-from quillspark.llm.tables import ENTRIES_TO_SEND, in_small_batches, read_corpus, stored
+from quillspark.llm.tables import KEY, beside, keyed, read_corpus, stored
 
 
 def _rows(docs: DataFrame) -> DataFrame:
-    """The text beside one column ``row`` with everything else and a number of its own, so that ids may repeat."""
-    others = [F.col(c) for c in docs.columns if c != "text"]
-    return in_small_batches(docs).select(F.struct(*others, F.monotonically_increasing_id().alias("_number")).alias("row"), "text")
-
-
-def _only(docs: DataFrame, numbers: DataFrame, how: str) -> DataFrame:
-    """The documents whose numbers are (left_semi) or are not (left_anti) in a table of numbers."""
-    few = numbers.count() <= ENTRIES_TO_SEND
-    kept = _rows(docs).withColumn("_number", F.col("row._number")).join(F.broadcast(numbers) if few else numbers, "_number", how)
-    return _documents(kept, docs)
+    """The text beside one column ``row`` with everything else, so that no name can clash with a stage's own."""
+    return docs.select(F.struct(*[F.col(c) for c in docs.columns if c != "text"], F.lit(0).alias("_")).alias("row"), "text")
 
 
 def _documents(rows: DataFrame, docs: DataFrame) -> DataFrame:
@@ -36,7 +28,8 @@ def _documents(rows: DataFrame, docs: DataFrame) -> DataFrame:
 def keep_known_languages(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
     """Drop texts without a letter and fill in missing language labels; labels that are there stay as they are.
 
-    Without a labelled text to learn from, every text with a letter stays, labelled as it came.
+    Null texts go, repeated rows stay. Without a labelled text to learn from,
+    every text with a letter stays, labelled as it came.
     """
     rows, model = _rows(docs), language.train(docs)
     if model is None:
@@ -47,33 +40,48 @@ def keep_known_languages(spark: SparkSession, docs: DataFrame, root: str) -> Dat
 
 
 def cut_shared_lines(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
-    """Cut blocks of lines that an earlier document holds, and drop documents of which nothing is left."""
+    """Cut blocks of lines that an earlier document holds, and drop documents of which nothing is left.
+
+    Null texts and repeated rows of one id stay as they are.
+    """
     rows = _rows(docs).withColumn("doc_id", F.col("row.doc_id"))
     cut = line_overlap.without_shared_lines(rows).where((F.col("n_removed") == 0) | F.col("text").rlike(r"\S"))
     return _documents(cut.withColumn("row", F.col("row").withField("n_chars", F.length("text").cast("long"))), docs)
 
 
 def keep_one_of_each_group(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
-    """Keep the document with the smallest id of every group of near duplicates; repeated rows go too."""
-    ids = _rows(docs).select(F.struct("row.doc_id", "row._number").alias("id"), "text")
-    groups = near_duplicates.near_duplicates(ids, id_col="id")
-    return _only(docs, stored(groups.where("kept").select("id._number"), "kept"), "left_semi")
+    """Keep the document with the smallest id of every group of near duplicates.
+
+    Of repeated rows one stays. Null texts resemble nothing and stay.
+    """
+    # the numbers that tell repeated rows apart depend on how files are split, so they are written before they are used
+    rows = stored(_rows(docs).withColumn("number", F.monotonically_increasing_id()), "numbered")
+    groups = near_duplicates.near_duplicates(rows.select(F.struct("row.doc_id", "number").alias("id"), "text"), id_col="id")
+    kept = stored(groups.where("kept").select("id.number"), "kept")
+    return _documents(rows.join(kept, "number", "left_semi"), docs)
 
 
 def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
-    """Drop documents that contain the text of a benchmark item."""
-    ids = _rows(docs).select(F.col("row._number").alias("_number"), "text")
-    leaks = decontamination.find_leaks(ids, read_corpus(spark, root, "benchmark"), id_col="_number")
-    return _only(docs, stored(leaks.select("_number").distinct(), "leaks"), "left_anti")
+    """Drop documents that contain the text of a benchmark item.
+
+    Null texts stay; repeated rows stay or go together.
+    """
+    rows = keyed(_rows(docs).withColumn("id", F.col("row.doc_id")), "id", "text")
+    leaks = decontamination.find_leaks(rows.select(F.struct(*KEY).alias("key"), "text"), read_corpus(spark, root, "benchmark"), id_col="key")
+    leaks = stored(leaks.select("key.*").distinct(), "leaks")
+    return _documents(beside(rows, leaks, leaks.count(), "left_anti"), docs)
 
 
 def tokenize(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
-    """Token ids of every document, and whether they decode to the same text."""
+    """Token ids of every document, and whether they decode to the same text.
+
+    A null text has the end id alone; repeated rows stay.
+    """
     vocabulary = subwords.load_vocabulary(subwords.default_model())
     rows = docs.select(F.struct("doc_id", "lang", "source", F.xxhash64(F.coalesce("text", F.lit(""))).alias("check")).alias("row"), "text")
-    tokens = subwords.decode(subwords.encode(rows, vocabulary, "row"), vocabulary, "row")
-    return tokens.select("row.doc_id", "row.lang", "row.source", "ids", F.size("ids").cast("long").alias("n_tokens"),
-                         (F.xxhash64("text") == F.col("row.check")).alias("decodes_to_text"))
+    return subwords.encode(rows, vocabulary, "row", decoded="text").select(
+        "row.doc_id", "row.lang", "row.source", "ids", F.size("ids").cast("long").alias("n_tokens"),
+        (F.xxhash64("text") == F.col("row.check")).alias("decodes_to_text"))
 
 
 STAGES: list[tuple[str, Callable[[SparkSession, DataFrame, str], DataFrame]]] = [
