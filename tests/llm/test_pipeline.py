@@ -1,4 +1,4 @@
-from corpus_rows import odd_texts
+from corpus_rows import odd_texts, prose
 import corpus_pipeline
 from quillspark.llm.tables import stored
 
@@ -28,3 +28,23 @@ def test_texts_stay_when_there_is_no_label_to_learn_from(spark):
         docs = spark.createDataFrame(rows, kind)
         left = sorted(corpus_pipeline.keep_known_languages(spark, docs, "").collect(), key=lambda r: r.text)
         assert [(r.text, r.lang) for r in left] == list(zip(texts[:2], langs))
+
+
+def test_the_same_documents_stay_when_files_are_split_otherwise_later(spark, odd_texts):
+    rows = [(10 * k + j, f"{prose(100 + k, 40)} {'again ' * (j % 2)}", "en", "s", 0) for k in range(60) for j in range(4)]
+    docs = stored(spark.createDataFrame(rows, "doc_id long, text string, lang string, source string, n_chars long").repartition(6), "docs")
+    left = corpus_pipeline.keep_one_of_each_group(spark, docs, "")
+    split = spark.conf.get("spark.sql.files.maxPartitionBytes")
+    spark.conf.set("spark.sql.files.maxPartitionBytes", "2000")
+    spark.conf.set("spark.sql.files.openCostInBytes", "1")
+    try:
+        assert sorted(r.doc_id for r in left.select("doc_id").collect()) == [10 * k for k in range(60)]
+    finally:
+        spark.conf.set("spark.sql.files.maxPartitionBytes", split)
+        spark.conf.unset("spark.sql.files.openCostInBytes")
+
+
+def test_all_stages_run_on_an_empty_table(spark, tmp_path):
+    for name, kind in (("documents", "doc_id long, text string, lang string, source string, n_chars long"), ("benchmark", "item_id long, text string")):
+        spark.createDataFrame([], kind).write.parquet(str(tmp_path / f"{name}.parquet"))
+    assert corpus_pipeline.run(spark, str(tmp_path)).count() == 0
