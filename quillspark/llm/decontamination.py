@@ -60,13 +60,13 @@ class ItemIndex:
         #: Every shingle with the window lengths in which it matters.
         self.shingles, self.sizes = np.unique(np.stack([flat, sizes.astype(np.uint64)]), axis=1)
         self.prints = _fingerprints(np.array([_signs(r).sum(axis=0) for r in self.runs]).reshape(len(self.runs), 128))
-        values = (self.prints[:, :, None] ^ _NEAR) + (np.arange(8, dtype=np.int64) << 16)[:, None]
-        order = np.argsort(values.ravel(), kind="stable")
-        self.values, self.items = values.ravel()[order], (order // (8 * len(_NEAR))).astype(np.int32)
+        values = ((self.prints[:, :, None] ^ _NEAR) + (np.arange(8, dtype=np.uint32) << 16)[:, None]).ravel()
+        order = np.argsort(values, kind="stable")
+        self.values, self.items = values[order], (order // (8 * len(_NEAR))).astype(np.int32)
 
     def near(self, prints: np.ndarray, words: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """Pairs of a window and an item of its length within ``RADIUS`` bits."""
-        keys = (prints + (np.arange(8, dtype=np.int64) << 16)).ravel()
+        keys = (prints + (np.arange(8, dtype=np.uint32) << 16)).ravel()
         start, end = np.searchsorted(self.values, keys), np.searchsorted(self.values, keys, "right")
         counts = end - start
         window = np.repeat(np.arange(len(keys)) // 8, counts)

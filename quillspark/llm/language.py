@@ -24,12 +24,14 @@ from quillspark.llm.tables import read_corpus
 from quillspark.llm.words import SpanHashes, chunks, text_bytes
 
 STRINGS = (2, 3, 4)
-PLACES = 1 << 14  # the top 14 bits of a hash
+PLACES = 1 << 16  # the top 16 bits of a hash
 #: Labelled texts taken per language to fit the classifier, and how many of them serve as landmarks.
 SAMPLE = 250
 LANDMARKS = 64
 RIDGE = 1e-2
 UNKNOWN = "und"
+#: Texts whose places are held unpacked at a time.
+TEXTS_AT_ONCE = 100
 
 
 @dataclass
@@ -46,30 +48,31 @@ def presence(data: np.ndarray, offsets: np.ndarray) -> np.ndarray:
     hashes = SpanHashes(data, fold=True)
     row = np.repeat(np.arange(len(offsets) - 1), np.diff(offsets))
     for size in STRINGS:
-        at = (hashes.of_length(size) >> np.uint64(50)).astype(np.int64)
+        at = (hashes.of_length(size) >> np.uint64(48)).astype(np.int64)
         inside = row[:len(at)] == row[size - 1:]
         found[row[:len(at)][inside], at[inside]] = True
     return found
 
 
-def _unit(found: np.ndarray) -> np.ndarray:
+def _unit(packed: np.ndarray) -> np.ndarray:
+    """Places of texts from packed bits, one row of length 1 each."""
+    found = np.unpackbits(packed, axis=1)
     return found / np.sqrt(np.maximum(found.sum(axis=1, keepdims=True), 1)).astype(np.float32)
 
 
-def fit(vectors: np.ndarray, labels: list[str]) -> LanguageModel:
-    """Kernel ridge regression of each language against the rest on Nyström features."""
+def fit(packed: np.ndarray, labels: list[str]) -> LanguageModel:
+    """Kernel ridge regression of each language against the rest on Nyström features of packed place bits."""
     languages = sorted(set(labels))
     names = np.array(labels)
-    marks = np.concatenate([np.flatnonzero(names == name)[:LANDMARKS] for name in languages])
-    unit = _unit(vectors)
-    landmarks = unit[marks].astype(np.float64)
-    values, basis = np.linalg.eigh(landmarks @ landmarks.T)
+    landmarks = _unit(packed[np.concatenate([np.flatnonzero(names == name)[:LANDMARKS] for name in languages])])
+    kernel = np.concatenate([_unit(packed[k:k + TEXTS_AT_ONCE]) @ landmarks.T for k in range(0, len(packed), TEXTS_AT_ONCE)])
+    values, basis = np.linalg.eigh((landmarks @ landmarks.T).astype(np.float64))
     kept = values > 1e-6 * values.max()
     root = basis[:, kept] / np.sqrt(values[kept])
-    features = unit @ (landmarks.T @ root)
+    features = kernel @ root
     targets = np.where(names[:, None] == np.array(languages), 1.0, -1.0)
     weight = np.linalg.solve(features.T @ features + RIDGE * len(names) * np.eye(kept.sum()), features.T @ targets)
-    return LanguageModel(languages, (landmarks.T @ (root @ weight)).astype(np.float32))
+    return LanguageModel(languages, landmarks.T @ (root @ weight).astype(np.float32))
 
 
 def train(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", label_col: str = "lang") -> LanguageModel | None:
@@ -84,17 +87,18 @@ def train(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", label
               .select(id_col, F.col(label_col).alias("_label")))
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for part in chunks(batches, 1):
-            packed = np.packbits(presence(*text_bytes(part.column(1))), axis=1)
-            yield pa.RecordBatch.from_arrays([part.column(0), pa.array([p.tobytes() for p in packed])], ["label", "found"])
+        for chunk in chunks(batches, 1):
+            for start in range(0, chunk.num_rows, TEXTS_AT_ONCE):
+                part = chunk.slice(start, TEXTS_AT_ONCE)
+                packed = np.packbits(presence(*text_bytes(part.column(1))), axis=1)
+                yield pa.RecordBatch.from_arrays([part.column(0), pa.array([p.tobytes() for p in packed])], ["label", "found"])
 
     sample = (labelled.join(F.broadcast(chosen), id_col).where(F.col(label_col) == F.col("_label"))  # a few thousand ids
               .select(label_col, text_col).mapInArrow(run, "label string, found binary").toPandas())
     if not len(sample):
         return None
     sample = sample.sort_values(["label", "found"])
-    vectors = np.unpackbits(np.frombuffer(b"".join(sample.found), np.uint8).reshape(len(sample), -1), axis=1)
-    return fit(vectors.astype(np.float32), sample.label.tolist())
+    return fit(np.frombuffer(b"".join(sample.found), np.uint8).reshape(len(sample), -1), sample.label.tolist())
 
 
 def identify(docs: DataFrame, model: LanguageModel | None, text_col: str = "text") -> DataFrame:
@@ -108,13 +112,13 @@ def identify(docs: DataFrame, model: LanguageModel | None, text_col: str = "text
         return docs.withColumns({"lang_pred": F.lit(UNKNOWN), "score": F.lit(0.0)})
     shared = docs.sparkSession.sparkContext.broadcast(model)  # PLACES x languages weights
     at = docs.columns.index(text_col)
-    letter = docs.withColumn("_letter", F.coalesce(F.col(text_col).rlike(r"\p{L}"), F.lit(False)))
+    letter = docs.select("*", F.coalesce(F.col(text_col).rlike(r"\p{L}"), F.lit(False)).alias("_".join(["letter", *docs.columns])))
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         names = np.array([*shared.value.languages, UNKNOWN], object)
         for part in chunks(batches, at):
-            for start in range(0, part.num_rows, 100):
-                rows = part.slice(start, 100)
+            for start in range(0, part.num_rows, TEXTS_AT_ONCE):
+                rows = part.slice(start, TEXTS_AT_ONCE)
                 found = presence(*text_bytes(rows.column(at)))
                 margins = (found.astype(np.float32) @ shared.value.weights) / np.sqrt(np.maximum(found.sum(axis=1), 1))[:, None]
                 known = rows.column(rows.num_columns - 1).to_numpy(zero_copy_only=False)

@@ -150,8 +150,10 @@ def without_shared_lines(docs: DataFrame, id_col: str = "doc_id", text_col: str
     line; a null id comes before all others; rows with the same id are never
     compared with each other. A text of which nothing is left is empty.
     """
-    texts = keyed(docs.drop("n_lines", "n_removed"), id_col, text_col)
-    lines = stored(texts.where(F.length(text_col) > 0).select(*KEY, text_col).mapInArrow(
+    docs = docs.drop("n_lines", "n_removed")
+    others = F.struct(*[F.col(c) for c in docs.columns if c != text_col], F.lit(0).alias("_"))  # where no name can clash
+    texts = keyed(docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("text"), others.alias("row")), "id", "text")
+    lines = stored(texts.where(F.length("text") > 0).select(*KEY, "text").mapInArrow(
         _lines, "doc long, check long, lines array<long>, sizes array<int>, spans array<struct<span: long, start: int, end: int>>")
         .dropDuplicates(KEY), "lines")
     held = lines.select(F.struct(*KEY).alias("key"), F.inline("spans"))
@@ -168,12 +170,12 @@ def without_shared_lines(docs: DataFrame, id_col: str = "doc_id", text_col: str
         F.array_sort(F.array_distinct(F.flatten(F.collect_set("gone")))).alias("_gone")), "shared-lines")
     entries = gone.agg(F.sum(F.size("_gone"))).first()[0] or 0
 
-    parts = F.split(text_col, "\n", -1)
-    kept = F.array_join(F.expr(f"filter(split({text_col}, '\\n', -1), (x, i) -> not array_contains(_gone, i))"), "\n")
-    return (beside(texts, gone, entries, "left")
-            .withColumn("n_lines", F.when(F.length(text_col) > 0, F.size(parts)).otherwise(0).cast("long"))
-            .withColumn("n_removed", F.coalesce(F.size("_gone"), F.lit(0)).cast("long"))
-            .withColumn(text_col, F.when(F.col("_gone").isNull(), F.col(text_col)).otherwise(kept)).drop(*KEY, "_gone"))
+    kept = F.array_join(F.expr("filter(split(text, '\\n', -1), (x, i) -> not array_contains(_gone, i))"), "\n")
+    text = F.when(F.col("_gone").isNull(), F.col("text")).otherwise(kept)
+    return beside(texts, gone, entries, "left").select(
+        *(text.alias(c) if c == text_col else F.col("row")[c].alias(c) for c in docs.columns),
+        F.when(F.length("text") > 0, F.size(F.split("text", "\n", -1))).otherwise(0).cast("long").alias("n_lines"),
+        F.coalesce(F.size("_gone"), F.lit(0)).cast("long").alias("n_removed"))
 
 
 def trimmed_documents(spark: SparkSession, root: str) -> DataFrame:
