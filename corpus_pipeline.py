@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from quillspark.llm import decontamination, language, line_overlap, near_duplicates, subwords
-from quillspark.llm.tables import KEY, beside, keyed, read_corpus, stored
+from quillspark.llm.tables import ENTRIES_TO_SEND, KEY, beside, keyed, read_corpus, stored
 
 
 def _rows(docs: DataFrame) -> DataFrame:
@@ -58,7 +58,8 @@ def keep_one_of_each_group(spark: SparkSession, docs: DataFrame, root: str) -> D
     rows = stored(_rows(docs).withColumn("number", F.monotonically_increasing_id()), "numbered")
     groups = near_duplicates.near_duplicates(rows.select(F.struct("row.doc_id", "number").alias("id"), "text"), id_col="id")
     kept = stored(groups.where("kept").select("id.number"), "kept")
-    return _documents(rows.join(kept, "number", "left_semi"), docs)
+    few = kept.count() <= ENTRIES_TO_SEND
+    return _documents(rows.join(F.broadcast(kept) if few else kept, "number", "left_semi"), docs)
 
 
 def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
