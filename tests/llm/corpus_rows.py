@@ -28,5 +28,6 @@ def odd_texts():
 @pytest.fixture(scope="session")
 def odd_docs(spark, odd_texts):
     """The same documents with further columns whose names jobs use for their own results."""
-    rows = [(i, t, "?", 0, 1.5) for i, t in odd_texts]
-    return spark.createDataFrame(rows, "doc_id long, text string, node string, row int, score double").repartition(3)
+    rows = [(i, t, "?", 0, 1.5, "?", "?", 0, 0) for i, t in odd_texts]
+    return spark.createDataFrame(rows, "doc_id long, text string, node string, row int, score double, doc string, check string, "
+                                       "_gone int, _letter int").repartition(3)

@@ -1,7 +1,12 @@
+import math
+
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import functions as F
 
 from corpus_rows import odd_docs, odd_texts
 from quillspark.llm import language
+from quillspark.llm.words import text_bytes
 
 
 def test_held_out_documents_are_recognised(spark, mid_root):
@@ -26,3 +31,27 @@ def test_texts_without_letters_and_tables_without_labels(spark, odd_docs):
     assert language.train(labelled.withColumn("lang", F.lit(None).cast("string"))) is None
     assert {r.lang_pred for r in language.identify(odd_docs, None).collect()} == {"und"}
     assert language.identify(odd_docs.limit(0), model).count() == 0
+
+
+def test_margins_equal_kernel_ridge_regression_on_all_strings():
+    texts = {"aa": ["eins zwei drei", "zwei drei vier", "drei vier fünf"], "bb": ["one two three", "two three four", "three four five"]}
+    labels = [name for name, own in texts.items() for _ in own]
+    known = [t for own in texts.values() for t in own]
+
+    def kernel(a, b):
+        a, b = ({t.encode()[k:k + n] for n in (2, 3, 4) for k in range(len(t.encode()) - n + 1)} for t in (a, b))
+        return len(a & b) / math.sqrt(len(a) * len(b))
+
+    gram = np.array([[kernel(a, b) for b in known] for a in known])
+    sign = np.where(np.array(labels)[:, None] == np.array(["aa", "bb"]), 1.0, -1.0)
+    weight = np.linalg.solve(gram + language.RIDGE * len(known) * np.eye(len(known)), sign)
+    asked = ["fünf vier zwei", "four one five"]
+    expected = np.array([[kernel(a, b) for b in known] for a in asked]) @ weight
+
+    def places(rows):
+        return language.presence(*text_bytes(pa.array(rows)))
+
+    model = language.fit(np.packbits(places(known), axis=1), labels)
+    found = places(asked)
+    margins = found @ model.weights / np.sqrt(found.sum(axis=1))[:, None]
+    assert np.abs(margins - expected).max() < 0.01
