@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-import json
 import math
 import os
 
@@ -14,6 +13,8 @@ from quillspark.functions.columns import month_label
 from quillspark.operators import contracts as C
 from quillspark.operators.joins import grouped_features, point_in_time_events
 from quillspark.operators.ranking import with_global_order
+from quillspark.session import new_work_path
+from quillspark.sources.files import saved
 from quillspark.sources.tables import read_table
 
 TARGET = "target_churn"
@@ -21,6 +22,8 @@ PLAN_TIERS = ["basic", "plus", "pro"]
 FEATURE_SPEC = [("logins_mean", "mean", "logins"), ("logins_sum", "sum", "logins"),
                 ("tickets_sum", "sum", "support_tickets_opened"), ("usage_score_count", "count", "feature_usage_score"),
                 ("usage_score_mean", "mean", "feature_usage_score")]
+FEATURES = [*(name for name, _, _ in FEATURE_SPEC), *(f"plan_{tier}" for tier in PLAN_TIERS)]
+MAX_FEATURES = 10
 TEST_FRACTION = 0.25
 TOP_K = 5
 
@@ -44,24 +47,21 @@ def build_spine(subscribers: DataFrame) -> DataFrame:
                               F.col("churned_next_30d").cast("long").alias(TARGET), "plan_tier", "region")
 
 
-def churn_training_spine(spark: SparkSession, root: str) -> DataFrame:
-    """Checked training spine: one row per subscriber with decision time and churn target."""
-    return build_spine(read_table(spark, root, "subscribers"))
+def churn_training_spine(spark: SparkSession, root: str, out_dir: str | None = None) -> DataFrame:
+    """Checked training spine: one row per subscriber with decision time and churn target.
 
-
-def write_training_spine(spark: SparkSession, root: str, out_dir: str) -> dict:
-    """Write the spine as Parquet and a JSON manifest of row counts; nothing is written when checks fail."""
+    Writes the spine and a manifest of row counts to new folders under
+    ``out_dir``; nothing is written when a check fails.
+    """
+    out_dir = out_dir or new_work_path(spark, "churn-spine")
     subscribers = read_table(spark, root, "subscribers")
-    spine = build_spine(subscribers)
-    path = os.path.join(out_dir, "spine")
-    spine.write.mode("overwrite").parquet(path)
-    written = spark.read.parquet(path).count()
-    manifest = {"input_rows": subscribers.count(), "spine_rows": written, "key": "customer_id", "path": path}
-    if manifest["input_rows"] != written:
-        raise C.ContractError(f"spine has {written} rows for {manifest['input_rows']} input rows")
-    with open(os.path.join(out_dir, "join_manifest.json"), "w", encoding="utf-8") as fh:
-        json.dump(manifest, fh)
-    return manifest
+    spine = saved(build_spine(subscribers), os.path.join(out_dir, "spine"))
+    counts = (subscribers.count(), spine.count())
+    saved(spark.createDataFrame([("customer_id", *counts)], "key string, input_rows long, spine_rows long"),
+          os.path.join(out_dir, "join_manifest"), "json")
+    if counts[0] != counts[1]:
+        raise C.ContractError(f"spine has {counts[1]} rows for {counts[0]} input rows")
+    return spine
 
 
 def feature_matrix(spine: DataFrame, events: DataFrame) -> DataFrame:
@@ -76,24 +76,25 @@ def feature_matrix(spine: DataFrame, events: DataFrame) -> DataFrame:
         cols.append(F.coalesce(F.col(name).cast(kind), F.lit(0).cast(kind)).alias(name))
     cols += [F.when(F.col("plan_tier") == t, 1).otherwise(0).cast("long").alias(f"plan_{t}") for t in PLAN_TIERS]
     cols.append(F.col(TARGET))
-    matrix = out.select(*cols)
-    features = [c for c in matrix.columns if c not in ("customer_id", TARGET)]
-    if TARGET in features:
-        raise C.ContractError("a target column is among the features")
-    return matrix
+    return out.select(*cols)
+
 
+def _matrix(spark: SparkSession, root: str) -> DataFrame:
+    return feature_matrix(build_spine(read_table(spark, root, "subscribers")), read_table(spark, root, "usage_events"))
 
-def point_in_time_features(spark: SparkSession, root: str) -> DataFrame:
-    """Usage features from events on or before each subscriber's decision date."""
-    spine = churn_training_spine(spark, root)
-    return feature_matrix(spine, read_table(spark, root, "usage_events"))
 
+def point_in_time_features(spark: SparkSession, root: str, out_dir: str | None = None) -> DataFrame:
+    """Usage features from events on or before each subscriber's decision date.
 
-def write_feature_matrix(spark: SparkSession, root: str, out_dir: str) -> str:
-    """Write the feature matrix as Parquet for the training stage."""
-    path = os.path.join(out_dir, "features")
-    point_in_time_features(spark, root).write.mode("overwrite").parquet(path)
-    return path
+    The matrix is checked against the declared features and written, with the
+    report of the check, to new folders under ``out_dir``.
+    """
+    out_dir = out_dir or new_work_path(spark, "churn-features")
+    matrix = _matrix(spark, root)
+    report = C.feature_contract(matrix, FEATURES, [TARGET, "churned_next_30d"], MAX_FEATURES)
+    matrix = saved(matrix, os.path.join(out_dir, "features"))
+    saved(report, os.path.join(out_dir, "feature_contract"), "json")
+    return matrix
 
 
 def source_coverage(spark: SparkSession, root: str) -> DataFrame:
@@ -133,7 +134,7 @@ def rank_by_correlation(matrix: DataFrame, target: str, exclude: list[str], k: i
 
 def top_features_by_correlation(spark: SparkSession, root: str) -> DataFrame:
     """The five point-in-time features most correlated with churn."""
-    return rank_by_correlation(point_in_time_features(spark, root), TARGET, ["customer_id"], TOP_K)
+    return rank_by_correlation(_matrix(spark, root), TARGET, ["customer_id"], TOP_K)
 
 
 def time_fraction_split(df: DataFrame, time: str, key: str, test_fraction: float = TEST_FRACTION) -> DataFrame:

@@ -2,13 +2,18 @@
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from quillspark.functions.columns import month_label
 from quillspark.operators import analytics as A
 from quillspark.operators import contracts as C
-from quillspark.sources.feeds import completed_orders, current_orders
+from quillspark.plans.feeds import write_current_orders
+from quillspark.session import new_work_path
+from quillspark.sources.feeds import completed_orders
+from quillspark.sources.files import saved
 from quillspark.sources.tables import read_table
 
 ORDER_STATUSES = ["completed", "refunded", "cancelled"]
@@ -23,9 +28,13 @@ def _shoppers(spark: SparkSession, root: str) -> DataFrame:
     return read_table(spark, root, "shoppers")
 
 
-def purchases_current_state(spark: SparkSession, root: str) -> DataFrame:
-    """One current row per order_id: the row with the latest ingested_at, all columns unchanged."""
-    return current_orders(read_table(spark, root, "purchases"))
+def purchases_current_state(spark: SparkSession, root: str, table_dir: str | None = None) -> DataFrame:
+    """One current row per order_id: the row with the latest ingested_at, all columns unchanged.
+
+    The feed is merged into the order table at ``table_dir``, a new one by
+    default, so a later feed replaces only what it brings newer rows for.
+    """
+    return write_current_orders(spark, root, table_dir or new_work_path(spark, "orders"))
 
 
 def monthly_kpis(spark: SparkSession, root: str) -> DataFrame:
@@ -126,33 +135,27 @@ def order_feed_contract(spark: SparkSession, root: str) -> DataFrame:
     return C.rule_counts(_checked_feed(spark, root), order_feed_rules())
 
 
-def order_feed_quarantine(spark: SparkSession, root: str) -> DataFrame:
-    """Distinct raw order rows that break a rule, with the sorted rule:column reasons."""
-    _, rejected = C.split_valid(_checked_feed(spark, root), order_feed_rules())
-    return rejected.drop("_known").distinct().select("order_id", "ingested_at", "reasons")
+def order_feed_quarantine(spark: SparkSession, root: str, out_dir: str | None = None) -> DataFrame:
+    """Distinct raw order rows that break a rule, with the sorted rule:column reasons.
+
+    Writes the valid rows, unchanged, and the quarantine of whole rejected rows
+    to new folders under ``out_dir``.
+    """
+    out_dir = out_dir or new_work_path(spark, "order-quarantine")
+    valid, rejected = C.split_valid(_checked_feed(spark, root), order_feed_rules())
+    saved(valid.drop("_known"), os.path.join(out_dir, "valid"))
+    quarantine = saved(rejected.drop("_known").distinct(), os.path.join(out_dir, "quarantine"))
+    return quarantine.select("order_id", "ingested_at", "reasons")
 
 
-def kpi_contribution_report(spark: SparkSession, root: str) -> DataFrame:
+def kpi_contribution_report(spark: SparkSession, root: str, out_dir: str | None = None) -> DataFrame:
     """GMV driver contributions after the order-feed contract has been checked.
 
-    A missing required column stops the job before anything is computed;
-    other broken rules are reported and the job goes on.
+    A missing required column stops the job before anything is written; other
+    broken rules are reported and the job goes on. Writes the contract report,
+    the monthly KPIs and, as CSV, the contributions to new folders under ``out_dir``.
     """
-    order_feed_contract(spark, root)
-    return kpi_contributions(spark, root)
-
-
-def write_kpi_report(spark: SparkSession, root: str, out_dir: str) -> dict[str, str]:
-    """Whole KPI job: feed contract report, monthly KPI table and contributions as CSV."""
-    import os
-
-    paths = {"contract": os.path.join(out_dir, "feed_contract"), "kpis": os.path.join(out_dir, "monthly_kpis"),
-             "contributions": os.path.join(out_dir, "kpi_contributions")}
-    contract = order_feed_contract(spark, root)
-    contract.write.mode("overwrite").option("header", True).csv(paths["contract"])
-    kpis = A.monthly_kpis(_orders(spark, root))
-    kpis.write.mode("overwrite").parquet(paths["kpis"])
-    contributions = A.monthly_gmv_contributions(
-        A.monthly_kpis(_orders(spark, root), rounded=False))
-    contributions.write.mode("overwrite").option("header", True).csv(paths["contributions"])
-    return paths
+    out_dir = out_dir or new_work_path(spark, "kpi-report")
+    saved(order_feed_contract(spark, root), os.path.join(out_dir, "feed_contract"), "csv")
+    saved(monthly_kpis(spark, root), os.path.join(out_dir, "monthly_kpis"))
+    return saved(kpi_contributions(spark, root), os.path.join(out_dir, "kpi_contributions"), "csv")

@@ -191,6 +191,7 @@ TRAIN_END = "2024-01-01"
 VALIDATION_END = "2024-07-01"
 MISS_COST_SHARE, ALARM_COST_SHARE = 0.70, 0.06
 REASON_LABELS = {
+    "credit_bureau_score_missing": "no credit bureau score",
     "credit_bureau_score": "low credit bureau score",
     "low_score_flag": "low credit bureau score",
     "avg_prior_repayment_delay_days": "history of late repayments",

@@ -2,10 +2,14 @@
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from quillspark.operators import experiments as X
+from quillspark.session import new_work_path
+from quillspark.sources.files import saved
 from quillspark.sources.tables import read_table
 
 CONTROL, TREATMENT = "control", "treatment"
@@ -44,8 +48,12 @@ def covariate_balance(spark: SparkSession, root: str) -> DataFrame:
     return X.covariate_balance(_users(spark, root), "arm", BALANCE_COVARIATES)
 
 
-def experiment_readout(spark: SparkSession, root: str) -> DataFrame:
-    """Conversion, revenue and CUPED revenue effects with intervals and p-values in one table."""
+def experiment_readout(spark: SparkSession, root: str, out_dir: str | None = None) -> DataFrame:
+    """Conversion, revenue and CUPED revenue effects with intervals and p-values in one table.
+
+    Writes the readout and the covariate balance of the arms to new folders under ``out_dir``.
+    """
+    out_dir = out_dir or new_work_path(spark, "experiment-readout")
     conv = conversion_ab_test(spark, root).filter(F.col("segment") == "all").select(
         F.lit("conversion").alias("metric"), F.col("abs_lift").alias("effect"),
         F.col("lift_ci_low").alias("ci_low"), F.col("lift_ci_high").alias("ci_high"), "p_value")
@@ -53,7 +61,17 @@ def experiment_readout(spark: SparkSession, root: str) -> DataFrame:
         F.lit("revenue").alias("metric"), F.col("diff").alias("effect"), "ci_low", "ci_high", "p_value")
     cup = cuped_revenue_test(spark, root).select(
         F.lit("revenue_cuped").alias("metric"), F.col("diff").alias("effect"), "ci_low", "ci_high", "p_value")
-    return conv.unionByName(rev).unionByName(cup)
+    saved(covariate_balance(spark, root), os.path.join(out_dir, "covariate_balance"))
+    return saved(conv.unionByName(rev).unionByName(cup), os.path.join(out_dir, "readout"))
+
+
+def adjusted_treatment_effect(spark: SparkSession, root: str) -> DataFrame:
+    """Average effect of treatment on conversion, adjusted for tenure, sessions and revenue before the test."""
+    users = _users(spark, root).where(F.col("arm").isin(CONTROL, TREATMENT))
+    revenue = F.coalesce("revenue_pre_30d_usd", F.lit(0.0))
+    covariates = [F.col("tenure_days"), F.col("sessions_pre_30d"), revenue, F.col("revenue_pre_30d_usd").isNull(),
+                  F.log1p(F.greatest("sessions_pre_30d", F.lit(0))), F.log1p(F.greatest(revenue, F.lit(0.0)))]
+    return X.cross_fitted_effect(users, F.col("converted_post_14d"), F.col("arm") == TREATMENT, covariates, "user_id")
 
 
 UPLIFT_COVARIATES = ["tenure_days", "sessions_pre_30d", "revenue_pre_30d"]

@@ -8,6 +8,7 @@ committed output.
 from __future__ import annotations
 
 import os
+import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -35,19 +36,13 @@ def txn_rules() -> list[C.Rule]:
             + [C.allowed_values(c, [0, 1], rule="enum") for c in TXN_FLAGS])
 
 
-def upsert_orders(spark: SparkSession, rows: DataFrame, table_dir: str, batch_id: int) -> None:
-    """Merge a batch of raw order rows into the current-state order table."""
-    U.upsert_batch(rows, batch_id, table_dir, "order_id", "ingested_at", ORDER_BUCKETS)
-
-
 def read_order_table(spark: SparkSession, table_dir: str) -> DataFrame:
     return U.read_current(spark, table_dir, TABLE_SCHEMAS["purchases"])
 
 
-def write_current_orders(spark: SparkSession, root: str, table_dir: str, batch_id: int | None = None) -> DataFrame:
-    """Merge the raw feed into the current-state table as one batch, a new one by default, and return the table."""
-    batch_id = U.next_batch_id(spark, table_dir) if batch_id is None else batch_id
-    upsert_orders(spark, read_table(spark, root, "purchases"), table_dir, batch_id)
+def write_current_orders(spark: SparkSession, root: str, table_dir: str) -> DataFrame:
+    """Merge the raw feed into the current-state table and return the table; loading the same rows again changes nothing."""
+    U.upsert_batch(read_table(spark, root, "purchases"), 0, table_dir, "order_id", "ingested_at", ORDER_BUCKETS, f"load-{uuid.uuid4().hex}")
     return read_order_table(spark, table_dir)
 
 
@@ -88,15 +83,18 @@ def txn_stream_validation(spark: SparkSession, root: str) -> DataFrame:
     return quarantined_txns(spark, out_dir)
 
 
-def alert_log_delivery(spark: SparkSession, root: str) -> DataFrame:
-    """Alert events delivered as a stream to a JSON-lines log and an events table, read back from the log."""
-    work = new_work_path(spark, "alert-delivery")
-    events_dir = os.path.join(work, "events")
-    monitoring.alert_events(spark, root).write.mode("overwrite").parquet(events_dir)
+def alert_log_delivery(spark: SparkSession, root: str, work_dir: str | None = None) -> DataFrame:
+    """Alert events delivered as a stream to a JSON-lines log and an events table, read back from the log.
+
+    With the same ``work_dir`` a later run goes on where the last one stopped
+    and delivers only events that are new; by default the run has a folder of its own.
+    """
+    work = work_dir or new_work_path(spark, "alert-delivery")
+    log_dir, found = os.path.join(work, "alert_log"), os.path.join(work, "found")
+    monitoring.alert_events(spark, root).write.mode("append").parquet(found)
     schema = "metric string, day date, detectors array<string>"
-    stream = spark.readStream.schema(schema).parquet(events_dir)
-    log_dir = os.path.join(work, "alert_log")
-    q = AL.start_alert_delivery(stream, [AL.json_lines_channel(log_dir), AL.table_channel(os.path.join(work, "table"))],
-                                os.path.join(work, "checkpoint"))
+    channels = {"log": AL.json_lines_channel(log_dir), "table": AL.table_channel(os.path.join(work, "table"))}
+    q = AL.start_alert_delivery(spark.readStream.schema(schema).parquet(found), channels, os.path.join(work, "checkpoint"),
+                                os.path.join(work, "delivered"), ["metric", "day"])
     q.awaitTermination()
-    return spark.read.schema(schema).json(log_dir).select("metric", "day", "detectors")
+    return spark.read.schema(schema).option("recursiveFileLookup", True).json(log_dir)

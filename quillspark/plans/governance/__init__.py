@@ -3,14 +3,18 @@
 from __future__ import annotations
 
 import datetime as dt
+import os
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from quillspark.operators import records as R
 from quillspark.operators import text as TX
 from quillspark.operators.contracts import ContractError
-from quillspark.sources.tables import read_table
+from quillspark.session import new_work_path
+from quillspark.sources.files import read_front_matter, saved
+from quillspark.sources.tables import TABLE_SCHEMAS, read_table
 
 REVIEWERS_BY_IMPACT = {"low": 1, "medium": 2, "high": 3}
 ROLLBACK_HEADING = "## rollback plan"
@@ -52,23 +56,18 @@ def overdue_checks(spark: SparkSession, root: str) -> DataFrame:
     return R.overdue_checks(_records(spark, root), OVERDUE_AS_OF)
 
 
-def decision_record_audit(spark: SparkSession, root: str) -> DataFrame:
-    """Every failing record with the sorted names of all its violations."""
-    recs = _records(spark, root)
-    life = lifecycle_violations(recs).select("record_id", "violation")
+def decision_record_audit(spark: SparkSession, root: str, out_dir: str | None = None) -> DataFrame:
+    """Every failing record with the sorted names of all its violations, also written as JSON lines under ``out_dir``."""
+    life = lifecycle_violations(_records(spark, root)).select("record_id", "violation")
     review = decision_review_violations(spark, root).select("record_id", "violation")
-    return life.unionByName(review).groupBy("record_id").agg(
-        F.array_sort(F.collect_set("violation")).alias("violations"))
+    report = life.unionByName(review).groupBy("record_id").agg(F.array_sort(F.collect_set("violation")).alias("violations"))
+    return saved(report, os.path.join(out_dir or new_work_path(spark, "decision-audit"), "failures"), "json")
 
 
-def run_decision_audit(spark: SparkSession, root: str, report_path: str) -> DataFrame:
-    """Write the failure report as JSON lines and fail when any record breaks a rule."""
-    report = decision_record_audit(spark, root)
-    report.write.mode("overwrite").json(report_path)
-    failing = spark.read.schema(report.schema).json(report_path).count()
-    if failing:
-        raise ContractError(f"{failing} decision records break governance rules; see {report_path}")
-    return report
+def enforce_decision_rules(spark: SparkSession, root: str, out_dir: str) -> None:
+    """Write the failure report and fail when any record breaks a rule."""
+    if failing := decision_record_audit(spark, root, out_dir).count():
+        raise ContractError(f"{failing} decision records break governance rules; see {out_dir}")
 
 
 def decision_similarity_search(spark: SparkSession, root: str, query: str = DEFAULT_SEARCH,
@@ -119,3 +118,18 @@ def record_topics(spark: SparkSession, root: str, k: int = TOPICS) -> DataFrame:
                       F.array_join(F.slice("top_terms", 1, 3), " / ").alias("topic_label"),
                       volume.alias("topic_volume"), F.lit(purity).alias("purity_vs_artifact_type"),
                       F.lit(err).alias("reconstruction_error"))
+
+
+def import_decision_records(spark: SparkSession, folder: str, files: str = "*.md", out_dir: str | None = None) -> DataFrame:
+    """One row per Markdown record with a YAML header under ``folder``, at any depth, also written as a table.
+
+    A file that can't be read gives a row with its error and no values. The
+    line break that ends a file is not part of the body.
+    """
+    schema = T.StructType([f for f in TABLE_SCHEMAS["decision_records"] if f.name != "body"])
+    found = read_front_matter(spark, folder, schema, files)
+    header, good = F.col("header"), F.col("error").isNull()
+    rows = found.select(*[header[c].alias(c) for c in ("record_id", "title", "status", "impact_level", "reviewers")],
+                        header["dates"]["proposed"].alias("proposed"), header["monitoring"]["outcome_check"]["due"].alias("outcome_due"),
+                        F.when(good, F.regexp_replace("body", r"\n\z", "")).alias("body"), "error")
+    return saved(rows, os.path.join(out_dir or new_work_path(spark, "decision-import"), "records"))

@@ -10,6 +10,8 @@ from pyspark.sql import functions as F
 
 from quillspark.operators import monitoring as M
 from quillspark.operators.windows import trailing_mean
+from quillspark.session import new_work_path
+from quillspark.sources.files import saved
 from quillspark.sources.tables import read_table
 
 SERIES_START = dt.date(2024, 1, 1)
@@ -130,20 +132,14 @@ def snapshot_flags(spark: SparkSession, root: str) -> DataFrame:
     return det.unionByName(stab)
 
 
-def monitoring_snapshot(spark: SparkSession, root: str) -> DataFrame:
-    """Alert events of the whole monitoring run: metric detectors and distribution checks merged."""
-    return M.alert_events(snapshot_flags(spark, root))
+def monitoring_snapshot(spark: SparkSession, root: str, out_dir: str | None = None) -> DataFrame:
+    """Alert events of the whole monitoring run: metric detectors and distribution checks merged.
 
-
-def write_monitoring_snapshot(spark: SparkSession, root: str, out_dir: str) -> dict[str, str]:
-    """Write events (JSON lines), metric status and daily counts (CSV) of one monitoring run."""
-    flags = snapshot_flags(spark, root).persist()
-    events = M.alert_events(flags)
-    paths = {"events": os.path.join(out_dir, "alert_events"), "status": os.path.join(out_dir, "metric_status"),
-             "daily_counts": os.path.join(out_dir, "daily_alert_counts")}
-    events.write.mode("overwrite").json(paths["events"])
-    M.metric_status(flags).withColumn("detectors_seen", F.array_join("detectors_seen", ";")) \
-        .write.mode("overwrite").option("header", True).csv(paths["status"])
-    M.daily_alert_counts(flags).write.mode("overwrite").option("header", True).csv(paths["daily_counts"])
-    flags.unpersist()
-    return paths
+    Writes the flags, the alert log (JSON lines), the status of every metric and
+    the daily alert counts to new folders under ``out_dir``.
+    """
+    out_dir = out_dir or new_work_path(spark, "monitoring")
+    flags = saved(snapshot_flags(spark, root), os.path.join(out_dir, "flags"))
+    saved(M.metric_status(flags), os.path.join(out_dir, "metric_status"))
+    saved(M.daily_alert_counts(flags), os.path.join(out_dir, "daily_alert_counts"))
+    return saved(M.alert_events(flags), os.path.join(out_dir, "alert_log"), "json")

@@ -4,6 +4,7 @@ import datetime as dt
 
 import pytest
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from quillspark.operators import contracts as C
 from quillspark.sources.files import read_csv, read_front_matter, sql_over_tables, write_result
@@ -43,7 +44,7 @@ def test_front_matter_files(spark, tmp_path):
     (tmp_path / "two.md").write_text("no header here\n")
     (tmp_path / "three.md").write_text("---\n- just\n- a list\n---\nbody\n")
     (tmp_path / "ignored.txt").write_text("---\nid: X\n---\n")
-    schema = "id string, status string, proposed date, reviewers array<string>"
+    schema = T.StructType.fromDDL("id string, status string, proposed date, reviewers array<string>")
     got = {r["path"].rsplit("/", 1)[-1]: r for r in read_front_matter(spark, str(tmp_path), schema).collect()}
     assert set(got) == {"one.md", "two.md", "three.md"}
     one = got["one.md"]
@@ -53,3 +54,15 @@ def test_front_matter_files(spark, tmp_path):
     assert one["header"]["reviewers"] == ["ann", "bo"] and one["body"].startswith("## Context")
     assert got["two.md"]["error"] == "missing front matter" and got["two.md"]["header"] is None
     assert got["three.md"]["error"] == "front matter is not a mapping"
+
+
+def test_header_values_stay_as_written(spark, tmp_path):
+    # made-up headers with text that looks like something else
+    (tmp_path / "text.md").write_text("---\nid: 007\nstatus: yes\nproposed: 2024-03-01\nreviewers: [1e3, 'null', 2024-01-01, null]\n---\n")
+    (tmp_path / "date.md").write_text("---\nid: x\nproposed: soon\n---\n")
+    (tmp_path / "broken.md").write_text("---\nid: [x\n---\n")
+    schema = T.StructType.fromDDL("id string, status string, proposed date, reviewers array<string>")
+    got = {r["path"].rsplit("/", 1)[-1]: r for r in read_front_matter(spark, str(tmp_path), schema).collect()}
+    assert tuple(got["text.md"]["header"]) == ("007", "yes", dt.date(2024, 3, 1), ["1e3", "null", "2024-01-01", None])
+    assert got["date.md"]["header"] is None and "another type" in got["date.md"]["error"]
+    assert got["broken.md"]["header"] is None and got["broken.md"]["error"]

@@ -21,7 +21,8 @@ def test_a_commit_that_broke_off_is_made_again(spark, tmp_path):
     assert upsert.read_current(spark, table, batch.schema).count() == 40
     upsert.upsert_batch(batch.limit(0), 0, table, "id", "at", 4)
     assert upsert.read_current(spark, table, batch.schema).count() == 40
-    assert upsert.next_batch_id(spark, table) == 1
+    upsert.upsert_batch(batch.selectExpr("id", "at + 100 AS at"), 0, table, "id", "at", 4, writer="another")
+    assert upsert.read_current(spark, table, batch.schema).where("at >= 100").count() == 40
 
 
 def test_a_second_feed_is_merged_by_default(spark, small_root, tmp_path):

@@ -4,11 +4,13 @@ import datetime as dt
 import os
 import tempfile
 
+import pytest
 from pyspark.sql import functions as F
 
 from quillspark.plans import feeds
 from quillspark.sources.feeds import current_orders
-from quillspark.sources.tables import TABLE_SCHEMAS
+from quillspark.sources.tables import TABLE_SCHEMAS, read_table
+from quillspark.streaming import alerts
 from quillspark.streaming import upsert as U
 
 TS = dt.datetime(2024, 5, 1, 12, 0, 0)
@@ -78,7 +80,45 @@ def test_txn_validation_restart_keeps_each_reject_once(spark, small_root):
     out, ck = os.path.join(work, "out"), os.path.join(work, "ck")
     feeds.run_txn_validation(spark, small_root, out, ck)
     once = feeds.quarantined_txns(spark, out).count()
+    raw = spark.read.parquet(os.path.join(out, "quarantine")).count()
     feeds.run_txn_validation(spark, small_root, out, ck)
     assert feeds.quarantined_txns(spark, out).count() == once
-    raw = spark.read.parquet(os.path.join(out, "quarantine"))
-    assert raw.count() == raw.select("txn_id", "reasons", "ingested_at").count()
+    assert spark.read.parquet(os.path.join(out, "quarantine")).count() == raw
+
+
+def test_a_load_between_two_stream_runs_loses_no_order(spark, small_root, tmp_path):
+    orders = read_table(spark, small_root, "purchases")
+    landing, table, ck = (str(tmp_path / p) for p in ("landing", "table", "ck"))
+    orders.where("order_id % 3 = 0").coalesce(1).write.parquet(os.path.join(landing, "a"))
+    _stream(spark, landing, table, ck)
+    orders.where("order_id % 3 = 1").write.parquet(str(tmp_path / "load" / "purchases.parquet"))
+    feeds.write_current_orders(spark, str(tmp_path / "load"), table)
+    orders.where("order_id % 3 = 2").coalesce(1).write.parquet(os.path.join(landing, "b"))
+    _stream(spark, landing, table, ck)
+    assert feeds.read_order_table(spark, table).count() == orders.select("order_id").distinct().count()
+
+
+def test_alerts_reach_every_channel_once_when_a_run_stops_between_channels(spark, tmp_path):
+    # made-up alerts
+    events = spark.createDataFrame([("rows", 1), ("rows", 2), ("usage", 2)], "metric string, day long")
+    sent = {"first": [], "second": []}
+
+    def channel(name, fails=False):
+        def send(rows, batch_id):
+            if fails:
+                raise ConnectionError(name)
+            sent[name] += [tuple(r) for r in rows.collect()]
+        return send
+
+    ledger = str(tmp_path / "delivered")
+    with pytest.raises(ConnectionError):
+        alerts.dispatch(events, 0, {"first": channel("first"), "second": channel("second", True)}, ledger, ["metric", "day"])
+    both = {name: channel(name) for name in sent}
+    alerts.dispatch(events, 0, both, ledger, ["metric", "day"])
+    alerts.dispatch(events.union(spark.createDataFrame([("usage", 5)], events.schema)), 7, both, ledger, ["metric", "day"])
+    assert {k: sorted(v) for k, v in sent.items()} == dict.fromkeys(sent, [("rows", 1), ("rows", 2), ("usage", 2), ("usage", 5)])
+
+
+def test_alert_log_is_the_same_after_another_run(spark, small_root, tmp_path):
+    first = sorted(map(str, feeds.alert_log_delivery(spark, small_root, str(tmp_path / "work")).collect()))
+    assert first and sorted(map(str, feeds.alert_log_delivery(spark, small_root, str(tmp_path / "work")).collect())) == first
