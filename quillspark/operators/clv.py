@@ -1,16 +1,16 @@
 """BG/NBD repeat-purchase and gamma-gamma spend models, and discounted lifetime value.
 
-BG/NBD's likelihood depends on customers only through (frequency, recency,
-age) in whole days, a table bounded by the observation window, so it is
-aggregated by Spark and fitted on the driver. Gamma-gamma needs each repeat
-buyer's mean spend, so its likelihood is summed by executors: every Newton
-step scores a small stencil of parameters in one pass. Predictions are
-Arrow-batched column functions of the fitted parameters.
+Both likelihoods are summed by executors: every Newton step scores a small
+stencil of parameters in one pass, and only one number per parameter set comes
+back. BG/NBD depends on customers only through (frequency, recency, age) in
+whole days, so equal ones are counted first. Predictions are Arrow-batched
+column functions of the fitted parameters.
 """
 
 from __future__ import annotations
 
 import math
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pandas as pd
@@ -28,8 +28,9 @@ def _betaln(a, b):
 def bgnbd_loglik(params: np.ndarray, x: np.ndarray, tx: np.ndarray, t: np.ndarray, w: np.ndarray) -> float:
     """Weighted BG/NBD log-likelihood (Fader, Hardie and Lee 2005)."""
     r, alpha, a, b = params
-    a1 = _lgamma(r + x) - math.lgamma(r) + r * math.log(alpha)
-    a2 = _betaln(a, b + x) - _betaln(a, b)
+    counts, of = np.unique(x, return_inverse=True)  # gamma functions are looked up per distinct count
+    a1 = (_lgamma(r + counts) - math.lgamma(r) + r * math.log(alpha))[of]
+    a2 = (_betaln(a, b + counts) - _betaln(a, b))[of]
     a3 = -(r + x) * np.log(alpha + t)
     with np.errstate(divide="ignore", invalid="ignore"):
         a4 = np.where(x > 0, np.log(a) - np.log(np.maximum(b + x - 1, 1e-300)) - (r + x) * np.log(alpha + tx), -np.inf)
@@ -69,15 +70,11 @@ def nelder_mead(f, x0: np.ndarray, step: float = 0.5, tol: float = 1e-10, max_it
 
 def fit_bgnbd(summary: DataFrame, penalizer: float = 0.001) -> dict:
     """Fit (r, α, a, b) on per-customer frequency, recency_days and t_days."""
-    grid = summary.groupBy("frequency", "recency_days", "t_days").count().toPandas()
-    x, tx, t = (grid[c].to_numpy(float) for c in ("frequency", "recency_days", "t_days"))
-    w = grid["count"].to_numpy(float)
-
-    def objective(logp):
-        p = np.exp(logp)
-        return -bgnbd_loglik(p, x, tx, t, w) / w.sum() + penalizer * float(np.sum(p ** 2))
-
-    best = np.exp(nelder_mead(objective, np.log(np.array([1.0, 10.0, 1.0, 1.0]))))
+    grid = summary.groupBy("frequency", "recency_days", "t_days").agg(F.count(F.lit(1)).cast("double").alias("w")).select(
+        F.col("frequency").cast("double").alias("x"), F.col("recency_days").cast("double").alias("tx"),
+        F.col("t_days").cast("double").alias("t"), "w")
+    best = _fit_by_newton(grid, lambda p, rows: bgnbd_loglik(p, *(rows[c].to_numpy() for c in ("x", "tx", "t", "w"))), "w",
+                          np.log(np.array([1.0, 10.0, 1.0, 1.0])), np.exp, penalizer)
     return dict(zip(["r", "alpha", "a", "b"], map(float, best)))
 
 
@@ -124,82 +121,86 @@ def gamma_gamma_loglik(params, x: np.ndarray, m: np.ndarray) -> float:
     return float(np.sum(_gg_terms(p, q, g, x, m)))
 
 
-def _stencil(h: float) -> np.ndarray:
-    """Centre, ±h on each axis and the four ±h corners of each pair of axes (19 points in 3-D)."""
-    eye = np.eye(3)
-    pts = [np.zeros(3)] + [s * h * eye[i] for i in range(3) for s in (1, -1)]
-    pts += [h * (si * eye[i] + sj * eye[j]) for i in range(3) for j in range(i + 1, 3) for si in (1, -1) for sj in (1, -1)]
+def _stencil(h: float, k: int) -> np.ndarray:
+    """Centre, ±h on each of ``k`` axes and the four ±h corners of each pair of axes."""
+    eye = np.eye(k)
+    pts = [np.zeros(k)] + [s * h * eye[i] for i in range(k) for s in (1, -1)]
+    pts += [h * (si * eye[i] + sj * eye[j]) for i in range(k) for j in range(i + 1, k) for si in (1, -1) for sj in (1, -1)]
     return np.array(pts)
 
 
-def _newton_parts(f: np.ndarray, h: float) -> tuple[np.ndarray, np.ndarray]:
-    """Gradient and Hessian from objective values on ``_stencil(h)`` by central differences."""
-    g = np.array([(f[1 + 2 * i] - f[2 + 2 * i]) / (2 * h) for i in range(3)])
-    hess = np.zeros((3, 3))
-    for i in range(3):
-        hess[i, i] = (f[1 + 2 * i] - 2 * f[0] + f[2 + 2 * i]) / (h * h)
-    k = 7
-    for i in range(3):
-        for j in range(i + 1, 3):
-            pp, pm, mp, mm = f[k:k + 4]
+def _newton_parts(f: np.ndarray, h: float, k: int) -> tuple[np.ndarray, np.ndarray]:
+    """Gradient and Hessian from objective values on ``_stencil(h, k)`` by central differences."""
+    g = np.array([(f[1 + 2 * i] - f[2 + 2 * i]) / (2 * h) for i in range(k)])
+    hess = np.diag([(f[1 + 2 * i] - 2 * f[0] + f[2 + 2 * i]) / (h * h) for i in range(k)])
+    at = 1 + 2 * k
+    for i in range(k):
+        for j in range(i + 1, k):
+            pp, pm, mp, mm = f[at:at + 4]
             hess[i, j] = hess[j, i] = (pp - pm - mp + mm) / (4 * h * h)
-            k += 4
+            at += 4
     return g, hess
 
 
-def fit_gamma_gamma(repeat: DataFrame, frequency: str = "frequency", monetary: str = "monetary_value",
-                    penalizer: float = 0.001, iterations: int = 40) -> dict:
-    """Fit (p, q, γ) by damped Newton steps on log-parameters, one Spark pass per step.
+def _fit_by_newton(data: DataFrame, loglik: Callable[[np.ndarray, pd.DataFrame], float], weight: str, start: np.ndarray,
+                   natural: Callable[[np.ndarray], np.ndarray], penalizer: float, iterations: int = 60) -> np.ndarray:
+    """Parameters of the greatest mean log-likelihood less ``penalizer`` times their squares, by damped Newton steps.
 
-    Each pass sums the log-likelihood at 19 points around the current
-    parameters (a finite-difference stencil), so only 19 numbers per task
-    leave the executors; the 3 × 3 gradient and Hessian and the step are
-    computed on the driver. A step that does not lower the penalised
-    objective is halved. Converges in about ten passes where a pattern search
-    needs several dozen.
+    Steps are taken on free parameters that ``natural`` maps to the model's.
+    Each pass over ``data`` scores a finite-difference stencil around the
+    current point, so only a few dozen numbers per task leave the executors. A
+    step that does not lower the objective is halved.
     """
-    data = repeat.select(F.col(frequency).cast("double").alias("x"), F.col(monetary).cast("double").alias("m")) \
-        .filter((F.col("x") > 0) & (F.col("m") > 0)).persist()
-    n = max(data.count(), 1)
-    h = 1e-3
-    offsets = _stencil(h)
+    data = data.persist()
+    n, k, h = max(data.agg(F.sum(weight)).first()[0] or 0.0, 1.0), len(start), 1e-3
 
     def objective(theta: np.ndarray) -> np.ndarray:
-        cands = np.exp(theta + offsets)
-
-        def partial(batches, cands=cands):
-            acc = np.zeros(len(cands))
-            for pdf in batches:
-                x, m = pdf["x"].to_numpy(), pdf["m"].to_numpy()
-                for i, c in enumerate(cands):
-                    acc[i] += gamma_gamma_loglik(c, x, m)
-            yield pd.DataFrame({"i": np.arange(len(cands)), "ll": acc})
-
-        sums = data.mapInPandas(partial, "i long, ll double").groupBy("i").agg(F.sum("ll").alias("ll")).toPandas()
-        ll = np.zeros(len(cands))
-        ll[sums["i"].to_numpy()] = sums["ll"].to_numpy()
-        return -ll / n + penalizer * np.sum(cands ** 2, axis=1)
-
-    theta = np.zeros(3)
-    f = objective(theta)
+        candidates = natural(theta + _stencil(h, k))
+
+        def partial(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+            total = np.zeros(len(candidates))
+            for rows in batches:
+                total += [loglik(c, rows) for c in candidates]
+            yield pd.DataFrame({"i": np.arange(len(candidates)), "ll": total})
+
+        sums = data.mapInPandas(partial, "i long, ll double").groupBy("i").agg(F.sum("ll")).collect()
+        total = np.zeros(len(candidates))
+        for i, value in sums:
+            total[i] = value
+        return -total / n + penalizer * np.sum(candidates ** 2, axis=1)
+
+    theta, f = start, objective(start)
     for _ in range(iterations):
-        g, hess = _newton_parts(f, h)
+        g, hess = _newton_parts(f, h, k)
         w, v = np.linalg.eigh(hess)
         step = -(v @ ((v.T @ g) / np.maximum(np.abs(w), 1e-6)))
-        length = float(np.max(np.abs(step)))
-        if length > 2.0:
-            step *= 2.0 / length
+        step *= min(1.0, 2.0 / max(float(np.max(np.abs(step))), 1e-300))
         moved = False
         for _ in range(30):
-            f_new = objective(theta + step)
-            if np.isfinite(f_new[0]) and f_new[0] <= f[0]:
-                theta, f, moved = theta + step, f_new, True
+            ahead = objective(theta + step)
+            if np.isfinite(ahead[0]) and ahead[0] <= f[0]:
+                theta, f, moved = theta + step, ahead, True
                 break
             step = step / 2
-        if not moved or float(np.max(np.abs(step))) < 1e-9:
+        if not moved or float(np.max(np.abs(step))) < 1e-7:
             break
     data.unpersist()
-    p, q, g = np.exp(theta)
+    return natural(theta)
+
+
+def _spend_parameters(theta: np.ndarray) -> np.ndarray:
+    """(p, q, γ) with q above 1, without which customers in general have no finite mean spend."""
+    out = np.exp(theta)
+    out[..., 1] += 1.0
+    return out
+
+
+def fit_gamma_gamma(repeat: DataFrame, frequency: str = "frequency", monetary: str = "monetary_value", penalizer: float = 0.001) -> dict:
+    """Fit (p, q, γ) on repeat buyers' number of repeat purchases and mean spend."""
+    data = repeat.select(F.col(frequency).cast("double").alias("x"), F.col(monetary).cast("double").alias("m"), F.lit(1.0).alias("w")) \
+        .filter((F.col("x") > 0) & (F.col("m") > 0))
+    p, q, g = _fit_by_newton(data, lambda c, rows: gamma_gamma_loglik(c, rows["x"].to_numpy(), rows["m"].to_numpy()), "w",
+                             np.zeros(3), _spend_parameters, penalizer)
     return {"p": float(p), "q": float(q), "gamma": float(g)}
 
 
@@ -211,15 +212,17 @@ def expected_spend(params: dict, frequency: Column, monetary: Column) -> Column:
     return (F.lit(g) + x * m) * F.lit(p) / (F.lit(p) * x + F.lit(q - 1))
 
 
+def lifetime_value_by_month(params: dict, months: int = 12, rate: float = 0.01, days_per_month: int = 30):
+    """Column function (x, t_x, T, spend) → discounted value up to the end of each month, an array that never falls."""
+    @F.pandas_udf(T.ArrayType(T.DoubleType()))
+    def value(x: pd.Series, tx: pd.Series, t: pd.Series, spend: pd.Series) -> pd.Series:
+        bought = np.stack([bgnbd_expected(params, x, tx, t, m * days_per_month) for m in range(1, months + 1)], axis=1)
+        gained = np.maximum(np.diff(bought, axis=1, prepend=0.0), 0.0) / (1 + rate) ** np.arange(1, months + 1)
+        return pd.Series(list(np.cumsum(gained * spend.to_numpy()[:, None], axis=1)))
+    return value
+
+
 def lifetime_value(params: dict, months: int = 12, rate: float = 0.01, days_per_month: int = 30):
     """Column function (x, t_x, T, spend) → Σ spend·ΔE[purchases in month]/(1 + rate)^month."""
-    @F.pandas_udf(T.DoubleType())
-    def clv(x: pd.Series, tx: pd.Series, t: pd.Series, spend: pd.Series) -> pd.Series:
-        total = np.zeros(len(x))
-        prev = np.zeros(len(x))
-        for mth in range(1, months + 1):
-            cur = bgnbd_expected(params, x, tx, t, mth * days_per_month)
-            total += spend.to_numpy() * (cur - prev) / (1 + rate) ** mth
-            prev = cur
-        return pd.Series(total)
-    return clv
+    by_month = lifetime_value_by_month(params, months, rate, days_per_month)
+    return lambda *columns: F.element_at(by_month(*columns), -1)

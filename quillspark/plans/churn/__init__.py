@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import math
 import os
+from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -11,8 +12,11 @@ from pyspark.sql import types as T
 
 from quillspark.functions.columns import month_label
 from quillspark.operators import contracts as C
+from quillspark.operators.analytics import column_profile
+from quillspark.operators.binning import information_value_by_feature, psi_by_feature
 from quillspark.operators.joins import grouped_features, point_in_time_events
 from quillspark.operators.ranking import with_global_order
+from quillspark.operators.windows import epoch_micros
 from quillspark.session import new_work_path
 from quillspark.sources.files import saved
 from quillspark.sources.tables import read_table
@@ -141,7 +145,7 @@ def time_fraction_split(df: DataFrame, time: str, key: str, test_fraction: float
     """The earliest n − ceil(test_fraction·n) rows by (time, key) train, the rest test."""
     n = df.count()
     n_train = n - math.ceil(round(test_fraction * n, 9))
-    ordered = with_global_order(df.withColumn("_t", F.unix_date(F.col(time))), [("_t", True), (key, True)], n_rows=n)
+    ordered = with_global_order(df.withColumn("_t", epoch_micros(time)), [("_t", True), (key, True)], n_rows=n)
     return ordered.withColumn("split", F.when(F.col("_rank") <= n_train, "train").otherwise("test")).drop("_t", "_rank")
 
 
@@ -155,40 +159,75 @@ GATE_METRIC, GATE_THRESHOLD = "average_precision", 0.30
 MAX_FITS, MIN_FEATURES = 5, 3
 
 
-def churn_model_training(spark: SparkSession, root: str) -> DataFrame:
-    """Whole churn pipeline: profile inputs, build the spine and features, split in time, train with backward
-    elimination and gate the holdout metric.
+@dataclass
+class Elimination:
+    """One fit of backward elimination: its features, their importances and the holdout metric."""
 
-    One row per elimination step with its features and holdout average
-    precision; the selected step (best metric, 5 dp, earliest on ties) carries
-    the gate result.
-    """
-    from quillspark.operators import analytics as A
+    features: list[str]
+    importances: list[float]
+    metric: float | None
+
+
+def eliminate_features(train: DataFrame, hold: DataFrame, features: list[str]) -> tuple[list[Elimination], int]:
+    """Fits with one feature fewer each time, the least important one going, and the place of the best fit."""
     from quillspark.operators import models as ML
 
-    subscribers = read_table(spark, root, "subscribers")
-    A.column_profile(subscribers).collect()
-    A.column_profile(read_table(spark, root, "usage_events")).collect()
-    spine = build_spine(subscribers)
-    matrix = feature_matrix(spine, read_table(spark, root, "usage_events"))
-    split = time_fraction_split(matrix.join(spine.select("customer_id", "decision_time"), "customer_id"),
-                                "decision_time", "customer_id").persist()
-    train, hold = split.filter(F.col("split") == "train"), split.filter(F.col("split") == "test")
-    features = [c for c in matrix.columns if c not in ("customer_id", TARGET)]
-    steps = []
-    for step in range(MAX_FITS):
+    steps: list[Elimination] = []
+    while True:
         model = ML.classifier_pipeline(features, TARGET, "gbt", depth=3, rate=0.1, rounds=30).fit(train)
         metric = ML.evaluate_scores(ML.positive_probability(model, hold), TARGET, "score")[GATE_METRIC]
-        steps.append((step, list(features), None if metric is None else round(float(metric), 5)))
-        if len(features) <= MIN_FEATURES:
+        importances = model.stages[-1].featureImportances.toArray().tolist()
+        steps.append(Elimination(features, importances, None if metric is None else round(float(metric), 5)))
+        if len(features) <= MIN_FEATURES or len(steps) == MAX_FITS:
             break
-        importances = model.stages[-1].featureImportances.toArray()
         weakest = min(range(len(features)), key=lambda i: (importances[i], features[i]))
         features = [f for i, f in enumerate(features) if i != weakest]
-    split.unpersist()
-    best = max(steps, key=lambda s: (s[2] if s[2] is not None else -1.0, -s[0]))
-    rows = [(s, f, len(f), m, s == best[0], GATE_THRESHOLD,
-             (m is not None and m >= GATE_THRESHOLD) if s == best[0] else None) for s, f, m in steps]
+    return steps, max(range(len(steps)), key=lambda k: (-1.0 if steps[k].metric is None else steps[k].metric, -k))
+
+
+def _split_matrix(spark: SparkSession, root: str) -> tuple[DataFrame, DataFrame]:
+    """Feature matrix of the earlier and of the latest subscribers."""
+    spine = build_spine(read_table(spark, root, "subscribers"))
+    matrix = feature_matrix(spine, read_table(spark, root, "usage_events"))
+    C.feature_contract(matrix, FEATURES, [TARGET, "churned_next_30d"], MAX_FEATURES)
+    split = time_fraction_split(matrix.join(spine.select("customer_id", "decision_time"), "customer_id"),
+                                "decision_time", "customer_id").persist()
+    return split.filter(F.col("split") == "train"), split.filter(F.col("split") == "test")
+
+
+def churn_model_training(spark: SparkSession, root: str, out_dir: str | None = None) -> DataFrame:
+    """Whole churn pipeline: profile inputs, build the spine and features, split in time, train with backward
+    elimination and gate the holdout metric.
+
+    One row per elimination step with its features and holdout average
+    precision; the selected step (best metric, 5 dp, earliest on ties) carries
+    the gate result. The profiles of both inputs are written under ``out_dir``.
+    """
+    out_dir = out_dir or new_work_path(spark, "churn-training")
+    for name in ("subscribers", "usage_events"):
+        saved(column_profile(read_table(spark, root, name)), os.path.join(out_dir, f"{name}_profile"))
+    steps, best = eliminate_features(*_split_matrix(spark, root), FEATURES)
+    rows = [(k, s.features, len(s.features), s.metric, k == best, GATE_THRESHOLD,
+             (s.metric is not None and s.metric >= GATE_THRESHOLD) if k == best else None) for k, s in enumerate(steps)]
     schema = ("step bigint, features array<string>, n_features bigint, holdout_average_precision double, "
               "selected boolean, gate_threshold double, gate_passed boolean")
     return spark.createDataFrame(rows, schema)
+
+
+def churn_feature_report(spark: SparkSession, root: str, out_dir: str | None = None) -> DataFrame:
+    """Importance, information value and train-to-test drift of every churn feature, after the matrix passes its contract.
+
+    gain is a feature's share of the selected model's importance, null when the
+    model leaves it out. Written as CSV, with the report of the contract, under ``out_dir``.
+    """
+    out_dir = out_dir or new_work_path(spark, "churn-report")
+    train, test = _split_matrix(spark, root)
+    saved(C.feature_contract(train.union(test), FEATURES, [TARGET], MAX_FEATURES), os.path.join(out_dir, "feature_contract"), "json")
+    steps, best = eliminate_features(train, test, FEATURES)
+    chosen = steps[best]
+    total = sum(chosen.importances)
+    gain = {f: v / total if total else 1 / len(chosen.features) for f, v in zip(chosen.features, chosen.importances)}
+    values, drift = information_value_by_feature(train, FEATURES, TARGET, 5), psi_by_feature(train, test, FEATURES, 8)
+    rows = [(f, f in gain, gain.get(f), float(values[f][1]), float(drift[f])) for f in FEATURES]
+    return saved(spark.createDataFrame(rows, "feature string, selected boolean, gain double, iv double, psi double"),
+                 os.path.join(out_dir, "features"), "csv")

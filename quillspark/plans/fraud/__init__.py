@@ -246,3 +246,43 @@ def fraud_rate_by_velocity(spark: SparkSession, root: str) -> DataFrame:
         band = F.when(cond, label) if band is None else band.when(cond, label)
     return v.groupBy(band.alias("velocity_band")).agg(F.count(F.lit(1)).alias("txns"), F.sum("is_fraud").alias("frauds")) \
         .withColumn("fraud_rate", F.col("frauds") / F.col("txns"))
+
+
+HELD_OUT_FROM = "2024-09-15"
+
+
+def fraud_threshold_costs(spark: SparkSession, root: str, rounds: int = 100) -> DataFrame:
+    """What declining held-out payments at each score threshold costs in missed fraud and in false declines.
+
+    The model learns from payments before mid-September 2024 and is judged on
+    the later ones. The cheapest threshold, the lowest of equals, is marked.
+    """
+    from pyspark.sql import Window
+
+    from quillspark.operators import models as ML
+    from quillspark.operators.binning import exact_quantiles
+
+    data = fraud_features(_txns(spark, root)).withColumn("_held", F.col("txn_ts") >= F.lit(HELD_OUT_FROM))
+    earlier = data.where("not _held")
+    vocab, (fill,) = _indicator_columns(earlier), exact_quantiles(earlier, "checkout_seconds", [0.5])
+    data = _with_indicators(data, vocab, fill).persist()
+    features = FRAUD_NUMERIC + ["checkout_missing"] + [f"{c}={v}" for c, vals in vocab.items() for v in vals]
+    model = ML.classifier_pipeline(features, "is_fraud", "gbt", depth=3, rate=0.1, rounds=rounds, min_leaf=40).fit(data.where("not _held"))
+    grid = [k / 100 for k in range(1, 100)]
+    fraud = F.col("is_fraud") == 1
+    # thresholds a payment reaches, so one small row per threshold holds all that the costs need
+    cells = ML.positive_probability(model, data.where("_held")).groupBy(ML.cleared_thresholds(F.col("score"), grid).alias("k")).agg(
+        F.count("*").alias("n"), F.count_if(fraud).alias("frauds"), F.sum(F.when(fraud, F.col("amount_usd")).otherwise(0.0)).alias("amount"))
+    above, everything = Window.orderBy(F.desc("k")), Window.partitionBy()
+    steps = spark.range(len(grid) + 1).select(F.col("id").cast("int").alias("k")).join(F.broadcast(cells), "k", "left").fillna(0)
+    sums = steps.select("k", *[F.sum(c).over(w).alias(f"{c}_{name}") for c in ("n", "frauds", "amount")
+                               for name, w in (("declined", above), ("all", everything))])
+    cost = F.col("missed_cost_usd") + F.col("false_decline_cost_usd")
+    missed = F.col("frauds_all") - F.col("frauds_declined")
+    false = F.col("n_declined") - F.col("frauds_declined")
+    costs = sums.where("k > 0").select(
+        F.get(F.lit(grid), F.col("k") - 1).alias("threshold"), F.col("n_all").alias("payments"), F.col("frauds_all").alias("frauds"),
+        F.col("n_declined").alias("declined"), false.alias("false_declines"), missed.alias("missed_frauds"),
+        F.when(missed == 0, 0.0).otherwise(F.col("amount_all") - F.col("amount_declined") + MISS_FIXED * missed).alias("missed_cost_usd"),
+        (ALARM_FIXED * false).alias("false_decline_cost_usd")).withColumn("cost_usd", cost)
+    return costs.withColumn("is_best", F.row_number().over(Window.orderBy("cost_usd", "threshold")) == 1)

@@ -5,7 +5,10 @@ from __future__ import annotations
 import datetime as dt
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from quillspark.functions.columns import month_label
+from quillspark.operators import clv as V
 from quillspark.operators import lifetime as L
 from quillspark.sources.feeds import completed_orders
 from quillspark.sources.tables import read_table
@@ -39,10 +42,6 @@ FORECAST_DAYS = 365
 
 def bgnbd_purchase_forecast(spark: SparkSession, root: str) -> DataFrame:
     """BG/NBD fit on purchase-day summaries and each customer's expected purchase days in the next year."""
-    from pyspark.sql import functions as F
-
-    from quillspark.operators import clv as V
-
     summary = rfm_summary(spark, root).persist()
     params = V.fit_bgnbd(summary)
     predict = V.expected_purchases(params, FORECAST_DAYS)
@@ -53,10 +52,6 @@ def bgnbd_purchase_forecast(spark: SparkSession, root: str) -> DataFrame:
 
 def customer_lifetime_value(spark: SparkSession, root: str) -> DataFrame:
     """Twelve-month customer lifetime value discounted at 1% a month from BG/NBD and gamma-gamma fits."""
-    from pyspark.sql import functions as F
-
-    from quillspark.operators import clv as V
-
     summary = rfm_summary(spark, root).persist()
     bg = V.fit_bgnbd(summary)
     gg = V.fit_gamma_gamma(summary.filter(F.col("frequency") > 0))
@@ -67,14 +62,25 @@ def customer_lifetime_value(spark: SparkSession, root: str) -> DataFrame:
         "clv_12m", value("frequency", "recency_days", "t_days", "expected_spend"))
 
 
+def cohort_ltv_curve(spark: SparkSession, root: str) -> DataFrame:
+    """Predicted discounted value of each acquisition cohort up to 1, 2, ... 12 months ahead, in all and per customer."""
+    summary = rfm_summary(spark, root).persist()
+    spend = V.expected_spend(V.fit_gamma_gamma(summary.filter(F.col("frequency") > 0)), F.col("frequency"), F.col("monetary_value"))
+    value = V.lifetime_value_by_month(V.fit_bgnbd(summary))
+    cohorts = read_table(spark, root, "shoppers").select("customer_id", month_label("acquired_at").alias("cohort_month"))
+    months = summary.withColumn("spend", spend).join(cohorts, "customer_id").select(
+        "cohort_month", F.posexplode(value("frequency", "recency_days", "t_days", "spend")).alias("month", "value"))
+    return months.groupBy("cohort_month", (F.col("month") + 1).cast("long").alias("months_ahead")).agg(
+        F.count("*").alias("customers"), F.sum("value").alias("predicted_value_usd")).withColumn(
+        "value_per_customer_usd", F.col("predicted_value_usd") / F.col("customers"))
+
+
 def bgnbd_holdout_validation(spark: SparkSession, root: str) -> DataFrame:
     """Fit BG/NBD on purchases up to the calibration end and compare predicted with actual purchase days after it.
 
     Customers first seen after the calibration end have no calibration history
     and are left out; the rest are bucketed by calibration repeat days.
     """
-    from quillspark.operators import clv as V
-
     summary = calibration_holdout(spark, root).persist()
     params = V.fit_bgnbd(summary)
     horizon = (SUMMARY_END - CALIBRATION_END).days
@@ -95,7 +101,6 @@ def early_life_value_model(spark: SparkSession, root: str) -> DataFrame:
     absolute error on both parts beside a train-mean baseline, as
     (model, metric, value) rows.
     """
-    from pyspark.sql import functions as F
 
     from quillspark.functions.columns import unit_hash
     from quillspark.operators import models as M

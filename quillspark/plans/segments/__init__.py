@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from quillspark.functions.columns import unit_hash
+from quillspark.operators import models as ML
 from quillspark.operators.models import fit_concurrently
 from quillspark.operators.ranking import with_global_order
 from quillspark.sources.feeds import completed_orders
@@ -126,41 +127,69 @@ def shopper_mixture_segments(spark: SparkSession, root: str) -> DataFrame:
     return out.withColumn("k", F.lit(k).cast("long")).withColumn("bic", F.lit(bic))
 
 
-def offer_propensity_targeting(spark: SparkSession, root: str) -> DataFrame:
-    """Offer-response propensity trained on offered shoppers, scored for all, and budget targeting policies.
-
-    Policies pick the top 20% of shoppers by propensity, by spend, or at
-    random (budget × mean propensity); expected responders are the sum of
-    propensities of the picked shoppers.
-    """
-    from quillspark.operators import models as ML
-
+def _with_propensity(spark: SparkSession, root: str) -> tuple[DataFrame, float | None]:
+    """Every shopper with the calibrated chance to respond to an offer, and the model's AUC on offered shoppers held out."""
     rfm = shopper_rfm(spark, root)
     vocab = {c: [r[0] for r in rfm.select(c).filter(F.col(c).isNotNull()).distinct().orderBy(c).collect()]
              for c in ("acquisition_channel", "city_tier")}
     feats = rfm.select("*", *[F.when(F.col(c) == v, 1.0).otherwise(0.0).alias(f"{c}={v}")
                               for c, vals in vocab.items() for v in vals])
     features = RFM + ["tenure_days"] + [f"{c}={v}" for c, vals in vocab.items() for v in vals]
-    offered = feats.filter((F.col("offer_sent") == 1) & F.col("responded").isNotNull()) \
-        .withColumn("_u", unit_hash(SEED, "customer_id"))
-    train = offered.filter(F.col("_u") < 0.6)
-    val = offered.filter(F.col("_u") >= 0.6)
+    offered = feats.filter((F.col("offer_sent") == 1) & F.col("responded").isNotNull()).withColumn("_u", unit_hash(SEED, "customer_id"))
+    train, calibration, held = offered.filter("_u < 0.6"), offered.filter("_u >= 0.6 and _u < 0.8"), offered.filter("_u >= 0.8")
     model = ML.classifier_pipeline(features, "responded", "gbt", depth=3, rate=0.1, rounds=30).fit(train)
-    iso = ML.fit_isotonic(ML.positive_probability(model, val), "score", "responded")
-    scored = ML.apply_isotonic(iso, ML.positive_probability(model, feats), "score", "propensity").persist()
-    metrics = ML.evaluate_scores(ML.positive_probability(model, val), "responded", "score")
-    n = scored.count()
-    budget = int(round(BUDGET * n))
-    mean = scored.agg(F.avg("propensity")).first()[0]
+    iso = ML.fit_isotonic(ML.positive_probability(model, calibration), "score", "responded")
+    scored = ML.apply_isotonic(iso, ML.positive_probability(model, feats), "score", "propensity")
+    return scored, ML.evaluate_scores(ML.positive_probability(model, held), "responded", "score")["roc_auc"]
+
+
+def offer_propensity_targeting(spark: SparkSession, root: str) -> DataFrame:
+    """Offer-response propensity trained on offered shoppers, scored for all, and budget targeting policies.
+
+    Policies pick the top 20% of shoppers by propensity, by spend, or at
+    random (budget × mean propensity); expected responders are the sum of
+    propensities of the picked shoppers.
+    """
+    scored, auc = _with_propensity(spark, root)
+    scored = scored.persist()
+    n, mean = scored.agg(F.count("*"), F.avg("propensity")).first()
+    budget = round(BUDGET * n)
     rows = []
     for policy, col in (("propensity", "propensity"), ("top_spenders", "monetary")):
         ranked = with_global_order(scored.select("customer_id", "propensity", "monetary"), [(col, False), ("customer_id", True)],
                                    n_rows=n)
         expected = ranked.filter(F.col("_rank") <= budget).agg(F.sum("propensity")).first()[0] or 0.0
         rows.append((policy, budget, float(expected)))
-    rows.append(("random", budget, float(budget * mean)))
+    rows.append(("random", budget, float(budget * (mean or 0.0))))
     base = rows[-1][2]
     out = spark.createDataFrame([(p, b, e, (e / base - 1) if base else None) for p, b, e in rows],
                                 "policy string, audience bigint, expected_responders double, lift_vs_random double")
     scored.unpersist()
-    return out.withColumn("validation_roc_auc", F.lit(metrics["roc_auc"]).cast("double"))
+    return out.withColumn("validation_roc_auc", F.lit(auc).cast("double"))
+
+
+RECENT_SPEND_FROM = dt.date(2024, 10, 3)
+
+
+def segment_mix(shoppers: DataFrame, segment: str, policies: dict[str, str], budget: int) -> DataFrame:
+    """Segments of all shoppers ('population') and of the ``budget`` best ones by each policy's column, ties to smaller ids."""
+    chosen = shoppers.select(F.lit("population").alias("policy"), segment)
+    for policy, column in policies.items():
+        ranked = with_global_order(shoppers.select("customer_id", segment, column), [(column, False), ("customer_id", True)])
+        chosen = chosen.union(ranked.where(F.col("_rank") <= budget).select(F.lit(policy), segment))
+    counts = chosen.groupBy("policy", segment).agg(F.count("*").alias("customers"))
+    every = shoppers.select(segment).distinct().withColumn("policy", F.explode(F.array(*[F.lit(p) for p in ("population", *policies)])))
+    full = every.join(counts, ["policy", segment], "left").fillna(0, ["customers"])
+    audience = F.sum("customers").over(Window.partitionBy("policy"))
+    return full.select("policy", F.col(segment).alias("segment"), audience.alias("audience"), "customers",
+                       F.coalesce(F.try_divide("customers", audience), F.lit(0.0)).alias("share"))
+
+
+def targeting_segment_mix(spark: SparkSession, root: str) -> DataFrame:
+    """Which mixture segments each budget targeting policy reaches, beside their share of all shoppers."""
+    recent = completed_orders(read_table(spark, root, "purchases")).where(F.to_date("order_ts").between(F.lit(RECENT_SPEND_FROM), F.lit(AS_OF)))
+    spend = recent.groupBy("customer_id").agg(F.sum("order_value_usd").alias("spend"))
+    segments = name_segments(shopper_mixture_segments(spark, root), "component").select("customer_id", "segment_name")
+    shoppers = (_with_propensity(spark, root)[0].select("customer_id", "propensity").join(segments, "customer_id")
+                .join(spend, "customer_id", "left").fillna(0.0, ["spend"]).persist())
+    return segment_mix(shoppers, "segment_name", {"top_spend": "spend", "model_ranked": "propensity"}, round(BUDGET * shoppers.count()))
