@@ -1,15 +1,17 @@
 """Log probability of texts under a bigram model kept in a log-frequency Bloom filter.
 
-Counts of words and word pairs are kept as their logarithm: an n-gram seen c
-times is entered 1 + floor(log2 c) times, with the level beside it. Probing the
-levels one after the other until one is missing gives the count back, never too
-small and rarely too large. The filter is built in blocks, each sized for its
+Counts of words and word pairs are kept as levels: exact up to 4, then about half
+as large again each. An n-gram is entered once for every level up to its own.
+Probing the levels one after the other until one is missing gives the count
+back, never too small and rarely too large. The filter is built in blocks, each sized for its
 own n-grams, and sent to the workers in slices of bounded size; the counts read
 from one slice travel with the text to the next.
 
-The probability of a word mixes its share among the words that followed the
-word before it with its share among all words. Exact word counts give the
-unigram score beside it: the most frequent words, up to a fixed number, are sent
+The probability of a word is its share among the words that followed the word
+before it, after ``PRIOR`` more of these are supposed to be spread like words in
+general. So the probabilities of all words add up to 1 after any word, and after
+an unknown one only the general shares count. Exact word counts give the unigram
+score beside it: the most frequent words, up to a fixed number, are sent
 to all workers, the others are joined.
 """
 
@@ -32,14 +34,18 @@ FREQUENT_WORDS = 1 << 20
 COUNTS_AT_ONCE = 2_000_000
 NGRAMS_PER_BLOCK = 1 << 15
 BITS_PER_ENTRY = 12
-PROBES = 3
+PROBES = 6
 SLICE_BYTES = 256_000_000
-PAIR_SHARE = 0.3
+PRIOR = 10.0
 END = np.uint64(0x2545F4914F6CDD1D)
 _PAIR = np.uint64(0x9E3779B97F4A7C15)
-_LEVELS = 48
-#: Count that stands for each level: the middle of 2^(k-1) .. 2^k - 1 on a log scale.
-_LEVEL_COUNTS = np.append(0.0, np.sqrt(2.0 ** np.arange(_LEVELS) * (2.0 ** np.arange(1, _LEVELS + 1) - 1)))
+#: Least count of each level.
+_LEVEL_STARTS = [1]
+while _LEVEL_STARTS[-1] < 2**48:
+    _LEVEL_STARTS.append(max(_LEVEL_STARTS[-1] + 1, _LEVEL_STARTS[-1] * 3 // 2))
+_LEVEL_STARTS = np.array(_LEVEL_STARTS)
+#: Count that stands for each level (0: unseen), the middle of the level on a log scale.
+_LEVEL_COUNTS = np.append(0.0, np.sqrt(_LEVEL_STARTS[:-1] * (_LEVEL_STARTS[1:] - 1.0)))
 
 
 def tokens(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -98,7 +104,7 @@ def _bit_places(entries: np.ndarray, bits: np.ndarray | int, probe: int) -> np.n
 def _block_filter(key: tuple, table: pa.Table) -> pa.Table:
     """Filter bits of one block of n-grams, sized for the levels it holds."""
     grams, n = table["gram"].to_numpy().view(np.uint64), table["n"].to_numpy()
-    levels = 1 + np.floor(np.log2(n)).astype(np.int64)
+    levels = np.searchsorted(_LEVEL_STARTS, n, "right")
     entries = _entries(np.repeat(grams, levels), np.arange(levels.sum()) - np.repeat(np.cumsum(levels) - levels, levels))
     size = 64 * math.ceil(len(entries) * BITS_PER_ENTRY / 64)
     bits = np.zeros(size, bool)
@@ -124,7 +130,7 @@ class CountFilter:
         found = np.zeros(len(grams), np.uint8)
         block = block_of(grams, self.blocks) - self.first
         at = np.flatnonzero((block >= 0) & (block < len(self.sizes)))
-        for level in range(_LEVELS):
+        for level in range(len(_LEVEL_STARTS) - 1):
             at = at[self.sizes[block[at]] > 0]
             entries = _entries(grams[at], np.full(len(at), level))
             for probe in range(PROBES):
@@ -161,14 +167,12 @@ def _sums(values: np.ndarray, first: np.ndarray) -> np.ndarray:
     return np.add.reduceat(values, first[:-1]) if len(first) > 1 else np.zeros(0)
 
 
-def _scored(words: np.ndarray, first: np.ndarray, levels: np.ndarray, pair_levels: np.ndarray, scale: float) -> np.ndarray:
-    """Log10 probability of each text from the levels of its words and word pairs."""
-    count = _LEVEL_COUNTS[levels]
+def _scored(first: np.ndarray, count: np.ndarray, pair_count: np.ndarray, scale: float) -> np.ndarray:
+    """Log10 probability of each text from the counts of its words and word pairs."""
     before = np.append(0.0, count[:-1])
     before[first[:-1]] = count[first[1:] - 1]  # the end token stands before a text
-    after = np.minimum(_LEVEL_COUNTS[pair_levels] / np.maximum(before, 1.0), 1.0)
-    alone = (count + 0.5) / scale
-    return _sums(np.log10(PAIR_SHARE * after + (1 - PAIR_SHARE) * alone), first)
+    general = (count + 0.5) / scale
+    return _sums(np.log10((np.minimum(pair_count, before) + PRIOR * general) / (before + PRIOR)), first)
 
 
 def _others(words: np.ndarray, first: np.ndarray, other: np.ndarray) -> list[pa.Array]:
@@ -238,7 +242,7 @@ def score_texts(docs: DataFrame, training: DataFrame, id_col: str = "doc_id", te
                 yield pa.RecordBatch.from_arrays(
                     [batch.column(0), pa.array(np.diff(first)), pa.array(_sums((exact > 0).astype(np.int64), first).astype(np.int64)),
                      pa.array(_sums(np.where(exact > 0, np.log10(exact + 0.5), 0.0), first)),
-                     pa.array(_scored(found, first, *levels, scale)), *_others(found, first, exact == 0)],
+                     pa.array(_scored(first, np.where(exact > 0, exact, _LEVEL_COUNTS[levels[0]]), _LEVEL_COUNTS[levels[1]], scale)), *_others(found, first, exact == 0)],
                     ["id", "n_tokens", "n_known", "base", "score", "others", "times"])
 
         return rows.mapInArrow(run, f"id {kind}, n_tokens long, n_known long, base double, score double, "
