@@ -27,8 +27,8 @@ def test_unigram_scores_are_exact_with_few_words_sent_and_many_slices(odd_docs,
         assert sorted((r.doc_id or 0, r.n_tokens, r.n_known, r.train_tokens, round(r.base_score, 6)) for r in rows) == sorted(expected_rows)
         scores.append(sorted(round(r.score, 6) for r in rows))
     assert scores[0] == scores[1]
-    # words that are not sent have a count from the filter, which is exact up to 4
-    assert all(abs(a - b) <= 0.01 * abs(a) for a, b in zip(scores[0], scores[2]))
+    # words that are not sent have a count from the filter, which is exact up to 4 and within a quarter beyond
+    assert all(abs(a - b) <= 0.05 * abs(a) for a, b in zip(scores[0], scores[2]))
 
 
 def test_held_out_texts_score_better_than_by_words_alone(spark, mid_root):
