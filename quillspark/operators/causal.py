@@ -2,8 +2,8 @@
 pre-trend tests, wild cluster bootstrap, trend sensitivity and refutation checks.
 
 Fixed effects are absorbed by alternating weighted demeaning (unit means, then
-time means, repeated until the removed means vanish), each pass a grouped
-aggregate and a join. The regression itself then needs only p × p cross
+time means, repeated until the time means settle), each pass one job that keeps
+unit effects on the executors. The regression itself then needs only p × p cross
 products (numpy partial sums per task, added by Spark), and clustered errors
 need one aggregate per cluster; the driver holds p × p matrices.
 """
@@ -14,8 +14,9 @@ import math
 from collections.abc import Sequence
 
 import numpy as np
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from quillspark.functions.columns import unit_hash
 from quillspark.functions.stats import normal_sf_two_sided, t_sf_two_sided
@@ -28,46 +29,47 @@ def demean_two_way(df: DataFrame, unit: Sequence[str], time: Sequence[str], cols
     """Residuals of ``cols`` after weighted unit and time fixed effects.
 
     Backfitting: unit effects are the weighted unit means of x − time effect,
-    time effects the weighted time means of x − unit effect, repeated until
-    neither moves. The data stay cached and unchanged; only the two small effect
-    tables are rebuilt each pass (from driver-side copies, so no lineage grows),
-    and the residuals are one join at the end. A balanced unweighted panel
-    converges in one pass.
+    time effects the weighted time means of x − unit effect, repeated until the
+    time effects no longer move. The driver holds only the time effects, one row
+    per period. Unit effects are computed inside each pass, over weighted sums
+    per unit and period that stay cached by unit, so a pass is one job and a unit
+    has at most one row per period however many observations it has. A balanced
+    unweighted panel converges in two passes. Rows with a missing value, weight or
+    key are left out. The result is cached; release it with ``unpersist``.
     """
     spark = df.sparkSession
-    unit, time = list(unit), list(time)
+    unit, time, cols = list(unit), list(time), list(cols)
     w = F.col(weight) if weight else F.lit(1.0)
-    data = df.select(*unit, *time, w.cast("double").alias("_w"), *[F.col(c).cast("double").alias(c) for c in cols])
-    data = data.persist()
-    a_cols = [f"_a_{c}" for c in cols]
-    b_cols = [f"_b_{c}" for c in cols]
-
-    def effects(keys, other, other_keys, other_cols, out_cols):
-        src = data if other is None else data.join(other, other_keys, "left")
-        adj = [F.col(c) - (F.coalesce(F.col(o), F.lit(0.0)) if other is not None else F.lit(0.0))
-               for c, o in zip(cols, other_cols)]
-        agg = src.groupBy(*keys).agg(*[(F.sum(F.col("_w") * a) / F.sum("_w")).alias(n) for a, n in zip(adj, out_cols)])
-        return agg.toPandas()
-
-    b_pdf = None
-    a_prev = b_prev = None
+    keys = list(dict.fromkeys([*unit, *time]))
+    data = df.select(*keys, w.cast("double").alias("_w"), *[F.col(c).cast("double").alias(c) for c in cols])
+    for c in data.columns:
+        data = data.filter(F.col(c).isNotNull())
+    cells = (data.groupBy(*keys).agg(F.sum("_w").alias("_w"), *[F.sum(F.col("_w") * F.col(c)).alias(c) for c in cols])
+             .repartition(*unit).sortWithinPartitions(*unit).persist())
+    period = T.StructType([cells.schema[c] for c in time] + [T.StructField(f"_b_{c}", T.DoubleType()) for c in cols])
+    per_unit = Window.partitionBy(*unit)
+
+    def unit_effects(periods: DataFrame | None) -> DataFrame:
+        found = cells if periods is None else cells.join(periods, time)
+        rest = [F.col(c) - (F.lit(0.0) if periods is None else F.col("_w") * F.col(f"_b_{c}")) for c in cols]
+        return found.select(*cells.columns, *[(F.sum(r).over(per_unit) / F.sum("_w").over(per_unit)).alias(f"_a_{c}")
+                                              for c, r in zip(cols, rest)])
+
+    periods, last = None, None
     for _ in range(max_iter):
-        b_df = None if b_pdf is None else spark.createDataFrame(b_pdf)
-        a_pdf = effects(unit, b_df, time, b_cols, a_cols)
-        a_df = spark.createDataFrame(a_pdf)
-        b_pdf = effects(time, a_df, unit, a_cols, b_cols)
-        a_s = a_pdf.sort_values(unit).reset_index(drop=True)
-        b_s = b_pdf.sort_values(time).reset_index(drop=True)
-        if a_prev is not None:
-            moved = max(float(np.abs(a_s[a_cols].to_numpy() - a_prev).max(initial=0.0)),
-                        float(np.abs(b_s[b_cols].to_numpy() - b_prev).max(initial=0.0)))
-            if moved < tol:
-                break
-        a_prev, b_prev = a_s[a_cols].to_numpy(), b_s[b_cols].to_numpy()
-    a_df, b_df = spark.createDataFrame(a_pdf), spark.createDataFrame(b_pdf)
-    out = data.join(a_df, unit, "left").join(b_df, time, "left")
-    return out.select(*unit, *time, "_w", *[(F.col(c) - F.col(a) - F.col(b)).alias(c)
-                                          for c, a, b in zip(cols, a_cols, b_cols)])
+        means = [(F.sum(F.col(c) - F.col("_w") * F.col(f"_a_{c}")) / F.sum("_w")).alias(f"_b_{c}") for c in cols]
+        found = unit_effects(periods).groupBy(*time).agg(*means).toPandas().sort_values(time)
+        periods = spark.createDataFrame(found, period)
+        now = found.iloc[:, len(time):].to_numpy(dtype=float)
+        if last is not None and np.abs(now - last).max(initial=0.0) < tol:
+            break
+        last = now
+    effects = unit_effects(periods).groupBy(*unit).agg(*[F.first(f"_a_{c}").alias(f"_a_{c}") for c in cols])
+    residuals = data.join(effects, unit).join(periods, time).select(
+        *keys, "_w", *[(F.col(c) - F.col(f"_a_{c}") - F.col(f"_b_{c}")).alias(c) for c in cols]).persist()
+    residuals.count()
+    cells.unpersist()
+    return residuals
 
 
 def cross_sums(df: DataFrame, left: Sequence[str], right: Sequence[str], weight: str | None = None) -> tuple[np.ndarray, int]:

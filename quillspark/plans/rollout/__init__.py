@@ -124,7 +124,8 @@ def rollout_refutation(spark: SparkSession, root: str) -> DataFrame:
     for kind, effects in per_sim:
         mean = sum(effects) / len(effects) if effects else None
         if kind == "placebo_treatment":
-            p = sum(abs(e) >= abs(b0) for e in effects) / len(effects) if effects else None
+            # a permutation that happens to be the real assignment counts, whatever the last digits of its sum
+            p = sum(abs(e) >= abs(b0) * (1 - 1e-9) for e in effects) / len(effects) if effects else None
         else:
             sd = (sum((e - mean) ** 2 for e in effects) / max(len(effects) - 1, 1)) ** 0.5 if effects else None
             p = CI.normal_p((b0 - mean) / sd) if sd else None

@@ -35,3 +35,27 @@ def test_fe_regression_equals_dummy_variable_wls(spark):
     assert fit["beta"] == pytest.approx(beta[:2], abs=1e-8)
     assert fit["se"] == pytest.approx(np.sqrt(np.diag(cov))[:2], rel=1e-6)
     assert (fit["rows"], fit["clusters"], fit["k"]) == (n, g, k)
+
+
+def test_repeated_and_incomplete_rows_equal_dummy_variable_residuals(spark):
+    rng = np.random.default_rng(3)
+    pdf = pd.DataFrame([(u, t, float(rng.normal() + u - 0.3 * t), float(rng.integers(1, 4)))
+                        for u in range(6) for t in range(5) for _ in range(1 + (u * t) % 3)], columns=["u", "t", "y", "w"])
+    rows = [tuple(r) for r in pdf.astype(object).to_numpy()] + [(0, 1, None, 1.0), (1, 99, 4.0, None), (None, 2, 4.0, 1.0)]
+    df = spark.createDataFrame(rows, "u long, t long, y double, w double")
+    got = CI.demean_two_way(df, ["u"], ["t"], ["y"], "w").toPandas()
+
+    d = np.column_stack([pd.get_dummies(pdf.u).to_numpy(float), pd.get_dummies(pdf.t).to_numpy(float)[:, 1:]])
+    root = np.sqrt(pdf.w.to_numpy())
+    fit = np.linalg.lstsq(d * root[:, None], pdf.y.to_numpy() * root, rcond=None)[0]
+    assert sorted(got.y) == pytest.approx(sorted(pdf.y.to_numpy() - d @ fit), abs=1e-9)
+
+
+def test_unit_effects_stay_on_executors(spark, monkeypatch):
+    """Tables sent from Python have one row per period, however many units there are."""
+    panel = spark.range(3000).selectExpr("id % 500 AS u", "id div 500 AS t", "sin(id) AS y").persist()
+    sizes = []
+    create = type(spark).createDataFrame
+    monkeypatch.setattr(type(spark), "createDataFrame", lambda self, data, *a, **k: sizes.append(len(data)) or create(self, data, *a, **k))
+    assert CI.demean_two_way(panel, ["u"], ["t"], ["y"], None).count() == 3000
+    assert set(sizes) == {6}
