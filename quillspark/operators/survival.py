@@ -17,6 +17,9 @@ from quillspark.functions.stats import chi2_upper, normal_sf_two_sided
 from quillspark.operators.ranking import count_before, range_buckets, with_global_order
 
 
+TIES_AT_ONCE = 4096
+
+
 def _per_time(df: DataFrame, time: str, event: str, by: Sequence[str]) -> DataFrame:
     return (df.select(*by, F.col(time).cast("double").alias("t"), F.col(event).cast("long").alias("e"))
             .filter(F.col("t").isNotNull() & F.col("e").isNotNull())
@@ -91,8 +94,10 @@ def cox_regression(df: DataFrame, time: str, event: str, covariates: Sequence[st
 
     Each step aggregates, per distinct time, sums of w = exp(xβ), w·x and w·xxᵀ
     over all rows and over the events; risk-set sums are reverse running sums
-    over times; the Efron terms expand each tie into its d steps. The driver
-    holds only the p-vector and p×p matrix.
+    over times. Efron's method takes one step per tied event; the steps of a time
+    are cut into runs of ``TIES_AT_ONCE`` that are spread over tasks, so a time
+    shared by very many events fills neither an array nor a single task. The
+    driver holds only the p-vector and p×p matrix.
     """
     p = len(covariates)
     data = (df.select(F.col(time).cast("double").alias("t"), F.col(event).cast("long").alias("e"),
@@ -121,7 +126,10 @@ def cox_regression(df: DataFrame, time: str, event: str, covariates: Sequence[st
         risk_cols = ["s0"] + [f"s1_{i}" for i in range(p)] + [f"s2_{i}_{j}" for i, j in pairs]
         cum = with_global_order(per, [("t", False)], rank_col="_r", sums=risk_cols, buckets=time_buckets) \
             .filter(F.col("nd") > 0)
-        steps = cum.withColumn("l", F.explode(F.sequence(F.lit(0), F.col("nd").cast("int") - 1))) \
+        runs = cum.withColumn("run", F.explode(F.sequence(F.lit(0), F.floor((F.col("nd") - 1) / TIES_AT_ONCE)))) \
+            .repartition("t", "run")
+        start = F.col("run") * TIES_AT_ONCE
+        steps = runs.withColumn("l", F.explode(F.sequence(start, F.least(start + TIES_AT_ONCE, "nd") - 1))) \
             .withColumn("f", F.col("l") / F.col("nd"))
         phi = F.col("cum_s0") - F.col("f") * F.col("d0")
         a = {i: F.col(f"cum_s1_{i}") - F.col("f") * F.col(f"d1_{i}") for i in range(p)}

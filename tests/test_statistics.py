@@ -63,6 +63,36 @@ def test_cox_finds_planted_risky_group(spark):
     assert row["hazard_ratio"] > 1.5 and row["p_value"] < 0.01
 
 
+def _efron_score_and_information(t, e, x, beta):
+    """Gradient and negative Hessian of the tied partial likelihood, one event step after another."""
+    score, info = np.zeros(x.shape[1]), np.zeros((x.shape[1],) * 2)
+    w = np.exp(x @ beta)
+    for u in np.unique(t[e == 1]):
+        risk, dead = t >= u, (t == u) & (e == 1)
+        score += x[dead].sum(axis=0)
+        for step in range(dead.sum()):
+            share = risk * w - dead * w * step / dead.sum()
+            mean = share @ x / share.sum()
+            score -= mean
+            info += (x * share[:, None]).T @ x / share.sum() - np.outer(mean, mean)
+    return score, info
+
+
+@pytest.mark.parametrize("ties_at_once", [1, 7, 4096])
+def test_cox_with_many_tied_events(spark, monkeypatch, ties_at_once):
+    monkeypatch.setattr(S, "TIES_AT_ONCE", ties_at_once)
+    rng = np.random.default_rng(9)
+    x = np.column_stack([rng.integers(0, 2, 300), rng.normal(size=300)]).astype(float)
+    t = np.where(rng.random(300) < 0.4, 2.0, np.ceil(rng.exponential(4 / np.exp(0.5 * x[:, 0]))))
+    e = (rng.random(300) < 0.8).astype(int)
+    df = spark.createDataFrame(pd.DataFrame({"t": t, "e": e, "a": x[:, 0], "b": x[:, 1]}))
+    rows = S.cox_regression(df, "t", "e", ["a", "b"])
+    score, info = _efron_score_and_information(t, e, x, np.array([r["coef"] for r in rows]))
+    assert score == pytest.approx([0, 0], abs=1e-6)
+    width = [math.log(r["ci_high"] / r["ci_low"]) / (2 * 1.96) for r in rows]
+    assert width == pytest.approx(np.sqrt(np.diag(np.linalg.inv(info))), rel=1e-6)
+
+
 def _panel(effect=0.05, pretrend=0.0, seed=3):
     rng = np.random.default_rng(seed)
     rows = []
