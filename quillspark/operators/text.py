@@ -8,13 +8,22 @@ Only a query's few terms are broadcast.
 from __future__ import annotations
 
 import math
+import os
 from collections.abc import Sequence
 
+import numpy as np
+import pandas as pd
 from pyspark.ml.feature import StopWordsRemover
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from quillspark.functions.columns import unit_hash
+from quillspark.operators.causal import cross_sums
+from quillspark.session import new_work_path
+from quillspark.sources.files import saved
+
 TOKEN_PATTERN = r"(?U)\b\w\w+\b"
+FIT_SWEEPS = 50
 
 
 def english_stop_words() -> list[str]:
@@ -80,84 +89,67 @@ def cluster_purity(df: DataFrame, cluster: str, truth: str) -> float:
     return float(row["s"] or 0) / max(df.count(), 1)
 
 
-def nmf_topics(weights: DataFrame, k: int, iterations: int = 100, seed: int = 42) -> tuple[DataFrame, DataFrame, float]:
-    """Non-negative factorisation X ≈ W·H of a long (doc, term, weight) matrix by multiplicative updates.
+def _nonnegative_fit(gram):
+    """Column function: for each array b the f ≥ 0 that minimises fᵀGf − 2bᵀf, by coordinate descent."""
+    @F.pandas_udf("array<double>")
+    def fit(b: pd.Series) -> pd.Series:
+        target = np.array(b.tolist(), dtype=float).reshape(len(b), len(gram))
+        f = np.zeros_like(target)
+        for _ in range(FIT_SWEEPS):
+            for i in range(len(gram)):
+                if gram[i, i] > 0:
+                    f[:, i] = np.maximum(f[:, i] + (target[:, i] - f @ gram[:, i]) / gram[i, i], 0.0)
+        return pd.Series(list(f))
+
+    return fit
 
-    H (topics × terms) is small and kept on the driver; each pass updates the
-    W rows of every document next to its terms and sums WᵀX and WᵀW over
-    documents, so documents never leave the executors.
-    Returns (doc → topic weights, term → topic weights, reconstruction error).
-    """
-    import numpy as np
-    import pandas as pd
 
+def nmf_topics(weights: DataFrame, ks: Sequence[int], iterations: int = 50, tolerance: float = 1e-3,
+               seed: int = 42) -> tuple[DataFrame, DataFrame, dict[int, float]]:
+    """Non-negative factorisations X ≈ W·H of a long (doc, term, weight) matrix, one for each topic count in ``ks``.
+
+    Both factors are tables, one row per document and one per term, that hold
+    the weights of all factorisations side by side. They are fitted in turn by
+    least squares: each half step joins the matrix with one factor and sums by the
+    other's key, so all topic counts share two passes per iteration and neither
+    documents nor vocabulary reach the driver. It only sees the products between
+    topics. Stops when no error falls by more than ``tolerance`` of the matrix's norm.
+
+    Returns (documents, terms, errors): the tables have a column ``topics_<k>``,
+    an array of k weights, for each k; errors are Frobenius norms of X − W·H.
+    """
     spark = weights.sparkSession
-    terms = [r[0] for r in weights.select("term").distinct().orderBy("term").collect()]
-    index = {t: i for i, t in enumerate(terms)}
-    v = len(terms)
-    rng = np.random.default_rng(seed)
-    mean = weights.agg(F.avg("weight")).first()[0] or 1.0
-    h = rng.random((k, v)) * math.sqrt(mean / k)
-    term_idx = spark.createDataFrame(pd.DataFrame({"term": terms, "j": np.arange(v)}))
-    docs = weights.join(term_idx, "term").groupBy("doc").agg(F.collect_list(F.struct("j", "weight")).alias("row")).persist()
-    schema = "kind string, a long, b long, value double"
-    err = float("nan")
-    for _ in range(iterations):
-        hb = spark.sparkContext.broadcast(h)
-
-        def step(batches, hb=hb):
-            hm = hb.value
-            hht = hm @ hm.T
-            wtx = np.zeros((k, v))
-            wtw = np.zeros((k, k))
-            sq = 0.0
-            for pdf in batches:
-                for doc, row in zip(pdf["doc"], pdf["row"]):
-                    cols = np.array([e["j"] for e in row], dtype=int)
-                    vals = np.array([e["weight"] for e in row], dtype=float)
-                    w = np.full(k, math.sqrt(mean / k))
-                    for _ in range(30):
-                        num = hm[:, cols] @ vals
-                        w = w * num / (hht @ w + 1e-12)
-                    wtx[:, cols] += np.outer(w, vals)
-                    wtw += np.outer(w, w)
-                    recon = w @ hm
-                    sq += float(np.sum(recon ** 2)) - float(np.sum(recon[cols] ** 2)) + float(np.sum((recon[cols] - vals) ** 2))
-            rows = [("wtx", i, j, wtx[i, j]) for i in range(k) for j in range(v) if wtx[i, j] != 0.0]
-            rows += [("wtw", i, j, wtw[i, j]) for i in range(k) for j in range(k)] + [("err", 0, 0, sq)]
-            yield pd.DataFrame(rows, columns=["kind", "a", "b", "value"])
-
-        parts = docs.select("doc", "row").mapInPandas(step, schema).groupBy("kind", "a", "b").agg(
-            F.sum("value").alias("value")).toPandas()
-        wtx = np.zeros((k, v))
-        wtw = np.zeros((k, k))
-        for r in parts.itertuples():
-            if r.kind == "wtx":
-                wtx[r.a, r.b] = r.value
-            elif r.kind == "wtw":
-                wtw[r.a, r.b] = r.value
-            else:
-                err = math.sqrt(max(r.value, 0.0))
-        h = h * wtx / (wtw @ h + 1e-12)
-        hb.unpersist()
-    hb = spark.sparkContext.broadcast(h)
-
-    def assign(batches):
-        hm = hb.value
-        hht = hm @ hm.T
-        for pdf in batches:
-            out = []
-            for doc, row in zip(pdf["doc"], pdf["row"]):
-                cols = np.array([e["j"] for e in row], dtype=int)
-                vals = np.array([e["weight"] for e in row], dtype=float)
-                w = np.full(k, math.sqrt(mean / k))
-                for _ in range(30):
-                    w = w * (hm[:, cols] @ vals) / (hht @ w + 1e-12)
-                out.append((doc, [float(x) for x in w]))
-            yield pd.DataFrame(out, columns=["doc", "topic_weights"])
-
-    doc_topics = docs.select("doc", "row").mapInPandas(assign, f"doc {weights.schema['doc'].dataType.simpleString()}, "
-                                                       "topic_weights array<double>")
-    term_topics = spark.createDataFrame(pd.DataFrame({"term": terms, "topic_weights": [list(map(float, h[:, j]))
-                                                                                        for j in range(v)]}))
-    return doc_topics, term_topics, err
+    work = new_work_path(spark, "topics")
+    owner = np.repeat(np.arange(len(ks)), ks)
+    same = owner[:, None] == owner[None, :]
+    places = range(len(owner))
+    weights = weights.select("doc", "term", "weight").persist()
+    square = weights.agg(F.sum(F.col("weight") * F.col("weight"))).first()[0] or 0.0
+
+    def products(factor: DataFrame) -> tuple[np.ndarray, np.ndarray]:
+        columns = factor.select(*[F.col("f")[i].alias(f"f{i}") for i in places], *[F.col("b")[i].alias(f"b{i}") for i in places])
+        names = [f"f{i}" for i in places]
+        sums, _ = cross_sums(columns, names, names + [f"b{i}" for i in places])
+        return sums[:, :len(names)] * same, np.diag(sums[:, len(names):])
+
+    def fitted(other: DataFrame, on: str, by: str, gram: np.ndarray) -> DataFrame:
+        sums = weights.join(other.select(on, "f"), on).groupBy(by).agg(
+            F.array(*[F.sum(F.col("weight") * F.col("f")[i]) for i in places]).alias("b"))
+        return sums.withColumn("f", _nonnegative_fit(gram)("b"))
+
+    start = F.array(*[unit_hash(seed + i, "term") for i in places])
+    terms = saved(weights.select("term").distinct().select("term", start.alias("b"), start.alias("f")), os.path.join(work, "0"))
+    errors = None
+    for step in range(1, iterations + 1):
+        term_products, _ = products(terms)
+        docs = fitted(terms, "term", "doc", term_products).persist()
+        doc_products, explained = products(docs)
+        last, errors = errors, [math.sqrt(max(square - 2 * explained[owner == m].sum()
+                                              + (doc_products * term_products)[owner == m].sum(), 0.0)) for m in range(len(ks))]
+        if step == iterations or last and all(old - new <= tolerance * math.sqrt(square) for old, new in zip(last, errors)):
+            break
+        # a written table ends the chain of plans
+        terms = saved(fitted(docs, "doc", "term", doc_products), os.path.join(work, str(step)))
+        docs.unpersist()
+    split = [F.slice("f", int(np.argmax(owner == m)) + 1, k).alias(f"topics_{k}") for m, k in enumerate(ks)]
+    return docs.select("doc", *split), terms.select("term", *split), dict(zip(ks, errors))

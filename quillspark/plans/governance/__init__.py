@@ -5,7 +5,7 @@ from __future__ import annotations
 import datetime as dt
 import os
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -82,7 +82,10 @@ def decision_similarity_search(spark: SparkSession, root: str, query: str = DEFA
 
 
 TOPICS = 5
+TOPIC_COUNTS = range(3, 9)
 TOPIC_TERMS = 8
+MIN_RECORDS_PER_TERM = 3
+HEADINGS_AND_COMMENTS = r"(?m)^#.*$|(?s:<!--.*?-->)"
 
 
 def record_topics(spark: SparkSession, root: str, k: int = TOPICS) -> DataFrame:
@@ -90,34 +93,31 @@ def record_topics(spark: SparkSession, root: str, k: int = TOPICS) -> DataFrame:
 
     One row per record with its dominant topic, the topic's top terms and
     label, topic volume, purity of topics against artifact type, and the
-    reconstruction error.
+    reconstruction errors for three to eight topics, to judge the choice of
+    ``k``. Headings, comments and terms in fewer than three records don't count;
+    a record without any other term has no topic. There is no upper limit on
+    records per term: decision records share one vocabulary and differ in how
+    often they use it.
     """
-    from pyspark.sql import Window
-
     recs = _records(spark, root)
-    text = F.concat_ws(" ", "title", "body")
+    text = F.concat_ws(" ", "title", F.regexp_replace("body", HEADINGS_AND_COMMENTS, " "))
     counts = TX.term_counts(recs, "record_id", text, TX.english_stop_words())
-    n_docs = recs.count()
-    weights, _ = TX.tfidf(counts, n_docs, min_df=min(3, n_docs), max_df=0.6)
-    if weights.limit(1).count() == 0:
-        # every term is too common or too rare for the cut-offs: use the whole vocabulary
-        weights, _ = TX.tfidf(counts, n_docs)
-    doc_topics, term_topics, err = TX.nmf_topics(weights, k, iterations=30)
-    dom = doc_topics.select(F.col("doc").alias("record_id"),
-                            (F.array_position(F.col("topic_weights"), F.array_max("topic_weights")) - 1).cast("long")
-                            .alias("topic"))
-    terms = term_topics.select("term", F.posexplode("topic_weights").alias("topic", "w"))
-    w = Window.partitionBy("topic").orderBy(F.col("w").desc(), "term")
-    top = (terms.withColumn("_r", F.row_number().over(w)).filter(F.col("_r") <= TOPIC_TERMS)
-           .groupBy("topic").agg(F.array_sort(F.collect_list(F.struct("_r", "term"))).alias("_t"))
-           .select(F.col("topic").cast("long"), F.transform("_t", lambda s: s["term"]).alias("top_terms")))
-    out = dom.join(recs.select("record_id", "artifact_type"), "record_id").join(top, "topic", "left")
-    purity = TX.cluster_purity(out, "topic", "artifact_type")
-    volume = F.count(F.lit(1)).over(Window.partitionBy("topic"))
-    return out.select("record_id", "topic", "top_terms",
-                      F.array_join(F.slice("top_terms", 1, 3), " / ").alias("topic_label"),
-                      volume.alias("topic_volume"), F.lit(purity).alias("purity_vs_artifact_type"),
-                      F.lit(err).alias("reconstruction_error"))
+    weights, _ = TX.tfidf(counts, recs.count(), min_df=MIN_RECORDS_PER_TERM)
+    docs, terms, errors = TX.nmf_topics(weights, sorted({k, *TOPIC_COUNTS}))
+    shares = F.col(f"topics_{k}")
+    dominant = docs.where(F.array_max(shares) > 0).select(
+        F.col("doc").alias("record_id"), (F.array_position(shares, F.array_max(shares)) - 1).cast("long").alias("topic"))
+    top = (terms.select("term", F.posexplode(shares).alias("topic", "w")).where("w > 0")
+           .withColumn("place", F.row_number().over(Window.partitionBy("topic").orderBy(F.col("w").desc(), "term")))
+           .where(F.col("place") <= TOPIC_TERMS)
+           .groupBy("topic").agg(F.array_sort(F.collect_list(F.struct("place", "term")))["term"].alias("top_terms")))
+    placed = dominant.join(recs.select("record_id", "artifact_type"), "record_id")
+    purity = TX.cluster_purity(placed, "topic", "artifact_type")
+    topics = dominant.groupBy("topic").agg(F.count("*").alias("topic_volume")).join(top, "topic", "left")
+    return recs.select("record_id").join(dominant, "record_id", "left").join(topics, "topic", "left").select(
+        "record_id", "topic", "top_terms", F.array_join(F.slice("top_terms", 1, 3), " / ").alias("topic_label"), "topic_volume",
+        F.lit(purity).alias("purity_vs_artifact_type"), F.lit(errors[k]).alias("reconstruction_error"),
+        F.create_map(*[F.lit(v) for pair in errors.items() for v in pair]).alias("error_by_topics"))
 
 
 def import_decision_records(spark: SparkSession, folder: str, files: str = "*.md", out_dir: str | None = None) -> DataFrame:
