@@ -50,7 +50,7 @@ def demean_two_way(df: DataFrame, unit: Sequence[str], time: Sequence[str], cols
     per_unit = Window.partitionBy(*unit)
 
     def unit_effects(periods: DataFrame | None) -> DataFrame:
-        found = cells if periods is None else cells.join(periods, time)
+        found = cells if periods is None else cells.join(F.broadcast(periods), time)
         rest = [F.col(c) - (F.lit(0.0) if periods is None else F.col("_w") * F.col(f"_b_{c}")) for c in cols]
         return found.select(*cells.columns, *[(F.sum(r).over(per_unit) / F.sum("_w").over(per_unit)).alias(f"_a_{c}")
                                               for c, r in zip(cols, rest)])
@@ -65,7 +65,8 @@ def demean_two_way(df: DataFrame, unit: Sequence[str], time: Sequence[str], cols
             break
         last = now
     effects = unit_effects(periods).groupBy(*unit).agg(*[F.first(f"_a_{c}").alias(f"_a_{c}") for c in cols])
-    residuals = data.join(effects, unit).join(periods, time).select(
+    # observations exploded from a small table are estimated as small as that table; the hint keeps them off the driver
+    residuals = data.join(effects.hint("merge"), unit).join(F.broadcast(periods), time).select(
         *keys, "_w", *[(F.col(c) - F.col(f"_a_{c}") - F.col(f"_b_{c}")).alias(c) for c in cols]).persist()
     residuals.count()
     cells.unpersist()

@@ -107,12 +107,13 @@ def rollout_refutation(spark: SparkSession, root: str) -> DataFrame:
     b0 = float(orig["beta"][0])
     results.append(("random_common_cause", b0, float(fit["beta"][0]), None))
     regions = panel.select("region_id").distinct().select("region_id", sims).withColumn("_u", region_u)
-    placebo_map = regions.withColumn("_pt", placebo_treated).select("sim", "region_id", "_pt")
+    # the simulated panels look as small to the planner as the given one, so no join may broadcast them
+    placebo_map = regions.withColumn("_pt", placebo_treated).select("sim", "region_id", "_pt").hint("merge")
     placebo = base.join(placebo_map, ["sim", "region_id"]).withColumn(
         "treat", (F.col("_pt") & F.col("post_rollout")).cast("double"))
     per_sim = []
     for kind, data in (("placebo_treatment", placebo),
-                       ("data_subset", base.join(regions.filter(F.col("_u") < 0.8).select("sim", "region_id"),
+                       ("data_subset", base.join(regions.filter(F.col("_u") < 0.8).select("sim", "region_id").hint("merge"),
                                                  ["sim", "region_id"]))):
         dm = CI.demean_two_way(data.select("sim", "region_id", "day", "y", "treat"), ["sim", "region_id"],
                                ["sim", "day"], ["y", "treat"], None)

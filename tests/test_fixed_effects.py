@@ -3,6 +3,7 @@
 import numpy as np
 import pandas as pd
 import pytest
+from pyspark.sql import functions as F
 
 from quillspark.operators import causal as CI
 
@@ -59,3 +60,12 @@ def test_unit_effects_stay_on_executors(spark, monkeypatch):
     monkeypatch.setattr(type(spark), "createDataFrame", lambda self, data, *a, **k: sizes.append(len(data)) or create(self, data, *a, **k))
     assert CI.demean_two_way(panel, ["u"], ["t"], ["y"], None).count() == 3000
     assert set(sizes) == {6}
+
+
+def test_rows_exploded_from_a_small_table_are_not_broadcast(spark):
+    panel = spark.range(60).selectExpr("id div 6 AS u", "id % 6 AS t", "cast(hash(id) % 100 AS double) AS y")
+    copies = panel.groupBy("u", "t").agg(F.first("y").alias("y")).select("*", F.explode(F.sequence(F.lit(1), F.lit(5))).alias("copy"))
+    residuals = CI.demean_two_way(copies, ["copy", "u"], ["copy", "t"], ["y"], None)
+    plan = residuals._jdf.queryExecution().explainString(spark._jvm.org.apache.spark.sql.execution.ExplainMode.fromString("simple"))
+    residuals.unpersist()
+    assert "SortMergeJoin" in plan  # rows meet their unit's effects by a shuffle; only the few effects of periods are broadcast
