@@ -87,44 +87,44 @@ def fit_isolation_forest(df: DataFrame, features: Sequence[str], key: str, trees
     return forest
 
 
+def tree_table(tree: list[tuple]) -> tuple[np.ndarray, ...]:
+    """Feature, split, children and path length of every node, and the tree's depth; a leaf is its own child."""
+    depth = np.zeros(len(tree))
+    feature, split, child = np.zeros(len(tree), int), np.zeros(len(tree)), np.repeat(np.arange(len(tree)), 2)
+    for at, (f, value, left, right, *_) in enumerate(tree):  # children come after their parent
+        if f >= 0:
+            feature[at], split[at], child[2 * at], child[2 * at + 1] = f, value, right, left
+            depth[[left, right]] = depth[at] + 1
+    length = depth + np.array([average_path(node[4]) for node in tree])
+    return feature, split, child, length, int(depth.max())
+
+
+def path_lengths(x: np.ndarray, table: tuple[np.ndarray, ...]) -> np.ndarray:
+    """Path length of every row of ``x``, all rows going down one level at a time."""
+    feature, split, child, length, depth = table
+    values, start = x.ravel(), np.arange(len(x)) * x.shape[1]
+    node = np.zeros(len(x), int)
+    for _ in range(depth):
+        node = child[2 * node + (values[start + feature[node]] < split[node])]
+    return length[node]
+
+
 def score_isolation_forest(df: DataFrame, forest: list[list[tuple]], features: Sequence[str], key: str,
-                           out: str = "anomaly_score") -> DataFrame:
-    """Score 2^(−mean path / c(sample)); higher is more anomalous."""
+                           out: str = "anomaly_score", keep: Sequence[str] = ()) -> DataFrame:
+    """Score 2^(−mean path / c(sample)); higher is more anomalous. Columns in ``keep`` are passed on."""
     spark = df.sparkSession
     shared = spark.sparkContext.broadcast(forest)
-    cols = list(features)
-
-    def path_lengths(x: np.ndarray, tree: list[tuple]) -> np.ndarray:
-        out_len = np.zeros(len(x))
-        node = np.zeros(len(x), dtype=int)
-        depth = np.zeros(len(x))
-        active = np.ones(len(x), dtype=bool)
-        feats = np.array([t[0] for t in tree])
-        splits = np.array([t[1] for t in tree])
-        lefts = np.array([t[2] for t in tree])
-        rights = np.array([t[3] for t in tree])
-        sizes = np.array([t[4] for t in tree])
-        while active.any():
-            f = feats[node]
-            leaf = active & (f < 0)
-            if leaf.any():
-                out_len[leaf] = depth[leaf] + np.array([average_path(s) for s in sizes[node[leaf]]])
-                active &= ~leaf
-            idx = np.flatnonzero(active)
-            if len(idx) == 0:
-                break
-            go_left = x[idx, feats[node[idx]]] < splits[node[idx]]
-            node[idx] = np.where(go_left, lefts[node[idx]], rights[node[idx]])
-            depth[idx] += 1
-        return out_len
+    cols, kept = list(features), list(keep)
 
     def score(batches):
-        trees = shared.value
-        c = average_path(trees[0][0][5]) if trees else 1.0
+        trees = [tree_table(t) for t in shared.value]
+        c = average_path(shared.value[0][0][5]) if trees else 1.0
         for pdf in batches:
             x = pdf[cols].astype(float).fillna(0.0).to_numpy()
             mean = np.mean([path_lengths(x, t) for t in trees], axis=0) if trees else np.zeros(len(x))
-            yield pd.DataFrame({key: pdf[key], out: np.power(2.0, -mean / c)})
+            yield pd.DataFrame({key: pdf[key], out: np.power(2.0, -mean / c), **{k: pdf[f"_keep_{k}"] for k in kept}})
 
-    schema = f"{key} {df.schema[key].dataType.simpleString()}, {out} double"
-    return df.select(key, *[F.col(f).cast("double").alias(f) for f in cols]).mapInPandas(score, schema)
+    schema = ", ".join([f"{key} {df.schema[key].dataType.simpleString()}", f"{out} double",
+                        *[f"{k} {df.schema[k].dataType.simpleString()}" for k in kept]])
+    return df.select(key, *[F.col(f).cast("double").alias(f) for f in cols],
+                     *[F.col(k).alias(f"_keep_{k}") for k in kept]).mapInPandas(score, schema)

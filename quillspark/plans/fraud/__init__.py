@@ -11,7 +11,9 @@ from quillspark.functions.columns import month_label, unit_hash
 from quillspark.operators import analytics as A
 from quillspark.operators.ranking import top_fraction_share, with_global_order
 from quillspark.operators.windows import velocity_counts
+from quillspark.session import new_work_path
 from quillspark.sources.feeds import distinct_by_id
+from quillspark.sources.files import saved
 from quillspark.sources.tables import read_table
 
 HOUR_US = 3_600_000_000
@@ -197,7 +199,7 @@ def txn_stream_scoring(spark: SparkSession, root: str, bundle_path: str | None =
     from quillspark.operators import contracts as C
     from quillspark.operators import models as ML
     from quillspark.plans.feeds import txn_rules
-    from quillspark.session import new_work_path, shared_dir
+    from quillspark.session import shared_dir
     from quillspark.sources.tables import read_table_stream
     from quillspark.streaming.upsert import path_exists
 
@@ -227,11 +229,12 @@ def txn_anomaly_scores(spark: SparkSession, root: str, trees: int = 100) -> Data
     """Label-free isolation-forest anomaly score of every card payment, with its fraud label for evaluation."""
     from quillspark.operators.isolation import fit_isolation_forest, score_isolation_forest
 
-    data = fraud_features(_txns(spark, root)).withColumn("log_amount", F.log1p("amount_usd"))
+    # written once: counting, sampling and scoring would each work out the velocities again
+    data = saved(fraud_features(_txns(spark, root)).withColumn("log_amount", F.log1p("amount_usd"))
+                 .select("txn_id", "is_fraud", "split", *ANOMALY_FEATURES), new_work_path(spark, "anomaly-features"))
     train = data.filter(F.col("split") == "train")
     forest = fit_isolation_forest(train, ANOMALY_FEATURES, "txn_id", trees=trees)
-    scores = score_isolation_forest(data, forest, ANOMALY_FEATURES, "txn_id")
-    return scores.join(data.select("txn_id", "is_fraud"), "txn_id")
+    return score_isolation_forest(data, forest, ANOMALY_FEATURES, "txn_id", keep=["is_fraud"])
 
 
 VELOCITY_BANDS = [(0, 0, "0"), (1, 1, "1"), (2, 4, "2-4"), (5, None, "5+")]
