@@ -12,6 +12,7 @@ from pyspark.sql import types as T
 
 from quillspark.functions.columns import month_label
 from quillspark.operators import contracts as C
+from quillspark.operators import models as ML
 from quillspark.operators.analytics import column_profile
 from quillspark.operators.binning import information_value_by_feature, psi_by_feature
 from quillspark.operators.joins import grouped_features, point_in_time_events
@@ -170,8 +171,6 @@ class Elimination:
 
 def eliminate_features(train: DataFrame, hold: DataFrame, features: list[str]) -> tuple[list[Elimination], int]:
     """Fits with one feature fewer each time, the least important one going, and the place of the best fit."""
-    from quillspark.operators import models as ML
-
     steps: list[Elimination] = []
     while True:
         model = ML.classifier_pipeline(features, TARGET, "gbt", depth=3, rate=0.1, rounds=30).fit(train)
@@ -190,8 +189,8 @@ def _split_matrix(spark: SparkSession, root: str) -> tuple[DataFrame, DataFrame]
     spine = build_spine(read_table(spark, root, "subscribers"))
     matrix = feature_matrix(spine, read_table(spark, root, "usage_events"))
     C.feature_contract(matrix, FEATURES, [TARGET, "churned_next_30d"], MAX_FEATURES)
-    split = time_fraction_split(matrix.join(spine.select("customer_id", "decision_time"), "customer_id"),
-                                "decision_time", "customer_id").persist()
+    split = ML.training_rows(time_fraction_split(matrix.join(spine.select("customer_id", "decision_time"), "customer_id"),
+                                                 "decision_time", "customer_id"))
     return split.filter(F.col("split") == "train"), split.filter(F.col("split") == "test")
 
 
