@@ -3,6 +3,7 @@
 from pyspark.sql import functions as F
 
 from quillspark.operators import models as ML
+from quillspark.plans import fraud
 
 
 def test_partitions_follow_the_rows_and_not_the_shuffle(spark, monkeypatch):
@@ -30,3 +31,11 @@ def test_evaluation_scores_each_row_once(spark):
     scored = spark.range(200).select((F.col("id") % 3 == 0).cast("int").alias("y"), same(F.col("id") / 200).alias("score"))
     got = ML.evaluate_scores(scored, "y", "score")
     assert calls.value == 200 and 0.4 < got["roc_auc"] < 0.6 and abs(got["base_rate"] - 67 / 200) < 1e-12
+
+
+def test_threshold_costs_work_out_payment_features_once(spark, mid_root, monkeypatch):
+    calls, same = counted(spark)
+    features = fraud.fraud_features
+    monkeypatch.setattr(fraud, "fraud_features", lambda txns: features(txns).withColumn("checkout_seconds", same(F.col("checkout_seconds").cast("double"))))
+    assert fraud.fraud_threshold_costs(spark, mid_root, rounds=1).count() == 99
+    assert calls.value == fraud._txns(spark, mid_root).count()
