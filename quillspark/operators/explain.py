@@ -139,5 +139,7 @@ def tree_contributions(model: GBTClassificationModel, scored: DataFrame, id_col:
     kind = scored.schema[id_col].dataType.simpleString()
     rows = scored.select(F.col(id_col).alias("id"), vector_to_array(model.getFeaturesCol()).alias("x"),
                          (2 * vector_to_array(model.getRawPredictionCol())[1]).alias("margin"))
+    # a row takes long with many trees, and a small file is read by a single task
+    rows = rows.repartition(spark.sparkContext.defaultParallelism)
     return rows.mapInPandas(explain, f"id {kind}, feature string, contribution double, base_margin double, margin double") \
         .withColumnRenamed("id", id_col)

@@ -50,6 +50,14 @@ def test_contributions_equal_shapley_values_over_all_feature_sets(spark, tmp_pat
             assert got[k]["abcd"[j]] == pytest.approx(shapley, abs=1e-9)
 
 
+def test_rows_of_one_partition_are_explained_by_all_cores(spark):
+    df = VectorAssembler(inputCols=["a"], outputCol="features").transform(
+        spark.range(40).selectExpr("id", "cast(id AS double) AS a", "cast(id > 20 AS double) AS y")).coalesce(1)
+    model = GBTClassifier(labelCol="y", maxIter=1, maxDepth=1, seed=1).fit(df)
+    parts = tree_contributions(model, model.transform(df), "id", ["a"])
+    assert parts.rdd.getNumPartitions() == spark.sparkContext.defaultParallelism and parts.count() == 40
+
+
 def test_loaded_model_decides_raw_loans_and_explains_them(spark, mid_root, tmp_path):
     folder = str(tmp_path / "model")
     decisions = applications.loan_application_scoring(spark, mid_root, str(tmp_path / "out"), folder + "-a", rounds=3).cache()
